@@ -6,7 +6,10 @@ import inspect
 from types import ModuleType
 
 from tallyloom.bank import queries as bank
-from tallyloom.plans import ledger, payments, quality, reports
+from tallyloom.drilldowns import bank as bank_drilldowns
+from tallyloom.drilldowns import retail as retail_drilldowns
+from tallyloom.drilldowns import subscriptions as subscription_drilldowns
+from tallyloom.plans import ledger, payments, quality, reports, revenue
 from tallyloom.retail import queries as retail
 from tallyloom.sources.tables import Query
 from tallyloom.streaming import queries as streaming
@@ -27,5 +30,6 @@ def _queries_in(*modules: ModuleType) -> dict[str, Query]:
 
 
 ANALYSES = _queries_in(retail, subscriptions, bank, quality)
-JOBS = _queries_in(reports, payments, ledger, streaming)
-QUERIES = ANALYSES | JOBS
+DRILLDOWNS = _queries_in(retail_drilldowns, subscription_drilldowns, bank_drilldowns)
+JOBS = _queries_in(reports, revenue, payments, ledger, streaming)
+QUERIES = JOBS | ANALYSES | DRILLDOWNS

@@ -26,6 +26,15 @@ def customer_visits(sales: DataFrame, distinct: bool = False) -> DataFrame:
     return sales.groupBy("customer_id").agg(count("order_date").alias("visit_count"))
 
 
+def daily_revenue(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """The ``revenue`` at list prices of each day with a sale."""
+    return (
+        with_cents(sales.where(F.col("order_date").isNotNull()), menu)
+        .groupBy("order_date")
+        .agg(from_cents(total("cents")).alias("revenue"))
+    )
+
+
 def ranked_sales(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Every sale with its product name and, as ``rank``, the number of the customer's visit day.
 

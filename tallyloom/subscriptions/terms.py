@@ -7,6 +7,7 @@ TRIAL = 0
 BASIC_MONTHLY = 1
 PRO_MONTHLY = 2
 PRO_ANNUAL = 3
+MONTHLY_PLANS = (BASIC_MONTHLY, PRO_MONTHLY)
 PRO_PLANS = (PRO_MONTHLY, PRO_ANNUAL)
 PAID_PLANS = (BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL)
 
