@@ -16,7 +16,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tallyloom",
         description="Run an analysis or a job over a folder of input tables.",
-        epilog=f"names:\n{names}".replace("%", "%%").replace("``", ""),
+        epilog=f"names:\n{names}".replace("``", ""),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the names below")

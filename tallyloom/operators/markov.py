@@ -78,7 +78,8 @@ def _project_by_joins(links: DataFrame, steps: Sequence[int]) -> DataFrame:
         .join(states, "source")
         .select("source", "target", (F.col("weight") / F.col("outflow")).alias("share"))
     )
-    staying = states.where(F.col("outflow") == 0).select("source", "source", F.lit(1.0))
+    # A share of 0 keeps a state in the result even if nobody moves to it.
+    staying = states.select("source", "source", (F.col("outflow") == 0).cast("double"))
     shares = checkpointed(moving.union(staying))
 
     population = states.select("source", "population")

@@ -66,10 +66,11 @@ def _learn_centres(
         )
         .select("features", "weight")
     )
-    if cells.isEmpty():
-        return [[0.0] * len(point)]
-    model = KMeans(k=segments, weightCol="weight", maxIter=100, tol=0.005, seed=seed).fit(cells)
-    return sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[-1])
+    centres = [cell.features for cell in cells.take(segments + 1)]
+    if len(centres) > segments:
+        k_means = KMeans(k=segments, weightCol="weight", maxIter=100, tol=0.005, seed=seed)
+        centres = k_means.fit(cells).clusterCenters()
+    return sorted((centre.tolist() for centre in centres), key=lambda centre: centre[::-1])
 
 
 def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.session import build_session
+from tallyloom.sources.folders import Folder
 from tests.odd_tables import odd_tables
 from tests.support import arrow_table, write_tables
 
@@ -35,6 +36,25 @@ def table(spark: SparkSession) -> Callable[[str, Sequence[Sequence]], DataFrame]
     return lambda name, rows: spark.createDataFrame(arrow_table(name, rows))
 
 
+@pytest.fixture
+def stop_at(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
+    """Arrange one stop of the program, before or after it publishes a folder ending in ``name``."""
+    publish = Folder.publish
+
+    def arrange(name: str, after: bool = False) -> None:
+        def stopping(folder: Folder, *arguments: object) -> None:
+            is_target = folder.path.endswith(name)
+            if after or not is_target:
+                publish(folder, *arguments)
+            if is_target:
+                monkeypatch.setattr(Folder, "publish", publish)
+                raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(Folder, "publish", stopping)
+
+    return arrange
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1), files=3)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import calendar
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -22,6 +24,11 @@ from tallyloom.sources.schemas import SCHEMAS
 day = date.fromisoformat
 
 
+def one_month_later(start: date) -> date:
+    year, month = start.year + start.month // 12, start.month % 12 + 1
+    return date(year, month, min(start.day, calendar.monthrange(year, month)[1]))
+
+
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at a scale such as ``sf0.01``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -47,7 +54,9 @@ def deliver(data_dir: Path, table: str, rows: Iterable[Sequence]) -> None:
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(table, rows), folder / f"part-{number:03}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(arrow_table(table, rows), folder / ".incoming")
+    (folder / ".incoming").rename(folder / f"part-{number:03}.parquet")
 
 
 def write_tables(data_dir: Path, tables: Mapping[str, Sequence[Sequence]], files: int = 1) -> str:
@@ -81,12 +90,15 @@ def _same_value(actual: object, expected: object) -> bool:
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(actual, date) and isinstance(expected, str):
         return actual == day(expected)
+    if isinstance(actual, Decimal) and isinstance(expected, float):
+        return actual == Decimal(str(expected))
     return actual == expected
 
 
-def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
+def assert_rows(result: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Assert the same rows in any order: doubles to nine digits, everything else exactly."""
-    actual, expected = _ordered(result.collect()), _ordered(expected)
+    actual = _ordered(result.collect() if isinstance(result, DataFrame) else result)
+    expected = _ordered(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
@@ -98,6 +110,17 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str | Path
     assert_rows(result, rows)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def stored_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files under a folder, with the times at which they were written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a block."""
