@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.bank.transactions import has_known_type
 from tallyloom.functions.nulls import all_present
+from tallyloom.operators.joins import broadcast_if_small
 from tallyloom.operators.skew import annotate_by_key
-from tallyloom.sources.scratch import checkpointed
 
 # How many transactions of the bank's general kind an account is assumed to have made already.
 _PRIOR_TRANSACTIONS = 4
@@ -41,7 +41,7 @@ def unusual_transactions(
     deviation = (F.col("size") - F.col("median")) / F.col("spread")
     learned = F.least(F.greatest(deviation, F.lit(-_LEARNED_RANGE)), F.lit(_LEARNED_RANGE))
     sums = {"rows": F.lit(1), "learned": learned, "squared": learned * learned}
-    rows = sized.join(F.broadcast(checkpointed(_bank_norms(sized))), "kind").withColumns(sums)
+    rows = sized.join(broadcast_if_small(_bank_norms(sized)), "kind").withColumns(sums)
     profiled = annotate_by_key(rows, "customer_id", ["txn_date", "kind"], _add_habits, list(sums))
 
     def over_others(name: str, prior: float) -> Column:
@@ -55,6 +55,7 @@ def unusual_transactions(
     score, ratio = F.col("amount_score"), F.col("burst_ratio")
     reason = (
         F.when(score >= amount_threshold, "high_amount")
+        .when((score <= -amount_threshold) & (amount <= 0), "zero_or_negative")
         .when(score <= -amount_threshold, "low_amount")
         .when(ratio >= burst_threshold, "burst")
     )
@@ -88,10 +89,11 @@ def _add_habits(rows: DataFrame) -> DataFrame:
     of_kind = Window.partitionBy("customer_id", "kind")
     same_day = Window.partitionBy("customer_id", "txn_date")
     company = F.col("rows").cast("double") * F.col("day_rows")
+    sums = {f"kind_{name}": F.sum(name).over(of_kind) for name in ("rows", "learned", "squared")}
+    # One shuffle by customer serves all three windows.
     return (
-        rows.withColumns(
-            {f"kind_{name}": F.sum(name).over(of_kind) for name in ("rows", "learned", "squared")}
-        )
+        rows.repartition("customer_id")
+        .withColumns(sums)
         .withColumn("day_rows", F.sum("rows").over(same_day))
         .withColumns(
             {"all_rows": F.sum("rows").over(account), "company": F.sum(company).over(account)}

@@ -60,6 +60,21 @@ def month_end_balances(txns: DataFrame) -> DataFrame:
     )
 
 
+def overdraft_exposure(txns: DataFrame) -> DataFrame:
+    """At each month's end: the accounts, those overdrawn, what they owe and what the others hold."""
+    balance = F.col("closing_balance")
+    return (
+        month_end_balances(txns)
+        .groupBy("month_start")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count_if(balance < 0).alias("overdrawn_accounts"),
+            F.sum(F.greatest(-balance, F.lit(0))).alias("owed"),
+            F.sum(F.greatest(balance, F.lit(0))).alias("held"),
+        )
+    )
+
+
 def balance_growth_share(txns: DataFrame, growth_percent: int = 5) -> DataFrame:
     """The share of accounts whose balance grew by over ``growth_percent`` since their first month.
 

@@ -80,6 +80,12 @@ def transactions_asof_node(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.transactions_asof_node(tables.transactions, tables.nodes)
 
 
+def node_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions and money that each node handled per month."""
+    tables = Tables(spark, data_dir)
+    return routing.node_turnover(tables.transactions, tables.nodes)
+
+
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and total of transactions per type."""
     return transactions.transaction_summary(Tables(spark, data_dir).transactions)
@@ -105,6 +111,11 @@ def month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.month_end_balances(Tables(spark, data_dir).transactions)
 
 
+def overdraft_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What overdrawn accounts owe the bank at each month's end, beside what the others hold."""
+    return balances.overdraft_exposure(Tables(spark, data_dir).transactions)
+
+
 def balance_growth_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of customers whose balance grew by more than 5%."""
     return balances.balance_growth_share(Tables(spark, data_dir).transactions)

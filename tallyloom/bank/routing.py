@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.bank.balances import postings
 from tallyloom.bank.stays import NODE, STAY_ORDER
+from tallyloom.functions.dates import month_start
 from tallyloom.functions.nulls import all_present
 from tallyloom.operators.asof import join_state_as_of
 
@@ -26,3 +28,22 @@ def transactions_asof_node(txns: DataFrame, nodes: DataFrame) -> DataFrame:
     return join_state_as_of(txns, latest_stays, "customer_id", "txn_date", "stay").select(
         *txns.columns, "stay.region_id", "stay.node_id", covered.alias("covered")
     )
+
+
+def node_turnover(txns: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per node and month: the postings routed to it and the money that they moved in and out.
+
+    ``uncovered_count`` is those that came after the customer's stay had ended. Postings of customers
+    who had no stay yet are listed under a null node.
+    """
+    amount = F.col("signed_amount")
+    return (
+        transactions_asof_node(postings(txns), nodes)
+        .groupBy(*NODE, month_start("txn_date").alias("month_start"))
+        .agg(
+            F.count("*").alias("txn_count"),
+            F.count_if(~F.col("covered")).alias("uncovered_count"),
+            F.sum(F.greatest(amount, F.lit(0))).alias("money_in"),
+            F.sum(F.greatest(-amount, F.lit(0))).alias("money_out"),
+        )
+    )

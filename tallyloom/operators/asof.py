@@ -50,10 +50,8 @@ def nearest_value(
     The lowest value wins among events of one day, and keys without such an event get null. Events
     are reduced to one per key and day before the join, so a busy key costs no more than its days.
     """
-    days = events.groupBy(F.col(key).alias("_event_key"), event_day).agg(F.min(value).alias(value))
+    days = events.groupBy(key, event_day).agg(F.min(value).alias(value))
     distance = F.datediff(event_day, anchor_day) * (1 if after else -1)
-    return (
-        anchors.join(days, (F.col(key) == F.col("_event_key")) & (distance > 0), "left")
-        .groupBy(key)
-        .agg(F.min_by(value, distance).alias(value))
-    )
+    candidates = days.join(anchors, key).where(distance > 0)
+    nearest = candidates.groupBy(key).agg(F.min_by(value, distance).alias(value))
+    return anchors.select(key).join(nearest, key, "left")

@@ -1,4 +1,4 @@
-"""Joins in which null is a key like any other."""
+"""Join helpers."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.sources.scratch import checkpointed
+
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -15,3 +19,12 @@ def join_null_safe(
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute a narrow aggregate now, and mark it for broadcast if it has few enough rows.
+
+    Left to itself, Spark learns an aggregate's size only after shuffling the other side too.
+    """
+    rows = checkpointed(rows)
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.skew import has_heavy_key
+from tallyloom.operators.skew import find_heavy_keys
 
 _BEFORE_THIS_ROW = (Window.unboundedPreceding, -1)
 
@@ -76,8 +76,10 @@ def scan_distinct(
     analysis: Callable[[DataFrame, Scan], DataFrame],
 ) -> DataFrame:
     """Run a per-key ``analysis`` over the distinct rows, scanning only heavy keys in blocks."""
-    heavy = has_heavy_key(rows, key)
-    ordinary = rows.where(~heavy).repartition(key).distinct()
-    whole = analysis(ordinary, Scan(key, order, in_blocks=False))
+    heavy = find_heavy_keys(rows, key)
+    ordinary = rows if heavy is None else rows.where(~heavy)
+    whole = analysis(ordinary.repartition(key).distinct(), Scan(key, order, in_blocks=False))
+    if heavy is None:
+        return whole
     split = analysis(rows.where(heavy).distinct(), Scan(key, order, in_blocks=True))
     return whole.unionByName(split)

@@ -11,10 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import join_null_safe
+from tallyloom.operators.joins import broadcast_if_small, join_null_safe
 
 ROWS_PER_KEY_SETTING = "spark.tallyloom.maxRowsPerKey"
-DEFAULT_ROWS_PER_KEY = 50_000
+DEFAULT_ROWS_PER_KEY = 100_000
 MAX_LISTED_KEYS = 1_000
 
 
@@ -23,18 +23,22 @@ def max_rows_per_key(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
 
 
-def has_heavy_key(rows: DataFrame, key: str) -> Column:
-    """A never-null condition that holds for every key with more than ``max_rows_per_key`` rows.
+def find_heavy_keys(rows: DataFrame, key: str, size: Column | None = None) -> Column | None:
+    """A never-null condition for the keys larger than ``max_rows_per_key``; None without any.
 
-    It runs one counting job and only chooses between two plans with the same result. If the heavy
-    keys are too many to list, it holds for all rows.
+    A key's ``size`` is an aggregate, by default its number of rows. This runs one counting job, and
+    only chooses between two plans with the same result. If the heavy keys are too many to list, the
+    condition holds for all keys.
     """
-    sizes = rows.groupBy(key).count().where(F.col("count") > max_rows_per_key(rows))
-    heavy = [row[key] for row in sizes.orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 1)]
-    if not heavy or len(heavy) > MAX_LISTED_KEYS:
-        return F.lit(bool(heavy))
+    sizes = rows.groupBy(key).agg((F.count("*") if size is None else size).alias("size"))
+    too_large = sizes.where(F.col("size") > max_rows_per_key(rows)).orderBy(F.desc("size"))
+    heavy = [row[key] for row in too_large.take(MAX_LISTED_KEYS + 1)]
+    if not heavy:
+        return None
+    if len(heavy) > MAX_LISTED_KEYS:
+        return F.lit(True)
     listed = F.col(key).isin([value for value in heavy if value is not None])
-    return F.col(key).isNull() | listed if None in heavy else F.col(key).isNotNull() & listed
+    return (F.col(key).isNull() | listed) if None in heavy else (F.col(key).isNotNull() & listed)
 
 
 def annotate_by_key(
@@ -49,38 +53,39 @@ def annotate_by_key(
     ``annotate`` may read the key, the ``grain`` columns (usually a date) and sums of the
     ``additive`` columns, and must give rows of equal key and grain equal values. Ordinary keys
     pass through it as they are, in one shuffle. Heavy keys pass through it as one row per grain,
-    and the result is joined back, which Spark can broadcast or split where a window cannot be.
+    and the result is joined back to their rows where they lie.
     """
-    heavy = has_heavy_key(rows, key)
+    heavy = find_heavy_keys(rows, key)
+    if heavy is None:
+        return annotate(rows)
     group = [key, *grain]
     sums = [F.sum(column).alias(column) for column in additive]
     condensed = rows.groupBy(*group).agg(*sums) if sums else rows.select(*group).distinct()
-    values = annotate(condensed).where(heavy).drop(*additive)
-    return annotate(rows).where(~heavy).unionByName(join_null_safe(rows.where(heavy), values, group))
+    # Filtering afterwards lets Spark push the condition into all the tables that annotate reads.
+    values = broadcast_if_small(annotate(condensed).where(heavy).drop(*additive))
+    joined_back = join_null_safe(rows.where(heavy), values, group)
+    return annotate(rows).where(~heavy).unionByName(joined_back)
 
 
-def repeat_rows(rows: DataFrame, copies: str, large: Column | None = None) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: str, heavy: Column | None) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says, and drop that column.
 
-    Rows with too many copies for one task are cut into chunks and dealt over the cluster first.
-    ``large`` may name a superset of them by a condition that reaches the scan, such as
-    ``has_heavy_key``; this saves computing ``rows`` twice.
+    The rows of ``heavy`` keys, as from ``find_heavy_keys``, are first cut into chunks and dealt
+    over the cluster.
     """
-    chunk = max_rows_per_key(rows)
     count = F.col(copies)
-    large = count > chunk if large is None else large
+    if heavy is not None:
+        rows = rows.where(~heavy).unionByName(_deal_chunks(rows.where(heavy & (count > 0)), copies))
+    return rows.withColumn(copies, F.explode(F.array_repeat(count, count.cast("int")))).drop(copies)
+
+
+def _deal_chunks(rows: DataFrame, copies: str) -> DataFrame:
+    count, chunk = F.col(copies), F.lit(max_rows_per_key(rows))
     # A fixed number of partitions: by their size in bytes the chunks would be coalesced into one.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = (
-        rows.where(large & (count > 0))
-        .withColumn("_done", F.explode(F.sequence(F.lit(0), count - 1, F.lit(chunk))))
+    return (
+        rows.withColumn("_done", F.explode(F.sequence(F.lit(0), count - 1, chunk)))
         .repartition(partitions, *rows.columns, "_done")
-        .withColumn(copies, F.least(count - F.col("_done"), F.lit(chunk)))
+        .withColumn(copies, F.least(count - F.col("_done"), chunk))
         .drop("_done")
     )
-    return (
-        rows.where(~large)
-        .unionByName(chunks)
-        .withColumn(copies, F.explode(F.array_repeat(F.lit(True), count.cast("int"))))
-        .drop(copies)
-    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,9 +61,12 @@ def ledger_load(
 
 
 def account_statements(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rows_per_file: int = 20_000_000,
 ) -> DataFrame:
-    """Export all statement lines to ``statements``, sorted by customer and date across its files."""
+    """Export all statement lines to ``statements``, sorted by customer and date across files."""
     tables = Tables(spark, data_dir)
     export = claim_output(tables, output_dir, "statements", schemas.TRANSACTIONS) / "statements"
     # Sorting last by the input split lets one account's day span several tasks and files. Unlike a
@@ -69,5 +74,7 @@ def account_statements(
     txns = tables.transactions.withColumn(
         "split", F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
     )
-    lines = balances.account_statements(txns).orderBy("customer_id", "txn_date", "split")
-    return export.store(lines.drop("split"))
+    order = ("customer_id", "txn_date", "split")
+    files = max(math.ceil(txns.count() / rows_per_file), spark.sparkContext.defaultParallelism)
+    lines = balances.account_statements(txns).repartitionByRange(files, *order)
+    return export.store(lines.sortWithinPartitions(*order).drop("split"))

@@ -5,51 +5,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.day_masks import day_mask, day_span
 from tallyloom.functions.nulls import all_present
+from tallyloom.operators.joins import join_null_safe
+from tallyloom.sources.scratch import checkpointed
 
-_DAYS_PER_MASK = 64
+SMALL_BASKET = 16
 
 
-def products_bought_together(sales: DataFrame) -> DataFrame:
+def products_bought_together(sales: DataFrame, small_basket: int = SMALL_BASKET) -> DataFrame:
     """Per pair of products: the baskets that hold both, and the ``lift`` over chance.
 
-    A basket is what one customer bought on one day; sales holding a null are ignored.
+    A basket is the set of products that one customer bought on one day, so the range of products
+    bounds it. Sales holding a null are ignored.
 
-    Baskets are not expanded into their pairs. The days on which a customer bought a product are
-    packed into 64-day bit masks, and the baskets that two products share are the bits that their
-    masks share. A card that buys the whole menu daily thus costs one comparison per product pair
-    and 64 days, however many rows it has.
+    Only baskets of up to ``small_basket`` products are counted pair by pair, which keeps that work
+    linear in the sales. Larger ones are counted just as exactly by intersecting masks of days.
     """
-    masks = _day_masks(sales)
-    left = masks.withColumnsRenamed({"product_id": "product_a", "days": "days_a"})
-    right = masks.withColumnsRenamed({"product_id": "product_b", "days": "days_b"})
-    shared = F.col("days_a").bitwiseAND(F.col("days_b"))
-    pairs = (
-        left.join(right.hint("merge"), ["customer_id", "span"])
-        .where((F.col("product_a") < F.col("product_b")) & (shared != 0))
-        .groupBy("product_a", "product_b")
-        .agg(F.sum(F.bit_count(shared)).alias("basket_count"))
+    baskets = (
+        sales.where(all_present("customer_id", "order_date", "product_id"))
+        .groupBy("customer_id", "order_date")
+        .agg(F.collect_set("product_id").alias("products"))
+        .withColumn("is_small", F.size("products") <= small_basket)
     )
-    holding = masks.groupBy("product_id").agg(F.sum(F.bit_count("days")))
-    all_baskets = (
-        masks.groupBy("customer_id", "span")
-        .agg(F.bit_or("days").alias("days"))
-        .agg(F.sum(F.bit_count("days")))
-        .scalar()
+    counts = checkpointed(
+        _direct_counts(baskets)
+        .unionByName(_mask_counts(baskets.where(~F.col("is_small"))))
+        .groupBy("product_a", "product_b")
+        .agg(F.sum("basket_count").alias("basket_count"))
     )
+    a, b = F.col("product_a"), F.col("product_b")
+    all_baskets = counts.where(a.isNull()).select("basket_count").scalar()
+    holding = counts.where(a == b).select(a, "basket_count")
     lift = F.col("basket_count") / F.col("baskets_a") * all_baskets / F.col("baskets_b")
     return (
-        pairs.join(holding.toDF("product_a", "baskets_a"), "product_a")
+        counts.where(a < b)
+        .join(holding.toDF("product_a", "baskets_a"), "product_a")
         .join(holding.toDF("product_b", "baskets_b"), "product_b")
-        .select("product_a", "product_b", "basket_count", lift.alias("lift"))
+        .select(a, b, "basket_count", lift.alias("lift"))
     )
 
 
-def _day_masks(sales: DataFrame) -> DataFrame:
-    day = F.unix_date("order_date")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, _DAYS_PER_MASK))
+def _direct_counts(baskets: DataFrame) -> DataFrame:
+    """The pairs of the small baskets and, from the same pass, the totals over all baskets.
+
+    A product is counted as a pair with itself, and a basket as a pair of nulls.
+    """
+    a = F.col("product_a")
+    partners = F.when(F.col("is_small") & a.isNotNull(), F.col("products")).otherwise(F.array(a))
     return (
-        sales.where(all_present("customer_id", "order_date", "product_id"))
-        .groupBy("customer_id", F.floor(day / _DAYS_PER_MASK).alias("span"), "product_id")
-        .agg(F.bit_or(bit).alias("days"))
+        baskets.withColumn("product_a", F.explode(F.array_append("products", F.lit(None))))
+        .select(a, F.explode(partners).alias("product_b"), F.lit(1).alias("basket_count"))
+        .where(a.isNull() | (a <= F.col("product_b")))
+    )
+
+
+def _mask_counts(baskets: DataFrame) -> DataFrame:
+    """Pair counts as the days that two products' masks share.
+
+    A card that buys the whole menu daily costs one comparison per pair of products and 64 days.
+    """
+    masks = (
+        baskets.withColumn("product", F.explode("products"))
+        .groupBy("customer_id", day_span("order_date"), "product")
+        .agg(day_mask("order_date"))
+    )
+    span = ["customer_id", "span"]
+    shared_days = F.bit_count(F.col("days_a").bitwiseAND(F.col("days_b")))
+    left, right = masks.toDF(*span, "product_a", "days_a"), masks.toDF(*span, "product_b", "days_b")
+    # A plain join would push a null check into the scan, and the baskets' shuffle would run twice.
+    return (
+        join_null_safe(left, right, span)
+        .where((F.col("product_a") < F.col("product_b")) & (shared_days > 0))
+        .select("product_a", "product_b", shared_days.alias("basket_count"))
     )

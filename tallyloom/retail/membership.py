@@ -65,14 +65,14 @@ def membership_uplift(
 ) -> DataFrame:
     """Visit days and spend in the ``days`` before and after joining, by month of joining."""
     offset = F.datediff("order_date", "join_date")
-    near_joining = (F.col("customer_id") == F.col("visitor_id")) & offset.between(-days, days)
-    member_visits = visits(sales, menu).withColumnRenamed("customer_id", "visitor_id")
+    near_joining = visits(sales, menu).join(members, "customer_id").where(F.abs(offset) <= days)
+    # Each member also comes once without a visit, to be counted.
     return (
         members.where(F.col("join_date").isNotNull())
-        .join(member_visits, near_joining, "left")
+        .unionByName(near_joining, allowMissingColumns=True)
         .groupBy(month_start("join_date").alias("join_month"))
         .agg(
-            F.count_distinct("customer_id").alias("member_count"),
+            F.count_if(offset.isNull()).alias("member_count"),
             F.count_if(offset < 0).alias("visit_days_before"),
             F.count_if(offset > 0).alias("visit_days_after"),
             from_cents(total(F.when(offset < 0, F.col("cents")))).alias("spend_before"),

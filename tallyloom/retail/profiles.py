@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.day_masks import day_mask, day_span
 from tallyloom.functions.numbers import from_cents, to_cents
 from tallyloom.retail.loyalty import STANDARD_SCHEME, Scheme, product_points
 
@@ -39,14 +40,18 @@ def customer_profiles(
 
 def _visit_history(sales: DataFrame) -> DataFrame:
     return (
-        sales.select("customer_id", "order_date")
-        .distinct()
-        .groupBy("customer_id")
+        sales.groupBy("customer_id", day_span("order_date"))
         .agg(
-            F.count("order_date").alias("visit_days"),
+            day_mask("order_date").alias("days"),
             F.min("order_date").alias("first_date"),
             F.max("order_date").alias("last_date"),
         )
+        .groupBy("customer_id")
+        .agg(
+            F.sum(F.bit_count("days")).alias("visit_days"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
     )
 
 

@@ -6,6 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Spark then removes the checkpoint of an intermediate result once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 # Applied only where neither the cluster nor the caller has chosen a value.
 PREFERRED_SETTINGS = {
     # Split skewed join partitions even where that costs the next stage a shuffle.
@@ -20,7 +26,7 @@ PREFERRED_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. No result depends on its settings, so any other will do as well."""
-    chosen = {"spark.ui.enabled": "false", **(settings or {})}
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName("tallyloom").config(map=chosen).getOrCreate()
     configured = spark.sparkContext.getConf()
     for name, value in PREFERRED_SETTINGS.items():

@@ -38,7 +38,8 @@ class Tables:
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{self._root.path}/{{{table}}}.parquet" if source.is_file() else source.path
         reader = self.spark.readStream.schema(schemas.SCHEMAS[table])
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+        # By default a file is skipped if its timestamp is a week older than the newest one's.
+        return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(path)
 
     def fingerprint(self, *tables: str) -> str:
         """A text that changes when the files of any of the tables do."""

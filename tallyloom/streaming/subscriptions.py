@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import days_between
-from tallyloom.operators.skew import repeat_rows
+from tallyloom.operators.skew import find_heavy_keys, repeat_rows
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.sinks import AppendTable, UpsertTable
 from tallyloom.streaming.live_table import LiveTable, store_updates
@@ -92,12 +92,17 @@ def trial_to_annual(subs: DataFrame, folder: Folder) -> LiveTable:
             .groupBy("customer_id", "plan_id", "start_date")
             .agg(F.sum("count").alias("count"), F.sum("earlier").alias("earlier"))
         )
-        table.append(batch, repeat_rows(_new_pairs(counts), "copies"))
+        heavy = find_heavy_keys(counts, "customer_id", _starts_of(TRIAL) * _starts_of(PRO_ANNUAL))
+        table.append(batch, repeat_rows(_new_pairs(counts), "copies", heavy))
 
     relevant = history.complete_rows(subs).where(F.col("plan_id").isin(TRIAL, PRO_ANNUAL))
     return LiveTable(folder, relevant, apply, table.read)
 
 
+def _starts_of(plan: int) -> Column:
+    return F.sum(F.when(F.col("plan_id") == plan, F.col("count")))
+
+
 def _new_pairs(counts: DataFrame) -> DataFrame:
     """Per trial day and annual day, the ``copies`` by which their pairs now exceed the earlier."""
 

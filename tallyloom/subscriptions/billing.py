@@ -20,7 +20,7 @@ from tallyloom.functions.dates import (
     monthly_steps_before,
 )
 from tallyloom.functions.numbers import MONEY, total
-from tallyloom.operators.skew import has_heavy_key, repeat_rows
+from tallyloom.operators.skew import find_heavy_keys, repeat_rows
 from tallyloom.subscriptions import history
 from tallyloom.subscriptions.terms import (
     ANNUAL_NAME,
@@ -44,8 +44,8 @@ def payment_schedule(
     or ``end``; a short month moves the day for good. A pro plan's payment that follows a basic one
     is reduced by it. Payments of one day share a ``payment_order``.
     """
-    payments = counted_payments(subs, plans, start, end)
-    return repeat_rows(payments, "copies", large=has_heavy_key(subs, "customer_id"))
+    heavy = find_heavy_keys(subs.where(F.col("start_date").between(start, end)), "customer_id")
+    return repeat_rows(counted_payments(subs, plans, start, end), "copies", heavy)
 
 
 def counted_payments(

@@ -64,10 +64,20 @@ def subscriber_growth(subs: DataFrame) -> DataFrame:
     )
 
 
-def recurring_revenue_movements(subs: DataFrame, plans: DataFrame) -> DataFrame:
-    """Each month's change in yearly recurring revenue: new, expanded, contracted and lost."""
+def _month_end_values(subs: DataFrame, plans: DataFrame) -> DataFrame:
+    """``month_end_plans`` with their yearly ``value`` in cents, and the value ``before`` them."""
     yearly_cents = to_cents(F.col("price")) * (12 / history.cycle_months()).cast("int")
     values = plans.where(history.is_paid()).select("plan_id", yearly_cents.alias("value"))
+    return (
+        history.month_end_plans(subs)
+        .join(values, "plan_id", "left")
+        .fillna(0, ["value"])
+        .withColumn("before", F.lag("value", 1, 0).over(history.by_date()))
+    )
+
+
+def recurring_revenue_movements(subs: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each month's change in yearly recurring revenue: new, expanded, contracted and lost."""
     value, before = F.col("value"), F.col("before")
     continues = (before != 0) & (value != 0)
     kinds = {
@@ -77,10 +87,7 @@ def recurring_revenue_movements(subs: DataFrame, plans: DataFrame) -> DataFrame:
         "lost_value": value == 0,
     }
     movements = (
-        history.month_end_plans(subs)
-        .join(values, "plan_id", "left")
-        .fillna(0, ["value"])
-        .withColumn("before", F.lag(value, 1, 0).over(history.by_date()))
+        _month_end_values(subs, plans)
         .groupBy("month")
         .agg(
             *(total(F.when(kind, value - before)).alias(name) for name, kind in kinds.items()),
@@ -94,6 +101,40 @@ def recurring_revenue_movements(subs: DataFrame, plans: DataFrame) -> DataFrame:
     )
 
 
+def subscription_scorecard(subs: DataFrame, plans: DataFrame) -> DataFrame:
+    """The key figures at the end of each month.
+
+    These are the paying customers, yearly recurring revenue in total and per paying customer, and
+    two percentages of what the month began with: the paying customers lost, and the revenue that
+    those same customers still bring after upgrades, downgrades and churn.
+    """
+    value, before, change = F.col("value"), F.col("before"), F.col("change")
+    flows = {
+        "net_customers": F.sum(change),
+        "lost_customers": F.count_if(change < 0),
+        "net_value": F.sum(value - before),
+        "new_value": total(F.when(before == 0, value)),
+    }
+    months = (
+        _month_end_values(subs, plans)
+        .withColumn("change", _paying_change())
+        .groupBy("month")
+        .agg(*(amount.alias(name) for name, amount in flows.items()))
+    )
+    so_far = Window.orderBy("month")
+    customers, cents = F.sum("net_customers").over(so_far), F.sum("net_value").over(so_far)
+    churn = percent(F.col("lost_customers"), customers - F.col("net_customers"), 1)
+    retention = percent(cents - F.col("new_value"), cents - F.col("net_value"), 1)
+    return fill_periods(months, [], "month", when_idle=dict.fromkeys(flows, F.lit(0))).select(
+        month_from_index(F.col("month")).alias("month_start"),
+        customers.alias("paying_customers"),
+        from_cents(cents).alias("recurring_revenue"),
+        F.try_divide(cents / 100, customers).alias("revenue_per_customer"),
+        churn.alias("customer_churn_rate"),
+        retention.alias("net_revenue_retention"),
+    )
+
+
 def cohort_retention(subs: DataFrame) -> DataFrame:
     """For those who first paid in each month, how many pay at the end of that and every later one.
 

@@ -81,3 +81,25 @@ def journey_paths(subs: DataFrame) -> DataFrame:
         .groupBy("path", "step_count")
         .agg(F.count("*").alias("customer_count"), F.avg("days").alias("avg_days"))
     )
+
+
+def win_backs(subs: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per month and plan left: the churns, how many of them paid again later, and how soon.
+
+    Churn rows in a row count as one churn. ``left_plan_id`` is null where a log begins with one.
+    """
+    backwards = Window.partitionBy("customer_id").orderBy(F.desc("start_date"))
+    later_spells = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    paid_again = F.min(F.when(history.is_paid(), F.col("start_date"))).over(later_spells)
+    left_plan = F.lead("plan_id").over(backwards)
+    return (
+        history.with_plan_name(history.plan_spells(subs), plans)
+        .withColumns({"paid_again": paid_again, "left_plan_id": left_plan})
+        .where(history.is_churn())
+        .groupBy(month_start("start_date").alias("churn_month"), "left_plan_id")
+        .agg(
+            F.count("*").alias("churns"),
+            F.count("paid_again").alias("won_back"),
+            F.avg(days_between("start_date", "paid_again")).alias("avg_days_away"),
+        )
+    )

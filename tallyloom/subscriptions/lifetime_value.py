@@ -25,7 +25,7 @@ _KIND_OF_PLAN = {plan: kind for kind, plan in enumerate((TRIAL, *PAID_PLANS))}
 _CHURNED, _OTHER, _KINDS = 4, 5, 6
 # Later years on a plan are taken to go like the second.
 _AGES = 24
-# The weight, in customer months, with which a state leans on its plan's overall rates.
+# The weight, in customer months, of what is assumed about a state before it is seen.
 _PRIOR_MONTHS = 10
 
 
@@ -104,7 +104,11 @@ def _exit_rates(spells: DataFrame) -> np.ndarray:
     overall = exits.sum(axis=1, keepdims=True)
     overall[np.arange(_KINDS) != _CHURNED, 0, _CHURNED] += 1
     overall /= exposure.sum(axis=1, keepdims=True) + 12
-    return (exits + _PRIOR_MONTHS * overall) / (exposure + _PRIOR_MONTHS)
+    # A thinly seen month of the first year leans on that overall rate, and one of the second year
+    # on the same month of the first, which carries over the churn at an annual plan's renewal.
+    first = (exits[:, :12] + _PRIOR_MONTHS * overall) / (exposure[:, :12] + _PRIOR_MONTHS)
+    second = (exits[:, 12:] + _PRIOR_MONTHS * first) / (exposure[:, 12:] + _PRIOR_MONTHS)
+    return np.concatenate([first, second], axis=1)
 
 
 def _prices(plans: DataFrame) -> np.ndarray:

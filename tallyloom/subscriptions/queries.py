@@ -118,6 +118,12 @@ def subscriber_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.subscriber_growth(Tables(spark, data_dir).subscriptions)
 
 
+def subscription_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly key figures: customers, recurring revenue, churn and revenue retention."""
+    tables = Tables(spark, data_dir)
+    return growth.subscription_scorecard(tables.subscriptions, tables.plans)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new payers still pay in every later month."""
     return growth.cohort_retention(Tables(spark, data_dir).subscriptions)
@@ -145,6 +151,12 @@ def journey_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.journey_paths(Tables(spark, data_dir).subscriptions)
 
 
+def win_backs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's churned customers paid again, by the plan they left."""
+    tables = Tables(spark, data_dir)
+    return journeys.win_backs(tables.subscriptions, tables.plans)
+
+
 def plan_mix_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan mix of the present customers over the next twelve months."""
     return forecast.plan_mix_forecast(Tables(spark, data_dir).subscriptions)

@@ -1,14 +1,7 @@
-WITH valued AS (
-    SELECT month_start, customer_id,
-           coalesce(CASE WHEN plan_id IN (1, 2) THEN 12 * price WHEN plan_id = 3 THEN price END, 0) AS now
-    FROM $monthly_plans
-), compared AS (
-    SELECT *, lag(now, 1, 0) OVER (PARTITION BY customer_id ORDER BY month_start) AS was FROM valued
-)
 SELECT month_start,
        sum(if(was = 0, now, 0)) AS new_value,
        sum(if(was <> 0 AND now <> 0 AND now > was, now - was, 0)) AS expansion_value,
        sum(if(was <> 0 AND now <> 0 AND now < was, now - was, 0)) AS contraction_value,
        sum(if(now = 0, -was, 0)) AS lost_value,
        sum(now) AS closing_value
-FROM compared GROUP BY ALL
+FROM $monthly_values GROUP BY ALL

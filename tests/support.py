@@ -49,14 +49,14 @@ def arrow_table(table: str, rows: Iterable[Sequence]) -> pa.Table:
     return pa.Table.from_pylist(records, schema)
 
 
-def deliver(data_dir: Path, table: str, rows: Iterable[Sequence]) -> None:
+def deliver(data_dir: Path, table: str, rows: Iterable[Sequence]) -> Path:
     """Add one file with ``rows`` to the table's folder."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
     # A running stream must not see the file before it is complete.
     pq.write_table(arrow_table(table, rows), folder / ".incoming")
-    (folder / ".incoming").rename(folder / f"part-{number:03}.parquet")
+    return (folder / ".incoming").rename(folder / f"part-{number:03}.parquet")
 
 
 def write_tables(data_dir: Path, tables: Mapping[str, Sequence[Sequence]], files: int = 1) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyloom import cli
 from tallyloom.definitions import definition
+from tallyloom.operators.skew import ROWS_PER_KEY_SETTING
 from tallyloom.plans import ledger, payments, reports
 from tallyloom.sources.folders import Folder, OutputConflictError
 from tallyloom.sources.schemas import SchemaError
@@ -105,11 +106,11 @@ def test_the_ledger_is_split_by_month_and_takes_each_delivery_once(spark, odd_di
 
 
 def test_statements_are_sorted_across_the_exported_files(spark, odd_dir, tmp_path):
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        ledger.account_statements(spark, odd_dir, str(tmp_path))
+    with configured(spark, {ROWS_PER_KEY_SETTING: 25}):
+        ledger.account_statements(spark, odd_dir, str(tmp_path), rows_per_file=100)
     files = sorted(stored_files(tmp_path))
     lines = [tuple(line.values()) for path in files for line in pq.read_table(path).to_pylist()]
-    assert len(files) > 1
+    assert len(files) > 10
     assert [line[:2] for line in lines] == sorted(line[:2] for line in lines)
     assert_rows(lines, run_sql(odd_dir, definition("account_statements"))[1])
 

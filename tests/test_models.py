@@ -91,6 +91,14 @@ def test_lifetime_value_sums_the_series_of_a_constant_churn_rate(table):
     assert leaver.lifetime_value == leaver.value_at_risk == 0
 
 
+def test_churn_at_the_first_renewal_is_expected_at_the_unseen_later_ones(table):
+    rows = [(customer, 3, "2020-01-01") for customer in range(2000)]
+    rows += [(customer, 4, "2021-01-01") for customer in range(1000, 2000)]
+    subs, plans = table("subscriptions", rows), table("subscription_plans", PLANS)
+    values = subscriber_lifetime_value(subs, plans, date(2021, 3, 1), yearly_discount=0)
+    assert values.sort("customer_id").first().lifetime_value == pytest.approx(240, rel=0.02)
+
+
 def test_lifetime_values_are_finite_for_every_known_customer(odd):
     values = to_pandas(subscriber_lifetime_value(odd.subscriptions, odd.plans))
     customers = {row.customer_id for row in odd.subscriptions.dropna().collect()}
@@ -192,7 +200,7 @@ def test_transactions_are_judged_by_their_own_account(spark, table, rows_per_key
     planted = {
         (0, date(2020, 2, 2), "purchase", 1000): ["high_amount"],
         (7, date(2020, 2, 2), "purchase", 20): ["low_amount"],
-        (3, date(2020, 2, 2), "purchase", -100): ["low_amount"],
+        (3, date(2020, 2, 2), "purchase", -100): ["zero_or_negative"],
         (3, date(2020, 2, 5), "purchase", 6_000_000_000): ["high_amount"],
         (5, date(2020, 2, 2), "purchase", 200): ["burst"] * 12,
         (9, date(2020, 2, 2), "purchase", 300): [None],

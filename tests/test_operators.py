@@ -10,9 +10,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators import skew
+from tallyloom.operators import joins, skew
 from tallyloom.operators.asof import join_state_as_of, nearest_value
-from tallyloom.operators.joins import join_null_safe
 from tallyloom.operators.markov import project_population
 from tallyloom.operators.periods import fill_periods
 from tallyloom.operators.scans import scan_distinct
@@ -50,31 +49,47 @@ def largest_task_share(rows):
 def test_null_keys_match_each_other(frame):
     left, right = frame("k a", [(None, 1), ("x", 2), ("y", 3)]), frame("k b", [(None, 4), ("x", 5)])
     expected = [(None, 1, 4), ("x", 2, 5), ("y", 3, None)]
-    assert_rows(join_null_safe(left, right, ["k"], "left"), expected)
+    assert_rows(joins.join_null_safe(left, right, ["k"], "left"), expected)
 
 
-@pytest.mark.parametrize("heavy", [[], ["a"], [None], ["a", None]])
+@pytest.mark.parametrize("heavy", [["a"], [None], ["a", None]])
 def test_heavy_keys_are_found_and_the_condition_is_never_null(frame, small_tasks, heavy):
     keys = ["a", "b", None]
     rows = frame("k", [(key,) for key in keys * 100 + heavy])
-    found = rows.select("k", skew.has_heavy_key(rows, "k")).distinct()
+    found = rows.select("k", skew.find_heavy_keys(rows, "k")).distinct()
     assert_rows(found, [(key, key in heavy) for key in keys])
 
 
+def test_a_key_at_the_limit_is_not_heavy(frame, small_tasks):
+    assert skew.find_heavy_keys(frame("k", [("a",)] * 100), "k") is None
+
+
+def test_only_small_results_are_marked_for_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for size, is_broadcast in [(5, True), (6, False)]:
+            joined = spark.range(9).join(joins.broadcast_if_small(spark.range(size)), "id")
+            assert ("Broadcast" in physical_plan(joined)) == is_broadcast
+
+
 def test_all_keys_count_as_heavy_when_there_are_too_many_to_list(frame, small_tasks, monkeypatch):
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
     rows = frame("k", [(key,) for key in ["a", "b"] * 101 + ["c"]])
-    assert rows.where(skew.has_heavy_key(rows, "k")).count() == 203
+    assert rows.where(skew.find_heavy_keys(rows, "k")).count() == 203
+
+
+def repeated(rows):
+    return skew.repeat_rows(rows, "copies", skew.find_heavy_keys(rows, "k", F.sum("copies")))
 
 
 def test_rows_are_repeated_exactly(frame, either_plan):
     copies = {"none": 0, "one": 1, "chunk": 5, "more": 6, "chunks": 10, None: 23}
-    result = skew.repeat_rows(frame("k copies", copies.items()), "copies")
+    result = repeated(frame("k copies", copies.items()))
     assert Counter(row.k for row in result.collect()) == +Counter(copies)
 
 
 def test_the_copies_of_one_row_are_generated_by_many_tasks(frame, small_tasks):
-    assert largest_task_share(skew.repeat_rows(frame("k copies", [(1, 20_000)]), "copies")) < 0.3
+    assert largest_task_share(repeated(frame("k copies", [(1, 20_000)]))) < 0.3
 
 
 def running_total(rows):

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.retail import baskets, loyalty, membership, profiles, purchases
-from tests.support import assert_rows, day
+from tallyloom.sources.tables import Tables
+from tests.support import assert_matches_definition, assert_rows, day
 
 TEA_SCHEME = loyalty.Scheme(bonus_names=("tea",))
 
@@ -122,6 +123,12 @@ def test_lift_counts_single_product_baskets(sales):
     assert_rows(baskets.products_bought_together(sales), [(1, 2, 1, 1 * 7 / (2 * 4))])
 
 
+@pytest.mark.parametrize("small_basket", [0, 2])
+def test_pairs_are_the_same_when_counted_by_masks(spark, odd_dir, small_basket):
+    result = baskets.products_bought_together(Tables(spark, odd_dir).sales, small_basket)
+    assert_matches_definition(result, "products_bought_together", odd_dir)
+
+
 def test_a_card_that_buys_the_whole_menu_daily_counts_in_full(spark):
     products, days = 120, 130
     sales = spark.range(2 * products * days).select(

@@ -1,5 +1,7 @@
 """The live tables across batch boundaries, restarts and stops in the middle of a batch."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -70,6 +72,15 @@ def test_a_running_stream_removes_a_month_whose_last_active_customer_buys_again(
         query.stop()
 
 
+def test_a_file_with_an_old_timestamp_still_counts(spark, tmp_path):
+    deposit = [(1, "2020-05-01", "deposit", 5)]
+    data_dir = write_tables(tmp_path / "in", {schemas.TRANSACTIONS: deposit})
+    queries.stream_account_balances(spark, data_dir, str(tmp_path / "out"))
+    os.utime(deliver(tmp_path / "in", schemas.TRANSACTIONS, deposit), (0, 0))
+    result = queries.stream_account_balances(spark, data_dir, str(tmp_path / "out"))
+    assert_rows(result, [(1, 10, 2, "2020-05-01")])
+
+
 def test_a_backlog_is_worked_off_in_batches_and_not_read_again(spark, odd_dir, tmp_path):
     stream = Tables(spark, odd_dir).stream(schemas.TRANSACTIONS, batch_bytes=1)
     table = bank.account_balances(stream, Folder(spark, tmp_path))
