@@ -1,4 +1,8 @@
-"""Transactions that depart from their account's usual behaviour."""
+"""Transactions that depart from their account's usual behaviour.
+
+Amounts are compared by ``size``, their signed logarithm, and within their ``kind``: one of the
+three known types, or "other". No transaction is part of the baseline that it is compared with.
+"""
 
 from __future__ import annotations
 
@@ -10,13 +14,14 @@ from tallyloom.functions.nulls import all_present
 from tallyloom.operators.joins import broadcast_if_small
 from tallyloom.operators.skew import annotate_by_key
 
-# How many transactions of the bank's general kind an account is assumed to have made already.
+# How many transactions like the whole bank's an account is assumed to have made already.
 _PRIOR_TRANSACTIONS = 4
-# Sizes further than this many spreads from the bank's median are learned as if at that distance.
-_LEARNED_RANGE = 4
+# Larger deviations are learned as this one, so that one outlier cannot hide the next.
+_MAX_LEARNED = 4
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
 _MIN_SPREAD = 0.1
+_SUMS = ("rows", "learned", "squared")
 
 
 def unusual_transactions(
@@ -24,78 +29,78 @@ def unusual_transactions(
 ) -> DataFrame:
     """The transactions to review, each with its ``reason`` and the figures behind it.
 
-    ``amount_score`` is the number of standard deviations, on a logarithmic scale, between the
-    amount and ``usual_amount``, which is learned from the account's other transactions of the type.
-    Accounts with few of them lean on the whole bank. ``burst_ratio`` compares the day's number of
-    transactions with that around the account's other transactions. Rows without a customer, a date
-    or an amount are not judged.
+    ``amount_score`` is the number of standard deviations between the amount and ``usual_amount``,
+    which is learned from the account's other transactions of the kind; accounts with few of them
+    lean on the whole bank. ``burst_ratio`` is the day's number of transactions over the usual one.
+    Rows without a customer, a date or an amount are not scored.
     """
-    amount = F.col("txn_amount").cast("double")
-    sized = txns.where(all_present("customer_id", "txn_date", "txn_amount")).withColumns(
-        {
-            "kind": F.when(has_known_type(), F.col("txn_type")).otherwise("other"),
-            "size": F.signum(amount) * F.log1p(F.abs(amount)),
-        }
-    )
-    # In units of the bank's spread around its median, where the prior has mean 0 and variance 1.
-    deviation = (F.col("size") - F.col("median")) / F.col("spread")
-    learned = F.least(F.greatest(deviation, F.lit(-_LEARNED_RANGE)), F.lit(_LEARNED_RANGE))
-    sums = {"rows": F.lit(1), "learned": learned, "squared": learned * learned}
-    rows = sized.join(broadcast_if_small(_bank_norms(sized)), "kind").withColumns(sums)
-    profiled = annotate_by_key(rows, "customer_id", ["txn_date", "kind"], _add_habits, list(sums))
-
-    def over_others(name: str, prior: float) -> Column:
-        others = F.col(f"kind_{name}") - F.col(name) + prior * _PRIOR_TRANSACTIONS
-        return others / (F.col("kind_rows") - 1 + _PRIOR_TRANSACTIONS)
-
-    mean = over_others("learned", 0)
-    usual_size = F.col("median") + mean * F.col("spread")
-    day_rows = F.col("day_rows").cast("double")
-    usual_day_rows = (F.col("company") - day_rows * day_rows + 1) / (F.col("all_rows") - day_rows + 1)
-    score, ratio = F.col("amount_score"), F.col("burst_ratio")
+    score = F.col("amount_score")
     reason = (
         F.when(score >= amount_threshold, "high_amount")
-        .when((score <= -amount_threshold) & (amount <= 0), "zero_or_negative")
+        .when((score <= -amount_threshold) & (F.col("txn_amount") <= 0), "zero_or_negative")
         .when(score <= -amount_threshold, "low_amount")
-        .when(ratio >= burst_threshold, "burst")
+        .when(F.col("burst_ratio") >= burst_threshold, "burst")
     )
+    rows = _with_deviation(txns.where(all_present("customer_id", "txn_date", "txn_amount")))
     return (
-        profiled.select(
-            *txns.columns,
-            (F.signum(usual_size) * F.expm1(F.abs(usual_size))).alias("usual_amount"),
-            ((deviation - mean) / F.sqrt(over_others("squared", 1) - mean**2)).alias("amount_score"),
-            (day_rows / usual_day_rows).alias("burst_ratio"),
-        )
+        annotate_by_key(rows, "customer_id", ["txn_date", "kind"], _with_account_sums, _SUMS)
+        .select(*txns.columns, *_amount_figures(), _burst_ratio())
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
     )
 
 
-def _bank_norms(sized: DataFrame) -> DataFrame:
-    """The ``median`` size and its robust ``spread`` for each of the four kinds."""
+def _with_deviation(txns: DataFrame) -> DataFrame:
+    """Add each size's ``deviation`` from the bank's median in robust spreads, and the ``_SUMS``."""
+    amount = F.col("txn_amount").cast("double")
+    kind = F.when(has_known_type(), F.col("txn_type")).otherwise("other")
+    sized = txns.withColumns({"kind": kind, "size": F.signum(amount) * F.log1p(F.abs(amount))})
     quartiles = F.percentile("size", [0.25, 0.5, 0.75], F.col("count"))
     spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE, F.lit(_MIN_SPREAD))
-    return (
+    norms = (
         sized.groupBy("kind", (F.rint(F.col("size") * 100) / 100).alias("size"))
         .count()
         .groupBy("kind")
         .agg(quartiles[1].alias("median"), spread.alias("spread"))
     )
+    learned = F.least(F.greatest("deviation", F.lit(-_MAX_LEARNED)), F.lit(_MAX_LEARNED))
+    return (
+        sized.join(broadcast_if_small(norms), "kind")
+        .withColumn("deviation", (F.col("size") - F.col("median")) / F.col("spread"))
+        .withColumns({"rows": F.lit(1), "learned": learned, "squared": learned * learned})
+    )
 
 
-def _add_habits(rows: DataFrame) -> DataFrame:
-    """Add the account's sums per kind and per day, and over all rows their day's row count."""
+def _with_account_sums(rows: DataFrame) -> DataFrame:
     account = Window.partitionBy("customer_id")
     of_kind = Window.partitionBy("customer_id", "kind")
     same_day = Window.partitionBy("customer_id", "txn_date")
-    company = F.col("rows").cast("double") * F.col("day_rows")
-    sums = {f"kind_{name}": F.sum(name).over(of_kind) for name in ("rows", "learned", "squared")}
     # One shuffle by customer serves all three windows.
     return (
         rows.repartition("customer_id")
-        .withColumns(sums)
-        .withColumn("day_rows", F.sum("rows").over(same_day))
-        .withColumns(
-            {"all_rows": F.sum("rows").over(account), "company": F.sum(company).over(account)}
-        )
+        .withColumns({f"kind_{name}": F.sum(name).over(of_kind) for name in _SUMS})
+        .withColumn("day_rows", F.sum("rows").over(same_day).cast("double"))
+        .withColumn("account_rows", F.sum("rows").over(account))
+        .withColumn("account_day_rows", F.sum(F.col("rows") * F.col("day_rows")).over(account))
     )
+
+
+def _amount_figures() -> list[Column]:
+    def mean_of_others(name: str, bank_mean: float) -> Column:
+        others = F.col(f"kind_{name}") - F.col(name) + bank_mean * _PRIOR_TRANSACTIONS
+        return others / (F.col("kind_rows") - 1 + _PRIOR_TRANSACTIONS)
+
+    mean = mean_of_others("learned", bank_mean=0)
+    variance = mean_of_others("squared", bank_mean=1) - mean * mean
+    usual_size = F.col("median") + mean * F.col("spread")
+    return [
+        (F.signum(usual_size) * F.expm1(F.abs(usual_size))).alias("usual_amount"),
+        ((F.col("deviation") - mean) / F.sqrt(variance)).alias("amount_score"),
+    ]
+
+
+def _burst_ratio() -> Column:
+    """The day's rows over the mean ``day_rows`` of the rows of other days, and of one lone row."""
+    today = F.col("day_rows")
+    usual = (F.col("account_day_rows") - today * today + 1) / (F.col("account_rows") - today + 1)
+    return (today / usual).alias("burst_ratio")

@@ -61,7 +61,7 @@ def month_end_balances(txns: DataFrame) -> DataFrame:
 
 
 def overdraft_exposure(txns: DataFrame) -> DataFrame:
-    """At each month's end: the accounts, those overdrawn, what they owe and what the others hold."""
+    """At each month's end: the accounts, those overdrawn, what they owe and what others hold."""
     balance = F.col("closing_balance")
     return (
         month_end_balances(txns)
@@ -135,7 +135,7 @@ def overdraft_spells(txns: DataFrame) -> DataFrame:
 
 
 def account_statements(txns: DataFrame) -> DataFrame:
-    """Every posting with its ``signed_amount`` in place of the raw one, and its day's ``balance``."""
+    """Every posting with its ``signed_amount`` and the ``balance`` at the end of its day."""
 
     def add_balance(rows: DataFrame) -> DataFrame:
         return rows.withColumn("balance", F.sum("signed_amount").over(_account_by("txn_date")))

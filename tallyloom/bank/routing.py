@@ -33,8 +33,8 @@ def transactions_asof_node(txns: DataFrame, nodes: DataFrame) -> DataFrame:
 def node_turnover(txns: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per node and month: the postings routed to it and the money that they moved in and out.
 
-    ``uncovered_count`` is those that came after the customer's stay had ended. Postings of customers
-    who had no stay yet are listed under a null node.
+    ``uncovered_count`` is those that came after the customer's stay had ended. Postings of
+    customers who had no stay yet are listed under a null node.
     """
     amount = F.col("signed_amount")
     return (

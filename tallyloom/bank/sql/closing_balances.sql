@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT customer_id, rpad(lower(monthname(txn_date)), 9, ' ') AS month, sum(signed_amount) AS net,
+    SELECT customer_id, rpad(lower(monthname(txn_date)), 9, ' ') AS month,
+           sum(signed_amount) AS net,
            count(txn_amount) = 0 AND count(txn_type) = count(*) AND min(txn_type) = max(txn_type)
                AND min(txn_type) IN ('deposit', 'purchase', 'withdrawal') AS is_missing
     FROM $signed_transactions GROUP BY 1, 2

@@ -1,5 +1,6 @@
 WITH tallies AS (
-    SELECT rpad(lower(monthname(txn_date)), 9, ' ') AS month, customer_id, histogram(txn_type) AS types
+    SELECT rpad(lower(monthname(txn_date)), 9, ' ') AS month, customer_id,
+           histogram(txn_type) AS types
     FROM customer_transactions GROUP BY ALL
 )
 SELECT month, count(customer_id) AS customer_count

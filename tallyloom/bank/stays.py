@@ -109,6 +109,7 @@ def node_daily_load(nodes: DataFrame) -> DataFrame:
     """
     stays = _valid_stays(nodes).where(F.col("end_date") > F.col("start_date"))
     last_day = F.unix_date(stays.agg(F.max("start_date")).scalar())
+    node_history = Window.partitionBy(*NODE).orderBy("day")
     earlier_stays = (
         Window.partitionBy("customer_id", *NODE)
         .orderBy("start_date")
@@ -127,7 +128,7 @@ def node_daily_load(nodes: DataFrame) -> DataFrame:
         .select(*NODE, F.inline(F.array(movement("arrival", 1), movement("end_date", -1))))
         .groupBy(*NODE, "day")
         .agg(F.sum("change").alias("change"))
-        .withColumn("customer_count", F.sum("change").over(Window.partitionBy(*NODE).orderBy("day")))
+        .withColumn("customer_count", F.sum("change").over(node_history))
         .where(F.col("day") <= last_day)
     )
     return (

@@ -12,11 +12,11 @@ from tallyloom.sources.schemas import SchemaError
 
 
 def _parser() -> argparse.ArgumentParser:
-    names = "\n".join(f"  {name:34}{query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
+    names = [f"  {name:34}{query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()]
     parser = argparse.ArgumentParser(
         prog="tallyloom",
         description="Run an analysis or a job over a folder of input tables.",
-        epilog=f"names:\n{names}".replace("``", ""),
+        epilog="\n".join(["names:", *names]).replace("``", ""),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the names below")

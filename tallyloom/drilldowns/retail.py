@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import days_between, month_name, month_start
 from tallyloom.functions.nulls import all_present
-from tallyloom.functions.numbers import from_cents, percent, total
+from tallyloom.functions.numbers import from_cents, percent
 from tallyloom.retail import purchases
 from tallyloom.retail.loyalty import PROMO_CUTOFF, STANDARD_SCHEME
 from tallyloom.retail.membership import visits
@@ -89,7 +89,8 @@ def points_issued_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard points that the sales of each menu product have cost, by the view ``points``."""
     sold = Tables(spark, data_dir).sales.groupBy("product_id").count()
     issued = (F.col("count") * F.col("points")).alias("points_issued")
-    return sold.join(product_points_view(spark, data_dir), "product_id").select("product_id", issued)
+    points = product_points_view(spark, data_dir)
+    return sold.join(points, "product_id").select("product_id", issued)
 
 
 def customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:

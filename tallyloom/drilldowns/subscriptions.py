@@ -60,7 +60,9 @@ def days_between_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days from a customer's first start of a plan to their first of the next plan id up."""
     firsts = _first_starts(Tables(spark, data_dir).subscriptions)
     next_tier = firsts.select(
-        "customer_id", (F.col("plan_id") - 1).alias("plan_id"), F.col("first_date").alias("moved_up")
+        "customer_id",
+        (F.col("plan_id") - 1).alias("plan_id"),
+        F.col("first_date").alias("moved_up"),
     )
     return firsts.join(next_tier, ["customer_id", "plan_id"]).select(
         "customer_id", "plan_id", days_between("first_date", "moved_up").alias("days")

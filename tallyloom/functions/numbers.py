@@ -36,7 +36,8 @@ def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column
     """
     scale = 10**digits
     top, bottom = numerator.cast(WIDE_INTEGER), denominator.cast(WIDE_INTEGER)
-    steps = F.call_function("div", F.abs(top) * (2 * scale) + bottom, F.when(bottom > 0, bottom * 2))
+    divisor = F.when(bottom > 0, bottom * 2)
+    steps = F.call_function("div", F.abs(top) * (2 * scale) + bottom, divisor)
     return F.when(top < 0, -steps).otherwise(steps) / scale
 
 

@@ -61,8 +61,8 @@ def _project_in_memory(links: DataFrame, steps: Sequence[int]) -> DataFrame:
     results = []
     for step in range(max(steps) + 1):
         if step in steps:
-            columns = {"step": np.full(len(labels), step), "state": states, "population": population}
-            results.append(pa.table(columns))
+            columns = [np.full(len(labels), step), states, population]
+            results.append(pa.table(columns, names=["step", "state", "population"]))
         population = per_state(target, population[source] * share) + population * (outflow == 0)
     return links.sparkSession.createDataFrame(pa.concat_tables(results))
 

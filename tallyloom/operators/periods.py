@@ -26,7 +26,8 @@ def fill_periods(
     end = F.col(period) if through is None else F.greatest(period, through)
     idle = F.col("_offset") > 0
     replaced = {
-        name: F.when(idle, value).otherwise(F.col(name)) for name, value in (when_idle or {}).items()
+        name: F.when(idle, value).otherwise(F.col(name))
+        for name, value in (when_idle or {}).items()
     }
     return (
         rows.withColumn("_last", F.coalesce(F.lead(period).over(series) - 1, end))

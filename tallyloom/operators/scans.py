@@ -52,8 +52,8 @@ class Scan:
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
         group = [self.key, self.order[0]] if self.in_blocks else [self.key]
-        earlier_rows = Window.partitionBy(*group).orderBy(*self.order).rowsBetween(*_BEFORE_THIS_ROW)
-        within = aggregate(value).over(earlier_rows)
+        earlier = Window.partitionBy(*group).orderBy(*self.order).rowsBetween(*_BEFORE_THIS_ROW)
+        within = aggregate(value).over(earlier)
         if not self.in_blocks:
             return rows.withColumn(name, within)
         blocks = Window.partitionBy(self.key).orderBy(self.order[0]).rowsBetween(*_BEFORE_THIS_ROW)

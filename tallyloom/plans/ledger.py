@@ -34,7 +34,7 @@ def load_status() -> Column:
 def ledger_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int = 0
 ) -> DataFrame:
-    """Add a delivery of transactions to ``ledger``, split by month, and its rejects to ``quarantine``.
+    """Add transactions to ``ledger``, split by month, and the unusable ones to ``quarantine``.
 
     Each ``delivery`` number is loaded once, however often the job runs. Returns the rows and
     amounts now stored per status and month. Transactions arrive roughly by date, so a task meets

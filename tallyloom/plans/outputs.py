@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.scratch import new_run_dir
 from tallyloom.sources.tables import Tables
+from tallyloom.sources.views import define_view
 
 
 def claim_output(tables: Tables, output_dir: str | None, run: str, *inputs: str) -> Folder:
@@ -17,3 +20,8 @@ def claim_output(tables: Tables, output_dir: str | None, run: str, *inputs: str)
     output = Folder(tables.spark, output_dir or new_run_dir(tables.spark, run))
     output.claim(run, tables.fingerprint(*inputs))
     return output
+
+
+def create_table(output: Folder, name: str, rows: DataFrame) -> DataFrame:
+    """Store ``rows`` once as the table ``name``, open it to SQL by that name and read it back."""
+    return define_view(name, (output / name).store(rows))

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import MONEY, total
 from tallyloom.operators.joins import join_null_safe
-from tallyloom.plans.outputs import claim_output
+from tallyloom.plans.outputs import claim_output, create_table
 from tallyloom.sources import schemas
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.sinks import AppendTable, UpsertTable
 from tallyloom.sources.tables import Tables
-from tallyloom.sources.views import define_view
 from tallyloom.subscriptions import billing, history
 from tallyloom.subscriptions.terms import REPORT_YEAR
 
@@ -34,10 +33,10 @@ def _payments_of_year(subs: DataFrame, plans: DataFrame, year: int) -> DataFrame
 def payment_schedule(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """Create the table ``payments_<year>``, open it to SQL by that name and read it back."""
+    """Create the table ``payments_<year>`` from the plan log and read it back."""
     tables, name = Tables(spark, data_dir), f"payments_{year}"
-    table = claim_output(tables, output_dir, name, *_INPUTS) / name
-    return define_view(name, table.store(_payments_of_year(tables.subscriptions, tables.plans, year)))
+    output = claim_output(tables, output_dir, name, *_INPUTS)
+    return create_table(output, name, _payments_of_year(tables.subscriptions, tables.plans, year))
 
 
 def plan_periods_table(
@@ -45,8 +44,8 @@ def plan_periods_table(
 ) -> DataFrame:
     """Create the history table ``plan_periods``, one row per spell on a plan, and read it back."""
     tables, name = Tables(spark, data_dir), "plan_periods"
-    table = claim_output(tables, output_dir, name, *_INPUTS) / name
-    return define_view(name, table.store(history.plan_periods(tables.subscriptions, tables.plans)))
+    output = claim_output(tables, output_dir, name, *_INPUTS)
+    return create_table(output, name, history.plan_periods(tables.subscriptions, tables.plans))
 
 
 class PaymentTable:
@@ -82,7 +81,7 @@ class PaymentTable:
         return self._payments.read(delivery)
 
     def changes(self, delivery: int) -> DataFrame:
-        """Per customer, the payments that ``delivery`` kept, removed and added, and the new total."""
+        """Per customer, the payments ``delivery`` kept, removed and added, and the new total."""
         before, after = self.read(delivery - 1), self.read(delivery)
         old, new = F.col("old"), F.col("new")
         kept = F.least(old, new)
@@ -107,7 +106,7 @@ def payment_table_refresh(
     output_dir: str | None = None,
     since: date = date(REPORT_YEAR, 12, 1),
 ) -> DataFrame:
-    """Bill the changes dated before ``since``, merge all others in, and report what that changed."""
+    """Bill the changes dated before ``since``, merge all others in and report the difference."""
     tables = Tables(spark, data_dir)
     run = f"payment_refresh_{since}"
     output = claim_output(tables, output_dir, run, *_INPUTS)

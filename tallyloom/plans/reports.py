@@ -63,7 +63,9 @@ _CONCURRENT_RESULTS = 4
 Step = Callable[[], DataFrame]
 
 
-def retail_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def retail_report_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the ten restaurant results and return their row counts.
 
     The views ``ordered_sales``, ``popular_dish`` and ``points`` are defined on the way.
@@ -98,10 +100,9 @@ def _storing(results: tuple[Query, ...], data_dir: str, output: Folder) -> dict[
 
 
 def _run(spark: SparkSession, steps: Mapping[str, Step]) -> DataFrame:
+    in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_CONCURRENT_RESULTS) as pool:
-        stored = {
-            name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()
-        }
+        stored = {name: pool.submit(in_callers_job_group(step)) for name, step in steps.items()}
     counts = (
         rows.result().agg(F.lit(name).alias("result_name"), F.count("*").alias("row_count"))
         for name, rows in stored.items()

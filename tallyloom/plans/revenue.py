@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.plans.outputs import claim_output
+from tallyloom.plans.outputs import claim_output, create_table
 from tallyloom.retail import purchases
 from tallyloom.sources import schemas
 from tallyloom.sources.tables import Tables
-from tallyloom.sources.views import define_view
 
 
 def daily_revenue_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Create the table ``daily_revenue``, open it to SQL by that name and read it back."""
+    """Create the table ``daily_revenue`` from the sales and read it back."""
     tables, name = Tables(spark, data_dir), "daily_revenue"
-    table = claim_output(tables, output_dir, name, schemas.SALES, schemas.MENU) / name
-    return define_view(name, table.store(purchases.daily_revenue(tables.sales, tables.menu)))
+    output = claim_output(tables, output_dir, name, schemas.SALES, schemas.MENU)
+    return create_table(output, name, purchases.daily_revenue(tables.sales, tables.menu))

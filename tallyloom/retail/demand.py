@@ -77,7 +77,7 @@ def _forecast_totals(totals: np.ndarray, days: int) -> np.ndarray:
 
 
 def _weekday_shares(history: DataFrame, totals: np.ndarray) -> DataFrame:
-    """Per product, its ``shares`` of the chain's items on each weekday, recent days counting most."""
+    """Each product's ``shares`` of the chain's items by weekday, recent days counting most."""
     age = np.arange(totals.size)
     chain = np.bincount(-age % _WEEK, totals * 0.5 ** (age / _SHARE_HALF_LIFE_DAYS)).tolist()
     items = F.col("count") * F.pow(0.5, -F.col("day") / _SHARE_HALF_LIFE_DAYS)

@@ -24,12 +24,16 @@ def visits(sales: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
-def first_purchase_after_joining(members: DataFrame, sales: DataFrame, menu: DataFrame) -> DataFrame:
+def first_purchase_after_joining(
+    members: DataFrame, sales: DataFrame, menu: DataFrame
+) -> DataFrame:
     """Every member's first product after joining: the lowest id of that day, null if none."""
     return _purchase_next_to_joining(members, sales, menu, after=True)
 
 
-def last_purchase_before_joining(members: DataFrame, sales: DataFrame, menu: DataFrame) -> DataFrame:
+def last_purchase_before_joining(
+    members: DataFrame, sales: DataFrame, menu: DataFrame
+) -> DataFrame:
     """Every member's last product before joining: the lowest id of that day, null if none."""
     return _purchase_next_to_joining(members, sales, menu, after=False)
 

@@ -64,7 +64,7 @@ def _standardised_point(customers: DataFrame) -> list[Column]:
 def _learn_centres(
     customers: DataFrame, point: Sequence[Column], segments: int, seed: int
 ) -> list[list[float]]:
-    """Cluster the weighted means of a fine grid, so that iterations do not re-read the customers."""
+    """Cluster the weighted means of a fine grid, so that no iteration re-reads the customers."""
     cells = checkpointed(
         customers.groupBy(*(F.floor(axis / _CELL_SIZE) for axis in point))
         .agg(

@@ -39,7 +39,8 @@ def monthly_active_customers(txns: DataFrame, folder: Folder) -> LiveTable:
     """
     key = ["month_start", "customer_id"]
     active = UpsertTable(folder / "active_customers", "month_start date, customer_id bigint", key)
-    table = UpsertTable(folder / "months", "month_start date, customer_count bigint", ["month_start"])
+    schema = "month_start date, customer_count bigint"
+    table = UpsertTable(folder / "months", schema, ["month_start"])
     statuses = (
         postings(txns)
         .groupBy(month_start("txn_date").alias("month_start"), "customer_id")

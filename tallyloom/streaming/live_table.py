@@ -16,9 +16,9 @@ from tallyloom.sources.sinks import UpsertTable
 class LiveTable:
     """A stored result and the stream that feeds it.
 
-    ``apply`` gets each micro-batch of ``changes`` with its number. Spark repeats an unfinished batch
-    under the same number after a stop, and the tables take each number once. The checkpoint lies in
-    ``folder`` beside the tables, so the two cannot be separated by accident.
+    ``apply`` gets each micro-batch of ``changes`` with its number. Spark repeats an unfinished
+    batch under the same number after a stop, and the tables take each number once. The checkpoint
+    lies in ``folder`` beside the tables, so the two cannot be separated by accident.
     """
 
     folder: Folder

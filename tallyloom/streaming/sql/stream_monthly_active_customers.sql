@@ -1,5 +1,6 @@
 WITH tallies AS (
-    SELECT date_trunc('month', txn_date)::DATE AS month_start, customer_id, histogram(txn_type) AS types
+    SELECT date_trunc('month', txn_date)::DATE AS month_start, customer_id,
+           histogram(txn_type) AS types
     FROM $account_statements GROUP BY ALL
 )
 SELECT month_start, count(*) AS customer_count

@@ -16,7 +16,9 @@ from tallyloom.subscriptions.terms import BASIC_MONTHLY, PRO_ANNUAL, PRO_MONTHLY
 
 def current_plan(subs: DataFrame, plans: DataFrame, folder: Folder) -> LiveTable:
     """Each customer's latest plan and first date. An older change that comes late replaces none."""
-    schema = "customer_id bigint, plan_id bigint, plan_name string, start_date date, first_date date"
+    schema = (
+        "customer_id bigint, plan_id bigint, plan_name string, start_date date, first_date date"
+    )
     table = UpsertTable(folder / "current_plan", schema, ["customer_id"])
 
     def apply(batch: int, changed: DataFrame) -> None:
@@ -33,7 +35,7 @@ def plan_downgrades(subs: DataFrame, folder: Folder) -> LiveTable:
     """
     schema = "customer_id bigint, downgrade_date date, pro_start_date date, days_on_pro bigint"
     table = UpsertTable(folder / "downgrades", schema, ["customer_id"])
-    # All lower plans act alike here, as do all higher ones: a history has at most four entries a day.
+    # All lower plans act alike here, as do all higher ones, so a day has at most four entries.
     plan = F.least(F.greatest("plan_id", F.lit(BASIC_MONTHLY - 1)), F.lit(PRO_MONTHLY + 1))
     histories = (
         history.complete_rows(subs)

@@ -95,8 +95,8 @@ def counted_payments(
 
 def _first_amount(in_order: WindowSpec) -> Column:
     """A plan's price, less that of the basic plan where it upgrades from it."""
-    upgrades = F.col("plan_id").isin(*PRO_PLANS) & (F.lag("plan_id").over(in_order) == BASIC_MONTHLY)
-    price = F.col("price")
+    plan, price = F.col("plan_id"), F.col("price")
+    upgrades = plan.isin(*PRO_PLANS) & (F.lag(plan).over(in_order) == BASIC_MONTHLY)
     return F.when(upgrades, price - F.lag(price).over(in_order)).otherwise(price)
 
 

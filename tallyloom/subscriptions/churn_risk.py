@@ -95,7 +95,7 @@ def _features() -> list[Column]:
 
 
 def _fit_log_odds(examples: DataFrame) -> Column:
-    """Fit on the churn rate of each combination of traits, which is as exact as on every example."""
+    """Fit on one weighted row per combination of traits, however many examples there are."""
     weight = F.count("*") + _PRIOR_WEIGHT
     rate = (F.count_if("left") + _PRIOR_RATE * _PRIOR_WEIGHT) / weight
     cells = checkpointed(

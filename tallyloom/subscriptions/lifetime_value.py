@@ -119,7 +119,7 @@ def _prices(plans: DataFrame) -> np.ndarray:
 
 
 def _transitions(exits: np.ndarray) -> np.ndarray:
-    """The chances of going from state to state in a month. What a row lacks of 1 is gone for good."""
+    """The monthly chances of going from state to state. What a row lacks of 1 leaves for good."""
     chances = np.zeros((_KINDS, _AGES, _KINDS, _AGES))
     chances[..., 0] = exits
     kind, age = np.indices((_KINDS, _AGES))

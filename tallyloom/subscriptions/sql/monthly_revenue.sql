@@ -4,4 +4,5 @@ WITH months AS (
            coalesce(sum(amount), 0) AS revenue
     FROM $payment_schedule GROUP BY ALL
 )
-SELECT *, sum(revenue) OVER (PARTITION BY plan_id ORDER BY month_start) AS revenue_to_date FROM months
+SELECT *, sum(revenue) OVER (PARTITION BY plan_id ORDER BY month_start) AS revenue_to_date
+FROM months

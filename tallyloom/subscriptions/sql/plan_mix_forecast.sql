@@ -1,5 +1,6 @@
 WITH RECURSIVE months AS (
-    SELECT *, last_day(unnest(generate_series(date_trunc('month', start_date), TIMESTAMP '2020-12-01',
+    SELECT *, last_day(unnest(generate_series(date_trunc('month', start_date),
+                                              TIMESTAMP '2020-12-01',
                                               INTERVAL 1 MONTH))) AS month_end
     FROM $daily_plans
 ), states AS (
@@ -11,7 +12,8 @@ WITH RECURSIVE months AS (
     UNION ALL
     SELECT plan_id, plan_id, 1 FROM states GROUP BY plan_id HAVING count(target) = 0
 ), forecast AS (
-    SELECT 0::BIGINT AS months_ahead, plan_id, (count(*) - count(target))::DOUBLE AS expected_customers
+    SELECT 0::BIGINT AS months_ahead, plan_id,
+           (count(*) - count(target))::DOUBLE AS expected_customers
     FROM states GROUP BY plan_id
     UNION ALL
     SELECT months_ahead + 1, target, sum(expected_customers * share)

@@ -5,11 +5,13 @@ WITH grains AS (
            arg_max(plan_id, month_start) IN (1, 2, 3) AS pays
     FROM grains GROUP BY ALL
 ), compared AS (
-    SELECT *, lag(pays, 1, false) OVER (PARTITION BY grain, customer_id ORDER BY period_start) AS paid
+    SELECT *,
+           lag(pays, 1, false) OVER (PARTITION BY grain, customer_id ORDER BY period_start) AS paid
     FROM ends
 ), periods AS (
     SELECT grain, period_start, count(*) FILTER (pays) AS paying_customers,
-           count(*) FILTER (pays AND NOT paid) AS gained, count(*) FILTER (paid AND NOT pays) AS lost,
+           count(*) FILTER (pays AND NOT paid) AS gained,
+           count(*) FILTER (paid AND NOT pays) AS lost,
            count(*) FILTER (paid) AS opening
     FROM compared GROUP BY ALL
 )

@@ -7,7 +7,8 @@ WITH log AS (FROM $daily_plans), entries AS (
                  AND plan_name = 'churn' AND start_date > entered) AS exited
     FROM entries
 ), tenures AS (
-    SELECT first_plan_id, coalesce(exited, (SELECT max(start_date) FROM log)) - entered AS tenure_days,
+    SELECT first_plan_id,
+           coalesce(exited, (SELECT max(start_date) FROM log)) - entered AS tenure_days,
            exited
     FROM exits
 ), risks AS (
@@ -18,5 +19,6 @@ WITH log AS (FROM $daily_plans), entries AS (
            count(*) AS churned
     FROM tenures WHERE exited IS NOT NULL GROUP BY first_plan_id, tenure_days
 )
-SELECT *, product(1 - churned / at_risk) OVER (PARTITION BY first_plan_id ORDER BY tenure_days) AS survival
+SELECT *, product(1 - churned / at_risk) OVER (PARTITION BY first_plan_id ORDER BY tenure_days)
+              AS survival
 FROM risks

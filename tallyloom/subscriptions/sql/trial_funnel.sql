@@ -1,5 +1,6 @@
 WITH trials AS (
-    SELECT customer_id, min(start_date) AS trial_date FROM subscriptions WHERE plan_id = 0 GROUP BY ALL
+    SELECT customer_id, min(start_date) AS trial_date
+    FROM subscriptions WHERE plan_id = 0 GROUP BY ALL
 ), customers AS (
     SELECT customer_id, trial_date,
            min(start_date - trial_date) FILTER (plan_id IN (1, 2, 3)) AS days_to_paid,

@@ -74,8 +74,8 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         return some_day(), random.choice(TYPES), amount
 
     def stay() -> tuple:
-        start = some_day()
-        end = random.choice([OPEN_END, start, some_day(), start + timedelta(random.choice([1, 30]))])
+        start, length = some_day(), timedelta(random.choice([1, 30]))
+        end = random.choice([OPEN_END, start, some_day(), start + length])
         return random.choice([1, 1, 1, 2, 3, 4, 99]), random.choice([1, 1, 2]), start, end
 
     members = [(member, some_day()) for member in (*CUSTOMERS[::2], 777)] + [(2, None)]

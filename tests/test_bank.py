@@ -111,7 +111,7 @@ def test_closing_balances_run_through_the_month_names_alphabetically(txns):
 
 
 def test_a_month_has_no_net_only_if_its_blank_rows_share_one_known_type(table):
-    types = {1: ["deposit", "deposit"], 2: ["deposit", "purchase"], 3: ["fee"], 4: ["deposit", None]}
+    types = {1: ["deposit"] * 2, 2: ["deposit", "purchase"], 3: ["fee"], 4: ["deposit", None]}
     rows = [(who, "2020-05-01", txn_type, None) for who in types for txn_type in types[who]]
     result = transactions.closing_balances(table("customer_transactions", rows)).drop("month")
     assert_rows(result, [(1, None), (2, 0), (3, 0), (4, 0)])

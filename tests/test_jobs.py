@@ -24,7 +24,7 @@ from tests.support import (
 )
 
 
-def test_a_stopped_report_resumes_without_redoing_finished_results(spark, odd_dir, tmp_path, stop_at):
+def test_a_stopped_report_resumes_and_keeps_finished_results(spark, odd_dir, tmp_path, stop_at):
     stop_at("closing_balances")
     with pytest.raises(InterruptedError):
         reports.bank_report_job(spark, odd_dir, str(tmp_path))
@@ -87,7 +87,7 @@ def test_deliveries_in_any_order_of_dates_add_up_to_the_whole_schedule(
     assert_matches_definition(table.read(), "payment_schedule", odd_dir)
 
 
-def test_the_ledger_is_split_by_month_and_takes_each_delivery_once(spark, odd_dir, tmp_path, stop_at):
+def test_the_ledger_is_split_by_month_and_loads_deliveries_once(spark, odd_dir, tmp_path, stop_at):
     stop_at("quarantine/batch=0")
     with pytest.raises(InterruptedError):
         ledger.ledger_load(spark, odd_dir, str(tmp_path))
@@ -97,11 +97,13 @@ def test_the_ledger_is_split_by_month_and_takes_each_delivery_once(spark, odd_di
     assert (tmp_path / "ledger" / "batch=0" / "month_start=2020-02-01").is_dir()
 
     columns, delivered = run_sql(odd_dir, "FROM customer_transactions")
-    booked, rejected = (spark.read.parquet(str(tmp_path / name)) for name in ("ledger", "quarantine"))
+    booked = spark.read.parquet(str(tmp_path / "ledger"))
+    rejected = spark.read.parquet(str(tmp_path / "quarantine"))
     assert_rows(booked.select(*columns).union(rejected.select(*columns)), delivered)
 
     more = {"customer_transactions": odd_tables(seed=2)["customer_transactions"][:50]}
-    summary = ledger.ledger_load(spark, write_tables(tmp_path / "in", more), str(tmp_path), delivery=1)
+    second_dir = write_tables(tmp_path / "in", more)
+    summary = ledger.ledger_load(spark, second_dir, str(tmp_path), delivery=1)
     assert summary.agg(F.sum("row_count")).first()[0] == len(delivered) + 50
 
 
@@ -115,7 +117,7 @@ def test_statements_are_sorted_across_the_exported_files(spark, odd_dir, tmp_pat
     assert_rows(lines, run_sql(odd_dir, definition("account_statements"))[1])
 
 
-def test_the_command_line_stores_an_analysis_but_never_over_another(spark, odd_dir, tmp_path, capsys):
+def test_the_command_line_stores_but_never_overwrites(spark, odd_dir, tmp_path, capsys):
     arguments = ["transaction_summary", "--input", odd_dir, "--output", str(tmp_path / "out")]
     cli.main(arguments)
     assert "withdrawal" in capsys.readouterr().out

@@ -22,7 +22,10 @@ DAYS = [date(2020, 1, 1) + timedelta(n) for n in range(40)]
 
 @pytest.fixture(scope="module")
 def frame(spark):
-    return lambda names, rows: spark.createDataFrame(pa.table(list(zip(*rows)), names=names.split()))
+    def build(names, rows):
+        return spark.createDataFrame(pa.table(list(zip(*rows)), names=names.split()))
+
+    return build
 
 
 @pytest.fixture(params=[5, 1000], ids=["split", "whole"])

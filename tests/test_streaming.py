@@ -49,7 +49,8 @@ def test_shuffled_deliveries_and_a_stop_within_a_batch_give_the_batch_result(
 def test_late_rows_disprove_downgrades(spark, tmp_path):
     steps = [(2, "2020-01-01"), (1, "2020-03-01")]
     log = [(customer, *step) for customer in (1, 2, 3) for step in steps]
-    data_dir, output_dir = write_tables(tmp_path / "in", {"subscriptions": log}), str(tmp_path / "out")
+    data_dir = write_tables(tmp_path / "in", {"subscriptions": log})
+    output_dir = str(tmp_path / "out")
     assert queries.stream_plan_downgrades(spark, data_dir, output_dir).count() == 3
     deliver(tmp_path / "in", "subscriptions", [(1, 4, "2020-02-01"), (2, 9, "2020-03-01")])
     result = queries.stream_plan_downgrades(spark, data_dir, output_dir)

@@ -17,7 +17,13 @@ JOURNEYS = {
     5: [(0, "2021-01-02"), (4, "2021-01-09")],
 }
 # Names and ids that disagree, missing prices and an extra plan.
-SHUFFLED_PLANS = [(0, "free", 1), (1, "basic", None), (2, "pro annual", 25), (3, None, 9), (7, "old", -3)]
+SHUFFLED_PLANS = [
+    (0, "free", 1),
+    (1, "basic", None),
+    (2, "pro annual", 25),
+    (3, None, 9),
+    (7, "old", -3),
+]
 
 
 @pytest.fixture(scope="module")
@@ -144,7 +150,7 @@ def test_corrected_payments_keep_their_day_and_stop_at_churn(log, plans):
 
 
 def bill_one_by_one(changes, plans, start, end):
-    billable = {p: (name, price) for p, name, price in plans if name not in (None, "trial", "churn")}
+    billable = {plan[0]: plan[1:] for plan in plans if plan[1] not in (None, "trial", "churn")}
     starts = defaultdict(list)
     for who, plan, begun in changes:
         if plan in billable and begun and start <= begun <= end:
