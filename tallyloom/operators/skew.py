@@ -67,6 +67,19 @@ def annotate_by_key(
     return annotate(rows).where(~heavy).unionByName(joined_back)
 
 
+def sort_evenly(rows: DataFrame, *order: Column | str, partitions: int | None = None) -> DataFrame:
+    """Sort all rows, optionally into a number of ``partitions``, letting ties span several tasks.
+
+    Ties are broken by the partition that a row comes from. Unlike a random salt, that is the same
+    when a lost task is run again.
+    """
+    keys = [*order, "_origin"]
+    salted = rows.withColumn("_origin", F.spark_partition_id())
+    if partitions is None:
+        return salted.orderBy(*keys).drop("_origin")
+    return salted.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys).drop("_origin")
+
+
 def repeat_rows(rows: DataFrame, copies: str, heavy: Column | None) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says, and drop that column.
 

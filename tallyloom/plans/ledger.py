@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.bank import balances
 from tallyloom.bank.transactions import has_known_type
 from tallyloom.functions.dates import month_start
+from tallyloom.operators.skew import sort_evenly
 from tallyloom.plans.outputs import claim_output
 from tallyloom.sources import schemas
 from tallyloom.sources.sinks import AppendTable
@@ -69,12 +70,7 @@ def account_statements(
     """Export all statement lines to ``statements``, sorted by customer and date across files."""
     tables = Tables(spark, data_dir)
     export = claim_output(tables, output_dir, "statements", schemas.TRANSACTIONS) / "statements"
-    # Sorting last by the input split lets one account's day span several tasks and files. Unlike a
-    # random salt, the split is the same when a lost task is run again.
-    txns = tables.transactions.withColumn(
-        "split", F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
-    )
-    order = ("customer_id", "txn_date", "split")
+    txns = tables.transactions
     files = max(math.ceil(txns.count() / rows_per_file), spark.sparkContext.defaultParallelism)
-    lines = balances.account_statements(txns).repartitionByRange(files, *order)
-    return export.store(lines.sortWithinPartitions(*order).drop("split"))
+    lines = balances.account_statements(txns)
+    return export.store(sort_evenly(lines, "customer_id", "txn_date", partitions=files))

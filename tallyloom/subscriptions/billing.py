@@ -130,6 +130,7 @@ def payments_after_churn(
         .select("customer_id", "valid_from", "valid_to")
     )
     paid_on = F.col("start_date")
+    # Both sides come out of windows by customer, so a merge join needs no further shuffle.
     return (
         counted_payments(subs, plans, start, end)
         .join(churned.hint("merge"), "customer_id")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import month_name
 from tallyloom.functions.numbers import percent, total
+from tallyloom.operators.skew import sort_evenly
 from tallyloom.subscriptions.history import is_churn, with_plan_name
 from tallyloom.subscriptions.terms import (
     BASIC_MONTHLY,
@@ -35,11 +36,9 @@ def customer_journeys(
     subs: DataFrame, plans: DataFrame, ids: Sequence[int] = FEATURED_CUSTOMERS
 ) -> DataFrame:
     """The whole plan history of the customers ``ids``, by customer and date."""
-    return (
-        with_plan_name(subs.where(F.col("customer_id").isin(*ids)), plans)
-        .select("customer_id", "plan_id", "plan_name", "start_date")
-        .orderBy("customer_id", F.asc_nulls_last("start_date"))
-    )
+    changes = with_plan_name(subs.where(F.col("customer_id").isin(*ids)), plans)
+    changes = changes.select("customer_id", "plan_id", "plan_name", "start_date")
+    return sort_evenly(changes, "customer_id", F.asc_nulls_last("start_date"))
 
 
 def subscriber_count(subs: DataFrame) -> DataFrame:
@@ -119,23 +118,20 @@ def _second_rows_per_plan(subs: DataFrame) -> DataFrame:
     """Per plan, its ``second_rows``: those with exactly one earlier row of the same customer.
 
     The first row need not be a trial, and two rows on the first day leave no second. Every customer
-    is also counted once, in some plan's ``opening_customers``, which saves a pass for the total.
+    is also counted in the ``opening_customers`` of their first plan, to save a pass for the total.
     """
     history = Window.partitionBy("customer_id").orderBy(F.asc_nulls_last("start_date"))
-    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same_day = history.rangeBetween(Window.currentRow, Window.currentRow)
+    earlier_rows = F.sum("count").over(history) - F.sum("count").over(same_day)
+    opens = (earlier_rows == 0) & F.col("plan_id").eqNullSafe(F.min("plan_id").over(history))
     return (
         subs.groupBy("customer_id", "start_date", "plan_id")
         .count()
-        .withColumns(
-            {
-                "opens": (F.row_number().over(history) == 1) & F.col("customer_id").isNotNull(),
-                "is_second": (F.rank().over(history) == 2) & (F.first("count").over(so_far) == 1),
-            }
-        )
+        .withColumns({"opens": opens, "is_second": earlier_rows == 1})
         .groupBy("plan_id")
         .agg(
             F.sum(F.when(F.col("is_second"), F.col("count"))).alias("second_rows"),
-            F.count_if("opens").alias("opening_customers"),
+            F.count(F.when(F.col("opens"), F.col("customer_id"))).alias("opening_customers"),
         )
     )
 

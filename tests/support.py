@@ -6,10 +6,9 @@ import calendar
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -111,9 +110,7 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str | Path
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def stored_files(folder: Path) -> dict[Path, int]:

@@ -15,7 +15,7 @@ from tallyloom.operators.asof import join_state_as_of, nearest_value
 from tallyloom.operators.markov import project_population
 from tallyloom.operators.periods import fill_periods
 from tallyloom.operators.scans import scan_distinct
-from tests.support import assert_rows, configured
+from tests.support import assert_rows, configured, physical_plan
 
 DAYS = [date(2020, 1, 1) + timedelta(n) for n in range(40)]
 
@@ -95,6 +95,12 @@ def test_the_copies_of_one_row_are_generated_by_many_tasks(frame, small_tasks):
     assert largest_task_share(repeated(frame("k copies", [(1, 20_000)]))) < 0.3
 
 
+def test_ties_in_a_sort_span_several_tasks(spark, small_tasks):
+    ordered = skew.sort_evenly(spark.range(0, 8000, 1, 8).selectExpr("least(id, 9) AS k"), "k")
+    assert [row.k for row in ordered.collect()] == [min(n, 9) for n in range(8000)]
+    assert largest_task_share(ordered) < 0.3
+
+
 def running_total(rows):
     return rows.withColumn("total", F.sum("v").over(Window.partitionBy("k").orderBy("day")))
 

@@ -41,7 +41,8 @@ def test_a_missing_table_is_reported(spark, tmp_path):
 
 
 def test_filters_and_column_choices_reach_the_scan(spark):
-    upgrades = physical_plan(subscriptions.annual_upgrades(spark, sample_dir("sf0.001")))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        upgrades = physical_plan(subscriptions.annual_upgrades(spark, sample_dir("sf0.001")))
     assert "EqualTo(plan_id,3)" in upgrades and "LessThanOrEqual(start_date,2020-12-31)" in upgrades
     best_seller = physical_plan(retail.top_products(spark, sample_dir("sf0.001")))
     assert "ReadSchema: struct<product_id:bigint>" in best_seller
