@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import OPEN_END, days_between
 from tallyloom.functions.numbers import rounded_ratio
+from tallyloom.operators.joins import lookup
 
 # The reported percentiles of a stay's length, by column name.
 PERCENTILES = {"median": 0.5, "percentile_80": 0.8, "percentile_95": 0.95}
@@ -49,7 +50,7 @@ def customers_per_region(nodes: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def _largest_regions(nodes: DataFrame, regions: DataFrame, size: Column, name: str) -> DataFrame:
-    located = nodes.join(regions, "region_id")
+    located = nodes.join(lookup(regions), "region_id")
     return located.groupBy("region_name").agg(size.alias(name)).orderBy(F.desc(name))
 
 
@@ -70,7 +71,7 @@ def reallocation_percentiles(
         nodes.where(F.col("end_date") != open_end)
         .groupBy("region_id", stay_days().alias("days"))
         .count()
-        .join(regions, "region_id")
+        .join(lookup(regions), "region_id")
         .groupBy("region_name")
         .agg(*exact_percentiles("days", "count"))
     )

@@ -9,6 +9,7 @@ from tallyloom.bank.allocation import PERCENTILES, percentile_columns, stay_days
 from tallyloom.functions.dates import OPEN_END, month_start
 from tallyloom.functions.nulls import all_present
 from tallyloom.functions.sketches import distinct_sketch
+from tallyloom.operators.joins import lookup
 
 
 def monthly_customers_per_region(nodes: DataFrame, regions: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def monthly_customers_per_region(nodes: DataFrame, regions: DataFrame) -> DataFr
         nodes.where(all_present("customer_id", "start_date"))
         .groupBy("region_id", month_start("start_date").alias("month_start"))
         .agg(distinct_sketch("customer_id").alias("customers"))
-        .join(regions, "region_id")
+        .join(lookup(regions), "region_id")
         .select(
             "region_id",
             "month_start",
@@ -36,7 +37,7 @@ def reallocation_percentiles(
     estimates = F.percentile_approx(stay_days(), list(PERCENTILES.values()), round(1 / rank_error))
     return (
         nodes.where(F.col("start_date").isNotNull() & (F.col("end_date") != OPEN_END))
-        .join(regions, "region_id")
+        .join(lookup(regions), "region_id")
         .groupBy("region_name")
         .agg(F.count("*").alias("stay_count"), *percentile_columns(estimates))
     )

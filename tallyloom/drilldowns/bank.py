@@ -12,6 +12,7 @@ from tallyloom.bank.transactions import DEPOSIT, DIRECTIONS, PURCHASE, WITHDRAWA
 from tallyloom.functions.dates import OPEN_END, month_start
 from tallyloom.functions.nulls import all_present
 from tallyloom.functions.numbers import total
+from tallyloom.operators.joins import lookup
 from tallyloom.sources.tables import Tables
 
 
@@ -33,7 +34,8 @@ def flagged_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where customers are now: the open allocations in known regions, with the region's name."""
     tables = Tables(spark, data_dir)
-    located = tables.nodes.where(F.col("end_date") == OPEN_END).join(tables.regions, "region_id")
+    still_open = tables.nodes.where(F.col("end_date") == OPEN_END)
+    located = still_open.join(lookup(tables.regions), "region_id")
     return located.select("customer_id", "region_name", "node_id", "start_date")
 
 
@@ -73,13 +75,14 @@ def labelled_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     loads = tables.nodes.groupBy(*NODE).agg(F.count("*").alias("allocations"))
     label = F.concat_ws("/", "region_name", "node_id").alias("label")
-    return loads.join(tables.regions, "region_id", "left").select(*NODE, label, "allocations")
+    located = loads.join(lookup(tables.regions), "region_id", "left")
+    return located.select(*NODE, label, "allocations")
 
 
 def allocations_with_unknown_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All allocations per region name, those that have none under ``unknown``."""
     tables = Tables(spark, data_dir)
-    located = tables.nodes.join(tables.regions, "region_id", "left")
+    located = tables.nodes.join(lookup(tables.regions), "region_id", "left")
     name = F.coalesce("region_name", F.lit("unknown")).alias("region_name")
     return located.groupBy(name).agg(F.count("*").alias("allocations"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import days_between, month_name, month_start
 from tallyloom.functions.nulls import all_present
 from tallyloom.functions.numbers import from_cents, percent
+from tallyloom.operators.joins import lookup
 from tallyloom.retail import purchases
 from tallyloom.retail.loyalty import PROMO_CUTOFF, STANDARD_SCHEME
 from tallyloom.retail.membership import visits
@@ -90,7 +91,7 @@ def points_issued_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     sold = Tables(spark, data_dir).sales.groupBy("product_id").count()
     issued = (F.col("count") * F.col("points")).alias("points_issued")
     points = product_points_view(spark, data_dir)
-    return sold.join(points, "product_id").select("product_id", issued)
+    return sold.join(lookup(points), "product_id").select("product_id", issued)
 
 
 def customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +200,7 @@ def member_revenue_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.sales.groupBy("customer_id", "product_id")
         .count()
         .join(tables.members, "customer_id")
-        .join(tables.menu, "product_id")
+        .join(lookup(tables.menu), "product_id")
         .groupBy("product_name")
         .agg(F.sum(F.col("count") * F.col("price")).alias("revenue"))
     )

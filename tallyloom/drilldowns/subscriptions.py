@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import add_months_stepwise, days_between, monthly_steps_before
 from tallyloom.operators.asof import nearest_value
+from tallyloom.operators.joins import lookup
 from tallyloom.sources.tables import Tables
 from tallyloom.subscriptions import history
 from tallyloom.subscriptions.terms import MONTHLY_PLANS, PRO_PLANS, TRIAL, YEAR_END, YEAR_START
@@ -38,7 +39,7 @@ def pro_plan_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 def charged_plan_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log rows whose plan costs something, with its price."""
     tables = Tables(spark, data_dir)
-    priced = tables.subscriptions.join(tables.plans, "plan_id", "left")
+    priced = tables.subscriptions.join(lookup(tables.plans), "plan_id", "left")
     return priced.where(F.col("price") > 0).select("customer_id", "plan_id", "start_date", "price")
 
 

@@ -1,4 +1,4 @@
-"""Join helpers."""
+"""Joins on null keys, and the only two places where a broadcast is asked for."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.sources.scratch import checkpointed
 
+MAX_LOOKUP_BYTES = 8 << 20
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -21,6 +22,16 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def lookup(table: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if Spark's estimate from its files is small enough.
+
+    A handful of codes hold most facts, so this join should not shuffle even on a cluster that has
+    automatic broadcasts off. A larger table, or one of unknown size, is joined by a shuffle.
+    """
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(table) if int(size) <= MAX_LOOKUP_BYTES else table
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a narrow aggregate now, and mark it for broadcast if it has few enough rows.
 

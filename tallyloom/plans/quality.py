@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.bank.transactions import has_known_type
 from tallyloom.functions.nulls import all_present
 from tallyloom.functions.numbers import total
+from tallyloom.operators.joins import lookup
 from tallyloom.sources import schemas
 from tallyloom.sources.tables import Tables
 
@@ -21,9 +22,9 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     that its lookup table lacks; the stays also for reversed dates. Each is read once.
     """
     tables = Tables(spark, data_dir)
-    sales = _look_up(_distinct_rows(tables.sales), tables.menu, "product_id")
-    changes = _look_up(_distinct_rows(tables.subscriptions), tables.plans, "plan_id")
-    stays = _look_up(_distinct_rows(tables.nodes), tables.regions, "region_id")
+    sales = _flag_unknown(_distinct_rows(tables.sales), tables.menu, "product_id")
+    changes = _flag_unknown(_distinct_rows(tables.subscriptions), tables.plans, "plan_id")
+    stays = _flag_unknown(_distinct_rows(tables.nodes), tables.regions, "region_id")
     txns = _distinct_rows(tables.transactions).withColumn("is_unknown", ~has_known_type())
     reports = (
         _check(schemas.SALES, sales),
@@ -38,10 +39,10 @@ def _distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def _look_up(rows: DataFrame, lookup: DataFrame, code: str) -> DataFrame:
-    known = lookup.select(code, F.lit(True).alias("is_known"))
+def _flag_unknown(rows: DataFrame, codes: DataFrame, code: str) -> DataFrame:
+    known = codes.select(code, F.lit(True).alias("is_known"))
     is_unknown = F.col(code).isNotNull() & F.col("is_known").isNull()
-    return rows.join(known, code, "left").withColumn("is_unknown", is_unknown)
+    return rows.join(lookup(known), code, "left").withColumn("is_unknown", is_unknown)
 
 
 def _check(table: str, rows: DataFrame, **further_faults: Column) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import total
+from tallyloom.operators.joins import lookup
 from tallyloom.sources.scratch import checkpointed
 
 HISTORY_END = date(2021, 1, 31)
@@ -38,7 +39,7 @@ def product_demand_forecast(
         sales.where(F.col("order_date").between(first, last))
         .groupBy("product_id", F.datediff("order_date", F.lit(as_of)).alias("day"))
         .count()
-        .join(menu, "product_id", "semi")
+        .join(lookup(menu), "product_id", "semi")
     )
     day = F.col("day")
     history = daily.where(day <= 0)

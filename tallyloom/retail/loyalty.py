@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import from_cents, to_cents
+from tallyloom.operators.joins import lookup
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,10 @@ class Scheme:
     def rate_for(self, is_bonus: Column) -> Column:
         return F.when(is_bonus, self.rate * self.multiplier).otherwise(self.rate)
 
+    def standard_points(self) -> Column:
+        """The points that one item of a menu row earns outside the promotion."""
+        return F.col("price") * self.rate_for(F.col("product_id").isin(*self.bonus_ids))
+
 
 STANDARD_SCHEME = Scheme()
 PROMO_CUTOFF = date(2021, 1, 31)
@@ -35,15 +40,14 @@ PROMO_CUTOFF = date(2021, 1, 31)
 
 def product_points(menu: DataFrame, scheme: Scheme = STANDARD_SCHEME) -> DataFrame:
     """The standard ``points`` that one item of each product earns."""
-    rate = scheme.rate_for(F.col("product_id").isin(*scheme.bonus_ids))
-    return menu.select("product_id", (F.col("price") * rate).alias("points"))
+    return menu.select("product_id", scheme.standard_points().alias("points"))
 
 
 def loyalty_points(sales: DataFrame, points: DataFrame) -> DataFrame:
     """Each customer's ``points`` by ``product_points``, member or not; null if nothing earned."""
     earnings = points.select("product_id", to_cents(F.col("points")).alias("point_cents"))
     return (
-        sales.join(earnings, "product_id", "left")
+        sales.join(lookup(earnings), "product_id", "left")
         .groupBy("customer_id")
         .agg(from_cents(F.sum("point_cents")).alias("points"))
     )
@@ -68,7 +72,7 @@ def member_visit_points(
     earned = F.when(in_promotion, F.col("promoted")).otherwise(F.col("usual"))
     return (
         sales.where(F.col("order_date").isNotNull())
-        .join(earnings, "product_id")
+        .join(lookup(earnings), "product_id")
         .groupBy("customer_id", "order_date")
         .agg(
             F.count("usual").alias("items"),

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import to_cents
+from tallyloom.operators.joins import lookup
 
 
 def with_cents(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Add the list price of each row's product as ``cents``."""
     prices = menu.select("product_id", to_cents(F.col("price")).alias("cents"))
-    return sales.join(prices, "product_id", "left")
+    return sales.join(lookup(prices), "product_id", "left")
 
 
 def with_product_name(rows: DataFrame, menu: DataFrame, product: str = "product_id") -> DataFrame:
     """Add the ``product_name`` for the id in column ``product``."""
     names = menu.select(F.col("product_id").alias(product), "product_name")
-    return rows.join(names, product, "left")
+    return rows.join(lookup(names), product, "left")
 
 
 def with_name_id(sales: DataFrame, menu: DataFrame) -> DataFrame:
@@ -29,4 +30,4 @@ def with_name_id(sales: DataFrame, menu: DataFrame) -> DataFrame:
     name_ids = menu.where(F.col("product_name").isNotNull()).select(
         "product_id", F.min("product_id").over(same_name).alias("name_id")
     )
-    return sales.join(name_ids, "product_id", "left")
+    return sales.join(lookup(name_ids), "product_id", "left")

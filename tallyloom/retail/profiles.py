@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.day_masks import day_mask, day_span
 from tallyloom.functions.numbers import from_cents, to_cents
-from tallyloom.retail.loyalty import STANDARD_SCHEME, Scheme, product_points
+from tallyloom.operators.joins import lookup
+from tallyloom.retail.loyalty import STANDARD_SCHEME, Scheme
 
 
 def customer_profiles(
@@ -56,10 +57,10 @@ def _visit_history(sales: DataFrame) -> DataFrame:
 
 
 def _purchase_totals(sales: DataFrame, menu: DataFrame, scheme: Scheme) -> DataFrame:
-    worth = menu.join(product_points(menu, scheme), "product_id").select(
+    worth = menu.select(
         "product_id",
         to_cents(F.col("price")).alias("cents"),
-        to_cents(F.col("points")).alias("point_cents"),
+        to_cents(scheme.standard_points()).alias("point_cents"),
     )
     items = F.col("items")
     # The null product counts no items, so it is the favourite only where there is no other.
@@ -67,7 +68,7 @@ def _purchase_totals(sales: DataFrame, menu: DataFrame, scheme: Scheme) -> DataF
     return (
         sales.groupBy("customer_id", "product_id")
         .agg(F.count("product_id").alias("items"))
-        .join(worth, "product_id", "left")
+        .join(lookup(worth), "product_id", "left")
         .groupBy("customer_id")
         .agg(
             F.sum(items).alias("total_items"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import month_start
 from tallyloom.functions.numbers import MONEY, from_cents, total
+from tallyloom.operators.joins import lookup
 from tallyloom.operators.skew import annotate_by_key
 from tallyloom.retail.products import with_cents, with_name_id, with_product_name
 
@@ -97,7 +98,7 @@ def monthly_top_products(sales: DataFrame, menu: DataFrame, k: int = 10) -> Data
         sales.where(F.col("order_date").isNotNull())
         .groupBy(month_start("order_date").alias("month_start"), "product_id")
         .count()
-        .join(menu.where(F.col("product_name").isNotNull()), "product_id")
+        .join(lookup(menu.where(F.col("product_name").isNotNull())), "product_id")
         .groupBy("month_start", "product_name")
         .agg(
             F.sum("count").alias("item_count"),

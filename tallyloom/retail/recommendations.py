@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import lookup
 from tallyloom.sources.scratch import checkpointed
 
 HISTORY_END = date(2021, 1, 31)
@@ -42,7 +43,7 @@ def product_recommendations(
     product_ids = _product_ids(menu)
     histories = checkpointed(
         sales.where(F.col("customer_id").isNotNull() & (F.col("order_date") <= as_of))
-        .join(menu, "product_id", "semi")
+        .join(lookup(menu), "product_id", "semi")
         .groupBy("customer_id")
         .agg(F.collect_set("product_id").alias("products"))
     )

@@ -83,5 +83,5 @@ def _learn_centres(
 def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
     distances = F.array(
         *(sum((axis - value) ** 2 for axis, value in zip(point, centre)) for centre in centres)
-    )
+    ).cast("array<double>")
     return F.array_position(distances, F.array_min(distances)) - 1

@@ -20,6 +20,7 @@ from tallyloom.functions.dates import (
     monthly_steps_before,
 )
 from tallyloom.functions.numbers import MONEY, total
+from tallyloom.operators.joins import lookup
 from tallyloom.operators.skew import find_heavy_keys, repeat_rows
 from tallyloom.subscriptions import history
 from tallyloom.subscriptions.terms import (
@@ -69,10 +70,10 @@ def counted_payments(
     paid = F.sum(copies + F.col("renewals"))
     starts = (
         subs.where(begun.between(start, end))
-        .join(billable, "plan_id", "semi")
+        .join(lookup(billable), "plan_id", "semi")
         .groupBy("customer_id", "start_date", "plan_id")
         .agg(F.count("*").alias("copies"))
-        .join(billable, "plan_id")
+        .join(lookup(billable), "plan_id")
         .withColumns({"stop": stop, "first_amount": _first_amount(in_order)})
         .withColumn("renewals", renewals)
         # The payments of the plans begun up to and on this day. Only a day's last plan renews.
@@ -160,7 +161,7 @@ def payment_schedule_until_churn(
     by_payment = Window.partitionBy("customer_id").orderBy("payment_date")
     return (
         history.daily_plans(subs.where(begun <= end))
-        .join(plans.select("plan_id", "price"), "plan_id", "left")
+        .join(lookup(plans.select("plan_id", "price")), "plan_id", "left")
         .withColumns({"last_day": last_day, "first_amount": _first_amount(by_date)})
         .where(history.is_paid())
         .withColumn("cycle", F.explode(cycles))
@@ -198,7 +199,7 @@ def renewal_calendar(
         .where(F.col("renewal_date").between(first_day, last_day))
         .groupBy("renewal_date", "plan_id")
         .agg(F.sum("count").alias("customer_count"))
-        .join(plans, "plan_id", "left")
+        .join(lookup(plans), "plan_id", "left")
         .select(
             "renewal_date",
             "plan_id",

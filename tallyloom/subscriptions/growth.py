@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import days_between, month_from_index, month_index
 from tallyloom.functions.numbers import from_cents, percent, to_cents, total
+from tallyloom.operators.joins import lookup
 from tallyloom.operators.periods import fill_periods
 from tallyloom.subscriptions import history
 
@@ -70,7 +71,7 @@ def _month_end_values(subs: DataFrame, plans: DataFrame) -> DataFrame:
     values = plans.where(history.is_paid()).select("plan_id", yearly_cents.alias("value"))
     return (
         history.month_end_plans(subs)
-        .join(values, "plan_id", "left")
+        .join(lookup(values), "plan_id", "left")
         .fillna(0, ["value"])
         .withColumn("before", F.lag("value", 1, 0).over(history.by_date()))
     )

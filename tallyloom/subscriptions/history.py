@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import OPEN_END, month_index
 from tallyloom.functions.nulls import all_present
+from tallyloom.operators.joins import lookup
 from tallyloom.subscriptions.terms import CHURN_NAME, PAID_PLANS, PRO_ANNUAL
 
 
@@ -34,7 +35,7 @@ def cycle_months() -> Column:
 
 def with_plan_name(rows: DataFrame, plans: DataFrame) -> DataFrame:
     """Add ``plan_name``, null where the plan is null or unknown."""
-    return rows.join(plans.select("plan_id", "plan_name"), "plan_id", "left")
+    return rows.join(lookup(plans.select("plan_id", "plan_name")), "plan_id", "left")
 
 
 def complete_rows(subs: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import month_index
+from tallyloom.operators.joins import lookup
 from tallyloom.sources.scratch import checkpointed
 from tallyloom.subscriptions import history
 from tallyloom.subscriptions.terms import BASIC_MONTHLY, PAID_PLANS, PRO_ANNUAL, PRO_PLANS, TRIAL
@@ -52,7 +53,7 @@ def subscriber_lifetime_value(
     return (
         spells.where("is_current")
         .withColumn("state", F.col("kind") * _AGES + age)
-        .join(subs.sparkSession.createDataFrame(values), "state")
+        .join(lookup(subs.sparkSession.createDataFrame(values)), "state")
         .select("customer_id", "plan_id", "months_on_plan", *values.column_names[1:])
     )
 

@@ -15,7 +15,11 @@ from tests.support import configured, physical_plan
 FACT_TABLES = (schemas.SALES, schemas.SUBSCRIPTIONS, schemas.TRANSACTIONS, schemas.NODES)
 FACT_SCAN = re.compile(rf"FileScan .*/({'|'.join(FACT_TABLES)})\.parquet")
 BOUNDS_A_KEY = re.compile(r"Aggregate\(|Filter .*NOT \(?customer_id|rangepartitioning\(.*_origin")
-SETTINGS = {ROWS_PER_KEY_SETTING: 25, "spark.sql.maxMetadataStringLength": 1000}
+SETTINGS = {
+    ROWS_PER_KEY_SETTING: 25,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.maxMetadataStringLength": 1000,
+}
 
 
 def shuffles_raw_facts(rows):
@@ -35,7 +39,7 @@ def shuffles_raw_facts(rows):
 
 def test_a_plain_window_over_a_fact_table_is_noticed(spark, odd_dir):
     with configured(spark, SETTINGS):
-        first = F.min("order_date").over(Window.partitionBy("customer_id|rangepartitioning\(.*_origin"))
+        first = F.min("order_date").over(Window.partitionBy("customer_id"))
         assert shuffles_raw_facts(Tables(spark, odd_dir).sales.withColumn("first", first))
 
 

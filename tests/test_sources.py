@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyloom.operators import joins
 from tallyloom.retail import queries as retail
 from tallyloom.sources import scratch
 from tallyloom.sources.folders import Folder, OutputConflictError
@@ -16,7 +17,13 @@ from tallyloom.sources.schemas import SchemaError
 from tallyloom.sources.sinks import AppendTable, UpsertTable
 from tallyloom.sources.tables import Tables
 from tallyloom.subscriptions import queries as subscriptions
-from tests.support import assert_rows, configured, physical_plan, sample_dir
+from tests.support import (
+    assert_matches_definition,
+    assert_rows,
+    configured,
+    physical_plan,
+    sample_dir,
+)
 
 
 def test_every_departure_from_the_declared_schema_is_named(spark, tmp_path):
@@ -48,10 +55,13 @@ def test_filters_and_column_choices_reach_the_scan(spark):
     assert "ReadSchema: struct<product_id:bigint>" in best_seller
 
 
-def test_the_menu_is_broadcast_only_while_it_is_small_enough(spark):
-    assert "BroadcastHashJoin" in physical_plan(retail.customer_spend(spark, sample_dir("sf0.001")))
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": 100}):
-        assert "Broadcast" not in physical_plan(retail.customer_spend(spark, sample_dir("sf0.001")))
+def test_the_menu_is_broadcast_only_while_it_is_small_enough(spark, odd_dir, monkeypatch):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "BroadcastHashJoin" in physical_plan(retail.customer_spend(spark, odd_dir))
+        monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", 100)
+        shuffled = retail.customer_spend(spark, odd_dir)
+        assert "Broadcast" not in physical_plan(shuffled)
+        assert_matches_definition(shuffled, "customer_spend", odd_dir)
 
 
 def test_a_folder_is_published_once(spark, tmp_path):
