@@ -3,7 +3,8 @@
 These analyses read the log as it is: they count events rather than customers, repeated rows count
 again, and rows without a customer id form one customer. ``journeys`` and ``growth`` answer similar
 questions from the cleaned log. Copies of a row are counted before any window, so a customer's
-partition holds at most one row per day and plan.
+partition holds at most one row per day and plan. The windows without a partition total a result
+that has one row per plan.
 """
 
 from __future__ import annotations
