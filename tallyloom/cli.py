@@ -3,12 +3,36 @@
 from __future__ import annotations
 
 import argparse
+import inspect
+import logging
 from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
 
 from tallyloom.catalog import JOBS, QUERIES
 from tallyloom.session import build_session
 from tallyloom.sources.folders import Folder, OutputConflictError
 from tallyloom.sources.schemas import SchemaError
+from tallyloom.sources.tables import Query
+
+_PARSERS = {int: int, str: str, date: date.fromisoformat}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    try:
+        options = _options(QUERIES[arguments.name], arguments.set)
+    except ValueError as error:
+        parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallyloom").setLevel(logging.INFO)
+    try:
+        result = _run(arguments.name, arguments.input, arguments.output, options)
+    except (FileNotFoundError, OutputConflictError, SchemaError) as error:
+        raise SystemExit(f"tallyloom: {error}") from error
+    result.show(arguments.show, truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -22,23 +46,36 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the names below")
     parser.add_argument("--input", required=True, help="the folder of the input tables")
     parser.add_argument("--output", help="where to store the results")
+    parser.add_argument(
+        "--set", action="append", default=[], metavar="KEY=VALUE", help="such as year=2021"
+    )
     parser.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
-    spark, query = build_session(), QUERIES[arguments.name]
-    try:
-        if arguments.name in JOBS:
-            result = query(spark, arguments.input, arguments.output)
-        elif arguments.output:
-            target = Folder(spark, arguments.output)
-            if target.exists():
-                raise OutputConflictError(f"{target.path} already exists")
-            result = target.store(query(spark, arguments.input))
-        else:
-            result = query(spark, arguments.input)
-    except (FileNotFoundError, OutputConflictError, SchemaError) as error:
-        raise SystemExit(f"tallyloom: {error}") from error
-    result.show(arguments.show, truncate=60)
+def _options(query: Query, settings: Sequence[str]) -> dict[str, object]:
+    """``KEY=VALUE`` texts as keyword arguments, each of the type of that parameter's default."""
+    parsers = {
+        name: _PARSERS[type(parameter.default)]
+        for name, parameter in inspect.signature(query).parameters.items()
+        if type(parameter.default) in _PARSERS
+    }
+    options = {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in parsers:
+            raise ValueError(f"{query.__name__} takes {', '.join(parsers) or 'no parameters'}")
+        options[name] = parsers[name](text)
+    return options
+
+
+def _run(name: str, data_dir: str, output_dir: str | None, options: dict[str, object]) -> DataFrame:
+    spark, query = build_session(), QUERIES[name]
+    if name in JOBS:
+        return query(spark, data_dir, output_dir, **options)
+    if output_dir is None:
+        return query(spark, data_dir, **options)
+    target = Folder(spark, output_dir)
+    if target.exists():
+        raise OutputConflictError(f"{target.path} already exists")
+    return target.store(query(spark, data_dir, **options))

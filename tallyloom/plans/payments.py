@@ -26,8 +26,8 @@ _PAYMENT_SCHEMA = (
 )
 
 
-def _payments_of_year(subs: DataFrame, plans: DataFrame, year: int) -> DataFrame:
-    return billing.payment_schedule(subs, plans, date(year, 1, 1), date(year, 12, 31))
+def _whole_year(year: int) -> tuple[date, date]:
+    return date(year, 1, 1), date(year, 12, 31)
 
 
 def payment_schedule(
@@ -36,7 +36,8 @@ def payment_schedule(
     """Create the table ``payments_<year>`` from the plan log and read it back."""
     tables, name = Tables(spark, data_dir), f"payments_{year}"
     output = claim_output(tables, output_dir, name, *_INPUTS)
-    return create_table(output, name, _payments_of_year(tables.subscriptions, tables.plans, year))
+    payments = billing.payment_schedule(tables.subscriptions, tables.plans, *_whole_year(year))
+    return create_table(output, name, payments)
 
 
 def plan_periods_table(
@@ -53,16 +54,18 @@ class PaymentTable:
 
     def __init__(self, folder: Folder, plans: DataFrame, year: int = REPORT_YEAR) -> None:
         self._plans = plans
-        self._year = year
+        self._period = _whole_year(year)
         self._log = AppendTable(folder / "plan_log", _LOG_SCHEMA)
         self._payments = UpsertTable(folder / "payments", _PAYMENT_SCHEMA, ["customer_id"])
 
     def merge(self, delivery: int, changes: DataFrame) -> None:
         """Bill the customers in ``changes`` anew from their whole log and replace their payments.
 
-        Other customers' payments are neither read nor rewritten. A replay changes nothing.
+        Only changes dated in the year can affect it. Other customers' payments are neither read nor
+        rewritten, and a replay changes nothing.
         """
-        self._log.append(delivery, changes)
+        self._payments.check_order(delivery)
+        self._log.append(delivery, changes.where(F.col("start_date").between(*self._period)))
         log = self._log.read(last=delivery)
         if self._log.batches(last=delivery - 1):
             affected = self._log.read(delivery, delivery).select("customer_id").distinct()
@@ -74,7 +77,7 @@ class PaymentTable:
         self._payments.upsert(delivery, rows, keep=F.col("payment_order").isNotNull())
 
     def _bill(self, log: DataFrame) -> DataFrame:
-        return _payments_of_year(log, self._plans, self._year)
+        return billing.payment_schedule(log, self._plans, *self._period)
 
     def read(self, delivery: float = math.inf) -> DataFrame:
         """The payments as they stood after ``delivery``, by default the latest."""

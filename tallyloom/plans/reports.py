@@ -68,10 +68,12 @@ def retail_report_job(
 ) -> DataFrame:
     """Store the ten restaurant results and return their row counts.
 
-    The views ``ordered_sales``, ``popular_dish`` and ``points`` are defined on the way.
+    It also defines the session's views ``ordered_sales``, ``popular_dish`` and ``points``.
     """
     inputs = (schemas.SALES, schemas.MENU, schemas.MEMBERS)
     output = claim_output(Tables(spark, data_dir), output_dir, "retail_report", *inputs)
+    # The other two views are defined by first_purchases and loyalty_points, which read them.
+    retail.ranked_products_view(spark, data_dir)
     return _run(spark, _storing(RETAIL_RESULTS, data_dir, output))
 
 

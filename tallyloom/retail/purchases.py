@@ -56,6 +56,11 @@ def first_purchases(ordered_sales: DataFrame) -> DataFrame:
     return ordered_sales.where(F.col("rank") == 1).select("customer_id", "product_name").distinct()
 
 
+def _item_counts(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    by_name = with_name_id(sales, menu).groupBy("customer_id", "name_id")
+    return by_name.agg(F.count("product_id").alias("item_freq"))
+
+
 def ranked_products(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """How often each customer bought each product name, ranked from the most bought without gaps.
 
@@ -63,19 +68,17 @@ def ranked_products(sales: DataFrame, menu: DataFrame) -> DataFrame:
     name a row but add nothing to its ``item_freq``.
     """
     most_bought = Window.partitionBy("customer_id").orderBy(F.desc("item_freq"))
-    ranked = (
-        with_name_id(sales, menu)
-        .groupBy("customer_id", "name_id")
-        .agg(F.count("product_id").alias("item_freq"))
-        .withColumn("rank", F.dense_rank().over(most_bought).cast("long"))
-    )
-    named = with_product_name(ranked, menu, "name_id")
+    rank = F.dense_rank().over(most_bought).cast("long")
+    named = with_product_name(_item_counts(sales, menu).withColumn("rank", rank), menu, "name_id")
     return named.select("customer_id", "product_name", "item_freq", "rank")
 
 
-def favorite_products(popular_dishes: DataFrame) -> DataFrame:
-    """Each customer's most bought product names, ties kept, from ``ranked_products``."""
-    return popular_dishes.where(F.col("rank") == 1).drop("rank")
+def favorite_products(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Each customer's most bought product names, ties kept: rank 1 of ``ranked_products``."""
+    most = F.max("item_freq").over(Window.partitionBy("customer_id"))
+    counts = _item_counts(sales, menu).withColumn("is_favorite", F.col("item_freq") == most)
+    named = with_product_name(counts.where("is_favorite"), menu, "name_id")
+    return named.select("customer_id", "product_name", "item_freq")
 
 
 def top_products(sales: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame:

@@ -60,7 +60,8 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def favorite_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's most often bought products."""
-    return purchases.favorite_products(ranked_products_view(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return purchases.favorite_products(tables.sales, tables.menu)
 
 
 def first_purchase_after_joining(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import posixpath
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 class OutputConflictError(RuntimeError):
     """An output location already holds results that were made from other inputs."""
@@ -62,6 +65,7 @@ class Folder:
         absent or whole, and nothing that was there before is replaced or appended to.
         """
         if self.is_published():
+            logger.info("keeping %s from an earlier run", self.path)
             return
         if self.exists():
             raise OutputConflictError(f"{self.path} exists and is not a finished result")
@@ -74,6 +78,7 @@ class Folder:
                 raise OSError(f"could not rename {staging.path} to {self.path}")
         finally:
             self._files.delete(staging._location, True)
+        logger.info("stored %s", self.path)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` here and read the stored table back."""

@@ -70,12 +70,18 @@ class UpsertTable:
     def has_batch(self, batch: int) -> bool:
         return bool(self._changes.batches(batch, batch))
 
+    def check_order(self, batch: int) -> None:
+        """Raise ``ValueError`` unless ``batch`` is a replay or comes after all stored batches."""
+        if self._changes.batches(first=batch + 1) and not self.has_batch(batch):
+            raise ValueError(f"batch {batch} is new, but a later one is already stored")
+
     def changed_keys(self, batch: int) -> DataFrame:
         """The keys that a stored batch replaced or deleted."""
         return self._changes.read(batch, batch).select(*self._keys)
 
     def upsert(self, batch: int, rows: DataFrame, keep: Column | bool = True) -> None:
         """Replace the keys in ``rows`` by their rows that meet ``keep``; with none, delete them."""
+        self.check_order(batch)
         self._changes.append(batch, rows.select(*self._columns, F.lit(keep).alias("is_live")))
         newest = max(self._snapshots.batches(), default=-1)
         if len(self._changes.batches(newest + 1, batch)) >= self._snapshot_every:

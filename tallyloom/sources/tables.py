@@ -33,12 +33,14 @@ class Tables:
         return self.spark.read.schema(schemas.SCHEMAS[table]).parquet(self.check(table).path)
 
     def stream(self, table: str, batch_bytes: int | None = None) -> DataFrame:
-        """The table as a stream of its present and future files.
+        """The table as a stream of its present and future files; its folder may still be empty.
 
         A backlog is cut into micro-batches of ``batch_bytes``, by default a gigabyte per core.
         """
         batch_bytes = batch_bytes or self.spark.sparkContext.defaultParallelism << 30
-        source = self.check(table)
+        source = self._location(table)
+        if not source.exists() or source.names():
+            self.check(table)
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{self._root.path}/{{{table}}}.parquet" if source.is_file() else source.path
         reader = self.spark.readStream.schema(schemas.SCHEMAS[table])

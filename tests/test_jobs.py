@@ -127,6 +127,16 @@ def test_the_command_line_stores_but_never_overwrites(spark, odd_dir, tmp_path,
         cli.main(arguments)
 
 
+def test_the_command_line_passes_typed_parameters(spark, odd_dir, tmp_path):
+    arguments = ["payment_schedule", "--input", odd_dir, "--output", str(tmp_path), "--set"]
+    cli.main([*arguments, "year=2019"])
+    stored = spark.read.parquet(str(tmp_path / "payments_2019"))
+    assert {row.start_date.year for row in stored.collect()} == {2019}
+    for mistake in ("year=last", "month=3"):
+        with pytest.raises(SystemExit):
+            cli.main([*arguments, mistake])
+
+
 def test_the_command_line_lists_what_it_can_run(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

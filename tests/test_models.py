@@ -214,6 +214,27 @@ def test_transactions_are_judged_by_their_own_account(spark, table, rows_per_key
     assert min(flagged).usual_amount == pytest.approx(20, rel=0.15)
 
 
+def score_one_by_one(txns):
+    kinds = txns.txn_type.where(txns.txn_type.isin(["deposit", "purchase", "withdrawal"]), "other")
+    sizes = np.sign(txns.txn_amount) * np.log1p(txns.txn_amount.abs())
+    for row in txns.itertuples():
+        of_kind, of_account = kinds == kinds[row.Index], txns.customer_id == row.customer_id
+        low, median, high = sizes[of_kind].round(2).quantile([0.25, 0.5, 0.75])
+        deviations = (sizes - median) / max((high - low) / 1.349, 0.1)
+        others = [*deviations[of_kind & of_account].drop(row.Index).clip(-4, 4), -1, -1, 1, 1]
+        per_day = txns.txn_date[of_account].value_counts()
+        elsewhere = per_day.drop(row.txn_date)
+        score = (deviations[row.Index] - np.mean(others)) / np.std(others)
+        yield *row[1:], score, per_day[row.txn_date] / np.mean([1, *elsewhere.repeat(elsewhere)])
+
+
+def test_scores_of_odd_transactions_equal_scoring_one_by_one(spark, odd):
+    txns = to_pandas(odd.transactions.dropna(subset=["customer_id", "txn_date", "txn_amount"]))
+    with configured(spark, {ROWS_PER_KEY_SETTING: 25}):
+        everything = unusual_transactions(odd.transactions, amount_threshold=0)
+        assert_rows(everything.drop("usual_amount", "reason"), score_one_by_one(txns))
+
+
 def test_few_sample_transactions_are_flagged_but_all_the_huge_ones(sample):
     flagged = to_pandas(unusual_transactions(sample.transactions))
     txns = to_pandas(sample.transactions.dropna(subset=["customer_id", "txn_date"]))

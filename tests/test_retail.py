@@ -61,7 +61,7 @@ def test_tied_best_sellers_are_ordered_by_name_with_null_last(sales, menu):
 
 
 def test_favorites_keep_ties(sales, menu):
-    result = purchases.favorite_products(purchases.ranked_products(sales, menu))
+    result = purchases.favorite_products(sales, menu)
     assert_rows(result, [(1, "tea", 2), (1, "soup", 2), (2, "soup", 2), (3, None, 1)])
 
 

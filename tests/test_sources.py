@@ -42,6 +42,11 @@ def test_further_columns_are_ignored_and_a_rewritten_file_is_checked_again(spark
         Tables(spark, tmp_path).stream("regions")
 
 
+def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / "menu_sales.parquet").mkdir()
+    assert Tables(spark, tmp_path).stream("menu_sales").isStreaming
+
+
 def test_a_missing_table_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table members"):
         Tables(spark, tmp_path).read("members")
@@ -109,6 +114,13 @@ def test_an_upsert_table_follows_a_dictionary_through_deletes_and_snapshots(spar
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=5", "batch=6"}
 
 
+def test_an_upsert_table_refuses_a_new_batch_out_of_order(spark, tmp_path):
+    table = UpsertTable(Folder(spark, tmp_path), "id bigint", ["id"])
+    table.upsert(2, spark.range(1))
+    with pytest.raises(ValueError, match="a later one"):
+        table.upsert(1, spark.range(1))
+
+
 def test_runs_work_in_the_folder_that_the_session_names(spark, tmp_path):
     settings = {"spark.checkpoint.dir": f"{tmp_path}/"}
     session = SimpleNamespace(conf=settings, sparkContext=spark.sparkContext)
