@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import MONEY, total
-from tallyloom.operators.joins import join_null_safe
+from tallyloom.operators.joins import broadcast_if_small, join_null_safe
 from tallyloom.plans.outputs import claim_output, create_table
 from tallyloom.sources import schemas
 from tallyloom.sources.folders import Folder
@@ -69,7 +69,7 @@ class PaymentTable:
         log = self._log.read(last=delivery)
         if self._log.batches(last=delivery - 1):
             affected = self._log.read(delivery, delivery).select("customer_id").distinct()
-            log = join_null_safe(log, affected, ["customer_id"], "semi")
+            log = join_null_safe(log, broadcast_if_small(affected), ["customer_id"], "semi")
             # Naming all the affected customers also clears those who are left without payments.
             rows = self._bill(log).unionByName(affected, allowMissingColumns=True)
         else:

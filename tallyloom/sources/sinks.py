@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.operators.joins import join_null_safe
+from tallyloom.operators.joins import broadcast_if_small, join_null_safe
 from tallyloom.sources.folders import Folder
+from tallyloom.sources.scratch import checkpointed
 
 BATCH = "batch"
 
@@ -88,21 +89,27 @@ class UpsertTable:
             self._snapshots.append(batch, self.read(batch).withColumn("is_live", F.lit(True)))
 
     def accumulate(self, batch: int, rows: DataFrame, **merges: Callable[[str], Column]) -> None:
-        """Merge ``rows`` into the stored rows of the same keys, each column by its aggregate."""
-        stored = join_null_safe(self.read(batch - 1), rows, self._keys, "semi")
-        totals = [merge(column).alias(column) for column, merge in merges.items()]
-        self.upsert(batch, rows.unionByName(stored).groupBy(*self._keys).agg(*totals))
+        """Merge ``rows``, one per key, into the stored rows, each column by its aggregate."""
+        if self._changes.batches(last=batch - 1):
+            rows = checkpointed(rows)
+            keys = broadcast_if_small(rows.select(*self._keys))
+            stored = join_null_safe(self.read(batch - 1), keys, self._keys, "semi")
+            totals = [merge(column).alias(column) for column, merge in merges.items()]
+            rows = rows.unionByName(stored).groupBy(*self._keys).agg(*totals)
+        self.upsert(batch, rows)
 
     def read(self, last: float = math.inf) -> DataFrame:
         """The table as it stood after batch ``last``."""
         snapshot = max(self._snapshots.batches(last=last), default=-1)
         batches = self._changes.batches(snapshot + 1, last)
-        rows = self._changes.read_numbered(snapshot + 1, last)
+        # A batch that a running stream stores from here on is left out.
+        rows = self._changes.read_numbered(snapshot + 1, max(batches, default=-1))
         if snapshot >= 0:
             rows = rows.unionByName(self._snapshots.read_numbered(snapshot, snapshot))
             batches.insert(0, snapshot)
         if len(batches) > 1:
-            # The oldest part replaces nothing, so the large base is never aggregated.
+            # The oldest part replaces nothing, so the large base is never aggregated. Unlike a
+            # window, this join lets adaptive execution split a key that has very many rows.
             newest = (
                 self._changes.read_numbered(batches[1], batches[-1])
                 .groupBy(*self._keys)

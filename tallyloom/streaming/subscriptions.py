@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import days_between
 from tallyloom.operators.skew import find_heavy_keys, repeat_rows
 from tallyloom.sources.folders import Folder
+from tallyloom.sources.scratch import checkpointed
 from tallyloom.sources.sinks import AppendTable, UpsertTable
 from tallyloom.streaming.live_table import LiveTable, store_updates
 from tallyloom.subscriptions import history
@@ -87,7 +88,7 @@ def trial_to_annual(subs: DataFrame, folder: Folder) -> LiveTable:
     def apply(batch: int, rows: DataFrame) -> None:
         starts.append(batch, rows.groupBy("customer_id", "plan_id", "start_date").count())
         arrived = starts.read(batch, batch)
-        earlier = starts.read(last=batch - 1).join(arrived, "customer_id", "semi")
+        earlier = checkpointed(starts.read(last=batch - 1).join(arrived, "customer_id", "semi"))
         counts = (
             arrived.withColumn("earlier", F.lit(0))
             .unionByName(earlier.withColumn("earlier", F.col("count")))
