@@ -3,6 +3,6 @@ WITH days AS (
     FROM $priced_sales GROUP BY ALL
 )
 SELECT order_date,
-       (sign(cents) * ((2 * abs(cents) + items) // nullif(2 * items, 0)))::BIGINT * 0.01
+       (sign(cents) * ((2 * abs(cents) + items) // nullif(2 * items, 0)))::DECIMAL(36, 0) * 0.01
            AS avg_price
 FROM days

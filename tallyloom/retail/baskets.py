@@ -37,7 +37,8 @@ def products_bought_together(sales: DataFrame, small_basket: int = SMALL_BASKET)
     a, b = F.col("product_a"), F.col("product_b")
     all_baskets = counts.where(a.isNull()).select("basket_count").scalar()
     holding = counts.where(a == b).select(a, "basket_count")
-    lift = F.col("basket_count") / F.col("baskets_a") * all_baskets / F.col("baskets_b")
+    together = F.col("basket_count").cast("double")
+    lift = together * all_baskets / F.col("baskets_a") / F.col("baskets_b")
     return (
         counts.where(a < b)
         .join(holding.toDF("product_a", "baskets_a"), "product_a")

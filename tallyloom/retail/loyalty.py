@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numbers import from_cents, to_cents
+from tallyloom.functions.numbers import MONEY, from_cents, to_cents
 from tallyloom.operators.joins import lookup
 
 
@@ -40,7 +40,7 @@ PROMO_CUTOFF = date(2021, 1, 31)
 
 def product_points(menu: DataFrame, scheme: Scheme = STANDARD_SCHEME) -> DataFrame:
     """The standard ``points`` that one item of each product earns."""
-    return menu.select("product_id", scheme.standard_points().alias("points"))
+    return menu.select("product_id", scheme.standard_points().cast(MONEY).alias("points"))
 
 
 def loyalty_points(sales: DataFrame, points: DataFrame) -> DataFrame:

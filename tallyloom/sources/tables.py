@@ -22,7 +22,10 @@ def _stored_schema(spark: SparkSession, path: str, fingerprint: str) -> StructTy
 
 
 class Tables:
-    """The input tables under ``data_dir``, each a Parquet file or folder ``<name>.parquet``."""
+    """The input tables under ``data_dir``, each a Parquet file or folder ``<name>.parquet``.
+
+    A folder may be partitioned by its date column.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
@@ -30,7 +33,8 @@ class Tables:
 
     def read(self, table: str) -> DataFrame:
         """The table's declared columns. Raises ``SchemaError`` if the files do not hold them."""
-        return self.spark.read.schema(schemas.SCHEMAS[table]).parquet(self.check(table).path)
+        schema = schemas.SCHEMAS[table]
+        return self.spark.read.schema(schema).parquet(self.check(table).path).select(*schema.names)
 
     def stream(self, table: str, batch_bytes: int | None = None) -> DataFrame:
         """The table as a stream of its present and future files; its folder may still be empty.

@@ -40,7 +40,8 @@ def with_plan_name(rows: DataFrame, plans: DataFrame) -> DataFrame:
 
 def complete_rows(subs: DataFrame) -> DataFrame:
     """The changes that name a customer, a plan and a date."""
-    return subs.where(all_present("customer_id", "plan_id", "start_date"))
+    columns = ("customer_id", "plan_id", "start_date")
+    return subs.select(*columns).where(all_present(*columns))
 
 
 def last_logged_date(subs: DataFrame) -> Column:

@@ -66,15 +66,16 @@ def write_tables(data_dir: Path, tables: Mapping[str, Sequence[Sequence]], files
     return str(data_dir)
 
 
-def run_sql(data_dir: str | Path, statement: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that DuckDB gives for a statement over the tables."""
+def run_sql(data_dir: str | Path, statement: str) -> tuple[dict[str, str], list[tuple]]:
+    """The columns, with their Spark types, and rows that DuckDB gives for a statement."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
         result = connection.sql(statement)
-        return result.columns, result.fetchall()
+        types = (str(name).lower().replace("varchar", "string") for name in result.types)
+        return dict(zip(result.columns, types)), result.fetchall()
 
 
 def _ordered(rows: Iterable[Sequence]) -> list[tuple]:
@@ -105,7 +106,7 @@ def assert_rows(result: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str | Path) -> None:
     columns, rows = run_sql(data_dir, definition(name))
-    assert result.columns == columns, f"{result.columns} != {columns}"
+    assert result.dtypes == list(columns.items()), f"{result.dtypes} != {columns}"
     assert_rows(result, rows)
 
 

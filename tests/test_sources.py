@@ -16,6 +16,7 @@ from tallyloom.sources.folders import Folder, OutputConflictError
 from tallyloom.sources.schemas import SchemaError
 from tallyloom.sources.sinks import AppendTable, UpsertTable
 from tallyloom.sources.tables import Tables
+from tallyloom.streaming import queries as streaming
 from tallyloom.subscriptions import queries as subscriptions
 from tests.support import (
     assert_matches_definition,
@@ -60,6 +61,16 @@ def test_filters_and_column_choices_reach_the_scan(spark):
     assert "ReadSchema: struct<product_id:bigint>" in best_seller
 
 
+def test_a_table_partitioned_by_date_is_read_pruned_and_streamed(spark, odd_dir, tmp_path):
+    subs = Tables(spark, odd_dir).subscriptions
+    subs.coalesce(1).write.partitionBy("start_date").parquet(f"{tmp_path}/subscriptions.parquet")
+    upgrades = subscriptions.annual_upgrades(spark, str(tmp_path))
+    assert "PartitionFilters: [isnotnull(start_date" in physical_plan(upgrades)
+    assert_matches_definition(upgrades, "annual_upgrades", odd_dir)
+    downgrades = streaming.stream_plan_downgrades(spark, str(tmp_path))
+    assert_matches_definition(downgrades, "stream_plan_downgrades", odd_dir)
+
+
 def test_the_menu_is_broadcast_only_while_it_is_small_enough(spark, odd_dir, monkeypatch):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert "BroadcastHashJoin" in physical_plan(retail.customer_spend(spark, odd_dir))
