@@ -70,7 +70,10 @@ def account_statements(
     """Export all statement lines to ``statements``, sorted by customer and date across files."""
     tables = Tables(spark, data_dir)
     export = claim_output(tables, output_dir, "statements", schemas.TRANSACTIONS) / "statements"
-    txns = tables.transactions
+    # Copies of a row compress so well that one input split can hold them all. Their place in the
+    # file then still tells them apart, so that several tasks can sort and write them.
+    txns = tables.transactions.withColumn("place", F.shiftright("_metadata.row_index", 14))
     files = max(math.ceil(txns.count() / rows_per_file), spark.sparkContext.defaultParallelism)
     lines = balances.account_statements(txns)
-    return export.store(sort_evenly(lines, "customer_id", "txn_date", partitions=files))
+    ordered = sort_evenly(lines, "customer_id", "txn_date", "place", partitions=files)
+    return export.store(ordered.drop("place"))
