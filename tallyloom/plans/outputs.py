@@ -16,7 +16,7 @@ def claim_output(tables: Tables, output_dir: str | None, run: str, *inputs: str)
     Raises ``OutputConflictError`` if that run was started there before from other input files.
     """
     for table in inputs:
-        tables.check(table)
+        tables.check_every_file(table)
     output = Folder(tables.spark, output_dir or new_run_dir(tables.spark, run))
     output.claim(run, tables.fingerprint(*inputs))
     return output

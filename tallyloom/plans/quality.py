@@ -19,9 +19,11 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fact table and check, the ``bad_rows`` among its ``total_rows``.
 
     Every table is checked for rows with a null, for copies of a row beyond the first and for codes
-    that its lookup table lacks; the stays also for reversed dates. Each is read once.
+    that its lookup table lacks; the stays also for reversed dates.
     """
     tables = Tables(spark, data_dir)
+    for table in schemas.FACT_TABLES:
+        tables.check_every_file(table)
     sales = _flag_unknown(_distinct_rows(tables.sales), tables.menu, "product_id")
     changes = _flag_unknown(_distinct_rows(tables.subscriptions), tables.plans, "plan_id")
     stays = _flag_unknown(_distinct_rows(tables.nodes), tables.regions, "region_id")

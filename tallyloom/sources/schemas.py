@@ -20,6 +20,7 @@ PLANS = "subscription_plans"
 TRANSACTIONS = "customer_transactions"
 NODES = "customer_nodes"
 REGIONS = "regions"
+FACT_TABLES = (SALES, SUBSCRIPTIONS, TRANSACTIONS, NODES)
 
 _LONG, _DATE, _TEXT, _PRICE = LongType(), DateType(), StringType(), DecimalType(12, 2)
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cached_property, lru_cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.sources import schemas
@@ -14,6 +16,8 @@ from tallyloom.sources.folders import Folder
 # A query takes a session and the folder of the input tables.
 Query = Callable[[SparkSession, str], DataFrame]
 
+_LEADING_ROWS = 1000
+
 
 @lru_cache(maxsize=64)
 def _stored_schema(spark: SparkSession, path: str, fingerprint: str) -> StructType:
@@ -55,17 +59,37 @@ class Tables:
         """A text that changes when the files of any of the tables do."""
         return "; ".join(f"{table}: {self._location(table).fingerprint()}" for table in tables)
 
-    def _location(self, table: str) -> Folder:
-        return self._root / f"{table}.parquet"
-
     def check(self, table: str) -> Folder:
-        """The table's location, once its files are known to match the declared schema."""
+        """The table's location, once its first file is known to match the declared schema."""
         source = self._location(table)
         if not source.exists():
             raise FileNotFoundError(f"no table {table} at {source.path}")
         schemas.check_schema(table, _stored_schema(self.spark, source.path, source.fingerprint()))
         return source
 
+    def check_every_file(self, table: str) -> None:
+        """Like ``check``, but scan a table of several files for one that lacks a column.
+
+        Spark reads such a column as nulls, so only files that begin with nothing else are opened.
+        """
+        source, rows = self.check(table), self.read(table)
+        if source.is_file():
+            return
+        has_blank_column = F.least(*map(F.count, rows.columns)) == 0
+        suspects = (
+            rows.where(F.col("_metadata.row_index") < _LEADING_ROWS)
+            .groupBy("_metadata.file_path")
+            .agg(has_blank_column.alias("is_suspect"))
+            .where("is_suspect")
+        )
+        for uri, _ in suspects.toLocalIterator():
+            found = self.spark.read.option("basePath", source.path).parquet(unquote(uri)).columns
+            if missing := [column for column in rows.columns if column not in found]:
+                raise schemas.SchemaError(f"{table}: {', '.join(missing)} missing from {uri}")
+
+    def _location(self, table: str) -> Folder:
+        return self._root / f"{table}.parquet"
+
     @cached_property
     def sales(self) -> DataFrame:
         return self.read(schemas.SALES)

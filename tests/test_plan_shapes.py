@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.catalog import ANALYSES, DRILLDOWNS
 from tallyloom.operators.skew import ROWS_PER_KEY_SETTING
-from tallyloom.sources import schemas
+from tallyloom.sources.schemas import FACT_TABLES
 from tallyloom.sources.tables import Tables
 from tests.support import configured, physical_plan
 
-FACT_TABLES = (schemas.SALES, schemas.SUBSCRIPTIONS, schemas.TRANSACTIONS, schemas.NODES)
 FACT_SCAN = re.compile(rf"FileScan .*/({'|'.join(FACT_TABLES)})\.parquet")
 BOUNDS_A_KEY = re.compile(r"Aggregate\(|Filter .*NOT \(?customer_id|rangepartitioning\(.*_origin")
 SETTINGS = {

@@ -22,6 +22,7 @@ from tests.support import (
     assert_matches_definition,
     assert_rows,
     configured,
+    deliver,
     physical_plan,
     sample_dir,
 )
@@ -43,6 +44,16 @@ def test_further_columns_are_ignored_and_a_rewritten_file_is_checked_again(spark
         Tables(spark, tmp_path).stream("regions")
 
 
+def test_a_later_file_may_hold_only_nulls_but_not_lack_the_column(spark, tmp_path):
+    data_dir = tmp_path / "with space"
+    deliver(data_dir, "members", [(1, "2020-01-01")])
+    later = deliver(data_dir, "members", [(2, None)])
+    Tables(spark, data_dir).check_every_file("members")
+    pq.write_table(pa.table({"customer_id": [2]}), later)
+    with pytest.raises(SchemaError, match="join_date missing from .*part-001"):
+        Tables(spark, data_dir).check_every_file("members")
+
+
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     (tmp_path / "menu_sales.parquet").mkdir()
     assert Tables(spark, tmp_path).stream("menu_sales").isStreaming
@@ -64,6 +75,7 @@ def test_filters_and_column_choices_reach_the_scan(spark):
 def test_a_table_partitioned_by_date_is_read_pruned_and_streamed(spark, odd_dir, tmp_path):
     subs = Tables(spark, odd_dir).subscriptions
     subs.coalesce(1).write.partitionBy("start_date").parquet(f"{tmp_path}/subscriptions.parquet")
+    Tables(spark, tmp_path).check_every_file("subscriptions")
     upgrades = subscriptions.annual_upgrades(spark, str(tmp_path))
     assert "PartitionFilters: [isnotnull(start_date" in physical_plan(upgrades)
     assert_matches_definition(upgrades, "annual_upgrades", odd_dir)
