@@ -1,7 +1,7 @@
 """The standard report on bank transactions.
 
 Repeated rows all count, and rows without a customer id form one customer. The monthly figures go by
-month name, so years merge; ``balances`` has the calendar versions.
+month name, so years merge; ``balances`` follows the calendar.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import month_name
+from tallyloom.functions.dates import month_name, month_start
 
 # The transaction types that move money, and the direction in which each moves the balance.
 DEPOSIT, PURCHASE, WITHDRAWAL = "deposit", "purchase", "withdrawal"
@@ -65,15 +65,20 @@ def avg_customer_deposits(txns: DataFrame, txn_type: str = DEPOSIT) -> DataFrame
     )
 
 
-def monthly_active_customers(txns: DataFrame) -> DataFrame:
-    """The customers who are ``is_active`` per month name, busiest month first."""
+def monthly_active_customers(txns: DataFrame, calendar_months: bool = False) -> DataFrame:
+    """The customers who are ``is_active`` per month name, busiest month first.
+
+    With ``calendar_months`` the years stay apart, and ``month`` is the month's first day.
+    """
+    month = month_start("txn_date") if calendar_months else F.month("txn_date")
+    label = F.col("month") if calendar_months else month_name(F.col("month"))
     return (
-        txns.groupBy("customer_id", F.month("txn_date").alias("month"))
+        txns.groupBy("customer_id", month.alias("month"))
         .agg(is_active().alias("is_active"))
         .where("is_active")
         .groupBy("month")
         .agg(F.count("customer_id").alias("customer_count"))
-        .withColumn("month", month_name(F.col("month")))
+        .withColumn("month", label)
         .orderBy(F.desc("customer_count"))
     )
 

@@ -41,6 +41,7 @@ def project_population(
 
 
 def _project_in_memory(links: DataFrame, steps: Sequence[int]) -> DataFrame:
+    # States may be structs, so they are numbered by their text. A missing target gets -1.
     def label(state: str) -> Column:
         return F.col(state).cast("string").alias(f"{state}_label")
 

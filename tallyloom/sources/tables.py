@@ -16,6 +16,7 @@ from tallyloom.sources.folders import Folder
 # A query takes a session and the folder of the input tables.
 Query = Callable[[SparkSession, str], DataFrame]
 
+_GIGABYTE = 1 << 30
 _LEADING_ROWS = 1000
 
 
@@ -45,7 +46,7 @@ class Tables:
 
         A backlog is cut into micro-batches of ``batch_bytes``, by default a gigabyte per core.
         """
-        batch_bytes = batch_bytes or self.spark.sparkContext.defaultParallelism << 30
+        batch_bytes = batch_bytes or self.spark.sparkContext.defaultParallelism * _GIGABYTE
         source = self._location(table)
         if not source.exists() or source.names():
             self.check(table)

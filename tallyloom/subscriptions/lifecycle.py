@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import month_name
+from tallyloom.functions.dates import month_name, month_start
 from tallyloom.functions.numbers import percent, total
 from tallyloom.operators.skew import sort_evenly
 from tallyloom.subscriptions.history import is_churn, with_plan_name
@@ -47,12 +47,17 @@ def subscriber_count(subs: DataFrame) -> DataFrame:
     return subs.agg(F.count_distinct("customer_id").alias("unique_customer"))
 
 
-def trial_starts_by_month(subs: DataFrame, plan_id: int = TRIAL) -> DataFrame:
-    """Trial starts per month of the year, all years together."""
+def trial_starts_by_month(
+    subs: DataFrame, plan_id: int = TRIAL, calendar_months: bool = False
+) -> DataFrame:
+    """Trial starts per month of the year, or with ``calendar_months`` per ``month_start``."""
+    trials = subs.where(F.col("plan_id") == plan_id)
+    trial_count = F.count("customer_id").alias("trial_count")
+    if calendar_months:
+        return trials.groupBy(month_start("start_date").alias("month_start")).agg(trial_count)
     return (
-        subs.where(F.col("plan_id") == plan_id)
-        .groupBy(F.month("start_date").alias("start_month"))
-        .agg(F.count("customer_id").alias("trial_count"))
+        trials.groupBy(F.month("start_date").alias("start_month"))
+        .agg(trial_count)
         .select(
             F.col("start_month").cast("long"),
             F.upper(month_name(F.col("start_month"))).alias("month_name"),

@@ -103,6 +103,8 @@ def test_activity_merges_the_years_and_comes_busiest_first(txns, table):
     may = table("customer_transactions", [(c, "2020-05-01", t, 1) for c in (7, 8) for t in types])
     result = transactions.monthly_active_customers(txns.union(may))
     assert result.collect() == [("may      ", 2), ("january  ", 1)]
+    by_calendar = transactions.monthly_active_customers(txns.union(may), calendar_months=True)
+    assert_rows(by_calendar, [("2020-05-01", 2)])
 
 
 def test_closing_balances_run_through_the_month_names_alphabetically(txns):

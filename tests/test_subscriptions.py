@@ -60,6 +60,11 @@ def test_trial_months_merge_the_years(subs):
     assert_rows(lifecycle.trial_starts_by_month(subs), expected)
 
 
+def test_trial_months_can_follow_the_calendar(subs):
+    expected = [("2020-01-01", 2), ("2020-09-01", 1), ("2020-10-01", 1), ("2021-01-01", 1)]
+    assert_rows(lifecycle.trial_starts_by_month(subs, calendar_months=True), expected)
+
+
 def test_later_plan_events_come_rarest_first(subs, plans):
     result = lifecycle.plan_events_after_year(subs, plans, year=2019).collect()
     assert [row.count_of_events for row in result] == [2, 2, 2, 3, 5]
