@@ -211,6 +211,12 @@ def test_survival_counts_those_still_paying_as_at_risk(subs, plans):
     assert_rows(growth.subscriber_survival(subs, plans), [(1, 14, 2, 1, 0.5)])
 
 
+def test_survival_takes_only_a_later_row_as_the_exit(log, table):
+    plans = table("subscription_plans", [(1, "churn", 5), (4, "churn", None)])
+    subs = log({1: [(1, "2020-01-01"), (4, "2020-01-11")]})
+    assert_rows(growth.subscriber_survival(subs, plans), [(1, 10, 1, 1, 0.0)])
+
+
 def test_paths_keep_the_highest_plan_of_a_day_and_skip_repeats(log):
     steps = [(0, "2020-01-01"), (1, "2020-01-08"), (12, "2020-01-08"), (12, "2020-03-01")]
     assert_rows(journeys.journey_paths(log({1: steps})), [("0>12", 2, 1, 7.0)])
