@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +23,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
@@ -55,6 +55,15 @@ class Folder:
             raise OutputConflictError(f"{run} was started in {self.path} from other inputs")
         self._files.mkdirs((claims / digest)._location)
 
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[Folder]:
+        """A new location in this folder, which is removed at the end of the block."""
+        made = self / f"{label}-{uuid.uuid4().hex}"
+        try:
+            yield made
+        finally:
+            self._files.delete(made._location, True)
+
     def is_published(self) -> bool:
         return (self / "_SUCCESS").exists()
 
@@ -69,15 +78,12 @@ class Folder:
             return
         if self.exists():
             raise OutputConflictError(f"{self.path} exists and is not a finished result")
-        parent = posixpath.dirname(self.path)
-        staging = Folder(self.spark, posixpath.join(parent, f".staging-{uuid.uuid4().hex}"))
-        try:
+        parent = Folder(self.spark, self._files.makeQualified(self._location).getParent().toString())
+        with parent.temporary(".staging") as staging:
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.partitionBy(*partition_by).parquet(staging.path)
             if not self.exists() and not self._files.rename(staging._location, self._location):
                 raise OSError(f"could not rename {staging.path} to {self.path}")
-        finally:
-            self._files.delete(staging._location, True)
         logger.info("stored %s", self.path)
 
     def store(self, rows: DataFrame) -> DataFrame:

@@ -5,9 +5,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.sources.folders import Folder
+
+_ROW_GROUP_BYTES = 16 << 20
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -33,3 +39,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, label: str) -> Iterator[list[str]]:
+    """The URIs of Parquet files that hold ``rows`` for the length of a block, for tasks to read."""
+    spark = rows.sparkSession
+    with Folder(spark, shared_dir(spark)).temporary(label) as folder:
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder.path)
+        yield sorted(spark.read.schema(rows.schema).parquet(folder.path).inputFiles())
