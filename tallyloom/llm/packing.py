@@ -1,6 +1,6 @@
 """Packing tokenised documents into training sequences with little padding.
 
-A document is cut only where it is longer than a sequence. Its full stretches are sequences of their
+A document is cut only if it is longer than a sequence. Its full stretches are sequences of their
 own. What remains joins a pool, which Karmarkar-Karp differencing divides into near-equal sequences.
 Each task packs the documents that it reads, so a text is tokenised once and nothing is shuffled.
 """
@@ -26,6 +26,7 @@ from tallyloom.llm.tokens import ID, Encoder
 _NUMBERS = ("sequence_id", "offset", "doc_id", "start", "length", "doc_tokens")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 _PIECES_PER_BATCH = 1024
+_FILLERS_PER_SEQUENCE = 32
 _SEQUENCES_PER_PARTITION = 1 << 33
 
 
@@ -36,6 +37,11 @@ class _Piece(NamedTuple):
     doc_tokens: int
     ids: bytes
 
+    def cut(self, length: int) -> Iterator[_Piece]:
+        for first in range(0, self.length, length):
+            ids = self.ids[first * ID.itemsize : (first + length) * ID.itemsize]
+            yield self._replace(start=self.start + first, length=len(ids) // ID.itemsize, ids=ids)
+
 
 def pack(
     documents: DataFrame,
@@ -43,6 +49,7 @@ def pack(
     capacity: int = 1024,
     end_id: int = 0,
     pool_size: int = 4096,
+    filler_share: float = 0.06,
 ) -> DataFrame:
     """One row per piece of a document, placed in a sequence of at most ``capacity`` tokens.
 
@@ -51,6 +58,10 @@ def pack(
     ``ids`` as little-endian 32-bit integers. It lies at ``offset`` in sequence ``sequence_id``,
     which has no gaps. Sequence ids are unique but not consecutive.
 
+    Differencing evens sequences out to about the length of the shortest pieces. So the ends of some
+    long documents, up to ``filler_share`` of a pool's tokens, are cut into short fillers. With 0
+    there are no such cuts, and a few percent of padding instead of less than one.
+
     Every row is packed, also one without an id, and a repeated row as often as it occurs. Other
     columns are ignored. A task holds ``pool_size`` pieces at most; larger pools pad a little less.
     ``tokenizer_file`` is read where the application starts, and sent to the executors.
@@ -66,7 +77,7 @@ def pack(
             shared.value["encoder"] = Encoder(shared.value["definition"])
         pieces = _pieces(batches, shared.value["encoder"], capacity, end_id)
         first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION
-        rows = _placed(_sequences(pieces, capacity, pool_size), first_id)
+        rows = _placed(_sequences(pieces, capacity, pool_size, filler_share), first_id)
         while some := list(islice(rows, _PIECES_PER_BATCH)):
             yield pa.record_batch(list(map(list, zip(*some))), _PIECES)
 
@@ -82,14 +93,13 @@ def _pieces(
     for batch, texts in text_batches(batches, 1 << 20):
         encoded = encoder.encode([text.decode(errors="replace") for text in texts])
         for document, ids in zip(batch["doc_id"].to_pylist(), encoded):
-            ids += ending
-            tokens = len(ids) // ID.itemsize
-            for start in range(0, tokens, capacity):
-                part = ids[start * ID.itemsize : (start + capacity) * ID.itemsize]
-                yield _Piece(document, start, len(part) // ID.itemsize, tokens, part)
+            tokens = len(ids) // ID.itemsize + 1
+            yield from _Piece(document, 0, tokens, tokens, ids + ending).cut(capacity)
 
 
-def _sequences(pieces: Iterable[_Piece], capacity: int, pool_size: int) -> Iterator[list[_Piece]]:
+def _sequences(
+    pieces: Iterable[_Piece], capacity: int, pool_size: int, filler_share: float
+) -> Iterator[list[_Piece]]:
     pool = []
     for piece in pieces:
         if piece.length == capacity:
@@ -97,14 +107,21 @@ def _sequences(pieces: Iterable[_Piece], capacity: int, pool_size: int) -> Itera
             continue
         pool.append(piece)
         if len(pool) == pool_size:
-            yield from _divided(pool, capacity)
+            yield from _divided(pool, capacity, filler_share)
             pool = []
-    yield from _divided(pool, capacity)
-
-
-def _divided(pool: list[_Piece], capacity: int) -> list[list[_Piece]]:
-    windows = fill_windows([piece.length for piece in pool], capacity)
-    return [[pool[item] for item in items] for items in windows]
+    yield from _divided(pool, capacity, filler_share)
+
+
+def _divided(pool: list[_Piece], capacity: int, filler_share: float) -> list[list[_Piece]]:
+    pieces, to_cut = [], filler_share * sum(piece.length for piece in pool)
+    for piece in sorted(pool, key=lambda piece: piece.length):
+        if piece.start and piece.length <= to_cut:
+            pieces += piece.cut(max(capacity // _FILLERS_PER_SEQUENCE, 1))
+            to_cut -= piece.length
+        else:
+            pieces.append(piece)
+    windows = fill_windows([piece.length for piece in pieces], capacity)
+    return [[pieces[item] for item in items] for items in windows]
 
 
 def _placed(sequences: Iterable[list[_Piece]], first_id: int) -> Iterator[tuple]:
