@@ -1 +1,8 @@
 """Customer analytics for a restaurant chain, a subscription service and a bank, on Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task functions travel with their jobs, so the executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

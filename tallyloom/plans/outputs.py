@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tallyloom.sources.folders import Folder
@@ -10,18 +12,24 @@ from tallyloom.sources.tables import Tables
 from tallyloom.sources.views import define_view
 
 
-def claim_output(tables: Tables, output_dir: str | None, run: str, *inputs: str) -> Folder:
+def claim_output(
+    tables: Tables, output_dir: str | None, run: str, *inputs: str, **parameters: object
+) -> Folder:
     """Check the schemas of the tables ``inputs``, then reserve the output folder for ``run``.
 
-    Raises ``OutputConflictError`` if that run was started there before from other input files.
+    Raises ``OutputConflictError`` if that run was started there before from other input files, or
+    with other ``parameters``.
     """
     for table in inputs:
         tables.check_every_file(table)
     output = Folder(tables.spark, output_dir or new_run_dir(tables.spark, run))
-    output.claim(run, tables.fingerprint(*inputs))
+    settings = "".join(f"; {name}: {value}" for name, value in sorted(parameters.items()))
+    output.claim(run, tables.fingerprint(*inputs) + settings)
     return output
 
 
-def create_table(output: Folder, name: str, rows: DataFrame) -> DataFrame:
+def create_table(
+    output: Folder, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Store ``rows`` once as the table ``name``, open it to SQL by that name and read it back."""
-    return define_view(name, (output / name).store(rows))
+    return define_view(name, (output / name).store(rows, partition_by))

@@ -22,7 +22,7 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     that its lookup table lacks; the stays also for reversed dates.
     """
     tables = Tables(spark, data_dir)
-    for table in schemas.FACT_TABLES:
+    for table in (*schemas.FACT_TABLES, schemas.MENU, schemas.PLANS, schemas.REGIONS):
         tables.check_every_file(table)
     sales = _flag_unknown(_distinct_rows(tables.sales), tables.menu, "product_id")
     changes = _flag_unknown(_distinct_rows(tables.subscriptions), tables.plans, "plan_id")

@@ -35,12 +35,20 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._location).isFile()
 
+    def is_empty(self) -> bool:
+        return len(self._files.listStatus(self._location)) == 0
+
     def names(self) -> list[str]:
         """The names of the entries in this folder; none if it does not exist."""
         if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
 
+    def stamp(self) -> tuple[int, int]:
+        """The size and time of change of this file or folder itself, found without a listing."""
+        status = self._files.getFileStatus(self._location)
+        return status.getLen(), status.getModificationTime()
+
     def fingerprint(self) -> str:
         """A text that changes when files are added here, removed or rewritten."""
         content = self._files.getContentSummary(self._location)
@@ -78,15 +86,15 @@ class Folder:
             return
         if self.exists():
             raise OutputConflictError(f"{self.path} exists and is not a finished result")
-        parent = Folder(self.spark, self._files.makeQualified(self._location).getParent().toString())
-        with parent.temporary(".staging") as staging:
+        parent = self._files.makeQualified(self._location).getParent().toString()
+        with Folder(self.spark, parent).temporary(".staging") as staging:
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.partitionBy(*partition_by).parquet(staging.path)
             if not self.exists() and not self._files.rename(staging._location, self._location):
                 raise OSError(f"could not rename {staging.path} to {self.path}")
         logger.info("stored %s", self.path)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish ``rows`` here and read the stored table back."""
-        self.publish(rows)
-        return self.spark.read.schema(rows.schema).parquet(self.path)
+        self.publish(rows, partition_by)
+        return self.spark.read.schema(rows.schema).parquet(self.path).select(*rows.columns)

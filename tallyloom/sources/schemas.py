@@ -47,7 +47,7 @@ class SchemaError(ValueError):
     """An input table lacks a declared column or holds it with another type."""
 
 
-def check_schema(table: str, found: StructType) -> None:
+def check_schema(table: str, found: StructType, file: str | None = None) -> None:
     """Raise ``SchemaError`` naming every column that departs from the table's declared schema.
 
     Further columns are allowed. Without this check Spark would read a missing column as nulls.
@@ -61,4 +61,4 @@ def check_schema(table: str, found: StructType) -> None:
             actual, declared = found_types[field.name].simpleString(), field.dataType.simpleString()
             problems.append(f"{field.name} is {actual}, not {declared}")
     if problems:
-        raise SchemaError(f"{table}: {'; '.join(problems)}")
+        raise SchemaError(f"{table}: {'; '.join(problems)}" + (f" in {file}" if file else ""))

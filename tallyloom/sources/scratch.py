@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.folders import Folder
+from tallyloom.sources.footers import open_parquet
 
 _ROW_GROUP_BYTES = 16 << 20
 
@@ -48,3 +50,10 @@ def temporary_table(rows: DataFrame, label: str) -> Iterator[list[str]]:
     with Folder(spark, shared_dir(spark)).temporary(label) as folder:
         rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder.path)
         yield sorted(spark.read.schema(rows.schema).parquet(folder.path).inputFiles())
+
+
+def read_blocks(files: Sequence[str], rows: int) -> Iterator[pa.RecordBatch]:
+    """Within a task: a ``temporary_table`` in order, at most ``rows`` rows at a time."""
+    for uri in files:
+        with open_parquet(uri) as file:
+            yield from file.iter_batches(rows, use_threads=False)

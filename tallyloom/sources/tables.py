@@ -7,22 +7,21 @@ from functools import cached_property, lru_cache
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.sources import schemas
 from tallyloom.sources.folders import Folder
+from tallyloom.sources.footers import one_file_per_layout
 
 # A query takes a session and the folder of the input tables.
 Query = Callable[[SparkSession, str], DataFrame]
 
 _GIGABYTE = 1 << 30
-_LEADING_ROWS = 1000
 
 
 @lru_cache(maxsize=64)
-def _stored_schema(spark: SparkSession, path: str, fingerprint: str) -> StructType:
-    """The schema in the files. Finding it takes a job, so it is kept until the files change."""
+def _stored_schema(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType:
+    """The schema of the first file. Finding it takes a job, so it is kept until a change."""
     return spark.read.parquet(path).schema
 
 
@@ -35,6 +34,7 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self._root = Folder(spark, data_dir)
+        self._checked_files: set[str] = set()
 
     def read(self, table: str) -> DataFrame:
         """The table's declared columns. Raises ``SchemaError`` if the files do not hold them."""
@@ -48,14 +48,19 @@ class Tables:
         """
         batch_bytes = batch_bytes or self.spark.sparkContext.defaultParallelism * _GIGABYTE
         source = self._location(table)
-        if not source.exists() or source.names():
-            self.check(table)
+        self.check_arrivals(table)
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{self._root.path}/{{{table}}}.parquet" if source.is_file() else source.path
         reader = self.spark.readStream.schema(schemas.SCHEMAS[table])
         # By default a file is skipped if its timestamp is a week older than the newest one's.
         return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(path)
 
+    def check_arrivals(self, table: str) -> None:
+        """``check_every_file`` for a streamed table, to be repeated before each micro-batch."""
+        source = self._location(table)
+        if not source.exists() or not source.is_empty():
+            self.check_every_file(table)
+
     def fingerprint(self, *tables: str) -> str:
         """A text that changes when the files of any of the tables do."""
         return "; ".join(f"{table}: {self._location(table).fingerprint()}" for table in tables)
@@ -65,28 +70,23 @@ class Tables:
         source = self._location(table)
         if not source.exists():
             raise FileNotFoundError(f"no table {table} at {source.path}")
-        schemas.check_schema(table, _stored_schema(self.spark, source.path, source.fingerprint()))
+        schemas.check_schema(table, _stored_schema(self.spark, source.path, source.stamp()))
         return source
 
     def check_every_file(self, table: str) -> None:
-        """Like ``check``, but scan a table of several files for one that lacks a column.
+        """Like ``check``, for the names and types in every file that this object has not yet seen.
 
-        Spark reads such a column as nulls, so only files that begin with nothing else are opened.
+        Spark would read a missing column as nulls, and a decimal or an integer as whichever type of
+        the same width is declared. The executors read the footers, and no row is scanned.
         """
-        source, rows = self.check(table), self.read(table)
+        source = self.check(table)
         if source.is_file():
             return
-        has_blank_column = F.least(*map(F.count, rows.columns)) == 0
-        suspects = (
-            rows.where(F.col("_metadata.row_index") < _LEADING_ROWS)
-            .groupBy("_metadata.file_path")
-            .agg(has_blank_column.alias("is_suspect"))
-            .where("is_suspect")
-        )
-        for uri, _ in suspects.toLocalIterator():
-            found = self.spark.read.option("basePath", source.path).parquet(unquote(uri)).columns
-            if missing := [column for column in rows.columns if column not in found]:
-                raise schemas.SchemaError(f"{table}: {', '.join(missing)} missing from {uri}")
+        files = set(self.read(table).inputFiles()) - self._checked_files
+        reader = self.spark.read.option("basePath", source.path)
+        for uri in one_file_per_layout(self.spark, sorted(files), schemas.SCHEMAS[table].names):
+            schemas.check_schema(table, reader.parquet(unquote(uri)).schema, uri)
+        self._checked_files |= files
 
     def _location(self, table: str) -> Folder:
         return self._root / f"{table}.parquet"

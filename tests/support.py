@@ -30,6 +30,8 @@ def one_month_later(start: date) -> date:
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -58,6 +60,13 @@ def deliver(data_dir: Path, table: str, rows: Iterable[Sequence]) -> Path:
     return (folder / ".incoming").rename(folder / f"part-{number:03}.parquet")
 
 
+def miswrite(path: Path, column: str, values: pa.Array | None = None) -> None:
+    """Rewrite a delivered file with other ``values`` in a column, or without that column."""
+    rows = pq.read_table(path).drop_columns(column)
+    rows = rows if values is None else rows.append_column(column, values)
+    pq.write_table(rows, path, store_decimal_as_integer=True)
+
+
 def write_tables(data_dir: Path, tables: Mapping[str, Sequence[Sequence]], files: int = 1) -> str:
     """Write all eight tables, those not given as empty ones, each dealt over ``files`` files."""
     for table in SCHEMAS:
