@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import days_between, month_name, month_start
 from tallyloom.functions.nulls import all_present
-from tallyloom.functions.numbers import from_cents, percent
+from tallyloom.functions.numbers import CENT, MONEY, money_sum, percent, rounded_quotient
 from tallyloom.operators.joins import lookup
 from tallyloom.retail import purchases
 from tallyloom.retail.loyalty import PROMO_CUTOFF, STANDARD_SCHEME
-from tallyloom.retail.membership import visits
-from tallyloom.retail.products import with_cents
+from tallyloom.retail.products import with_price
 from tallyloom.retail.queries import product_points_view
 from tallyloom.sources.tables import Tables
 
@@ -104,18 +103,18 @@ def customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def average_item_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean list price of the items sold on each day, rounded to cents."""
     tables = Tables(spark, data_dir)
-    mean_cents = F.round(F.try_divide(F.sum("cents").cast("decimal(19,0)"), F.count("cents")))
-    days = with_cents(tables.sales, tables.menu).groupBy("order_date")
-    return days.agg(from_cents(mean_cents).alias("avg_price"))
+    mean_cents = rounded_quotient(money_sum("price") * 100, F.count("price"))
+    days = with_price(tables.sales, tables.menu).groupBy("order_date")
+    return days.agg((mean_cents * CENT).cast(MONEY).alias("avg_price"))
 
 
 def basket_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the 95th percentile of the items per visit in each month."""
-    tables = Tables(spark, data_dir)
-    sales = tables.sales.where(all_present("customer_id", "order_date"))
+    sales = Tables(spark, data_dir).sales.where(all_present("customer_id", "order_date"))
     sizes = F.percentile("items", [0.5, 0.95], F.col("count"))
     return (
-        visits(sales, tables.menu)
+        sales.groupBy("customer_id", "order_date")
+        .agg(F.count("product_id").alias("items"))
         .groupBy(month_start("order_date").alias("month_start"), "items")
         .count()
         .groupBy("month_start")

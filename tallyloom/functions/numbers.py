@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,2)"
+CENT = Decimal("0.01")
 WIDE_INTEGER = "decimal(38,0)"
 
 
-def to_cents(amount: Column) -> Column:
-    """An amount with two decimals as whole cents.
-
-    Sums over a whole fact table are taken in cents: they are just as exact as decimal sums, up to
-    9e16 currency units a group, and a third faster.
-    """
-    return (amount * 100).cast("long")
+def money_sum(amounts: Column | str) -> Column:
+    """The exact sum as ``MONEY``, however many amounts there are; null where there are none."""
+    return F.sum((F.col(amounts) if isinstance(amounts, str) else amounts).cast(MONEY))
 
 
-def from_cents(cents: Column) -> Column:
-    """Whole cents as an amount of type ``MONEY``."""
-    return (cents.cast("decimal(19,0)") * F.lit("0.01").cast("decimal(2,2)")).cast(MONEY)
+def money_total(amounts: Column | str) -> Column:
+    """``money_sum``, but 0 where there are no amounts."""
+    return F.coalesce(money_sum(amounts), F.lit(0))
 
 
 def total(values: Column | str) -> Column:
@@ -28,17 +27,19 @@ def total(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
-def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
+def rounded_quotient(numerator: Column, denominator: Column) -> Column:
     """A whole number divided by a count, halves rounded away from zero; null if the count is 0.
 
-    The arithmetic stays in integers, as a quotient in floating point can fall just short of a half:
-    23 of 80 is 28.75% and must become 28.8.
+    The arithmetic stays in integers, as a quotient in floating point can fall just short of a half.
     """
-    scale = 10**digits
     top, bottom = numerator.cast(WIDE_INTEGER), denominator.cast(WIDE_INTEGER)
-    divisor = F.when(bottom > 0, bottom * 2)
-    steps = F.call_function("div", F.abs(top) * (2 * scale) + bottom, divisor)
-    return F.when(top < 0, -steps).otherwise(steps) / scale
+    steps = F.call_function("div", F.abs(top) * 2 + bottom, F.when(bottom > 0, bottom * 2))
+    return F.when(top < 0, -steps).otherwise(steps)
+
+
+def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
+    """``rounded_quotient`` to some decimal ``digits``: 2300 over 80 is 28.75 and becomes 28.8."""
+    return rounded_quotient(numerator.cast(WIDE_INTEGER) * 10**digits, denominator) / 10**digits
 
 
 def percent(part: Column, whole: Column, digits: int) -> Column:

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.nulls import all_present
@@ -21,7 +21,8 @@ def rolling_buyers(sales: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFram
     """For every day from the first sale to the last, the distinct buyers of the past ``spans``."""
     sales = sales.where(all_present("customer_id", "order_date"))
     daily = sales.groupBy("order_date").agg(distinct_sketch("customer_id").alias("buyers"))
-    last_day = sales.agg(F.max("order_date")).scalar()
+    # There is one row per day, so the window over all of them is small.
+    daily = daily.withColumn("last_day", F.max("order_date").over(Window.partitionBy()))
     age, buyers = F.col("age"), F.col("buyers")
     estimates = {
         f"buyers_{span}d": F.hll_sketch_estimate(F.hll_union_agg(F.when(age < span, buyers)))
@@ -30,7 +31,7 @@ def rolling_buyers(sales: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFram
     reached = (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
         .withColumn("day", F.unix_date("order_date") + age)
-        .where(F.col("day") <= F.unix_date(last_day))
+        .where(F.col("day") <= F.unix_date("last_day"))
         .groupBy("day")
         .agg(*(estimate.alias(name) for name, estimate in estimates.items()))
     )

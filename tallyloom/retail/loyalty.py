@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numbers import MONEY, from_cents, to_cents
+from tallyloom.functions.numbers import MONEY, money_sum
 from tallyloom.operators.joins import lookup
 
 
@@ -33,6 +33,17 @@ class Scheme:
         """The points that one item of a menu row earns outside the promotion."""
         return F.col("price") * self.rate_for(F.col("product_id").isin(*self.bonus_ids))
 
+    def member_points(self) -> list[Column]:
+        """What one item of a menu row earns a member: ``usual``, and ``promoted`` after joining."""
+        usual = self.rate_for(F.col("product_name").isin(*self.bonus_names))
+        rates = {"usual": usual, "promoted": self.rate_for(F.lit(True))}
+        return [(F.col("price") * rate).alias(name) for name, rate in rates.items()]
+
+    def earned(self) -> Column:
+        """Whichever of the ``member_points`` applies on the row's ``order_date``."""
+        in_promotion = F.datediff("order_date", "join_date").between(0, self.promo_days - 1)
+        return F.when(in_promotion, F.col("promoted")).otherwise(F.col("usual"))
+
 
 STANDARD_SCHEME = Scheme()
 PROMO_CUTOFF = date(2021, 1, 31)
@@ -45,42 +56,33 @@ def product_points(menu: DataFrame, scheme: Scheme = STANDARD_SCHEME) -> DataFra
 
 def loyalty_points(sales: DataFrame, points: DataFrame) -> DataFrame:
     """Each customer's ``points`` by ``product_points``, member or not; null if nothing earned."""
-    earnings = points.select("product_id", to_cents(F.col("points")).alias("point_cents"))
     return (
-        sales.join(lookup(earnings), "product_id", "left")
+        sales.join(lookup(points), "product_id", "left")
         .groupBy("customer_id")
-        .agg(from_cents(F.sum("point_cents")).alias("points"))
+        .agg(money_sum("points").alias("points"))
     )
 
 
 def member_visit_points(
     sales: DataFrame, menu: DataFrame, members: DataFrame, scheme: Scheme = STANDARD_SCHEME
 ) -> DataFrame:
-    """Per member and day with a sale of a menu product: its priced ``items`` and ``point_cents``.
+    """Per member and day with a sale of a menu product: its priced ``items`` and ``points``.
 
     Sales are totalled per day before they meet the members, so the busiest card brings no more
-    rows to that join than there are days. ``point_cents`` is null on a day without a price.
+    rows to that join than there are days. ``points`` is null on a day without a price.
     """
-    cents = to_cents(F.col("price"))
-    usual_rate = scheme.rate_for(F.col("product_name").isin(*scheme.bonus_names))
-    earnings = menu.select(
-        "product_id",
-        (cents * usual_rate).alias("usual"),
-        (cents * scheme.rate_for(F.lit(True))).alias("promoted"),
-    )
-    in_promotion = F.datediff("order_date", "join_date").between(0, scheme.promo_days - 1)
-    earned = F.when(in_promotion, F.col("promoted")).otherwise(F.col("usual"))
+    earnings = menu.select("product_id", *scheme.member_points())
     return (
         sales.where(F.col("order_date").isNotNull())
         .join(lookup(earnings), "product_id")
         .groupBy("customer_id", "order_date")
         .agg(
             F.count("usual").alias("items"),
-            F.sum("usual").alias("usual"),
-            F.sum("promoted").alias("promoted"),
+            money_sum("usual").alias("usual"),
+            money_sum("promoted").alias("promoted"),
         )
         .join(members, "customer_id")
-        .select("customer_id", "order_date", "items", earned.alias("point_cents"))
+        .select("customer_id", "order_date", "items", scheme.earned().alias("points"))
     )
 
 
@@ -95,7 +97,7 @@ def promo_points(
     return (
         member_visit_points(sales.where(F.col("order_date") <= cutoff), menu, members, scheme)
         .groupBy("customer_id")
-        .agg(from_cents(F.sum("point_cents")).alias("points"))
+        .agg(money_sum("points").alias("points"))
     )
 
 
@@ -108,6 +110,6 @@ def member_points_ledger(
     return member_visit_points(sales, priced, members, scheme).select(
         "customer_id",
         "order_date",
-        from_cents(F.col("point_cents")).alias("points"),
-        from_cents(F.sum("point_cents").over(so_far)).alias("points_balance"),
+        "points",
+        money_sum("points").over(so_far).alias("points_balance"),
     )

@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import month_start
-from tallyloom.functions.numbers import from_cents, total
+from tallyloom.functions.numbers import money_sum, money_total
 from tallyloom.operators.asof import nearest_value
-from tallyloom.retail.products import with_cents, with_product_name
+from tallyloom.retail.products import with_price, with_product_name
 
 
 def visits(sales: DataFrame, menu: DataFrame) -> DataFrame:
-    """Per customer and day: the ``items`` that have a product id and their price in ``cents``."""
+    """Per customer and day: the ``items`` that have a product id and their ``amount``."""
     return (
-        with_cents(sales, menu)
+        with_price(sales, menu)
         .groupBy("customer_id", "order_date")
-        .agg(F.count("product_id").alias("items"), F.sum("cents").alias("cents"))
+        .agg(F.count("product_id").alias("items"), money_sum("price").alias("amount"))
     )
 
 
@@ -60,7 +60,7 @@ def pre_membership_spend(sales: DataFrame, menu: DataFrame, members: DataFrame)
         .join(members, "customer_id")
         .where(F.col("order_date") < F.col("join_date"))
         .groupBy("customer_id")
-        .agg(F.sum("items").alias("total_items"), from_cents(F.sum("cents")).alias("total_amount"))
+        .agg(F.sum("items").alias("total_items"), money_sum("amount").alias("total_amount"))
     )
 
 
@@ -79,7 +79,7 @@ def membership_uplift(
             F.count_if(offset.isNull()).alias("member_count"),
             F.count_if(offset < 0).alias("visit_days_before"),
             F.count_if(offset > 0).alias("visit_days_after"),
-            from_cents(total(F.when(offset < 0, F.col("cents")))).alias("spend_before"),
-            from_cents(total(F.when(offset > 0, F.col("cents")))).alias("spend_after"),
+            money_total(F.when(offset < 0, F.col("amount"))).alias("spend_before"),
+            money_total(F.when(offset > 0, F.col("amount"))).alias("spend_after"),
         )
     )

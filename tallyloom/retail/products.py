@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numbers import to_cents
 from tallyloom.operators.joins import lookup
 
 
-def with_cents(sales: DataFrame, menu: DataFrame) -> DataFrame:
-    """Add the list price of each row's product as ``cents``."""
-    prices = menu.select("product_id", to_cents(F.col("price")).alias("cents"))
-    return sales.join(lookup(prices), "product_id", "left")
+def with_price(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Add the list ``price`` of each row's product."""
+    return sales.join(lookup(menu.select("product_id", "price")), "product_id", "left")
 
 
 def with_product_name(rows: DataFrame, menu: DataFrame, product: str = "product_id") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.day_masks import day_mask, day_span
-from tallyloom.functions.numbers import from_cents, to_cents
+from tallyloom.functions.numbers import money_sum
 from tallyloom.operators.joins import lookup
 from tallyloom.retail.loyalty import STANDARD_SCHEME, Scheme
 
@@ -24,7 +24,7 @@ def customer_profiles(
         _visit_history(sales)
         .join(_purchase_totals(sales, menu, scheme), "customer_id")
         .join(enrolled, "customer_id", "full")
-        .fillna(0, ["visit_days", "total_items", "cents", "point_cents"])
+        .fillna(0, ["visit_days", "total_items", "total_spent", "points"])
         .select(
             "customer_id",
             F.col("is_member").isNotNull().alias("is_member"),
@@ -32,8 +32,8 @@ def customer_profiles(
             "first_date",
             "last_date",
             "total_items",
-            from_cents(F.col("cents")).alias("total_spent"),
-            from_cents(F.col("point_cents")).alias("points"),
+            "total_spent",
+            "points",
             "favorite_product_id",
         )
     )
@@ -57,11 +57,7 @@ def _visit_history(sales: DataFrame) -> DataFrame:
 
 
 def _purchase_totals(sales: DataFrame, menu: DataFrame, scheme: Scheme) -> DataFrame:
-    worth = menu.select(
-        "product_id",
-        to_cents(F.col("price")).alias("cents"),
-        to_cents(scheme.standard_points()).alias("point_cents"),
-    )
+    worth = menu.select("product_id", "price", scheme.standard_points().alias("points"))
     items = F.col("items")
     # The null product counts no items, so it is the favourite only where there is no other.
     favorite = F.min(F.struct(-items, "product_id"))["product_id"]
@@ -72,8 +68,8 @@ def _purchase_totals(sales: DataFrame, menu: DataFrame, scheme: Scheme) -> DataF
         .groupBy("customer_id")
         .agg(
             F.sum(items).alias("total_items"),
-            F.sum(items * F.col("cents")).alias("cents"),
-            F.sum(items * F.col("point_cents")).alias("point_cents"),
+            money_sum(items * F.col("price")).alias("total_spent"),
+            money_sum(items * F.col("points")).alias("points"),
             favorite.alias("favorite_product_id"),
         )
     )

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import month_start
-from tallyloom.functions.numbers import MONEY, from_cents, total
+from tallyloom.functions.numbers import money_sum, money_total
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.skew import annotate_by_key
-from tallyloom.retail.products import with_cents, with_name_id, with_product_name
+from tallyloom.retail.products import with_name_id, with_price, with_product_name
 
 
 def customer_spend(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's ``total_spent`` at list prices; null if none of their sales has a price."""
-    return (
-        with_cents(sales, menu)
-        .groupBy("customer_id")
-        .agg(from_cents(F.sum("cents")).alias("total_spent"))
-    )
+    customers = with_price(sales, menu).groupBy("customer_id")
+    return customers.agg(money_sum("price").alias("total_spent"))
 
 
 def customer_visits(sales: DataFrame, distinct: bool = False) -> DataFrame:
@@ -30,9 +27,9 @@ def customer_visits(sales: DataFrame, distinct: bool = False) -> DataFrame:
 def daily_revenue(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """The ``revenue`` at list prices of each day with a sale."""
     return (
-        with_cents(sales.where(F.col("order_date").isNotNull()), menu)
+        with_price(sales.where(F.col("order_date").isNotNull()), menu)
         .groupBy("order_date")
-        .agg(from_cents(total("cents")).alias("revenue"))
+        .agg(money_total("price").alias("revenue"))
     )
 
 
@@ -51,9 +48,27 @@ def ranked_sales(sales: DataFrame, menu: DataFrame) -> DataFrame:
     return named.select("customer_id", "order_date", "product_name", "rank")
 
 
-def first_purchases(ordered_sales: DataFrame) -> DataFrame:
-    """The distinct product names of each customer's first day, from ``ranked_sales``."""
-    return ordered_sales.where(F.col("rank") == 1).select("customer_id", "product_name").distinct()
+def first_purchases(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """The distinct product names of each customer's first day: rank 1 of ``ranked_sales``.
+
+    If none of a customer's sales has a date, they are all first.
+    """
+    by_name = with_name_id(sales, menu).groupBy("customer_id", "name_id")
+    firsts = by_name.agg(F.min("order_date").alias("first_date"))
+    firsts = firsts.withColumn("keep", is_first_name())
+    named = with_product_name(firsts.where("keep"), menu, "name_id")
+    return named.select("customer_id", "product_name")
+
+
+def is_first_name() -> Column:
+    """On one row per customer and name: whether no other name has an earlier ``first_date``."""
+    earliest = F.min("first_date").over(Window.partitionBy("customer_id"))
+    return F.col("first_date").eqNullSafe(earliest)
+
+
+def is_favorite_name() -> Column:
+    """On one row per customer and name: whether no other name has a higher ``item_freq``."""
+    return F.col("item_freq") == F.max("item_freq").over(Window.partitionBy("customer_id"))
 
 
 def _item_counts(sales: DataFrame, menu: DataFrame) -> DataFrame:
@@ -75,8 +90,7 @@ def ranked_products(sales: DataFrame, menu: DataFrame) -> DataFrame:
 
 def favorite_products(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's most bought product names, ties kept: rank 1 of ``ranked_products``."""
-    most = F.max("item_freq").over(Window.partitionBy("customer_id"))
-    counts = _item_counts(sales, menu).withColumn("is_favorite", F.col("item_freq") == most)
+    counts = _item_counts(sales, menu).withColumn("is_favorite", is_favorite_name())
     named = with_product_name(counts.where("is_favorite"), menu, "name_id")
     return named.select("customer_id", "product_name", "item_freq")
 
@@ -105,7 +119,7 @@ def monthly_top_products(sales: DataFrame, menu: DataFrame, k: int = 10) -> Data
         .groupBy("month_start", "product_name")
         .agg(
             F.sum("count").alias("item_count"),
-            total(F.col("count") * F.col("price")).cast(MONEY).alias("revenue"),
+            money_total(F.col("count") * F.col("price")).alias("revenue"),
         )
         .select(
             "month_start",

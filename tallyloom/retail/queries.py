@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.retail import (
@@ -49,13 +51,14 @@ def customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products each customer bought on their first day."""
-    return purchases.first_purchases(ranked_sales_view(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return purchases.first_purchases(tables.sales, tables.menu)
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most purchased product name."""
+def top_products(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+    """The ``k`` most purchased product names."""
     tables = Tables(spark, data_dir)
-    return purchases.top_products(tables.sales, tables.menu)
+    return purchases.top_products(tables.sales, tables.menu, k)
 
 
 def favorite_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +91,12 @@ def loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.loyalty_points(sales, product_points_view(spark, data_dir))
 
 
-def promo_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members' points at the end of the promotion."""
+def promo_points(
+    spark: SparkSession, data_dir: str, cutoff: date = loyalty.PROMO_CUTOFF
+) -> DataFrame:
+    """Members' points through ``cutoff``, the end of the promotion."""
     tables = Tables(spark, data_dir)
-    return loyalty.promo_points(tables.sales, tables.menu, tables.members)
+    return loyalty.promo_points(tables.sales, tables.menu, tables.members, cutoff=cutoff)
 
 
 def member_points_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,13 +144,17 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customer_segments(tables.sales, tables.menu)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, as_of: date = recommendations.HISTORY_END
+) -> DataFrame:
     """Five products that each customer has not bought yet and is likely to."""
     tables = Tables(spark, data_dir)
-    return recommendations.product_recommendations(tables.sales, tables.menu)
+    return recommendations.product_recommendations(tables.sales, tables.menu, as_of)
 
 
-def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_demand_forecast(
+    spark: SparkSession, data_dir: str, as_of: date = demand.HISTORY_END
+) -> DataFrame:
     """The items of every product to expect on each day of the next four weeks."""
     tables = Tables(spark, data_dir)
-    return demand.product_demand_forecast(tables.sales, tables.menu)
+    return demand.product_demand_forecast(tables.sales, tables.menu, as_of)

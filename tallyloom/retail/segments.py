@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import days_between
 from tallyloom.functions.day_masks import day_mask, day_span
 from tallyloom.functions.nulls import all_present
-from tallyloom.functions.numbers import from_cents, total
-from tallyloom.retail.products import with_cents
+from tallyloom.functions.numbers import money_sum, money_total
+from tallyloom.retail.products import with_price
 from tallyloom.sources.scratch import checkpointed
 
 MEASURES = ("recency_days", "visit_days", "total_spent")
@@ -31,18 +31,18 @@ def customer_segments(
     or a date are ignored, and recency is counted back from the latest remaining sale.
     """
     totals = checkpointed(
-        with_cents(sales.where(all_present("customer_id", "order_date")), menu)
+        with_price(sales.where(all_present("customer_id", "order_date")), menu)
         .groupBy("customer_id", day_span("order_date"))
         .agg(
             F.max("order_date").alias("last_date"),
             day_mask("order_date").alias("days"),
-            F.sum("cents").alias("cents"),
+            money_sum("price").alias("spent"),
         )
         .groupBy("customer_id")
         .agg(
             F.max("last_date").alias("last_date"),
             F.sum(F.bit_count("days")).alias("visit_days"),
-            from_cents(total("cents")).alias("total_spent"),
+            money_total("spent").alias("total_spent"),
         )
     )
     latest = F.lit(totals.agg(F.max("last_date")).first()[0]).cast("date")

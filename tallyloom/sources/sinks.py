@@ -7,15 +7,16 @@ much as the batch rather than the table.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.operators.joins import broadcast_if_small, join_null_safe
+from tallyloom.operators.joins import join_null_safe
 from tallyloom.sources.folders import Folder
-from tallyloom.sources.scratch import checkpointed
 
 BATCH = "batch"
 
@@ -52,21 +53,63 @@ class AppendTable:
         return self.read_numbered(first, last).drop(BATCH)
 
 
+class CompactedTable:
+    """An append table that is read from few folders, however many batches it has taken.
+
+    Every ``fan_in`` batches are copied into one run, every ``fan_in`` runs into a longer one, and
+    so on. Folders that a longer run covers are no longer read. Batches must come in order.
+    """
+
+    def __init__(self, folder: Folder, schema: str, fan_in: int = 16, levels: int = 5) -> None:
+        self._fan_in = fan_in
+        # A run has the number of its last batch. Other Parquet readers skip the runs' folders.
+        runs = (folder / f"_runs_{level}" for level in range(1, levels))
+        self._levels = [AppendTable(level, schema) for level in (folder, *runs)]
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Add the rows of a batch, unless that batch is already stored."""
+        self._levels[0].append(batch, rows)
+        for shorter, longer in pairwise(self._levels):
+            first = self._first_uncovered(shorter)
+            if len(shorter.batches(first, batch)) >= self._fan_in:
+                longer.append(batch, shorter.read(first, batch))
+
+    def read(self) -> DataFrame:
+        parts, first = [], 0
+        for level in reversed(self._levels):
+            # A run that a running stream stores from here on is left out.
+            last = max(level.batches(first), default=first - 1)
+            parts.append(level.read(first, last))
+            first = last + 1
+        return reduce(DataFrame.union, parts)
+
+    def _first_uncovered(self, level: AppendTable) -> int:
+        longer = self._levels[self._levels.index(level) + 1 :]
+        return max((batch for runs in longer for batch in runs.batches()), default=-1) + 1
+
+
 class UpsertTable:
     """A table in which a batch replaces all earlier rows of the keys that it names.
 
     Batches are merged on reading. A snapshot after every ``snapshot_every`` batches keeps that
-    merge short; folders numbered below the newest snapshot serve only to read older states.
+    merge short; folders numbered below the newest snapshot serve only to read older states. The
+    files may be split by some of the keys, named in ``partition_by``.
     """
 
     def __init__(
-        self, folder: Folder, schema: str, keys: Sequence[str], snapshot_every: int = 16
+        self,
+        folder: Folder,
+        schema: str,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+        snapshot_every: int = 16,
     ) -> None:
         self._columns = StructType.fromDDL(schema).names
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
-        self._changes = AppendTable(folder / "changes", f"{schema}, is_live boolean")
-        self._snapshots = AppendTable(folder / "snapshots", f"{schema}, is_live boolean")
+        stored = f"{schema}, is_live boolean"
+        self._changes = AppendTable(folder / "changes", stored, partition_by)
+        self._snapshots = AppendTable(folder / "snapshots", stored, partition_by)
 
     def has_batch(self, batch: int) -> bool:
         return bool(self._changes.batches(batch, batch))
@@ -80,6 +123,10 @@ class UpsertTable:
         """The keys that a stored batch replaced or deleted."""
         return self._changes.read(batch, batch).select(*self._keys)
 
+    def added_rows(self, batch: int) -> DataFrame:
+        """The rows that a stored batch gave its keys."""
+        return self._changes.read(batch, batch).where("is_live").select(*self._columns)
+
     def upsert(self, batch: int, rows: DataFrame, keep: Column | bool = True) -> None:
         """Replace the keys in ``rows`` by their rows that meet ``keep``; with none, delete them."""
         self.check_order(batch)
@@ -88,18 +135,8 @@ class UpsertTable:
         if len(self._changes.batches(newest + 1, batch)) >= self._snapshot_every:
             self._snapshots.append(batch, self.read(batch).withColumn("is_live", F.lit(True)))
 
-    def accumulate(self, batch: int, rows: DataFrame, **merges: Callable[[str], Column]) -> None:
-        """Merge ``rows``, one per key, into the stored rows, each column by its aggregate."""
-        if self._changes.batches(last=batch - 1):
-            rows = checkpointed(rows)
-            keys = broadcast_if_small(rows.select(*self._keys))
-            stored = join_null_safe(self.read(batch - 1), keys, self._keys, "semi")
-            totals = [merge(column).alias(column) for column, merge in merges.items()]
-            rows = rows.unionByName(stored).groupBy(*self._keys).agg(*totals)
-        self.upsert(batch, rows)
-
-    def read(self, last: float = math.inf) -> DataFrame:
-        """The table as it stood after batch ``last``."""
+    def read(self, last: float = math.inf, only: Column | bool = True) -> DataFrame:
+        """The table as it stood after batch ``last``; ``only`` is a condition on its keys."""
         snapshot = max(self._snapshots.batches(last=last), default=-1)
         batches = self._changes.batches(snapshot + 1, last)
         # A batch that a running stream stores from here on is left out.
@@ -112,6 +149,7 @@ class UpsertTable:
             # window, this join lets adaptive execution split a key that has very many rows.
             newest = (
                 self._changes.read_numbered(batches[1], batches[-1])
+                .where(F.lit(only))
                 .groupBy(*self._keys)
                 .agg(F.max(BATCH).alias("newest_batch"))
             )
@@ -120,4 +158,4 @@ class UpsertTable:
                 .where(F.col(BATCH) == F.coalesce("newest_batch", F.lit(batches[0])))
                 .drop("newest_batch")
             )
-        return rows.where("is_live").drop("is_live", BATCH)
+        return rows.where(F.col("is_live") & only).select(*self._columns)

@@ -1,7 +1,7 @@
 """Tables that Structured Streaming keeps current.
 
 Rows count however late they come, so nothing here has a watermark, and no result depends on arrival
-order, batch boundaries or restarts. Plain totals per customer live in Spark's state store. Where a
-batch must be joined or deduplicated, which would send a busy customer's raw rows to one task, it is
-aggregated first and the state is kept in tables beside the result.
+order, batch boundaries or restarts. State lives in Spark's state store, where a batch reads only
+the keys that it touches. Where a batch must be joined or deduplicated, which would send a busy
+customer's raw rows to one task, each task adds up its rows first.
 """

@@ -35,10 +35,12 @@ def monthly_active_customers(txns: DataFrame, folder: Folder) -> LiveTable:
     """The customers who are ``is_active`` per calendar month. A further row can end that status.
 
     The months in which a batch touches a possibly active customer are recounted from the stored
-    active customers; a month that has none left is removed.
+    active customers, of which only those months are read. A month that has none left is removed.
     """
     key = ["month_start", "customer_id"]
-    active = UpsertTable(folder / "active_customers", "month_start date, customer_id bigint", key)
+    active = UpsertTable(
+        folder / "active_customers", "month_start date, customer_id bigint", key, ["month_start"]
+    )
     schema = "month_start date, customer_count bigint"
     table = UpsertTable(folder / "months", schema, ["month_start"])
     statuses = (
@@ -51,9 +53,9 @@ def monthly_active_customers(txns: DataFrame, folder: Folder) -> LiveTable:
     def apply(batch: int, changed: DataFrame) -> None:
         store_updates(active, batch, changed, keep=F.col("is_active"))
         months = active.changed_keys(batch).select("month_start").distinct()
+        touched = [day for (day,) in months.select(F.unix_date("month_start")).collect()]
         counts = (
-            active.read(batch)
-            .where(F.col("month_start") >= months.agg(F.min("month_start")).scalar())
+            active.read(batch, only=F.unix_date("month_start").isin(touched))
             .groupBy("month_start")
             .agg(F.count("*").alias("customer_count"))
         )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -25,11 +25,24 @@ class LiveTable:
     changes: DataFrame
     apply: Callable[[int, DataFrame], None]
     read: Callable[[], DataFrame]
+    output_mode: str = "update"
+
+    def guarded(self, check: Callable[[], None]) -> LiveTable:
+        """This table with ``check`` run before each batch, such as ``Tables.check_arrivals``.
+
+        If it raises, the stream stops before the batch has reached either the table or the state.
+        """
+
+        def apply(batch: int, rows: DataFrame) -> None:
+            check()
+            self.apply(batch, rows)
+
+        return replace(self, apply=apply)
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream with a trigger such as ``processingTime="1 minute"``."""
         return (
-            self.changes.writeStream.outputMode("update")
+            self.changes.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.folder / "_checkpoint").path)
             .foreachBatch(lambda rows, batch: self.apply(batch, rows))
             .trigger(**trigger)

@@ -6,46 +6,51 @@ starts afresh in a new folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.folders import Folder
-from tallyloom.sources.schemas import SALES, SUBSCRIPTIONS, TRANSACTIONS
+from tallyloom.sources.schemas import MEMBERS, MENU, PLANS, SALES, SUBSCRIPTIONS, TRANSACTIONS
 from tallyloom.sources.scratch import new_run_dir
 from tallyloom.sources.tables import Tables
 from tallyloom.streaming import bank, retail, subscriptions
 
 
 def _open(
-    spark: SparkSession, data_dir: str, output_dir: str | None, name: str
+    spark: SparkSession, data_dir: str, output_dir: str | None, name: str, *lookups: str
 ) -> tuple[Tables, Folder]:
-    return Tables(spark, data_dir), Folder(spark, output_dir or new_run_dir(spark, "stream")) / name
+    tables = Tables(spark, data_dir)
+    for table in lookups:
+        tables.check_every_file(table)
+    return tables, Folder(spark, output_dir or new_run_dir(spark, "stream")) / name
 
 
 def stream_member_points(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the table of members' points up to date."""
-    tables, folder = _open(spark, data_dir, output_dir, "member_points")
+    tables, folder = _open(spark, data_dir, output_dir, "member_points", MENU, MEMBERS)
     table = retail.member_points(tables.stream(SALES), tables.menu, tables.members, folder)
-    return table.catch_up()
+    return table.guarded(partial(tables.check_arrivals, SALES)).catch_up()
 
 
 def stream_daily_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the table of daily items, visitors and revenue up to date."""
-    tables, folder = _open(spark, data_dir, output_dir, "daily_sales")
+    tables, folder = _open(spark, data_dir, output_dir, "daily_sales", MENU)
     table = retail.daily_sales(tables.stream(SALES), tables.menu, folder)
-    return table.catch_up()
+    return table.guarded(partial(tables.check_arrivals, SALES)).catch_up()
 
 
 def stream_current_plan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the table of each customer's current plan up to date."""
-    tables, folder = _open(spark, data_dir, output_dir, "current_plan")
+    tables, folder = _open(spark, data_dir, output_dir, "current_plan", PLANS)
     table = subscriptions.current_plan(tables.stream(SUBSCRIPTIONS), tables.plans, folder)
-    return table.catch_up()
+    return table.guarded(partial(tables.check_arrivals, SUBSCRIPTIONS)).catch_up()
 
 
 def stream_trial_to_annual(
@@ -54,7 +59,7 @@ def stream_trial_to_annual(
     """Bring the table of conversions from trial to annual plan up to date."""
     tables, folder = _open(spark, data_dir, output_dir, "trial_to_annual")
     table = subscriptions.trial_to_annual(tables.stream(SUBSCRIPTIONS), folder)
-    return table.catch_up()
+    return table.guarded(partial(tables.check_arrivals, SUBSCRIPTIONS)).catch_up()
 
 
 def stream_plan_downgrades(
@@ -63,7 +68,7 @@ def stream_plan_downgrades(
     """Bring the table of downgrades from pro monthly to basic monthly up to date."""
     tables, folder = _open(spark, data_dir, output_dir, "plan_downgrades")
     table = subscriptions.plan_downgrades(tables.stream(SUBSCRIPTIONS), folder)
-    return table.catch_up()
+    return table.guarded(partial(tables.check_arrivals, SUBSCRIPTIONS)).catch_up()
 
 
 def stream_account_balances(
@@ -72,7 +77,7 @@ def stream_account_balances(
     """Bring the table of account balances up to date."""
     tables, folder = _open(spark, data_dir, output_dir, "account_balances")
     table = bank.account_balances(tables.stream(TRANSACTIONS), folder)
-    return table.catch_up()
+    return table.guarded(partial(tables.check_arrivals, TRANSACTIONS)).catch_up()
 
 
 def stream_monthly_active_customers(
@@ -81,4 +86,4 @@ def stream_monthly_active_customers(
     """Bring the table of active bank customers per month up to date."""
     tables, folder = _open(spark, data_dir, output_dir, "monthly_active_customers")
     table = bank.monthly_active_customers(tables.stream(TRANSACTIONS), folder)
-    return table.catch_up()
+    return table.guarded(partial(tables.check_arrivals, TRANSACTIONS)).catch_up()

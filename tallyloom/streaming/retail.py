@@ -1,16 +1,23 @@
-"""Live tables over the stream of restaurant sales."""
+"""Live tables over the stream of restaurant sales. Undated sales are ignored."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numbers import from_cents, total
-from tallyloom.retail.loyalty import STANDARD_SCHEME, Scheme, member_visit_points
-from tallyloom.retail.products import with_cents
+from tallyloom.functions.nulls import all_present
+from tallyloom.functions.numbers import MONEY, money_sum, money_total
+from tallyloom.operators.joins import lookup
+from tallyloom.retail.loyalty import STANDARD_SCHEME, Scheme
+from tallyloom.retail.products import with_price
 from tallyloom.sources.folders import Folder
-from tallyloom.sources.sinks import AppendTable, UpsertTable
-from tallyloom.streaming.live_table import LiveTable
+from tallyloom.sources.sinks import UpsertTable
+from tallyloom.streaming.live_table import LiveTable, store_updates
+from tallyloom.streaming.partials import partial_sums
+
+_VISIT = ["customer_id", "order_date"]
 
 
 def member_points(
@@ -23,45 +30,35 @@ def member_points(
     """Each member's priced items, promotion points and latest order date."""
     schema = "customer_id bigint, item_count bigint, points decimal(38,2), last_order_date date"
     table = UpsertTable(folder / "points", schema, ["customer_id"])
-    priced = menu.where(F.col("price").isNotNull())
-
-    def apply(batch: int, rows: DataFrame) -> None:
-        earned = (
-            member_visit_points(rows, priced, members, scheme)
-            .groupBy("customer_id")
-            .agg(
-                F.sum("items").alias("item_count"),
-                from_cents(F.sum("point_cents")).alias("points"),
-                F.max("order_date").alias("last_order_date"),
-            )
+    earnings = menu.where(F.col("price").isNotNull()).select("product_id", *scheme.member_points())
+    points = {name: F.col(name).cast(MONEY) for name in earnings.columns[1:]}
+    items = sales.where(all_present(*_VISIT)).join(lookup(earnings), "product_id")
+    earned = (
+        partial_sums(items.withColumns(points), _VISIT, list(points))
+        .join(members, "customer_id")
+        .groupBy("customer_id")
+        .agg(
+            F.sum("rows").alias("item_count"),
+            money_sum(scheme.earned()).alias("points"),
+            F.max("order_date").alias("last_order_date"),
         )
-        table.accumulate(batch, earned, item_count=F.sum, points=F.sum, last_order_date=F.max)
-
-    return LiveTable(folder, sales, apply, table.read)
+    )
+    return LiveTable(folder, earned, partial(store_updates, table), table.read)
 
 
 def daily_sales(sales: DataFrame, menu: DataFrame, folder: Folder) -> LiveTable:
     """Each day's items, exact distinct visitors and revenue. Late sales correct their day."""
     schema = "order_date date, item_count bigint, visitor_count bigint, revenue decimal(38,2)"
     table = UpsertTable(folder / "days", schema, ["order_date"])
-    counted_visits = AppendTable(folder / "visits", "order_date date, customer_id bigint")
-    visit, day = ["order_date", "customer_id"], F.col("order_date")
-
-    def apply(batch: int, rows: DataFrame) -> None:
-        first_day = rows.agg(F.min(day)).scalar()
-        counted = counted_visits.read(last=batch - 1).where(day >= first_day)
-        visits = rows.where(F.col("customer_id").isNotNull()).select(*visit).distinct()
-        counted_visits.append(batch, visits.join(counted, visit, "anti"))
-        additions = (
-            with_cents(rows.drop("customer_id"), menu)
-            .unionByName(counted_visits.read(batch, batch), allowMissingColumns=True)
-            .groupBy(day)
-            .agg(
-                F.count("product_id").alias("item_count"),
-                F.count("customer_id").alias("visitor_count"),
-                from_cents(total("cents")).alias("revenue"),
-            )
+    new_visits = partial_sums(sales.where(all_present(*_VISIT)), _VISIT).select(*_VISIT).distinct()
+    days = (
+        with_price(sales.where(F.col("order_date").isNotNull()).drop("customer_id"), menu)
+        .unionByName(new_visits, allowMissingColumns=True)
+        .groupBy("order_date")
+        .agg(
+            F.count("product_id").alias("item_count"),
+            F.count("customer_id").alias("visitor_count"),
+            money_total("price").alias("revenue"),
         )
-        table.accumulate(batch, additions, item_count=F.sum, visitor_count=F.sum, revenue=F.sum)
-
-    return LiveTable(folder, sales.where(day.isNotNull()), apply, table.read)
+    )
+    return LiveTable(folder, days, partial(store_updates, table), table.read)

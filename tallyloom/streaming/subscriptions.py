@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import days_between
 from tallyloom.operators.skew import find_heavy_keys, repeat_rows
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.scratch import checkpointed
-from tallyloom.sources.sinks import AppendTable, UpsertTable
+from tallyloom.sources.sinks import CompactedTable, UpsertTable
 from tallyloom.streaming.live_table import LiveTable, store_updates
+from tallyloom.streaming.partials import partial_sums
 from tallyloom.subscriptions import history
 from tallyloom.subscriptions.terms import BASIC_MONTHLY, PRO_ANNUAL, PRO_MONTHLY, TRIAL
 
@@ -75,49 +76,29 @@ def trial_to_annual(subs: DataFrame, folder: Folder) -> LiveTable:
     """One row per pair of a customer's trial row and annual row, whichever arrives first.
 
     A pair is appended by the batch that brings its later row. Starts are matched as counts per day,
-    and repeated into rows only afterwards, so the calendar bounds the join for any customer.
+    and repeated into rows only afterwards, by many tasks where they are many.
     """
-    table = AppendTable(
-        folder / "conversions",
-        "customer_id bigint, trial_date date, annual_date date, gap_days bigint",
-    )
-    starts = AppendTable(
-        folder / "starts", "customer_id bigint, plan_id bigint, start_date date, count bigint"
-    )
-
-    def apply(batch: int, rows: DataFrame) -> None:
-        starts.append(batch, rows.groupBy("customer_id", "plan_id", "start_date").count())
-        arrived = starts.read(batch, batch)
-        earlier = checkpointed(starts.read(last=batch - 1).join(arrived, "customer_id", "semi"))
-        counts = (
-            arrived.withColumn("earlier", F.lit(0))
-            .unionByName(earlier.withColumn("earlier", F.col("count")))
-            .groupBy("customer_id", "plan_id", "start_date")
-            .agg(F.sum("count").alias("count"), F.sum("earlier").alias("earlier"))
-        )
-        heavy = find_heavy_keys(counts, "customer_id", _starts_of(TRIAL) * _starts_of(PRO_ANNUAL))
-        table.append(batch, repeat_rows(_new_pairs(counts), "copies", heavy))
-
-    relevant = history.complete_rows(subs).where(F.col("plan_id").isin(TRIAL, PRO_ANNUAL))
-    return LiveTable(folder, relevant, apply, table.read)
-
+    schema = "customer_id bigint, trial_date date, annual_date date, gap_days bigint"
+    table = CompactedTable(folder / "conversions", schema)
 
-def _starts_of(plan: int) -> Column:
-    return F.sum(F.when(F.col("plan_id") == plan, F.col("count")))
+    def starts(plan: int, name: str) -> DataFrame:
+        rows = history.complete_rows(subs).where(F.col("plan_id") == plan)
+        counts = partial_sums(rows, ["customer_id", "start_date"])
+        return counts.toDF("customer_id", f"{name}_date", f"{name}_rows")
 
-
-def _new_pairs(counts: DataFrame) -> DataFrame:
-    """Per trial day and annual day, the ``copies`` by which their pairs now exceed the earlier."""
-
-    def pairs(column: str) -> Column:
-        return F.col(f"trial.{column}") * F.col(f"annual.{column}")
-
-    trials = counts.where(F.col("plan_id") == TRIAL).alias("trial")
-    annuals = counts.where(F.col("plan_id") == PRO_ANNUAL).alias("annual")
-    return trials.join(annuals, "customer_id").select(
+    pairs = starts(TRIAL, "trial").join(starts(PRO_ANNUAL, "annual"), "customer_id")
+    counted = pairs.select(
         "customer_id",
-        F.col("trial.start_date").alias("trial_date"),
-        F.col("annual.start_date").alias("annual_date"),
-        days_between("trial.start_date", "annual.start_date").alias("gap_days"),
-        (pairs("count") - pairs("earlier")).alias("copies"),
+        "trial_date",
+        "annual_date",
+        days_between("trial_date", "annual_date").alias("gap_days"),
+        (F.col("trial_rows") * F.col("annual_rows")).alias("copies"),
     )
+
+    def apply(batch: int, rows: DataFrame) -> None:
+        # Reading a batch is what advances the state store, so it is read once, in a replay too.
+        rows = checkpointed(rows)
+        heavy = find_heavy_keys(rows, "customer_id", F.sum("copies"))
+        table.append(batch, repeat_rows(rows, "copies", heavy))
+
+    return LiveTable(folder, counted, apply, table.read, output_mode="append")

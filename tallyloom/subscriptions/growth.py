@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import days_between, month_from_index, month_index
-from tallyloom.functions.numbers import from_cents, percent, to_cents, total
+from tallyloom.functions.numbers import money_sum, money_total, percent
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.periods import fill_periods
 from tallyloom.subscriptions import history
@@ -66,9 +66,9 @@ def subscriber_growth(subs: DataFrame) -> DataFrame:
 
 
 def _month_end_values(subs: DataFrame, plans: DataFrame) -> DataFrame:
-    """``month_end_plans`` with their yearly ``value`` in cents, and the value ``before`` them."""
-    yearly_cents = to_cents(F.col("price")) * (12 / history.cycle_months()).cast("int")
-    values = plans.where(history.is_paid()).select("plan_id", yearly_cents.alias("value"))
+    """``month_end_plans`` with their yearly ``value``, and the value ``before`` them."""
+    yearly = F.col("price") * (12 / history.cycle_months()).cast("int")
+    values = plans.where(history.is_paid()).select("plan_id", yearly.alias("value"))
     return (
         history.month_end_plans(subs)
         .join(lookup(values), "plan_id", "left")
@@ -91,14 +91,15 @@ def recurring_revenue_movements(subs: DataFrame, plans: DataFrame) -> DataFrame:
         _month_end_values(subs, plans)
         .groupBy("month")
         .agg(
-            *(total(F.when(kind, value - before)).alias(name) for name, kind in kinds.items()),
-            F.sum(value - before).alias("change"),
+            *(money_total(F.when(kinds[name], value - before)).alias(name) for name in kinds),
+            money_sum(value - before).alias("change"),
         )
         .withColumn("closing_value", F.sum("change").over(Window.orderBy("month")))
     )
     return fill_periods(movements, [], "month", when_idle=dict.fromkeys(kinds, F.lit(0))).select(
         month_from_index(F.col("month")).alias("month_start"),
-        *(from_cents(F.col(name)).alias(name) for name in (*kinds, "closing_value")),
+        *kinds,
+        "closing_value",
     )
 
 
@@ -113,8 +114,8 @@ def subscription_scorecard(subs: DataFrame, plans: DataFrame) -> DataFrame:
     flows = {
         "net_customers": F.sum(change),
         "lost_customers": F.count_if(change < 0),
-        "net_value": F.sum(value - before),
-        "new_value": total(F.when(before == 0, value)),
+        "net_value": money_sum(value - before),
+        "new_value": money_total(F.when(before == 0, value)),
     }
     months = (
         _month_end_values(subs, plans)
@@ -123,14 +124,15 @@ def subscription_scorecard(subs: DataFrame, plans: DataFrame) -> DataFrame:
         .agg(*(amount.alias(name) for name, amount in flows.items()))
     )
     so_far = Window.orderBy("month")
-    customers, cents = F.sum("net_customers").over(so_far), F.sum("net_value").over(so_far)
+    customers, revenue = F.sum("net_customers").over(so_far), F.sum("net_value").over(so_far)
     churn = percent(F.col("lost_customers"), customers - F.col("net_customers"), 1)
-    retention = percent(cents - F.col("new_value"), cents - F.col("net_value"), 1)
+    kept_cents, opening_cents = ((revenue - F.col(it)) * 100 for it in ("new_value", "net_value"))
+    retention = percent(kept_cents, opening_cents, 1)
     return fill_periods(months, [], "month", when_idle=dict.fromkeys(flows, F.lit(0))).select(
         month_from_index(F.col("month")).alias("month_start"),
         customers.alias("paying_customers"),
-        from_cents(cents).alias("recurring_revenue"),
-        F.try_divide(cents / 100, customers).alias("revenue_per_customer"),
+        revenue.alias("recurring_revenue"),
+        F.try_divide(revenue.cast("double"), customers).alias("revenue_per_customer"),
         churn.alias("customer_churn_rate"),
         retention.alias("net_revenue_retention"),
     )

@@ -75,6 +75,8 @@ def test_a_percentage_of_nothing_is_null(spark):
 
 
 @pytest.mark.parametrize("amount", ["-0.01", "0.00", "9999999999.99", "92233720368547758.07"])
-def test_cents_round_trip_exactly(spark, amount):
-    money = numbers.from_cents(numbers.to_cents(F.lit(amount).cast("decimal(20,2)")))
-    assert spark.range(1).select(money).first()[0] == Decimal(amount)
+def test_money_is_summed_exactly(spark, amount):
+    amounts = F.lit(amount).cast("decimal(20,2)")
+    assert spark.range(3).agg(numbers.money_sum(amounts)).first()[0] == 3 * Decimal(amount)
+    nothing = spark.range(0).agg(numbers.money_sum(amounts), numbers.money_total(amounts))
+    assert nothing.first() == (None, 0)

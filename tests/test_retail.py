@@ -1,11 +1,13 @@
 """The restaurant analyses on a few rows whose results were worked out by hand."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.retail import baskets, loyalty, membership, profiles, purchases
 from tallyloom.sources.tables import Tables
-from tests.support import assert_matches_definition, assert_rows, day
+from tests.support import assert_matches_definition, assert_rows, configured, day
 
 TEA_SCHEME = loyalty.Scheme(bonus_names=("tea",))
 
@@ -45,13 +47,13 @@ def test_visits_count_rows_unless_asked_for_days(sales):
 
 
 def test_first_purchases_keep_the_whole_first_day(sales, menu):
-    result = purchases.first_purchases(purchases.ranked_sales(sales, menu))
+    result = purchases.first_purchases(sales, menu)
     assert_rows(result, [(1, "tea"), (1, "soup"), (2, "soup"), (3, None)])
 
 
 def test_customer_ids_may_be_text(sales, menu):
     lettered = sales.withColumn("customer_id", F.char(F.col("customer_id") + 64))
-    result = purchases.first_purchases(purchases.ranked_sales(lettered, menu))
+    result = purchases.first_purchases(lettered, menu)
     assert_rows(result, [("A", "tea"), ("A", "soup"), ("B", "soup"), ("C", None)])
 
 
@@ -138,3 +140,28 @@ def test_a_card_that_buys_the_whole_menu_daily_counts_in_full(spark):
     )
     expected = [(a, b, days, 1.0) for b in range(products) for a in range(b)]
     assert_rows(baskets.products_bought_together(sales), expected)
+
+
+@pytest.mark.parametrize("ansi", [True, False])
+def test_money_adds_up_exactly_beyond_64_bits_of_cents(spark, table, members, ansi):
+    price = Decimal("9999999999.99")
+    menu = table("menu", [(1, "sushi", price)])
+    sale = ("1L AS customer_id", "DATE '2021-01-02' AS order_date", "1L AS product_id")
+    sales = spark.range(500_000).selectExpr(*sale)
+    with configured(spark, {"spark.sql.ansi.enabled": ansi}):
+        expected = [(1, price * 20 * 500_000)]
+        assert_rows(loyalty.loyalty_points(sales, loyalty.product_points(menu)), expected)
+        assert_rows(loyalty.promo_points(sales, menu, members), expected)
+        buyer = profiles.customer_profiles(sales, menu, members).where("customer_id = 1")
+        assert_rows(buyer.select("customer_id", "points"), expected)
+
+
+def test_monthly_best_sellers_keep_ties_and_share_the_named_items(sales, menu):
+    expected = [
+        ("2021-01-01", "soup", 1, 3, 21, 50.0),
+        ("2021-01-01", "tea", 2, 2, 8, 100 / 3),
+        ("2021-02-01", "soup", 1, 1, 7, 100.0),
+    ]
+    assert_rows(purchases.monthly_top_products(sales, menu, k=2), expected)
+    tied = purchases.monthly_top_products(sales.where("customer_id = 1"), menu, k=1)
+    assert_rows(tied.select("product_name", "rank"), [("tea", 1), ("soup", 1)])

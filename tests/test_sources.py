@@ -1,5 +1,6 @@
 """Reading input tables, and storing results exactly once."""
 
+from contextlib import suppress
 from random import Random
 from types import SimpleNamespace
 
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import joins
 from tallyloom.retail import queries as retail
-from tallyloom.sources import scratch
+from tallyloom.sources import footers, scratch
 from tallyloom.sources.folders import Folder, OutputConflictError
 from tallyloom.sources.schemas import SchemaError
-from tallyloom.sources.sinks import AppendTable, UpsertTable
+from tallyloom.sources.sinks import AppendTable, CompactedTable, UpsertTable
 from tallyloom.sources.tables import Tables
 from tallyloom.streaming import queries as streaming
 from tallyloom.subscriptions import queries as subscriptions
@@ -23,6 +24,7 @@ from tests.support import (
     assert_rows,
     configured,
     deliver,
+    miswrite,
     physical_plan,
     sample_dir,
 )
@@ -50,10 +52,34 @@ def test_a_later_file_may_hold_only_nulls_but_not_lack_the_column(spark, tmp_pat
     later = deliver(data_dir, "members", [(2, None)])
     Tables(spark, data_dir).check_every_file("members")
     pq.write_table(pa.table({"customer_id": [2]}), later)
-    with pytest.raises(SchemaError, match="join_date missing from .*part-001"):
+    with pytest.raises(SchemaError, match="join_date is missing in .*part-001"):
         Tables(spark, data_dir).check_every_file("members")
 
 
+def test_files_are_checked_by_their_footers_alone(spark, tmp_path):
+    files = [deliver(tmp_path, "members", [(n, "2020-01-01")]) for n in range(5)]
+    pq.write_table(pq.read_table(files[1]).append_column("note", [["x"]]), files[1])
+    miswrite(files[3], "join_date", pa.array([20200101], pa.int32()))
+    for path in files:
+        # Deliberately corrupted for the test: the first data page is wiped, the footer is not.
+        content = path.read_bytes()
+        path.write_bytes(content[:4] + bytes(40) + content[44:])
+    uris = [path.as_uri() for path in files]
+    assert footers.one_file_per_layout(spark, uris, ["customer_id", "join_date"]) == uris[::3]
+    with pytest.raises(SchemaError, match="join_date is int, not date in .*part-003"):
+        Tables(spark, tmp_path).check_every_file("members")
+
+
+def test_files_in_a_store_that_only_spark_reads_are_checked_too(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.footers.link./in"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    files = [deliver(tmp_path, "members", [(n, "2020-01-01")]) for n in range(3)]
+    Tables(spark, "viewfs://footers/in").check_every_file("members")
+    miswrite(files[2], "join_date")
+    with pytest.raises(SchemaError, match="join_date is missing in .*part-002"):
+        Tables(spark, "viewfs://footers/in").check_every_file("members")
+
+
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     (tmp_path / "menu_sales.parquet").mkdir()
     assert Tables(spark, tmp_path).stream("menu_sales").isStreaming
@@ -122,6 +148,26 @@ def test_an_append_table_takes_each_batch_once(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 6
 
 
+def test_a_compacted_table_is_read_from_its_longest_runs(spark, tmp_path, stop_at):
+    table = CompactedTable(Folder(spark, tmp_path), "id bigint", fan_in=2)
+    stop_at("_runs_2/batch=3")
+    for batch in range(7):
+        with suppress(InterruptedError):
+            table.append(batch, spark.range(batch, batch + 1))
+        assert_rows(table.read(), [(n,) for n in range(batch + 1)])
+        table.append(batch, spark.range(batch, batch + 1))
+    folders = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert folders == {"batch=3", "batch=5", "batch=6"}
+    assert spark.read.parquet(str(tmp_path)).count() == 7
+
+
+def test_a_temporary_table_is_read_in_order_and_gone_after_its_block(spark):
+    with scratch.temporary_table(spark.range(0, 50, 1, 12), "numbers") as files:
+        blocks = [block["id"].to_pylist() for block in scratch.read_blocks(files, 3)]
+    assert sum(blocks, []) == list(range(50)) and max(map(len, blocks)) == 3
+    assert not Folder(spark, files[0].rpartition("/")[0]).exists()
+
+
 def test_an_upsert_table_follows_a_dictionary_through_deletes_and_snapshots(spark, tmp_path):
     table = UpsertTable(Folder(spark, tmp_path), "k bigint, v bigint", ["k"], snapshot_every=3)
     random, state, states = Random(3), {}, []

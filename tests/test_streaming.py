@@ -1,6 +1,8 @@
 """The live tables across batch boundaries, restarts and stops in the middle of a batch."""
 
 import os
+from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,17 +10,18 @@ from pyspark.errors import StreamingQueryException
 from tallyloom.catalog import JOBS
 from tallyloom.sources import schemas
 from tallyloom.sources.folders import Folder
+from tallyloom.sources.sinks import AppendTable
 from tallyloom.sources.tables import Tables
-from tallyloom.streaming import bank, queries
+from tallyloom.streaming import bank, partials, queries
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_definition, assert_rows, deliver, write_tables
+from tests.support import assert_matches_definition, assert_rows, deliver, miswrite, write_tables
 
 # Per job: the table that it streams, and the first table that a batch writes.
 STREAMS = {
     "stream_member_points": (schemas.SALES, "points/changes"),
-    "stream_daily_sales": (schemas.SALES, "visits"),
+    "stream_daily_sales": (schemas.SALES, "days/changes"),
     "stream_current_plan": (schemas.SUBSCRIPTIONS, "current_plan/changes"),
-    "stream_trial_to_annual": (schemas.SUBSCRIPTIONS, "starts"),
+    "stream_trial_to_annual": (schemas.SUBSCRIPTIONS, "conversions"),
     "stream_plan_downgrades": (schemas.SUBSCRIPTIONS, "downgrades/changes"),
     "stream_account_balances": (schemas.TRANSACTIONS, "balances/changes"),
     "stream_monthly_active_customers": (schemas.TRANSACTIONS, "active_customers/changes"),
@@ -88,3 +91,62 @@ def test_a_backlog_is_worked_off_in_batches_and_not_read_again(spark, odd_dir, t
     table.catch_up()
     assert_matches_definition(table.catch_up(), "stream_account_balances", odd_dir)
     assert len(list((tmp_path / "balances" / "changes").iterdir())) == 3
+
+
+def test_a_wrong_file_stops_a_running_stream_and_counts_once_when_mended(spark, tmp_path):
+    deposit, name = [(1, "2020-05-01", "deposit", 100)], schemas.TRANSACTIONS
+    tables = Tables(spark, write_tables(tmp_path / "in", {name: deposit}))
+    table = bank.account_balances(tables.stream(name), Folder(spark, tmp_path / "out"))
+    table = table.guarded(partial(tables.check_arrivals, name))
+    table.catch_up()
+    late = deliver(tmp_path / "in", name, deposit)
+    mended = late.read_bytes()
+    miswrite(late, "txn_amount")
+    with pytest.raises(StreamingQueryException, match="txn_amount is missing"):
+        table.catch_up()
+    assert table.read().first().balance == 100
+    late.write_bytes(mended)
+    assert table.catch_up().first().balance == 200
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_member_points", "stream_daily_sales", "stream_trial_to_annual"]
+)
+def test_a_batch_opens_none_of_the_stored_files(spark, tmp_path, monkeypatch, name):
+    tables, source = odd_tables(seed=3), STREAMS[name][0]
+    run = partial(JOBS[name], spark, write_tables(tmp_path / "in", tables), str(tmp_path / "out"))
+    run()
+    deliver(tmp_path / "in", source, tables[source][:40])
+    read, streams_at_reads = AppendTable.read_numbered, []
+
+    def recording(*arguments):
+        streams_at_reads.extend(spark.streams.active)
+        return read(*arguments)
+
+    monkeypatch.setattr(AppendTable, "read_numbered", recording)
+    assert_matches_definition(run(), name, tmp_path / "in")
+    assert streams_at_reads == []
+
+
+def test_a_late_row_reopens_its_own_month_but_not_those_after_it(spark, tmp_path):
+    def active(customer, month):
+        types = ("deposit", "deposit", "purchase")
+        return [(customer, f"2020-{month:02}-09", txn_type, 1) for txn_type in types]
+
+    txns = active(1, 1) + active(1, 2) + active(1, 3)
+    data_dir = write_tables(tmp_path / "in", {schemas.TRANSACTIONS: txns})
+    queries.stream_monthly_active_customers(spark, data_dir, str(tmp_path / "out"))
+    # Deliberately corrupted for the test, so that reading February would fail.
+    (february,) = (tmp_path / "out").glob("**/month_start=2020-02-01/*.parquet")
+    february.write_bytes(b"unreadable")
+    deliver(tmp_path / "in", schemas.TRANSACTIONS, active(2, 1) + active(2, 3))
+    result = queries.stream_monthly_active_customers(spark, data_dir, str(tmp_path / "out"))
+    assert_rows(result, [("2020-01-01", 2), ("2020-02-01", 1), ("2020-03-01", 2)])
+
+
+def test_a_busy_key_leaves_each_task_as_one_row(spark, monkeypatch):
+    monkeypatch.setattr(partials, "_ROWS_HELD", 10_000)
+    monkeypatch.setattr(partials, "_GROUPS_KEPT", 10)
+    rows = spark.range(0, 90_000, 1, 2).selectExpr("if(id % 3 = 0, NULL, id) AS k", "2L AS v")
+    result = partials.partial_sums(rows, ["k"], ["v"]).collect()
+    assert Counter(row[1:] for row in result) == {(15_000, 30_000): 2, (1, 2): 60_000}
