@@ -1,4 +1,4 @@
-"""Joins on null keys, and the only two places where a broadcast is asked for."""
+"""Joins on null keys, and broadcasts behind a check of their size."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from tallyloom.sources.scratch import checkpointed
 
 MAX_LOOKUP_BYTES = 8 << 20
 MAX_BROADCAST_ROWS = 1_000_000
+LARGEST_GROUPS = 10_000
+GROUP_ROWS = "_group_rows"
 
 
 def join_null_safe(
@@ -32,10 +34,26 @@ def lookup(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if int(size) <= MAX_LOOKUP_BYTES else table
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a narrow aggregate now, and mark it for broadcast if it has few enough rows.
+def broadcast_if_small(rows: DataFrame, width: int = 1) -> DataFrame:
+    """Compute an aggregate now, and mark it for broadcast if it has few enough rows.
 
-    Left to itself, Spark learns an aggregate's size only after shuffling the other side too.
+    Left to itself, Spark learns an aggregate's size only after shuffling the other side too. A wide
+    row counts as ``width`` narrow ones.
     """
     rows = checkpointed(rows)
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if rows.count() * width <= MAX_BROADCAST_ROWS else rows
+
+
+def join_group_values(rows: DataFrame, values: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Left join ``rows`` to ``values``, which has one row per ``group`` and its size in GROUP_ROWS.
+
+    If the values are too many to broadcast, those of the largest groups still are. The rows of
+    these stay where they lie, so a group that is shuffled is too small a share to swamp a task.
+    """
+    values = checkpointed(values)
+    if values.count() <= MAX_BROADCAST_ROWS:
+        return join_null_safe(rows, F.broadcast(values), group, "left").drop(GROUP_ROWS)
+    largest = F.broadcast(checkpointed(values.orderBy(F.desc(GROUP_ROWS)).limit(LARGEST_GROUPS)))
+    others = join_null_safe(rows, largest.select(*group), group, "anti")
+    shuffled = join_null_safe(others, values, group, "left")
+    return join_null_safe(rows, largest, group).unionByName(shuffled).drop(GROUP_ROWS)

@@ -21,7 +21,6 @@ HISTORY_END = date(2021, 1, 31)
 _WEEK = 7
 _YEAR = 52 * _WEEK
 _LEVEL_DAYS = 4 * _WEEK
-_HISTORY_DAYS = _YEAR + _LEVEL_DAYS
 _SHARE_HALF_LIFE_DAYS = 90
 # Ratios of counts get this many items above and below the line, which pulls thin ones towards 1.
 _PRIOR_ITEMS = 200
@@ -32,21 +31,20 @@ def product_demand_forecast(
 ) -> DataFrame:
     """``forecast_items`` for every menu product on each of the ``days`` after ``as_of``.
 
-    Only sales through ``as_of`` shape the forecast. Later ones are shown as ``actual_items``.
+    All sales through ``as_of`` shape the forecast, recent ones most. Later ones do not, and are
+    shown as ``actual_items``.
     """
-    first, last = as_of - timedelta(_HISTORY_DAYS - 1), as_of + timedelta(days)
     daily = checkpointed(
-        sales.where(F.col("order_date").between(first, last))
+        sales.where(F.col("order_date") <= as_of + timedelta(days))
         .groupBy("product_id", F.datediff("order_date", F.lit(as_of)).alias("day"))
         .count()
         .join(lookup(menu), "product_id", "semi")
     )
     day = F.col("day")
     history = daily.where(day <= 0)
-    # The chain's items per day, from ``as_of`` backwards.
-    totals = np.zeros(_HISTORY_DAYS)
-    for offset, items in history.groupBy("day").sum("count").collect():
-        totals[-offset] = items
+    # The chain's items per day, from ``as_of`` back to its first sale.
+    by_age = dict(history.groupBy(-day).sum("count").collect())
+    totals = np.bincount(np.array(list(by_age), np.int64), list(by_age.values()), _WEEK)
     chain_items = F.element_at(F.lit(_forecast_totals(totals, days).tolist()), day)
     return (
         _weekday_shares(menu.join(history, "product_id", "left"), totals)
@@ -62,7 +60,7 @@ def product_demand_forecast(
 
 
 def _forecast_totals(totals: np.ndarray, days: int) -> np.ndarray:
-    """The recent level, times the weekday's factor, times the change a year ago at this point."""
+    """The recent level, times the weekday's factor, times the usual change at this season."""
     known = np.trim_zeros(totals, "b")
     if not known.size:
         return np.zeros(days)
@@ -70,10 +68,13 @@ def _forecast_totals(totals: np.ndarray, days: int) -> np.ndarray:
     days_seen = np.bincount(weekday, minlength=_WEEK)
     items_seen = np.bincount(weekday, known, minlength=_WEEK)
     factors = np.where(days_seen > 0, items_seen / np.maximum(days_seen, 1) / known.mean(), 1)
-    season = 1.0
-    if known.size > _HISTORY_DAYS - _WEEK:
-        before, after = totals[_YEAR:].mean(), totals[max(_YEAR - days, 0) : _YEAR].mean()
-        season = (after * _LEVEL_DAYS + _PRIOR_ITEMS) / (before * _LEVEL_DAYS + _PRIOR_ITEMS)
+    before = after = 0
+    for age in range(_YEAR, known.size, _YEAR):
+        # A year counts if the chain was already trading when that year's level was set.
+        if known[age + _LEVEL_DAYS - _WEEK : age + _LEVEL_DAYS].any():
+            before += known[age : age + _LEVEL_DAYS].mean()
+            after += known[max(age - days, 0) : age].mean()
+    season = (after * _LEVEL_DAYS + _PRIOR_ITEMS) / (before * _LEVEL_DAYS + _PRIOR_ITEMS)
     return known[:_LEVEL_DAYS].mean() * season * factors[np.arange(1, days + 1) % _WEEK]
 
 

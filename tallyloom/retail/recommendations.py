@@ -1,36 +1,35 @@
 """Products to suggest to each customer.
 
 Tastes are the leading singular vectors of the table of who has bought what (Cremonesi et al.,
-2010), found by randomised subspace iteration (Halko et al., 2011). Each iteration is one pass over
-the customers, so the work is linear in them, and products are never paired with each other. Only
-the model, a few dozen numbers per menu product, leaves the executors.
+2010), found by randomised subspace iteration (Halko et al., 2011). The products' vectors are a
+table like any other, and an iteration is two joins with the purchases, so its cost follows the
+purchases and not the size of the menu. Only a small square matrix per iteration is collected.
 
-The code that runs in tasks is in closures, so the executors need not have this package installed.
+To suggest, each task streams the products from the shared folder, longest vectors first, and lets
+go of a customer once no shorter vector could score among their best.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import lookup
-from tallyloom.sources.scratch import checkpointed
+from tallyloom.operators.joins import broadcast_if_small, lookup
+from tallyloom.sources.scratch import checkpointed, read_blocks, temporary_table
 
 HISTORY_END = date(2021, 1, 31)
-# Keeps the broadcast model under 50 MB.
-MAX_PRODUCTS = 250_000
 
 _PASSES = 3
 _OVERSAMPLING = 3
-_CELLS_PER_BLOCK = 2_000_000
-
-# Some customers' ids, and the 0/1 matrix of those customers by all products.
-Block = tuple[pa.Array, np.ndarray]
+_CUSTOMERS_PER_BLOCK = 2048
+_PRODUCTS_PER_BLOCK = 1024
+# The weight of popularity, which decides where the tastes say nothing.
+_TIE_BREAK = 1e-3
 
 
 def product_recommendations(
@@ -40,99 +39,120 @@ def product_recommendations(
 
     ``rank`` 1 is the best. A customer gets fewer only if fewer products are left.
     """
-    product_ids = _product_ids(menu)
     histories = checkpointed(
         sales.where(F.col("customer_id").isNotNull() & (F.col("order_date") <= as_of))
-        .join(lookup(menu), "product_id", "semi")
+        .join(lookup(menu.select("product_id")), "product_id", "semi")
         .groupBy("customer_id")
-        .agg(F.collect_set("product_id").alias("products"))
+        .agg(F.collect_set(F.col("product_id").cast("long")).alias("products"))
     )
     # Dividing by the root of popularity keeps the best sellers from making up every taste.
-    scale = np.sqrt(_count_buyers(histories, product_ids) + 1)[:, None]
-    loadings = _learn_tastes(histories, product_ids, scale, tastes)
-    model = sales.sparkSession.sparkContext.broadcast((loadings, scale))
-
-    def suggest(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
-        loadings, scale = model.value
-        # Popularity decides where the tastes say nothing.
-        tie_break = 1e-3 * scale.T / scale.max(initial=1)
-        for customers, bought in blocks:
-            scores = bought @ (loadings / scale) @ (loadings * scale).T + tie_break
-            scores[bought > 0] = -np.inf
-            rows = np.arange(len(scores))
-            for rank in range(1, k + 1):
-                best = scores.argmax(axis=1)
-                is_new = np.isfinite(scores[rows, best])
-                scores[rows, best] = -np.inf
-                columns = [customers, np.full(len(rows), rank), product_ids[best]]
-                yield pa.record_batch(columns, ["customer_id", "rank", "product_id"]).filter(is_new)
-
+    sold = _purchases(histories).groupBy("product_id").agg(F.sqrt(F.count("*") + 1).alias("scale"))
+    loadings = _learn_tastes(histories, checkpointed(sold), tastes)
+    customers = _with_summed_vectors(histories, loadings, tastes)
     customer_type = sales.schema["customer_id"].dataType.simpleString()
-    schema = f"customer_id {customer_type}, rank long, product_id long"
-    return _map_blocks(histories, product_ids, suggest, schema)
+    with temporary_table(_catalogue(menu, loadings, tastes), "products") as files:
+
+        def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for first in range(0, len(batch), _CUSTOMERS_PER_BLOCK):
+                    yield _best_new_products(batch.slice(first, _CUSTOMERS_PER_BLOCK), files, k)
+
+        schema = f"customer_id {customer_type}, rank long, product_id long"
+        return checkpointed(customers.mapInArrow(suggest, schema))
+
+
+def _purchases(histories: DataFrame) -> DataFrame:
+    return histories.withColumn("product_id", F.explode("products")).drop("products")
 
 
-def _product_ids(menu: DataFrame) -> np.ndarray:
-    if menu.count() > MAX_PRODUCTS:
-        raise ValueError(f"the taste model holds menus of up to {MAX_PRODUCTS} products")
-    return np.sort(menu.select(F.col("product_id").cast("long")).toArrow()[0].to_numpy())
+def _vector_sum(width: int, factor: Column | float = 1.0) -> Column:
+    return F.array(*(F.sum(F.col("vector")[n] * factor) for n in range(width))).alias("vector")
 
 
-def _count_buyers(histories: DataFrame, product_ids: np.ndarray) -> np.ndarray:
-    counts = histories.select(F.explode("products").alias("id")).groupBy("id").count().toArrow()
-    buyers = np.zeros(len(product_ids), np.float32)
-    buyers[np.searchsorted(product_ids, counts["id"].to_numpy())] = counts["count"].to_numpy()
-    return buyers
+def _times(factor: Column) -> Column:
+    return F.transform("vector", lambda entry: entry * factor).alias("vector")
 
 
-def _learn_tastes(
-    histories: DataFrame, product_ids: np.ndarray, scale: np.ndarray, tastes: int
-) -> np.ndarray:
-    """Each product's weight in each taste."""
-    basis = np.random.default_rng(0).standard_normal((len(product_ids), tastes * _OVERSAMPLING))
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _with_summed_vectors(histories: DataFrame, products: DataFrame, width: int) -> DataFrame:
+    """Add to each history the sum of its products' vectors, each divided by its scale."""
+    scaled = products.select("product_id", _times(1 / F.col("scale")))
+    bought = _purchases(histories).join(broadcast_if_small(scaled, width // 4 + 1), "product_id")
+    return histories.join(bought.groupBy("customer_id").agg(_vector_sum(width)), "customer_id")
+
+
+def _learn_tastes(histories: DataFrame, sold: DataFrame, tastes: int) -> DataFrame:
+    """Add to the ``sold`` products their weight in each taste, as ``vector``."""
+    width = tastes * _OVERSAMPLING
+    noise = F.array(*(F.xxhash64("product_id", F.lit(n)) / 2.0**63 for n in range(width)))
+    basis = sold.withColumn("vector", noise)
     for _ in range(_PASSES):
-        image = _times_cooccurrence(histories, product_ids, basis / scale) / scale
-        basis = np.linalg.svd(image, full_matrices=False)[0]
-    return basis[:, :tastes].astype(np.float32)
-
-
-def _times_cooccurrence(
-    histories: DataFrame, product_ids: np.ndarray, vectors: np.ndarray
-) -> np.ndarray:
-    """``X' X vectors`` for the purchase matrix ``X``, without forming ``X' X``."""
-    shared = histories.sparkSession.sparkContext.broadcast(vectors.astype(np.float32))
-
-    def multiply(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
-        partial = np.zeros(shared.value.shape)
-        for _, bought in blocks:
-            partial += bought.T @ (bought @ shared.value)
-        yield pa.record_batch({"cell": np.arange(partial.size), "value": partial.ravel()})
-
-    partials = _map_blocks(histories, product_ids, multiply, "cell long, value double")
-    cells = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    shared.unpersist()
-    image = np.zeros(vectors.shape)
-    image.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return image
-
-
-def _map_blocks(
-    histories: DataFrame,
-    product_ids: np.ndarray,
-    process: Callable[[Iterable[Block]], Iterator[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """Run ``process`` over each partition of the histories, a block of bounded size at a time."""
-    block_rows = _CELLS_PER_BLOCK // max(len(product_ids), 1)
-
-    def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-        for batch in batches:
-            for offset in range(0, batch.num_rows, block_rows):
-                block = batch.slice(offset, block_rows)
-                products = block["products"]
-                rows = np.repeat(np.arange(block.num_rows), products.value_lengths().to_numpy())
-                bought = np.zeros((block.num_rows, len(product_ids)), np.float32)
-                bought[rows, np.searchsorted(product_ids, products.flatten().to_numpy())] = 1
-                yield block["customer_id"], bought
-
-    return histories.mapInArrow(lambda batches: process(blocks(batches)), schema)
+        bought = _purchases(_with_summed_vectors(histories, basis, width))
+        image = bought.groupBy("product_id").agg(_vector_sum(width)).join(sold, "product_id")
+        basis = _orthonormal(image.withColumn("vector", _times(1 / F.col("scale"))), width)
+    return checkpointed(basis.withColumn("vector", F.slice("vector", 1, tastes)))
+
+
+def _orthonormal(products: DataFrame, width: int) -> DataFrame:
+    """Replace the vectors by the left singular vectors of their matrix, strongest first."""
+    products, gram = checkpointed(products), np.zeros((width, width))
+    entries = products.select("vector", F.posexplode("vector").alias("column", "entry"))
+    for column, sums in entries.groupBy("column").agg(_vector_sum(width, F.col("entry"))).collect():
+        gram[column] = sums
+    axes, squares, _ = np.linalg.svd(gram, hermitian=True)
+    rotation = axes / np.sqrt(np.where(squares > 1e-12 * squares[0], squares, np.inf))
+
+    @F.arrow_udf("array<double>")
+    def rotated(vectors: pa.Array) -> pa.Array:
+        offsets = np.arange(len(vectors) + 1) * width
+        return pa.ListArray.from_arrays(offsets, (_matrix(vectors) @ rotation).ravel())
+
+    return products.withColumn("vector", rotated("vector"))
+
+
+def _catalogue(menu: DataFrame, loadings: DataFrame, tastes: int) -> DataFrame:
+    """Every menu product's ``vector`` and ``bonus``, in descending order of their ``reach``.
+
+    Reach is the vector's length, or the bonus if that is more. So no later product can score above
+    ``reach * (1 + length)`` with a customer whose own vector has that length.
+    """
+    top_scale = loadings.agg(F.max("scale")).first()[0] or 1
+    vector = F.coalesce(_times(F.col("scale")), F.array_repeat(F.lit(0.0), tastes)).alias("vector")
+    bonus = F.coalesce(F.col("scale") * (_TIE_BREAK / top_scale), F.lit(0.0)).alias("bonus")
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, entry: total + entry * entry))
+    return (
+        menu.join(loadings, "product_id", "left")
+        .select(F.col("product_id").cast("long"), vector, bonus)
+        .withColumn("reach", F.greatest(length, "bonus"))
+        .orderBy(F.desc("reach"), "product_id")
+    )
+
+
+def _best_new_products(customers: pa.RecordBatch, files: Sequence[str], k: int) -> pa.RecordBatch:
+    tastes, bought = _matrix(customers["vector"]), customers["products"].flatten().to_numpy()
+    buyers = np.repeat(np.arange(len(customers)), customers["products"].value_lengths().to_numpy())
+    best_scores = np.full((len(customers), k), -np.inf)
+    best_ids = np.zeros((len(customers), k), np.int64)
+    most_per_reach = 1 + np.linalg.norm(tastes, axis=1)
+    for block in read_blocks(files, _PRODUCTS_PER_BLOCK):
+        is_open = best_scores[:, -1] < most_per_reach * block["reach"][0].as_py()
+        if not is_open.any():
+            break
+        block = block.sort_by("product_id")
+        ids = block["product_id"].to_numpy()
+        scores = tastes[is_open] @ _matrix(block["vector"]).T + block["bonus"].to_numpy()
+        is_known = is_open[buyers] & np.isin(bought, ids)
+        open_rows = np.cumsum(is_open) - 1
+        scores[open_rows[buyers[is_known]], ids.searchsorted(bought[is_known])] = -np.inf
+        candidates = np.hstack([best_ids[is_open], np.broadcast_to(ids, scores.shape)])
+        scores, rows = np.hstack([best_scores[is_open], scores]), np.arange(len(scores))
+        for rank in range(k):
+            best = rows, scores.argmax(axis=1)
+            best_scores[is_open, rank], best_ids[is_open, rank] = scores[best], candidates[best]
+            scores[best] = -np.inf
+    owners, ranks = np.nonzero(np.isfinite(best_scores))
+    suggestions = {"rank": ranks + 1, "product_id": best_ids[owners, ranks]}
+    return pa.record_batch({"customer_id": customers["customer_id"].take(owners), **suggestions})
