@@ -1,7 +1,8 @@
 """Transactions that depart from their account's usual behaviour.
 
-Amounts are compared by ``size``, their signed logarithm, and within their ``kind``: one of the
-three known types, or "other". No transaction is part of the baseline that it is compared with.
+Positive amounts are compared by their logarithm, and within their ``kind``: one of the three known
+types, or "other". An account's habits are the medians and quartiles of its own amounts, which a few
+outliers cannot move. The fewer amounts it has, the more they lean on those of the whole bank.
 """
 
 from __future__ import annotations
@@ -14,88 +15,109 @@ from tallyloom.functions.nulls import all_present
 from tallyloom.operators.joins import broadcast_if_small
 from tallyloom.operators.skew import annotate_by_key
 
-# How many transactions like the whole bank's an account is assumed to have made already.
-_PRIOR_TRANSACTIONS = 4
-# Larger deviations are learned as this one, so that one outlier cannot hide the next.
-_MAX_LEARNED = 4
+# Logarithms are rounded to fiftieths, about 2%, so that an account has few distinct ones.
+_STEPS = 50
+# How many transactions each assumption weighs: that an account is as large as the bank's median
+# one, that it is equally large in every kind, and that its amounts vary as most accounts' do.
+_PRIOR_LEVEL, _PRIOR_KIND, _PRIOR_SPREAD = 1, 2, 20
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
 _MIN_SPREAD = 0.1
-_SUMS = ("rows", "learned", "squared")
+# It takes this many amounts to make a habit; those of zero or less also this share of their kind.
+_HABIT_COUNT, _HABIT_SHARE = 3, 0.1
 
 
 def unusual_transactions(
-    txns: DataFrame, amount_threshold: float = 4.0, burst_threshold: float = 8.0
+    txns: DataFrame, amount_threshold: float = 3.5, burst_threshold: float = 8.0
 ) -> DataFrame:
     """The transactions to review, each with its ``reason`` and the figures behind it.
 
-    ``amount_score`` is the number of standard deviations between the amount and ``usual_amount``,
-    which is learned from the account's other transactions of the kind; accounts with few of them
-    lean on the whole bank. ``burst_ratio`` is the day's number of transactions over the usual one.
-    Rows without a customer, a date or an amount are not scored.
+    ``amount_score`` is the number of the account's standard deviations between the amount and
+    ``usual_amount``. It is null for an amount of zero or less, which is flagged unless the account
+    often has those. ``burst_ratio`` is the day's number of transactions over the usual one. Rows
+    without a customer, a date or an amount are not scored.
     """
-    score = F.col("amount_score")
+    score, not_positive = F.col("amount_score"), F.col("kind_rows") - F.col("kind_sizes")
+    is_habit = not_positive >= F.greatest(F.lit(_HABIT_COUNT), _HABIT_SHARE * F.col("kind_rows"))
     reason = (
         F.when(score >= amount_threshold, "high_amount")
-        .when((score <= -amount_threshold) & (F.col("txn_amount") <= 0), "zero_or_negative")
         .when(score <= -amount_threshold, "low_amount")
+        .when((F.col("txn_amount") <= 0) & ~is_habit, "zero_or_negative")
         .when(F.col("burst_ratio") >= burst_threshold, "burst")
     )
-    rows = _with_deviation(txns.where(all_present("customer_id", "txn_date", "txn_amount")))
+    rows = _with_size(txns.where(all_present("customer_id", "txn_date", "txn_amount")))
     return (
-        annotate_by_key(rows, "customer_id", ["txn_date", "kind"], _with_account_sums, _SUMS)
-        .select(*txns.columns, *_amount_figures(), _burst_ratio())
+        annotate_by_key(rows, "customer_id", ["txn_date", "kind", "size"], _with_habits, ["rows"])
+        .select("*", *_amount_figures(), _burst_ratio())
         .withColumn("reason", reason)
+        .select(*txns.columns, "usual_amount", "amount_score", "burst_ratio", "reason")
         .where(F.col("reason").isNotNull())
     )
 
 
-def _with_deviation(txns: DataFrame) -> DataFrame:
-    """Add each size's ``deviation`` from the bank's median in robust spreads, and the ``_SUMS``."""
-    amount = F.col("txn_amount").cast("double")
+def _rounded(logarithm: Column) -> Column:
+    return F.rint(logarithm * _STEPS) / _STEPS
+
+
+def _with_size(txns: DataFrame) -> DataFrame:
+    """Add the median account's ``bank_level`` and ``bank_spread``, and each ``size`` above it."""
     kind = F.when(has_known_type(), F.col("txn_type")).otherwise("other")
-    sized = txns.withColumns({"kind": kind, "size": F.signum(amount) * F.log1p(F.abs(amount))})
-    quartiles = F.percentile("size", [0.25, 0.5, 0.75], F.col("count"))
-    spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE, F.lit(_MIN_SPREAD))
+    rows, logarithm = txns.withColumns({"kind": kind, "rows": F.lit(1)}), F.log("txn_amount")
     norms = (
-        sized.groupBy("kind", (F.rint(F.col("size") * 100) / 100).alias("size"))
-        .count()
+        rows.groupBy("customer_id", "kind")
+        .agg(F.avg(logarithm).alias("level"), F.stddev(logarithm).alias("spread"))
         .groupBy("kind")
-        .agg(quartiles[1].alias("median"), spread.alias("spread"))
-    )
-    learned = F.least(F.greatest("deviation", F.lit(-_MAX_LEARNED)), F.lit(_MAX_LEARNED))
-    return (
-        sized.join(broadcast_if_small(norms), "kind")
-        .withColumn("deviation", (F.col("size") - F.col("median")) / F.col("spread"))
-        .withColumns({"rows": F.lit(1), "learned": learned, "squared": learned * learned})
+        .agg(
+            F.median(_rounded(F.col("level"))).alias("bank_level"),
+            F.coalesce(F.median(_rounded(F.col("spread"))), F.lit(1)).alias("bank_spread"),
+        )
     )
+    size = _rounded(logarithm - F.col("bank_level"))
+    return rows.join(broadcast_if_small(norms), "kind").withColumn("size", size)
 
 
-def _with_account_sums(rows: DataFrame) -> DataFrame:
+def _with_habits(rows: DataFrame) -> DataFrame:
     account = Window.partitionBy("customer_id")
     of_kind = Window.partitionBy("customer_id", "kind")
     same_day = Window.partitionBy("customer_id", "txn_date")
+    count = F.col("rows").cast("long")
+    sizes = F.sum(F.when(F.col("size").isNotNull(), count).otherwise(0))
+    by_kind = {
+        "quartiles": F.percentile("size", [0.25, 0.5, 0.75], count),
+        "kind_sizes": sizes,
+        "kind_rows": F.sum(count),
+    }
+    by_account = {
+        "account_median": F.percentile("size", 0.5, count),
+        "account_sizes": sizes,
+        "account_rows": F.sum(count),
+        "account_day_rows": F.sum(count * F.col("day_rows")),
+    }
     # One shuffle by customer serves all three windows.
     return (
         rows.repartition("customer_id")
-        .withColumns({f"kind_{name}": F.sum(name).over(of_kind) for name in _SUMS})
-        .withColumn("day_rows", F.sum("rows").over(same_day).cast("double"))
-        .withColumn("account_rows", F.sum("rows").over(account))
-        .withColumn("account_day_rows", F.sum(F.col("rows") * F.col("day_rows")).over(account))
+        .withColumns({name: figure.over(of_kind) for name, figure in by_kind.items()})
+        .withColumn("day_rows", F.sum(count).over(same_day).cast("double"))
+        .withColumns({name: figure.over(account) for name, figure in by_account.items()})
     )
 
 
 def _amount_figures() -> list[Column]:
-    def mean_of_others(name: str, bank_mean: float) -> Column:
-        others = F.col(f"kind_{name}") - F.col(name) + bank_mean * _PRIOR_TRANSACTIONS
-        return others / (F.col("kind_rows") - 1 + _PRIOR_TRANSACTIONS)
-
-    mean = mean_of_others("learned", bank_mean=0)
-    variance = mean_of_others("squared", bank_mean=1) - mean * mean
-    usual_size = F.col("median") + mean * F.col("spread")
+    def blend(own: Column, weight: Column, assumed: Column | float, assumed_weight: int) -> Column:
+        seen = F.coalesce(own * weight, F.lit(0))
+        return (seen + assumed * assumed_weight) / (weight + assumed_weight)
+
+    low, median, high = (F.col("quartiles")[n] for n in range(3))
+    account_level = blend(F.col("account_median"), F.col("account_sizes"), 0, _PRIOR_LEVEL)
+    level = blend(median, F.col("kind_sizes"), account_level, _PRIOR_KIND)
+    own_variance, bank_variance = ((high - low) / _QUARTILE_RANGE) ** 2, F.col("bank_spread") ** 2
+    variance = blend(own_variance, F.col("kind_sizes"), bank_variance, _PRIOR_SPREAD)
+    # However far the assumptions pull the level from a habit, the habit is no departure from it.
+    doubt = F.when(F.col("kind_sizes") >= _HABIT_COUNT, (level - median) / 2).otherwise(0)
+    spread = F.sqrt(F.greatest(variance, F.lit(_MIN_SPREAD**2)) + doubt**2)
     return [
-        (F.signum(usual_size) * F.expm1(F.abs(usual_size))).alias("usual_amount"),
-        ((F.col("deviation") - mean) / F.sqrt(variance)).alias("amount_score"),
+        F.exp(F.col("bank_level") + level).alias("usual_amount"),
+        ((F.col("size") - level) / spread).alias("amount_score"),
     ]
 
 

@@ -26,6 +26,8 @@ _KIND_OF_PLAN = {plan: kind for kind, plan in enumerate((TRIAL, *PAID_PLANS))}
 _CHURNED, _OTHER, _KINDS = 4, 5, 6
 # Later years on a plan are taken to go like the second.
 _AGES = 24
+# The final state of those who have been churned for _AGES months. It is worth nothing.
+_GONE = _KINDS * _AGES
 # The weight, in customer months, of what is assumed about a state before it is seen.
 _PRIOR_MONTHS = 10
 
@@ -50,9 +52,10 @@ def subscriber_lifetime_value(
     values = _state_values(_exit_rates(spells), _prices(plans), yearly_discount, horizon_months)
     months = F.col("months_on_plan")
     age = F.when(months < _AGES, months).otherwise(F.pmod(months, 12) + _AGES - 12)
+    is_gone = (F.col("kind") == _CHURNED) & (months >= _AGES)
     return (
         spells.where("is_current")
-        .withColumn("state", F.col("kind") * _AGES + age)
+        .withColumn("state", F.when(is_gone, _GONE).otherwise(F.col("kind") * _AGES + age))
         .join(lookup(subs.sparkSession.createDataFrame(values)), "state")
         .select("customer_id", "plan_id", "months_on_plan", *values.column_names[1:])
     )
@@ -97,6 +100,9 @@ def _exit_rates(spells: DataFrame) -> np.ndarray:
     for kind, months, next_kind, count in (
         spells.groupBy("kind", "months_on_plan", "next_kind").count().collect()
     ):
+        if kind == _CHURNED and months >= _AGES:
+            # Whoever comes back later than that counts as a new customer.
+            months, next_kind = _AGES, None
         lived = _age(np.arange(months + (next_kind is not None)))
         exposure[kind, :, 0] += count * np.bincount(lived, minlength=_AGES)
         if next_kind is not None:
@@ -152,12 +158,11 @@ def _state_values(
     monthly_factor = (1 + yearly_discount) ** (-1 / 12)
     value = np.linalg.solve(identity - monthly_factor * chances, monthly_factor * next_payment)
     at_risk = np.where(states // _AGES == _CHURNED, 0, value - value[_CHURNED * _AGES])
-    return pa.table(
-        {
-            "state": states,
-            "paying_months": np.linalg.solve(identity - chances, chances @ is_paying),
-            "horizon_revenue": horizon_revenue,
-            "lifetime_value": value,
-            "value_at_risk": at_risk.clip(min=0),
-        }
-    )
+    worth = {
+        "paying_months": np.linalg.solve(identity - chances, chances @ is_paying),
+        "horizon_revenue": horizon_revenue,
+        "lifetime_value": value,
+        "value_at_risk": at_risk.clip(min=0),
+    }
+    with_gone = {name: np.append(by_state, 0) for name, by_state in worth.items()}
+    return pa.table({"state": np.append(states, _GONE), **with_gone})

@@ -99,6 +99,27 @@ def test_churn_at_the_first_renewal_is_expected_at_the_unseen_later_ones(table):
     assert values.sort("customer_id").first().lifetime_value == pytest.approx(240, rel=0.02)
 
 
+def test_the_value_of_a_churned_customer_falls_to_nothing_and_stays_there(table):
+    # Over five years, half of the churned come back in their 15th month, and some only after 40.
+    def month(number):
+        return date(2016 + number // 12, number % 12 + 1, 2)
+
+    rows = [(n, plan, month(start)) for n in range(100, 500) for plan, start in [(1, 0), (4, 1)]]
+    rows += [(n, 1, month(16)) for n in range(100, 300)]
+    gone_for = [13, 14, 15, 23, 24, 25, 26, 38, 60]
+    rows += [(months, 4, month(60 - months)) for months in gone_for]
+    late_returns = [(n, 1, month(41)) for n in range(300, 400)]
+    plans = table("subscription_plans", PLANS)
+
+    def values(log):
+        result = subscriber_lifetime_value(table("subscriptions", log), plans, month(60))
+        return [row.lifetime_value for row in result.sort("customer_id").take(len(gone_for))]
+
+    plain, with_late_returns = values(rows), values(rows + late_returns)
+    assert plain[1] > 10 * plain[2] > plain[3] > 0 and plain[4:] == [0] * 5
+    assert with_late_returns[2] / with_late_returns[1] == pytest.approx(plain[2] / plain[1])
+
+
 def test_lifetime_values_are_finite_for_every_known_customer(odd):
     values = to_pandas(subscriber_lifetime_value(odd.subscriptions, odd.plans))
     customers = {row.customer_id for row in odd.subscriptions.dropna().collect()}
@@ -161,6 +182,29 @@ def test_recommendations_run_out_with_the_menu_and_ignore_later_sales(table):
     assert {row.product_id for row in result} == {9, 10}
 
 
+def test_a_very_large_menu_still_gives_everyone_five_new_products(spark):
+    menu = spark.range(300_000).selectExpr("id AS product_id")
+    # Customers buy 12 of their taste's 20 products, and one that nobody else buys.
+    liked = "customer_id % 3 * 1000 + (customer_id div 3 + id % 13) % 20"
+    sales = spark.range(13 * 1500).selectExpr("id", "id div 13 AS customer_id")
+    sales = sales.selectExpr(
+        "customer_id",
+        "DATE '2020-01-01' AS order_date",
+        f"if(id % 13 = 12, 100000 + id, {liked}) AS product_id",
+    )
+    result = product_recommendations(sales, menu, tastes=3)
+    assert result.join(sales, ["customer_id", "product_id"]).isEmpty()
+    rows = result.collect()
+    assert len({(row.customer_id, row.product_id) for row in rows}) == len(rows) == 5 * 1500
+    assert all(row.product_id - row.customer_id % 3 * 1000 in range(20) for row in rows)
+
+
+def test_a_sale_from_long_ago_moves_the_demand_forecast(table):
+    rows = [(1, JANUARY_END - timedelta(n), 2) for n in range(28)] + [(1, "2019-07-01", 3)]
+    forecast = product_demand_forecast(table("menu_sales", rows), table("menu", MENU)).collect()
+    assert {row.product_id for row in forecast if row.forecast_items > 0} == {2, 3}
+
+
 def test_the_demand_forecast_beats_repeating_last_week(sample):
     rows = product_demand_forecast(sample.sales, sample.menu).collect()
     sold = to_pandas(sample.sales).value_counts(["product_id", "order_date"]).to_dict()
@@ -214,24 +258,59 @@ def test_transactions_are_judged_by_their_own_account(spark, table, rows_per_key
     assert min(flagged).usual_amount == pytest.approx(20, rel=0.15)
 
 
+@pytest.mark.parametrize("deposits", [6, 100])
+def test_a_large_accounts_habit_is_learnt_and_a_tenfold_deposit_is_flagged(table, sample, deposits):
+    steady = [(-7, YEAR_END - timedelta(7 * n), "deposit", 1_000_000) for n in range(deposits)]
+    spike = (-7, date(2020, 6, 1), "deposit", 10_000_000 if deposits == 100 else 500_000_000)
+    for planted in ([], [spike]):
+        txns = sample.transactions.union(table("customer_transactions", steady + planted))
+        flagged = unusual_transactions(txns).where("customer_id = -7").collect()
+        assert [row[:4] for row in flagged] == planted
+    assert deposits < 100 or flagged[0].usual_amount == pytest.approx(1_000_000, rel=0.02)
+
+
+def test_spikes_planted_in_the_sample_accounts_are_found(table, sample):
+    txns = to_pandas(sample.transactions.dropna().where("txn_amount > 0"))
+    habits = txns.groupby(["customer_id", "txn_type"]).txn_amount.agg(["median", "size"])
+    # Made-up spikes: fifty times the median of every habit of ten or more, on a day of their own.
+    spikes = [
+        (customer, date(2021, 7, 1), txn_type, round(50 * habit["median"]))
+        for (customer, txn_type), habit in habits[habits["size"] >= 10].iterrows()
+    ]
+    planted = table("customer_transactions", spikes)
+    flagged = unusual_transactions(sample.transactions.union(planted))
+    high = [row[:4] for row in flagged.where("reason = 'high_amount'").collect()]
+    found = len(set(high) & set(spikes))
+    assert found > 0.95 * len(spikes) > 500 and found > 0.95 * len(high)
+
+
 def score_one_by_one(txns):
     kinds = txns.txn_type.where(txns.txn_type.isin(["deposit", "purchase", "withdrawal"]), "other")
-    sizes = np.sign(txns.txn_amount) * np.log1p(txns.txn_amount.abs())
+    logs = np.log(txns.txn_amount.where(txns.txn_amount > 0))
+    accounts = logs.groupby([kinds, txns.customer_id]).agg(["mean", "std"])
+    bank = (np.rint(accounts * 50) / 50).groupby(level=0).median()
+    sizes = np.rint((logs - kinds.map(bank["mean"])) * 50) / 50
     for row in txns.itertuples():
-        of_kind, of_account = kinds == kinds[row.Index], txns.customer_id == row.customer_id
-        low, median, high = sizes[of_kind].round(2).quantile([0.25, 0.5, 0.75])
-        deviations = (sizes - median) / max((high - low) / 1.349, 0.1)
-        others = [*deviations[of_kind & of_account].drop(row.Index).clip(-4, 4), -1, -1, 1, 1]
+        kind, of_account = kinds[row.Index], txns.customer_id == row.customer_id
         per_day = txns.txn_date[of_account].value_counts()
         elsewhere = per_day.drop(row.txn_date)
-        score = (deviations[row.Index] - np.mean(others)) / np.std(others)
-        yield *row[1:], score, per_day[row.txn_date] / np.mean([1, *elsewhere.repeat(elsewhere)])
+        burst, score = per_day[row.txn_date] / np.mean([1, *elsewhere.repeat(elsewhere)]), None
+        if row.txn_amount > 0:
+            own, alike = sizes[of_account].dropna(), sizes[of_account & (kinds == kind)].dropna()
+            low, median, high = alike.quantile([0.25, 0.5, 0.75])
+            overall = np.average([own.median(), 0], weights=[len(own), 1])
+            level = np.average([median, overall], weights=[len(alike), 2])
+            spreads = np.array([(high - low) / 1.349, bank["std"][kind]])
+            variance = max(np.average(spreads**2, weights=[len(alike), 20]), 0.01)
+            doubt = (level - median) / 2 if len(alike) >= 3 else 0
+            score = (sizes[row.Index] - level) / np.sqrt(variance + doubt**2)
+        yield *row[1:], score, burst
 
 
 def test_scores_of_odd_transactions_equal_scoring_one_by_one(spark, odd):
     txns = to_pandas(odd.transactions.dropna(subset=["customer_id", "txn_date", "txn_amount"]))
     with configured(spark, {ROWS_PER_KEY_SETTING: 25}):
-        everything = unusual_transactions(odd.transactions, amount_threshold=0)
+        everything = unusual_transactions(odd.transactions, burst_threshold=0)
         assert_rows(everything.drop("usual_amount", "reason"), score_one_by_one(txns))
 
 
