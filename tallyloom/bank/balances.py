@@ -6,15 +6,19 @@ summed per day or month before any window, so the calendar bounds even a settlem
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyloom.bank.transactions import signed_amount
 from tallyloom.functions.dates import month_from_index, month_index
 from tallyloom.functions.nulls import all_present
-from tallyloom.functions.numbers import WIDE_INTEGER, percent
+from tallyloom.functions.numbers import WIDE_INTEGER, percent, total
+from tallyloom.operators.joins import GROUP_ROWS, join_group_values
 from tallyloom.operators.periods import fill_periods
-from tallyloom.operators.skew import annotate_by_key
+from tallyloom.operators.skew import heavy_among
+from tallyloom.sources.scratch import checkpointed
 
 
 def postings(txns: DataFrame) -> DataFrame:
@@ -27,12 +31,12 @@ def _account_by(period: str) -> WindowSpec:
     return Window.partitionBy("customer_id").orderBy(period)
 
 
-def _balances_by(txns: DataFrame, name: str, period: Column) -> DataFrame:
+def _balances_by(txns: DataFrame, name: str, period: Column, *further: Column) -> DataFrame:
     """The ``net_change`` and closing ``balance`` of each period in which an account was used."""
     return (
         postings(txns)
         .groupBy("customer_id", period.alias(name))
-        .agg(F.sum("signed_amount").alias("net_change"))
+        .agg(F.sum("signed_amount").alias("net_change"), *further)
         .withColumn("balance", F.sum("net_change").over(_account_by(name)))
     )
 
@@ -46,7 +50,7 @@ def _monthly_balances(txns: DataFrame) -> DataFrame:
     return _balances_by(txns, "month", month_index("txn_date"))
 
 
-def _every_month(months: DataFrame, txns: DataFrame, when_idle: dict[str, Column]) -> DataFrame:
+def every_month(months: DataFrame, txns: DataFrame, when_idle: dict[str, Column]) -> DataFrame:
     """Carry each account through its idle months, up to the bank's latest transaction."""
     last_month = postings(txns).agg(month_index(F.max("txn_date"))).scalar()
     filled = fill_periods(months, ["customer_id"], "month", through=last_month, when_idle=when_idle)
@@ -55,7 +59,7 @@ def _every_month(months: DataFrame, txns: DataFrame, when_idle: dict[str, Column
 
 def month_end_balances(txns: DataFrame) -> DataFrame:
     """Every account's change and closing balance in each month since it was first used."""
-    return _every_month(_monthly_balances(txns), txns, {"net_change": F.lit(0)}).select(
+    return every_month(_monthly_balances(txns), txns, {"net_change": F.lit(0)}).select(
         "customer_id", "month_start", "net_change", F.col("balance").alias("closing_balance")
     )
 
@@ -112,7 +116,7 @@ def average_daily_balance(txns: DataFrame) -> DataFrame:
         )
     )
     measures = ("min_balance", "max_balance", "avg_balance")
-    months = _every_month(used_months, txns, dict.fromkeys(measures, F.col("closing")))
+    months = every_month(used_months, txns, dict.fromkeys(measures, F.col("closing")))
     return months.select("customer_id", "month_start", *measures)
 
 
@@ -134,11 +138,31 @@ def overdraft_spells(txns: DataFrame) -> DataFrame:
     )
 
 
-def account_statements(txns: DataFrame) -> DataFrame:
-    """Every posting with its ``signed_amount`` and the ``balance`` at the end of its day."""
-
-    def add_balance(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("balance", F.sum("signed_amount").over(_account_by("txn_date")))
+def account_statements(txns: DataFrame, rows_per_partition: int = 20_000_000) -> DataFrame:
+    """Every posting with its ``signed_amount`` and the ``balance`` at the end of its day.
 
-    lines = postings(txns).drop("txn_amount")
-    return annotate_by_key(lines, "customer_id", ["txn_date"], add_balance, ["signed_amount"])
+    The lines are sorted by customer and date across partitions of about ``rows_per_partition``, and
+    one shuffle serves both the order and the running sums. A heavy account gets its balances from
+    its daily totals beforehand, so that its lines can be spread by date and origin. An optional
+    column ``place`` tells apart copies of a row that come from the same partition.
+    """
+    sizes = checkpointed(postings(txns).groupBy("customer_id").agg(F.count("*").alias("size")))
+    needed = math.ceil(sizes.agg(total("size")).first()[0] / rows_per_partition)
+    partitions = max(needed, txns.sparkSession.sparkContext.defaultParallelism)
+    place = F.col("place") if "place" in txns.columns else F.lit(0)
+    part = F.struct("txn_date", F.spark_partition_id().alias("origin"), place.alias("place"))
+    lines = postings(txns).withColumn("part", part).drop("txn_amount", "place")
+    if (heavy := heavy_among(sizes, "customer_id")) is None:
+        lines = lines.withColumn("balance", F.lit(None).cast("long"))
+    else:
+        count = F.count("*").alias(GROUP_ROWS)
+        days = _balances_by(txns.where(heavy), "txn_date", F.col("txn_date"), count)
+        lines = join_group_values(lines, days.drop("net_change"), ["customer_id", "txn_date"])
+    so_far = Window.partitionBy("customer_id", "part").orderBy("txn_date")
+    return (
+        lines.withColumn("part", F.when(F.col("balance").isNotNull(), F.col("part")))
+        .repartitionByRange(partitions, "customer_id", "part")
+        .withColumn("balance", F.coalesce("balance", F.sum("signed_amount").over(so_far)))
+        .sortWithinPartitions("customer_id", "part", "txn_date")
+        .drop("part")
+    )

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.bank import allocation, anomalies, balances, estimates, routing, stays, transactions
+from tallyloom.bank import (
+    allocation,
+    anomalies,
+    balances,
+    estimates,
+    holdings,
+    routing,
+    stays,
+    transactions,
+)
 from tallyloom.sources.tables import Tables
 
 
@@ -131,6 +140,11 @@ def overdraft_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.overdraft_spells(Tables(spark, data_dir).transactions)
 
 
+def deposit_holding_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's money in, matched with its money out, oldest first."""
+    return holdings.deposit_holding_periods(Tables(spark, data_dir).transactions)
+
+
 def unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that depart from their account's habits."""
     return anomalies.unusual_transactions(Tables(spark, data_dir).transactions)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.bank.balances import postings
 from tallyloom.bank.stays import NODE, STAY_ORDER
 from tallyloom.functions.dates import month_start
 from tallyloom.functions.nulls import all_present
-from tallyloom.operators.asof import join_state_as_of
+from tallyloom.operators.asof import join_state_as_of, look_up_state
 
 
 def transactions_asof_node(txns: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -18,16 +18,21 @@ def transactions_asof_node(txns: DataFrame, nodes: DataFrame) -> DataFrame:
     Among stays begun on one day the one that ends last wins, then the lowest region and node.
     ``covered`` tells whether that stay was still running.
     """
+    routed = join_state_as_of(txns, _latest_stays(nodes), "customer_id", "txn_date", "stay")
+    return routed.select(*txns.columns, "stay.region_id", "stay.node_id", _covered())
+
+
+def _latest_stays(nodes: DataFrame) -> DataFrame:
     preference = F.struct((-F.unix_date("end_date")).alias("ends_later"), *NODE, "end_date")
-    latest_stays = (
+    return (
         nodes.where(all_present("customer_id", *STAY_ORDER))
         .groupBy("customer_id", F.col("start_date").alias("txn_date"))
         .agg(F.min(preference).dropFields("ends_later").alias("stay"))
     )
-    covered = F.coalesce(F.col("txn_date") < F.col("stay.end_date"), F.lit(False))
-    return join_state_as_of(txns, latest_stays, "customer_id", "txn_date", "stay").select(
-        *txns.columns, "stay.region_id", "stay.node_id", covered.alias("covered")
-    )
+
+
+def _covered() -> Column:
+    return F.coalesce(F.col("txn_date") < F.col("stay.end_date"), F.lit(False)).alias("covered")
 
 
 def node_turnover(txns: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -37,13 +42,16 @@ def node_turnover(txns: DataFrame, nodes: DataFrame) -> DataFrame:
     customers who had no stay yet are listed under a null node.
     """
     amount = F.col("signed_amount")
+    days = postings(txns).groupBy("customer_id", "txn_date")
+    days = days.agg(
+        F.count("*").alias("txn_count"),
+        F.sum(F.greatest(amount, F.lit(0))).alias("money_in"),
+        F.sum(F.greatest(-amount, F.lit(0))).alias("money_out"),
+    )
+    measures = ("txn_count", "uncovered_count", "money_in", "money_out")
     return (
-        transactions_asof_node(postings(txns), nodes)
-        .groupBy(*NODE, month_start("txn_date").alias("month_start"))
-        .agg(
-            F.count("*").alias("txn_count"),
-            F.count_if(~F.col("covered")).alias("uncovered_count"),
-            F.sum(F.greatest(amount, F.lit(0))).alias("money_in"),
-            F.sum(F.greatest(-amount, F.lit(0))).alias("money_out"),
-        )
+        look_up_state(days, _latest_stays(nodes), "customer_id", "txn_date", "stay")
+        .withColumn("uncovered_count", F.when(_covered(), 0).otherwise(F.col("txn_count")))
+        .groupBy("stay.region_id", "stay.node_id", month_start("txn_date").alias("month_start"))
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )

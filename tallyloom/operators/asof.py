@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,22 +19,26 @@ def join_state_as_of(
     no such state, a null key or a null day get null. Both sides are sorted into one timeline, so
     events are never paired with candidates.
     """
+    annotate = partial(look_up_state, states=states, key=key, day=day, state=state)
+    return annotate_by_key(events, key, [day], annotate)
+
+
+def look_up_state(
+    events: DataFrame, states: DataFrame, key: str, day: str, state: str
+) -> DataFrame:
+    """``join_state_as_of`` for events of which no key has more than one task can sort."""
     timeline = (
         Window.partitionBy(key)
         .orderBy(F.asc_nulls_first(day), "_is_event")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-
-    def annotate(rows: DataFrame) -> DataFrame:
-        return (
-            rows.unionByName(states.select(key, day, state), allowMissingColumns=True)
-            .withColumn("_is_event", F.col(state).isNull())
-            .withColumn(state, F.last(state, ignorenulls=True).over(timeline))
-            .where("_is_event")
-            .drop("_is_event")
-        )
-
-    return annotate_by_key(events, key, [day], annotate)
+    return (
+        events.unionByName(states.select(key, day, state), allowMissingColumns=True)
+        .withColumn("_is_event", F.col(state).isNull())
+        .withColumn(state, F.last(state, ignorenulls=True).over(timeline))
+        .where("_is_event")
+        .drop("_is_event")
+    )
 
 
 def nearest_value(

@@ -62,7 +62,9 @@ class Scan:
             .agg(aggregate(value).alias(name))
             .withColumn(name, aggregate(F.col(name)).over(blocks))
         )
-        return rows.join(carried, group).withColumn(name, combine(F.col(name), within))
+        # A broadcast of the rows would leave them in the one task that holds the key's summaries.
+        completed = rows.join(carried.hint("merge"), group)
+        return completed.withColumn(name, combine(F.col(name), within))
 
 
 def _add_present(left: Column, right: Column) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import broadcast_if_small, join_null_safe
+from tallyloom.operators.joins import GROUP_ROWS, join_group_values
 
 ROWS_PER_KEY_SETTING = "spark.tallyloom.maxRowsPerKey"
 DEFAULT_ROWS_PER_KEY = 100_000
@@ -31,7 +31,12 @@ def find_heavy_keys(rows: DataFrame, key: str, size: Column | None = None) -> Co
     condition holds for all keys.
     """
     sizes = rows.groupBy(key).agg((F.count("*") if size is None else size).alias("size"))
-    too_large = sizes.where(F.col("size") > max_rows_per_key(rows)).orderBy(F.desc("size"))
+    return heavy_among(sizes, key)
+
+
+def heavy_among(sizes: DataFrame, key: str) -> Column | None:
+    """``find_heavy_keys`` for keys whose ``size`` is already known."""
+    too_large = sizes.where(F.col("size") > max_rows_per_key(sizes)).orderBy(F.desc("size"))
     heavy = [row[key] for row in too_large.take(MAX_LISTED_KEYS + 1)]
     if not heavy:
         return None
@@ -60,24 +65,21 @@ def annotate_by_key(
         return annotate(rows)
     group = [key, *grain]
     sums = [F.sum(column).alias(column) for column in additive]
-    condensed = rows.groupBy(*group).agg(*sums) if sums else rows.select(*group).distinct()
+    condensed = rows.groupBy(*group).agg(F.count("*").alias(GROUP_ROWS), *sums)
     # Filtering afterwards lets Spark push the condition into all the tables that annotate reads.
-    values = broadcast_if_small(annotate(condensed).where(heavy).drop(*additive))
-    joined_back = join_null_safe(rows.where(heavy), values, group)
+    values = annotate(condensed).where(heavy).drop(*additive)
+    joined_back = join_group_values(rows.where(heavy), values, group)
     return annotate(rows).where(~heavy).unionByName(joined_back)
 
 
-def sort_evenly(rows: DataFrame, *order: Column | str, partitions: int | None = None) -> DataFrame:
-    """Sort all rows, optionally into a number of ``partitions``, letting ties span several tasks.
+def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort all rows, letting ties span several tasks.
 
     Ties are broken by the partition that a row comes from. Unlike a random salt, that is the same
     when a lost task is run again.
     """
-    keys = [*order, "_origin"]
     salted = rows.withColumn("_origin", F.spark_partition_id())
-    if partitions is None:
-        return salted.orderBy(*keys).drop("_origin")
-    return salted.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys).drop("_origin")
+    return salted.orderBy(*order, "_origin").drop("_origin")
 
 
 def repeat_rows(rows: DataFrame, copies: str, heavy: Column | None) -> DataFrame:

@@ -1,17 +1,16 @@
-"""The stored tables of the bank: the ledger with its quarantine, and the statements export."""
+"""The stored tables of the bank: the ledger with its quarantine, statements and interest."""
 
 from __future__ import annotations
 
-import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.bank import balances
+from tallyloom.bank import balances, interest
 from tallyloom.bank.transactions import has_known_type
 from tallyloom.functions.dates import month_start
-from tallyloom.operators.skew import sort_evenly
-from tallyloom.plans.outputs import claim_output
+from tallyloom.plans.outputs import claim_output, create_table
 from tallyloom.sources import schemas
 from tallyloom.sources.sinks import AppendTable
 from tallyloom.sources.tables import Tables
@@ -70,10 +69,24 @@ def account_statements(
     """Export all statement lines to ``statements``, sorted by customer and date across files."""
     tables = Tables(spark, data_dir)
     export = claim_output(tables, output_dir, "statements", schemas.TRANSACTIONS) / "statements"
-    # Copies of a row compress so well that one input split can hold them all. Their place in the
-    # file then still tells them apart, so that several tasks can sort and write them.
-    txns = tables.transactions.withColumn("place", F.shiftright("_metadata.row_index", 14))
-    files = max(math.ceil(txns.count() / rows_per_file), spark.sparkContext.defaultParallelism)
-    lines = balances.account_statements(txns)
-    ordered = sort_evenly(lines, "customer_id", "txn_date", "place", partitions=files)
-    return export.store(ordered.drop("place"))
+    if not export.is_published():
+        # Copies of a row compress so well that one input split can hold them all. Their place in
+        # the file then still tells them apart, so that several tasks can sort and write them.
+        txns = tables.transactions.withColumn("place", F.shiftright("_metadata.row_index", 14))
+        export.publish(balances.account_statements(txns, rows_per_file))
+    return spark.read.parquet(export.path)
+
+
+def interest_posting_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    credit_rate: Decimal = interest.CREDIT_RATE,
+    overdraft_rate: Decimal = interest.OVERDRAFT_RATE,
+) -> DataFrame:
+    """Close the months: store every account's interest in ``interest_postings``, split by month."""
+    tables, name = Tables(spark, data_dir), "interest_postings"
+    rates = {"credit_rate": credit_rate, "overdraft_rate": overdraft_rate}
+    output = claim_output(tables, output_dir, name, schemas.TRANSACTIONS, **rates)
+    postings = interest.monthly_interest(tables.transactions, **rates)
+    return create_table(output, name, postings, partition_by=["month_start"])

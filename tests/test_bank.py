@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyloom.bank import allocation, balances, routing, stays, transactions
+from tallyloom.bank import allocation, balances, holdings, interest, routing, stays, transactions
 from tests.support import assert_rows
 
 
@@ -144,3 +144,68 @@ def test_an_overdraft_ends_at_a_balance_of_zero(table):
     rows = [(1, f"2020-01-0{n}", "deposit", v) for n, v in enumerate([-5, -5, 3, 7, 0, -1], 1)]
     expected = [(1, "2020-01-01", "2020-01-04", -10), (1, "2020-01-06", None, -1)]
     assert_rows(balances.overdraft_spells(table("customer_transactions", rows)), expected)
+
+
+def test_the_region_summary_measures_merged_stays(nodes, regions):
+    north = (1, "north", 2, 2, 3, 17 / 3, 4, 7.6, 9.4)
+    south = (2, "south", 1, 1, 0, None, None, None, None)
+    assert_rows(stays.region_allocation_summary(nodes, regions), [north, south])
+
+
+def test_turnover_goes_to_the_node_of_the_day_even_after_the_stay_has_ended(table, txns, nodes):
+    more = [(1, "2020-01-20", "deposit", 8), (9, "2020-01-01", "withdrawal", -3)]
+    result = routing.node_turnover(txns.union(table("customer_transactions", more)), nodes)
+    expected = [
+        (1, 2, "2020-01-01", 1, 0, 100, 0),
+        (1, 1, "2020-01-01", 2, 0, 8, 30),
+        (None, None, "2020-01-01", 1, 1, 3, 0),
+        (1, 1, "2020-02-01", 1, 0, 0, 20),
+        (1, 2, "2020-03-01", 1, 1, 0, 40),
+    ]
+    assert_rows(result.where("month_start < '2020-04-01'"), expected)
+
+
+def test_exposure_carries_idle_accounts(txns):
+    expected = [
+        ("2020-01-01", 1, 0, 0, 70),
+        ("2020-02-01", 1, 0, 0, 50),
+        ("2020-03-01", 2, 1, 40, 50),
+        ("2020-04-01", 2, 1, 40, 55),
+    ]
+    assert_rows(balances.overdraft_exposure(txns.where("txn_date < '2021-01-01'")), expected)
+
+
+def test_interest_follows_each_days_sign_and_compounds_monthly(table):
+    rows = [
+        (1, "2020-01-22", "deposit", 36_500),
+        (1, "2020-03-31", "withdrawal", 73_000),
+        (2, "2020-03-31", "purchase", 10),
+        (2, None, "deposit", 999),
+    ]
+    # At 6% a year 36,500 earn 6 a day. March has 30 days at 36,734.29 and one at -36,265.71.
+    expected = [
+        (1, "2020-01-01", 60, 36_560),
+        (1, "2020-02-01", 174.29, 36_734.29),
+        (1, "2020-03-01", 163.27, -36_102.44),
+        (2, "2020-03-01", 0, -10),
+    ]
+    txns = table("customer_transactions", rows)
+    assert_rows(interest.monthly_interest(txns), expected)
+    half_a_cent = interest.monthly_interest(txns.where("customer_id = 2"), 0, "0.1825")
+    assert_rows(half_a_cent, [(2, "2020-03-01", -0.01, -10.01)])
+
+
+def test_the_oldest_money_is_spent_first_and_debts_are_repaid_in_order(table, txns):
+    more = [(2, "2020-03-10", "deposit", 15), (2, "2020-03-03", "purchase", -10)]
+    expected = [
+        (1, "2020-01-05", "2020-01-20", 30, 15),
+        (1, "2020-01-05", "2020-02-10", 20, 36),
+        (1, "2020-01-05", None, 50, None),
+        (1, "2020-04-01", None, 5, None),
+        (1, "2021-01-07", None, 50, None),
+        (2, "2020-03-03", "2020-03-03", 10, 0),
+        (2, "2020-03-10", "2020-03-03", 15, -7),
+        (2, None, "2020-03-03", 15, None),
+    ]
+    result = holdings.deposit_holding_periods(txns.union(table("customer_transactions", more)))
+    assert_rows(result, expected)

@@ -141,6 +141,18 @@ def test_a_key_that_holds_all_rows_is_spread_over_the_tasks(spark, small_tasks):
     assert largest_task_share(skew.annotate_by_key(rows, "k", ["day"], running_total, ["v"])) < 0.3
 
 
+def test_copies_of_a_row_stay_spread_among_many_heavy_keys(spark, small_tasks, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "LARGEST_GROUPS", 1)
+    key, day = "if(id % 3 = 0, NULL, id % 1201) AS k", "if(id % 3 = 0, 0, id % 7) AS day"
+    rows = spark.range(0, 210_000, 1, 8).selectExpr(key, day, "1 AS v")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = skew.annotate_by_key(rows, "k", ["day"], running_total, ["v"])
+        tasks = result.groupBy(F.spark_partition_id()).agg(F.count("total")).collect()
+        assert max(size for _, size in tasks) < 2 * 210_000 / len(tasks)
+        assert result.exceptAll(running_total(rows)).isEmpty() and result.count() == 210_000
+
+
 def test_events_get_the_latest_state_on_or_before_their_day(frame, either_plan):
     random = Random(2)
     states = [(key, day, f"{key}{day}") for key in "ab" for day in random.sample(DAYS[5:], 6)]
