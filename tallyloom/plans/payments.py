@@ -1,4 +1,4 @@
-"""The stored tables of the subscription service: payments and plan periods."""
+"""The stored tables of the subscription service: payments, earned revenue and plan periods."""
 
 from __future__ import annotations
 
@@ -8,15 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numbers import MONEY, total
+from tallyloom.functions.numbers import money_total
 from tallyloom.operators.joins import broadcast_if_small, join_null_safe
 from tallyloom.plans.outputs import claim_output, create_table
 from tallyloom.sources import schemas
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.sinks import AppendTable, UpsertTable
 from tallyloom.sources.tables import Tables
-from tallyloom.subscriptions import billing, history
-from tallyloom.subscriptions.terms import REPORT_YEAR
+from tallyloom.subscriptions import billing, history, recognition
+from tallyloom.subscriptions.terms import REPORT_YEAR, whole_year
 
 _INPUTS = (schemas.SUBSCRIPTIONS, schemas.PLANS)
 _LOG_SCHEMA = "customer_id bigint, plan_id bigint, start_date date"
@@ -26,20 +26,30 @@ _PAYMENT_SCHEMA = (
 )
 
 
-def _whole_year(year: int) -> tuple[date, date]:
-    return date(year, 1, 1), date(year, 12, 31)
-
-
 def payment_schedule(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Create the table ``payments_<year>`` from the plan log and read it back."""
     tables, name = Tables(spark, data_dir), f"payments_{year}"
     output = claim_output(tables, output_dir, name, *_INPUTS)
-    payments = billing.payment_schedule(tables.subscriptions, tables.plans, *_whole_year(year))
+    payments = billing.payment_schedule(tables.subscriptions, tables.plans, *whole_year(year))
     return create_table(output, name, payments)
 
 
+def revenue_recognition_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = REPORT_YEAR
+) -> DataFrame:
+    """Store what the year's payments earn month by month; report earned and deferred revenue.
+
+    The schedule becomes the table ``revenue_schedule_<year>``, from which the report is read.
+    """
+    tables, name = Tables(spark, data_dir), f"revenue_schedule_{year}"
+    output = claim_output(tables, output_dir, name, *_INPUTS)
+    payments = billing.counted_payments(tables.subscriptions, tables.plans, *whole_year(year))
+    schedule = create_table(output, name, recognition.earning_schedule(payments))
+    return recognition.recognised_revenue(schedule)
+
+
 def plan_periods_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -54,7 +64,7 @@ class PaymentTable:
 
     def __init__(self, folder: Folder, plans: DataFrame, year: int = REPORT_YEAR) -> None:
         self._plans = plans
-        self._period = _whole_year(year)
+        self._period = whole_year(year)
         self._log = AppendTable(folder / "plan_log", _LOG_SCHEMA)
         self._payments = UpsertTable(folder / "payments", _PAYMENT_SCHEMA, ["customer_id"])
 
@@ -84,21 +94,30 @@ class PaymentTable:
         return self._payments.read(delivery)
 
     def changes(self, delivery: int) -> DataFrame:
-        """Per customer, the payments ``delivery`` kept, removed and added, and the new total."""
-        before, after = self.read(delivery - 1), self.read(delivery)
-        old, new = F.col("old"), F.col("new")
-        kept = F.least(old, new)
-        return (
-            before.withColumn("is_new", F.lit(False))
+        """Per customer, the payments ``delivery`` kept, removed and added, and the new total.
+
+        Payments are compared only for the delivery's customers. All others' are merely added up.
+        """
+        key, old, new = ["customer_id"], F.col("old"), F.col("new")
+        affected = broadcast_if_small(self._payments.changed_keys(delivery).distinct())
+        stored, after = self.read(delivery - 1), self._payments.added_rows(delivery)
+        compared = (
+            join_null_safe(stored, affected, key, "semi")
+            .withColumn("is_new", F.lit(False))
             .unionByName(after.withColumn("is_new", F.lit(True)))
             .groupBy(*after.columns)
             .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+        )
+        untouched = join_null_safe(stored, affected, key, "anti")
+        kept = F.least(old, new)
+        return (
+            compared.unionByName(untouched.withColumns({"old": F.lit(1), "new": F.lit(1)}))
             .groupBy("customer_id")
             .agg(
                 F.sum(kept).alias("rows_kept"),
                 F.sum(old - kept).alias("rows_removed"),
                 F.sum(new - kept).alias("rows_added"),
-                total(F.col("amount") * new).cast(MONEY).alias("total_amount"),
+                money_total(F.col("amount") * new).alias("total_amount"),
             )
         )
 

@@ -87,6 +87,8 @@ def win_backs(subs: DataFrame, plans: DataFrame) -> DataFrame:
     """Per month and plan left: the churns, how many of them paid again later, and how soon.
 
     Churn rows in a row count as one churn. ``left_plan_id`` is null where a log begins with one.
+    A return counts once, for the first churn since the customer last paid; a second churn after a
+    further trial is listed as not won back.
     """
     backwards = Window.partitionBy("customer_id").orderBy(F.desc("start_date"))
     later_spells = backwards.rowsBetween(Window.unboundedPreceding, -1)
@@ -96,6 +98,8 @@ def win_backs(subs: DataFrame, plans: DataFrame) -> DataFrame:
         history.with_plan_name(history.plan_spells(subs), plans)
         .withColumns({"paid_again": paid_again, "left_plan_id": left_plan})
         .where(history.is_churn())
+        .withColumn("claimed", F.lead("paid_again").over(backwards))
+        .withColumn("paid_again", F.nullif("paid_again", "claimed"))
         .groupBy(month_start("start_date").alias("churn_month"), "left_plan_id")
         .agg(
             F.count("*").alias("churns"),

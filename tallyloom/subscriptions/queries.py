@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.tables import Tables
@@ -13,14 +16,18 @@ from tallyloom.subscriptions import (
     journeys,
     lifecycle,
     lifetime_value,
+    switches,
     upgrades,
 )
+from tallyloom.subscriptions.terms import REPORT_YEAR, YEAR_END, whole_year
 
 
-def customer_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plan history of the featured customers."""
+def customer_journeys(
+    spark: SparkSession, data_dir: str, customers: Sequence[int] = lifecycle.FEATURED_CUSTOMERS
+) -> DataFrame:
+    """The plan history of the given ``customers``."""
     tables = Tables(spark, data_dir)
-    return lifecycle.customer_journeys(tables.subscriptions, tables.plans)
+    return lifecycle.customer_journeys(tables.subscriptions, tables.plans, customers)
 
 
 def subscriber_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +40,12 @@ def trial_starts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.trial_starts_by_month(Tables(spark, data_dir).subscriptions)
 
 
-def plan_events_after_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_events_after_year(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
+) -> DataFrame:
     """The starts of each plan after the report year."""
     tables = Tables(spark, data_dir)
-    return lifecycle.plan_events_after_year(tables.subscriptions, tables.plans)
+    return lifecycle.plan_events_after_year(tables.subscriptions, tables.plans, year)
 
 
 def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,15 +66,15 @@ def post_trial_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.post_trial_conversion(tables.subscriptions, tables.plans)
 
 
-def plan_mix_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers per plan at the end of the report year."""
+def plan_mix_as_of(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
+    """Customers per plan on the day ``as_of``."""
     tables = Tables(spark, data_dir)
-    return lifecycle.plan_mix_as_of(tables.subscriptions, tables.plans)
+    return lifecycle.plan_mix_as_of(tables.subscriptions, tables.plans, as_of)
 
 
-def annual_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_upgrades(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The starts of the annual plan in the report year."""
-    return lifecycle.annual_upgrades(Tables(spark, data_dir).subscriptions)
+    return lifecycle.annual_upgrades(Tables(spark, data_dir).subscriptions, *whole_year(year))
 
 
 def avg_days_to_annual(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,33 +87,35 @@ def days_to_annual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return upgrades.days_to_annual_histogram(Tables(spark, data_dir).subscriptions)
 
 
-def plan_downgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_downgrades(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The pro monthly plans of the report year that were followed by basic monthly."""
-    return lifecycle.plan_downgrades(Tables(spark, data_dir).subscriptions)
+    return lifecycle.plan_downgrades(Tables(spark, data_dir).subscriptions, *whole_year(year))
 
 
-def payment_schedule_until_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_schedule_until_churn(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
+) -> DataFrame:
     """The report year's payments when churn stops billing."""
-    tables = Tables(spark, data_dir)
-    return billing.payment_schedule_until_churn(tables.subscriptions, tables.plans)
+    tables, period = Tables(spark, data_dir), whole_year(year)
+    return billing.payment_schedule_until_churn(tables.subscriptions, tables.plans, *period)
 
 
-def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Billed revenue per month and plan."""
-    tables = Tables(spark, data_dir)
-    return billing.monthly_revenue(tables.subscriptions, tables.plans)
+    tables, period = Tables(spark, data_dir), whole_year(year)
+    return billing.monthly_revenue(tables.subscriptions, tables.plans, *period)
 
 
-def payments_after_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_after_churn(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The customers who were billed while churned, and their refunds."""
-    tables = Tables(spark, data_dir)
-    return billing.payments_after_churn(tables.subscriptions, tables.plans)
+    tables, period = Tables(spark, data_dir), whole_year(year)
+    return billing.payments_after_churn(tables.subscriptions, tables.plans, *period)
 
 
-def renewal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The renewals and cash expected on each day after the report year."""
+def renewal_calendar(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
+    """The renewals and cash expected on each day of the year after ``as_of``."""
     tables = Tables(spark, data_dir)
-    return billing.renewal_calendar(tables.subscriptions, tables.plans)
+    return billing.renewal_calendar(tables.subscriptions, tables.plans, as_of)
 
 
 def recurring_revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,15 +168,21 @@ def win_backs(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.win_backs(tables.subscriptions, tables.plans)
 
 
+def plan_switch_churn_effect(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """Churn after a switch between paid plans, beside that of like customers who stayed."""
+    tables = Tables(spark, data_dir)
+    return switches.plan_switch_churn_effect(tables.subscriptions, tables.plans, days)
+
+
 def plan_mix_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan mix of the present customers over the next twelve months."""
     return forecast.plan_mix_forecast(Tables(spark, data_dir).subscriptions)
 
 
-def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each paying customer's chance of churning in the 90 days after the report year."""
+def churn_risk_scores(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
+    """Each paying customer's chance of churning in the 90 days after ``as_of``."""
     tables = Tables(spark, data_dir)
-    return churn_risk.churn_risk_scores(tables.subscriptions, tables.plans)
+    return churn_risk.churn_risk_scores(tables.subscriptions, tables.plans, as_of)
 
 
 def subscriber_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:

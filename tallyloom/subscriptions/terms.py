@@ -20,3 +20,8 @@ CHURN_NAME = "churn"
 REPORT_YEAR = 2020
 YEAR_START = date(REPORT_YEAR, 1, 1)
 YEAR_END = date(REPORT_YEAR, 12, 31)
+
+
+def whole_year(year: int) -> tuple[date, date]:
+    """The first and the last day of the year."""
+    return date(year, 1, 1), date(year, 12, 31)

@@ -5,7 +5,16 @@ from decimal import Decimal
 
 import pytest
 
-from tallyloom.subscriptions import billing, growth, journeys, lifecycle, upgrades
+from tallyloom.subscriptions import (
+    billing,
+    forecast,
+    growth,
+    journeys,
+    lifecycle,
+    recognition,
+    switches,
+    upgrades,
+)
 from tests.odd_tables import PLANS, odd_tables
 from tests.support import assert_rows, day, one_month_later
 
@@ -220,3 +229,107 @@ def test_survival_takes_only_a_later_row_as_the_exit(log, table):
 def test_paths_keep_the_highest_plan_of_a_day_and_skip_repeats(log):
     steps = [(0, "2020-01-01"), (1, "2020-01-08"), (12, "2020-01-08"), (12, "2020-03-01")]
     assert_rows(journeys.journey_paths(log({1: steps})), [("0>12", 2, 1, 7.0)])
+
+
+def test_a_return_is_credited_once_to_the_churn_that_ended_the_paying(log, plans):
+    steps = [(1, "2020-01-01"), (4, "2020-02-01"), (0, "2020-03-01"), (4, "2020-03-08")]
+    result = journeys.win_backs(log({1: [*steps, (2, "2020-04-01"), (4, "2020-05-01")]}), plans)
+    expected = [
+        ("2020-02-01", 1, 1, 1, 60),
+        ("2020-03-01", 0, 1, 0, None),
+        ("2020-05-01", 2, 1, 0, None),
+    ]
+    assert_rows(result, expected)
+
+
+@pytest.fixture(scope="module")
+def quarter(log):
+    """One customer upgrades, one churns, and one downgrades after starting a month later."""
+    return log(
+        {
+            1: [(0, "2020-10-01"), (1, "2020-10-08"), (2, "2020-11-20")],
+            2: [(0, "2020-10-05"), (1, "2020-10-08"), (4, "2020-12-02")],
+            3: [(2, "2020-11-01"), (1, "2020-12-15")],
+        }
+    )
+
+
+def test_monthly_revenue_counts_payments_payers_and_the_credit(quarter, plans):
+    expected = [
+        ("2020-10-01", 1, 2, 2, 21, 21),
+        ("2020-11-01", 1, 2, 2, 21, 42),
+        ("2020-12-01", 1, 2, 2, 21, 63),
+        ("2020-11-01", 2, 2, 2, 39.5, 39.5),
+        ("2020-12-01", 2, 2, 2, 50, 89.5),
+    ]
+    assert_rows(billing.monthly_revenue(quarter, plans).drop("plan_name"), expected)
+
+
+def test_recurring_revenue_moves_by_new_expanded_contracted_and_lost_plans(quarter, plans):
+    movements = [
+        ("2020-10-01", 252, 0, 0, 0, 252),
+        ("2020-11-01", 300, 174, 0, 0, 726),
+        ("2020-12-01", 0, 0, -174, -126, 426),
+    ]
+    scorecard = [
+        ("2020-10-01", 2, 252, 126, None, None),
+        ("2020-11-01", 3, 726, 242, 0, 169.0),
+        ("2020-12-01", 2, 426, 213, 33.3, 58.7),
+    ]
+    assert_rows(growth.recurring_revenue_movements(quarter, plans), movements)
+    assert_rows(growth.subscription_scorecard(quarter, plans), scorecard)
+
+
+def test_cohorts_are_followed_to_the_end_of_the_log(quarter):
+    october = [("2020-10-01", age, 2, left, 50 * left) for age, left in enumerate([2, 2, 1])]
+    november = [("2020-11-01", 0, 1, 1, 100), ("2020-11-01", 1, 1, 1, 100)]
+    assert_rows(growth.cohort_retention(quarter), october + november)
+
+
+def test_the_funnel_and_the_transitions_count_days_between_plans(quarter, plans):
+    assert_rows(journeys.trial_funnel(quarter, plans), [("2020-10-01", 2, 2, 0, 1, 5)])
+    expected = [
+        ("2020-10-01", 0, 1, 2, 2, 5),
+        ("2020-11-01", 1, 2, 1, 1, 43),
+        ("2020-12-01", 1, 4, 1, 1, 55),
+        ("2020-12-01", 2, 1, 1, 1, 44),
+    ]
+    assert_rows(journeys.plan_transitions(quarter), expected)
+
+
+def test_the_forecast_moves_customers_by_the_observed_shares(quarter):
+    # From basic, a third each stayed, upgraded and churned. From pro, half stayed and half fell.
+    first = [(1, 1, 5 / 6), (1, 2, 5 / 6), (1, 4, 4 / 3)]
+    second = [(2, 1, 25 / 36), (2, 2, 25 / 36), (2, 4, 29 / 18)]
+    assert_rows(forecast.plan_mix_forecast(quarter, months=2), first + second)
+
+
+def test_a_payment_is_earned_by_the_day_and_rounded_per_payment(log, plans):
+    # Twice 10.50 for the 31 days from December 31: 0.34 each on that day, the rest in January.
+    subs = log({1: [(1, "2020-12-31")] * 2, 2: [(3, "2020-02-29")]})
+    payments = billing.counted_payments(subs, plans)
+    report = recognition.recognised_revenue(recognition.earning_schedule(payments))
+    basic = [("2020-12-01", 1, 21, 0.68, 20.32), ("2021-01-01", 1, 0, 20.32, 0)]
+    assert_rows(report.where("plan_id = 1"), basic)
+    first, *between, last = report.where("plan_id = 3").sort("month_start").collect()
+    assert_rows([first], [("2020-02-01", 3, 240, 0.66, 239.34)])
+    assert_rows([last], [("2021-02-01", 3, 0, 17.75, 0)])
+    assert len(between) == 11
+
+
+def test_switches_are_compared_with_the_stays_of_their_own_stratum(log, plans):
+    basic, upgrade = (1, "2020-01-10"), (2, "2020-02-10")
+    subs = log(
+        {
+            1: [basic, upgrade, (4, "2020-05-29")],
+            2: [basic, upgrade, (4, "2020-05-30")],
+            3: [basic, (4, "2020-03-01")],
+            4: [basic, upgrade, (1, "2020-02-29")],
+            5: [basic],
+            6: [basic],
+            7: [(1, "2019-12-10"), upgrade],
+        }
+    )
+    assert_rows(switches.plan_switch_churn_effect(subs, plans), [(1, 2, 2, 50, 25)])
+    assert switches.plan_switch_churn_effect(subs, plans, days=91).first().churn_rate == 100
+    assert switches.plan_switch_churn_effect(subs, plans, days=92).isEmpty()
