@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +17,13 @@ from tallyloom.sources.folders import Folder, OutputConflictError
 from tallyloom.sources.schemas import SchemaError
 from tallyloom.sources.tables import Query
 
-_PARSERS = {int: int, str: str, date: date.fromisoformat}
+_PARSERS = {
+    int: int,
+    str: str,
+    date: date.fromisoformat,
+    Decimal: Decimal,
+    tuple: lambda text: tuple(map(int, text.split(","))),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -24,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         options = _options(QUERIES[arguments.name], arguments.set)
-    except ValueError as error:
+    except (ValueError, InvalidOperation) as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyloom").setLevel(logging.INFO)
@@ -47,7 +54,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--input", required=True, help="the folder of the input tables")
     parser.add_argument("--output", help="where to store the results")
     parser.add_argument(
-        "--set", action="append", default=[], metavar="KEY=VALUE", help="such as year=2021"
+        "--set",
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="such as year=2021, cutoff=2021-03-31 or customers=7,12",
     )
     parser.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
     return parser

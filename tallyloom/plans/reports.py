@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import inspect
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
@@ -14,23 +16,15 @@ from tallyloom.bank import queries as bank
 from tallyloom.plans.outputs import claim_output
 from tallyloom.plans.payments import payment_schedule
 from tallyloom.retail import queries as retail
+from tallyloom.retail import report as retail_report
+from tallyloom.retail.loyalty import PROMO_CUTOFF
 from tallyloom.sources import schemas
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.tables import Query, Tables
 from tallyloom.subscriptions import queries as subscriptions
+from tallyloom.subscriptions.lifecycle import FEATURED_CUSTOMERS
+from tallyloom.subscriptions.terms import REPORT_YEAR
 
-RETAIL_RESULTS = (
-    retail.customer_spend,
-    retail.customer_visits,
-    retail.first_purchases,
-    retail.top_products,
-    retail.favorite_products,
-    retail.first_purchase_after_joining,
-    retail.last_purchase_before_joining,
-    retail.pre_membership_spend,
-    retail.loyalty_points,
-    retail.promo_points,
-)
 SUBSCRIPTION_RESULTS = (
     subscriptions.customer_journeys,
     subscriptions.subscriber_count,
@@ -58,55 +52,85 @@ BANK_RESULTS = (
 )
 
 # Results are written side by side, so that one's small last stage does not idle the cluster.
-_CONCURRENT_RESULTS = 4
+_CONCURRENT_STEPS = 4
 
-Step = Callable[[], DataFrame]
+# A step stores some results, unless an earlier run has, and returns them by name.
+Step = Callable[[], dict[str, DataFrame]]
 
 
 def retail_report_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = PROMO_CUTOFF
 ) -> DataFrame:
     """Store the ten restaurant results and return their row counts.
 
-    It also defines the session's views ``ordered_sales``, ``popular_dish`` and ``points``.
+    Promotion points count through ``cutoff``. The job also defines the session's views
+    ``ordered_sales``, ``popular_dish`` and ``points``.
     """
-    inputs = (schemas.SALES, schemas.MENU, schemas.MEMBERS)
-    output = claim_output(Tables(spark, data_dir), output_dir, "retail_report", *inputs)
-    # The other two views are defined by first_purchases and loyalty_points, which read them.
-    retail.ranked_products_view(spark, data_dir)
-    return _run(spark, _storing(RETAIL_RESULTS, data_dir, output))
+    tables, inputs = Tables(spark, data_dir), (schemas.SALES, schemas.MENU, schemas.MEMBERS)
+    output = claim_output(tables, output_dir, "retail_report", *inputs, cutoff=cutoff)
+
+    def define_views() -> dict[str, DataFrame]:
+        retail.ranked_sales_view(spark, data_dir)
+        retail.ranked_products_view(spark, data_dir)
+        retail.product_points_view(spark, data_dir)
+        return {}
+
+    sections = retail_report.sections(tables.sales, tables.menu, tables.members, cutoff=cutoff)
+    return _run(spark, [*(partial(_store, output, *it) for it in sections.items()), define_views])
 
 
 def subscription_report_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = REPORT_YEAR,
+    customers: Sequence[int] = FEATURED_CUSTOMERS,
 ) -> DataFrame:
-    """Store the twelve subscription results and the year's payments; return their row counts."""
-    inputs = (schemas.SUBSCRIPTIONS, schemas.PLANS)
-    output = claim_output(Tables(spark, data_dir), output_dir, "subscription_report", *inputs)
-    payments = {"payment_schedule": partial(payment_schedule, spark, data_dir, output.path)}
-    return _run(spark, payments | _storing(SUBSCRIPTION_RESULTS, data_dir, output))
+    """Store the twelve subscription results and the year's payments; return their row counts.
+
+    The plan mix is that at the end of ``year``, and the journeys are those of ``customers``.
+    """
+    tables, inputs = Tables(spark, data_dir), (schemas.SUBSCRIPTIONS, schemas.PLANS)
+    parameters = {"year": year, "as_of": date(year, 12, 31), "customers": tuple(customers)}
+    output = claim_output(tables, output_dir, "subscription_report", *inputs, **parameters)
+
+    def store_payments() -> dict[str, DataFrame]:
+        return {"payment_schedule": payment_schedule(spark, data_dir, output.path, year)}
+
+    analyses = (_storing(query, data_dir, output, **parameters) for query in SUBSCRIPTION_RESULTS)
+    return _run(spark, [store_payments, *analyses])
 
 
 def bank_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the nine bank results and return their row counts."""
     inputs = (schemas.REGIONS, schemas.NODES, schemas.TRANSACTIONS)
     output = claim_output(Tables(spark, data_dir), output_dir, "bank_report", *inputs)
-    return _run(spark, _storing(BANK_RESULTS, data_dir, output))
+    return _run(spark, (_storing(query, data_dir, output) for query in BANK_RESULTS))
+
 
+def _storing(query: Query, data_dir: str, output: Folder, **parameters: object) -> Step:
+    """The step for one query, which gets those of the report's ``parameters`` that it takes."""
+    taken = inspect.signature(query).parameters
+    chosen = {name: value for name, value in parameters.items() if name in taken}
+    run = partial(query, output.spark, data_dir, **chosen)
+    return partial(_store, output, [query.__name__], lambda: [run()])
 
-def _storing(results: tuple[Query, ...], data_dir: str, output: Folder) -> dict[str, Step]:
-    def store(query: Query) -> DataFrame:
-        return (output / query.__name__).store(query(output.spark, data_dir))
 
-    return {query.__name__: partial(store, query) for query in results}
+def _store(
+    output: Folder, names: Sequence[str], compute: Callable[[], Sequence[DataFrame]]
+) -> dict[str, DataFrame]:
+    if all((output / name).is_published() for name in names):
+        return {name: output.spark.read.parquet((output / name).path) for name in names}
+    return {name: (output / name).store(rows) for name, rows in zip(names, compute(), strict=True)}
 
 
-def _run(spark: SparkSession, steps: Mapping[str, Step]) -> DataFrame:
+def _run(spark: SparkSession, steps: Iterable[Step]) -> DataFrame:
     in_callers_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(_CONCURRENT_RESULTS) as pool:
-        stored = {name: pool.submit(in_callers_job_group(step)) for name, step in steps.items()}
+    with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
+        stored = [pool.submit(in_callers_job_group(step)) for step in steps]
     counts = (
-        rows.result().agg(F.lit(name).alias("result_name"), F.count("*").alias("row_count"))
-        for name, rows in stored.items()
+        rows.agg(F.lit(name).alias("result_name"), F.count("*").alias("row_count"))
+        for step in stored
+        for name, rows in step.result().items()
     )
     return reduce(DataFrame.union, counts)

@@ -1,13 +1,19 @@
 """The batch jobs: what they store, and that stops and second runs do no harm."""
 
+from decimal import Decimal
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyloom import cli
+from tallyloom.catalog import JOBS, QUERIES
 from tallyloom.definitions import definition
+from tallyloom.operators import joins
 from tallyloom.operators.skew import ROWS_PER_KEY_SETTING
 from tallyloom.plans import ledger, payments, reports
+from tallyloom.retail import report as retail_report
 from tallyloom.sources.folders import Folder, OutputConflictError
 from tallyloom.sources.schemas import SchemaError
 from tallyloom.sources.tables import Tables
@@ -18,11 +24,16 @@ from tests.support import (
     assert_rows,
     configured,
     deliver,
+    miswrite,
     run_sql,
     stored_files,
     write_tables,
 )
 
+# Stored like the declared types, so Spark alone would read them as 10000 and the year 57276.
+DECIMAL_AMOUNT = pa.array([Decimal("100.00")], pa.decimal128(12, 2))
+INTEGER_DATE = pa.array([20200205], pa.int32())
+
 
 def test_a_stopped_report_resumes_and_keeps_finished_results(spark, odd_dir, tmp_path, stop_at):
     stop_at("closing_balances")
@@ -48,6 +59,19 @@ def test_a_second_run_stores_nothing_new_but_defines_the_views(spark, odd_dir, t
     assert_matches_definition(session.table("points"), "product_points_view", odd_dir)
 
 
+def test_a_report_stopped_within_a_shared_pass_stores_every_result_right(
+    spark, odd_dir, tmp_path, stop_at
+):
+    stop_at("loyalty_points")
+    with pytest.raises(InterruptedError):
+        reports.retail_report_job(spark, odd_dir, str(tmp_path))
+    finished = stored_files(tmp_path)
+    reports.retail_report_job(spark, odd_dir, str(tmp_path))
+    assert finished.items() < stored_files(tmp_path).items()
+    for name in retail_report.RESULTS:
+        assert_matches_definition(spark.read.parquet(str(tmp_path / name)), name, odd_dir)
+
+
 def test_the_payments_table_is_never_appended_to(spark, odd_dir, tmp_path):
     for _ in range(2):
         payments.payment_schedule(spark, odd_dir, str(tmp_path))
@@ -72,6 +96,27 @@ def test_a_wrong_schema_stops_a_report_before_it_writes(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "column", "values"),
+    [
+        ("ledger_load", "customer_transactions", "txn_amount", DECIMAL_AMOUNT),
+        ("bank_report_job", "customer_transactions", "txn_amount", DECIMAL_AMOUNT),
+        ("stream_account_balances", "customer_transactions", "txn_amount", DECIMAL_AMOUNT),
+        ("retail_report_job", "menu_sales", "order_date", INTEGER_DATE),
+        ("subscription_report_job", "subscriptions", "start_date", INTEGER_DATE),
+        ("input_quality_report", "menu", "product_id", None),
+    ],
+)
+def test_a_later_file_of_another_layout_stops_a_job_before_it_writes(
+    spark, tmp_path, name, table, column, values
+):
+    data_dir = write_tables(tmp_path / "in", {})
+    miswrite(deliver(tmp_path / "in", table, odd_tables(seed=1)[table][:1]), column, values)
+    with pytest.raises(SchemaError, match=f"{column} is .*part-001"):
+        QUERIES[name](spark, data_dir, *([str(tmp_path / "out")] if name in JOBS else []))
+    assert not (tmp_path / "out").exists()
+
+
 def test_deliveries_in_any_order_of_dates_add_up_to_the_whole_schedule(
     spark, odd_dir, tmp_path, stop_at
 ):
@@ -107,7 +152,12 @@ def test_the_ledger_is_split_by_month_and_loads_deliveries_once(spark, odd_dir,
     assert summary.agg(F.sum("row_count")).first()[0] == len(delivered) + 50
 
 
-def test_statements_are_sorted_across_the_exported_files(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_statements_are_sorted_across_the_exported_files(
+    spark, odd_dir, tmp_path, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "LARGEST_GROUPS", 3)
     with configured(spark, {ROWS_PER_KEY_SETTING: 25}):
         ledger.account_statements(spark, odd_dir, str(tmp_path), rows_per_file=100)
     files = sorted(stored_files(tmp_path))
@@ -137,6 +187,23 @@ def test_the_command_line_passes_typed_parameters(spark, odd_dir, tmp_path):
             cli.main([*arguments, mistake])
 
 
+def test_the_reports_take_another_year_other_customers_and_another_cutoff(spark, odd_dir, tmp_path):
+    folders = ["--input", odd_dir, "--output", str(tmp_path)]
+    cli.main(["subscription_report_job", *folders, "--set", "year=2021", "--set", "customers=5,6"])
+    cli.main(["retail_report_job", *folders, "--set", "cutoff=2020-06-30"])
+    for name in ("plan_events_after_year", "plan_mix_as_of", "annual_upgrades", "plan_downgrades"):
+        a_year_later = definition(name).replace("2021", "2022").replace("2020", "2021")
+        expected = run_sql(odd_dir, a_year_later)[1]
+        assert expected != run_sql(odd_dir, definition(name))[1]
+        assert_rows(spark.read.parquet(str(tmp_path / name)), expected)
+    expected = run_sql(odd_dir, definition("promo_points").replace("2021-01-31", "2020-06-30"))[1]
+    assert_rows(spark.read.parquet(str(tmp_path / "promo_points")), expected)
+    journeys = spark.read.parquet(str(tmp_path / "customer_journeys")).collect()
+    assert {row.customer_id for row in journeys} == {5, 6} and (tmp_path / "payments_2021").is_dir()
+    with pytest.raises(SystemExit, match="other inputs"):
+        cli.main(["subscription_report_job", *folders])
+
+
 def test_the_command_line_lists_what_it_can_run(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -1,4 +1,4 @@
-"""No analysis shuffles the raw rows of a busy customer, which would end up in a single task."""
+"""No analysis or job shuffles the raw rows of a busy customer, which would end up in one task."""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -6,14 +6,17 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyloom.catalog import ANALYSES, DRILLDOWNS
+from tallyloom.catalog import QUERIES
 from tallyloom.operators.skew import ROWS_PER_KEY_SETTING
+from tallyloom.sources.folders import Folder
 from tallyloom.sources.schemas import FACT_TABLES
 from tallyloom.sources.tables import Tables
 from tests.support import configured, physical_plan
 
 FACT_SCAN = re.compile(rf"FileScan .*/({'|'.join(FACT_TABLES)})\.parquet")
-BOUNDS_A_KEY = re.compile(r"Aggregate\(|Filter .*NOT \(?customer_id|rangepartitioning\(.*_origin")
+BOUNDS_A_KEY = re.compile(
+    r"Aggregate\(|Filter .*NOT \(?customer_id|rangepartitioning\(.*(_origin|part#)"
+)
 SETTINGS = {
     ROWS_PER_KEY_SETTING: 25,
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -44,14 +47,19 @@ def test_a_plain_window_over_a_fact_table_is_noticed(spark, odd_dir):
 
 def test_facts_are_aggregated_or_split_before_any_shuffle(spark, odd_dir, monkeypatch):
     frame_type = type(spark.range(0))
-    checkpoint, intermediate = frame_type.checkpoint, []
+    checkpoint, publish, intermediate = frame_type.checkpoint, Folder.publish, []
 
     def recording(rows):
         intermediate.append(rows)
         return checkpoint(rows)
 
+    def publishing(folder, rows, *arguments):
+        intermediate.append(rows)
+        publish(folder, rows, *arguments)
+
     monkeypatch.setattr(frame_type, "checkpoint", recording)
-    queries = ANALYSES | DRILLDOWNS
+    monkeypatch.setattr(Folder, "publish", publishing)
+    queries = {name: query for name, query in QUERIES.items() if not name.startswith("stream_")}
     with configured(spark, SETTINGS), ThreadPoolExecutor(6) as pool:
         results = list(pool.map(lambda query: query(spark, odd_dir), queries.values()))
         assert [name for name, rows in zip(queries, results) if shuffles_raw_facts(rows)] == []
