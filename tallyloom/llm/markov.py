@@ -138,6 +138,8 @@ def _identifiers(number: Column) -> list[Column]:
         F.concat(first, joiner, second, joiner, third),
         F.upper(F.concat_ws("_", second, third)),
         F.pmod(F.xxhash64(number), F.lit(10**16)).cast("string"),
+        # Rules and placeholders repeat one character.
+        F.repeat(F.substr(F.lit(ALPHABET), (number % len(ALPHABET) + 1).cast("int"), F.lit(1)), 3),
         F.format_string("%d-%02d-%02d", 1970 + number % 61, 1 + number % 12, 1 + number % 29),
     ]
 
