@@ -3,10 +3,3 @@
 Every operator takes a DataFrame of documents, with a long ``doc_id`` and a string ``text``. A null
 text counts as an empty one throughout. Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task functions travel with their jobs, so the executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

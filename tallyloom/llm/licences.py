@@ -78,7 +78,7 @@ class Matcher:
         places = defaultdict(list)
         for at in compress(count(), map(self._holders.__contains__, pairwise(words))):
             places[words[at], words[at + 1]].append(at)
-        passages = [it for number in self.candidates(places) for it in self._passages(number, places)]
+        passages = [it for each in self.candidates(places) for it in self._passages(each, places)]
         if not passages:
             return []
         spans, is_taken = [word.span() for word in TERM.finditer(content)], bytearray(len(words))

@@ -135,7 +135,8 @@ def _expected_tokens(memberships: DataFrame, descent: Descent, domains: int) ->
             tokens = (descent.rates(posteriors) * batch["tokens"].to_numpy()) @ posteriors
             yield pa.record_batch({"domain": np.arange(domains), "tokens": tokens})
 
-    sums = memberships.select("tokens", "posteriors").mapInArrow(add_up, "domain long, tokens double")
+    inputs = memberships.select("tokens", "posteriors")
+    sums = inputs.mapInArrow(add_up, "domain long, tokens double")
     # Decimals add up to the same in any order, so a second run fits the very same rates.
     sums = dict(sums.groupBy("domain").agg(F.sum(F.col("tokens").cast("decimal(28,6)"))).collect())
     return np.array([float(sums.get(domain, 0)) for domain in range(domains)])

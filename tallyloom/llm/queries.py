@@ -87,7 +87,8 @@ def licence_report(spark: SparkSession, data_dir: str, threshold: float = 0.85)
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, radius: int = 3) -> DataFrame:
     """Every document's SimHash, and the smallest id in its group of near duplicates."""
-    groups = simhash.near_duplicates(read_documents(spark, data_dir), simhash.SimHash(radius=radius))
+    settings = simhash.SimHash(radius=radius)
+    groups = simhash.near_duplicates(read_documents(spark, data_dir), settings)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
@@ -144,7 +145,9 @@ def mixing_rates(spark: SparkSession, data_dir: str, max_rate: float = 4.0) -> D
     )
 
 
-def similar_documents(spark: SparkSession, data_dir: str, k: int = 10, every: int = 20) -> DataFrame:
+def similar_documents(
+    spark: SparkSession, data_dir: str, k: int = 10, every: int = 20
+) -> DataFrame:
     """For each document whose id is divisible by ``every``, the best ``k`` of all by BM25."""
     documents = read_documents(spark, data_dir)
     asking = documents.where(F.col("doc_id") % every == 0)
