@@ -4,7 +4,8 @@ Each window of consecutive words gets a Rabin-Karp hash, and Spark groups the ha
 that are counted one by one. There are about as many windows as words, so they are shuffled in
 packets rather than as rows. Where the buckets are too many for packets to stay large, they are
 reached in several steps. Every step passes on only the earliest window of a hash, so a passage that
-a third of the corpus shares weighs no more on its bucket than one copy from each sender.
+a third of the corpus shares weighs no more on its bucket than one copy from each sender. The
+repeats travel back in the same way, by document, and are merged into intervals there.
 
 Two windows count as equal if both a 64-bit hash and the independent hash that picks the bucket
 agree. Buckets keep their size as the corpus grows, so the chance that a window is taken for another
@@ -14,16 +15,16 @@ stays near 1e-13.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyloom.llm.corpus import doc_id, shuffle_partitions, text_batches, text_slices, utf8_text
-from tallyloom.llm.windows import WINDOW, deal, pack, split_repeats, unpack, windows_of
+from tallyloom.llm.windows import WINDOW, deal, homeward, pack, split_repeats, unpack, windows_of
 from tallyloom.sources.scratch import checkpointed
 
 _BATCH_BYTES = 4 << 20
@@ -58,24 +59,39 @@ def repeated_intervals(
     ids = checkpointed(ids)
     words = (ids.agg(F.sum("bytes")).first()[0] or 0) / _BYTES_PER_WORD
     buckets = max(math.ceil(words / bucket_size), min(shuffle_partitions(texts), max_fan_out))
-    return (
-        _repeated_windows(texts, window, buckets, max_fan_out)
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
-        .join(ids.where("is_ambiguous").hint("shuffle_hash"), "doc_id", "anti")
-        .select("doc_id", _merged(F.col("starts"), window).alias("removed"))
-    )
+    intervals = _intervals(texts, window, buckets, max_fan_out)
+    return intervals.join(ids.where("is_ambiguous"), "doc_id", "anti")
 
 
-def _repeated_windows(texts: DataFrame, window: int, buckets: int, max_fan_out: int) -> DataFrame:
-    """``doc_id`` and ``starts`` of the repeated windows, in any number of rows per document."""
+def _intervals(texts: DataFrame, window: int, buckets: int, max_fan_out: int) -> DataFrame:
+    """Deal the windows into buckets by hash, and the repeats among them back by document."""
     shuffles = next(steps for steps in count(1) if max_fan_out**steps >= buckets)
     fan_out = min(math.ceil(buckets ** (1 / shuffles)), max_fan_out)
+    buckets = fan_out**shuffles
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, content in text_batches(batches, _BATCH_BYTES):
-            windows = windows_of(batch["doc_id"].to_numpy(), content, window, fan_out**shuffles)
-            yield from _packets(windows, 0, fan_out)
+            windows = windows_of(batch["doc_id"].to_numpy(), content, window, buckets)
+            yield from _sifted(windows, 0, fan_out)
+
+    def count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
+        for batch in batches:
+            settled = _unpacked([_where_settled(batch, True)])
+            yield from _dealt(homeward(settled, buckets), 0, fan_out)
+            pending.append(_where_settled(batch, False))
+        yield from _dealt(homeward(split_repeats(_unpacked(pending))[1], buckets), 0, fan_out)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _merged(_unpacked(list(batches)), window)
+
+    by_hash = _gathered(texts.mapInArrow(send, _PACKETS), _sifted, fan_out, shuffles)
+    by_document = _gathered(by_hash.applyInArrow(count_bucket, _PACKETS), _dealt, fan_out, shuffles)
+    return by_document.applyInArrow(merge, f"doc_id long, removed {_INTERVALS}")
+
+
+def _gathered(packets: DataFrame, forward: Callable, fan_out: int, shuffles: int) -> GroupedData:
+    """The packets by final bucket. Between shuffles, ``forward`` deals a bucket into its parts."""
 
     def relay(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -84,26 +100,30 @@ def _repeated_windows(texts: DataFrame, window: int, buckets: int, max_fan_out:
         for batch in batches:
             yield _where_settled(batch, True)
             pending.append(_where_settled(batch, False))
-        yield from _packets(_unpacked(pending), key[0].as_py(), fan_out)
+        yield from forward(_unpacked(pending), key[0].as_py(), fan_out)
 
-    packets = texts.mapInArrow(send, _PACKETS)
     for remaining in range(shuffles - 1, 0, -1):
         # A coarse bucket is worked on in as many lanes as it has final buckets.
         lanes = packets.withColumn("lane", F.pmod(F.xxhash64("windows"), F.lit(fan_out**remaining)))
         packets = lanes.groupBy("bucket", "lane").applyInArrow(relay, _PACKETS)
-    return packets.groupBy("bucket").applyInArrow(_count_bucket, "doc_id long, starts array<int>")
+    return packets.groupBy("bucket")
+
+
+def _dealt(windows: np.ndarray, bucket: int, fan_out: int) -> Iterator[pa.RecordBatch]:
+    """One packet for each part of ``bucket`` that the windows are routed to."""
+    parts = deal(windows, fan_out)
+    if rows := [(bucket * fan_out + digit, False, len(part), pack(part)) for digit, part in parts]:
+        yield pa.record_batch(list(map(list, zip(*rows))), _PACKET_COLUMNS)
 
 
-def _packets(windows: np.ndarray, bucket: int, fan_out: int) -> Iterator[pa.RecordBatch]:
-    """Settle the repeats among ``windows`` and address the rest to the parts of ``bucket``."""
+def _sifted(windows: np.ndarray, bucket: int, fan_out: int) -> Iterator[pa.RecordBatch]:
+    """Deal only the earliest window of each hash, and settle the others."""
     earliest, repeats = split_repeats(windows)
-    parts = [(digit, False, part) for digit, part in deal(earliest, fan_out)]
+    yield from _dealt(earliest, bucket, fan_out)
     if len(repeats):
-        repeats = repeats.take(np.lexsort([repeats["start"], repeats["doc_id"]]))
-        parts.append((int(repeats["doc_id"].sum()) % fan_out, True, repeats))
-    rows = [(bucket * fan_out + digit, done, len(part), pack(part)) for digit, done, part in parts]
-    if rows:
-        yield pa.record_batch(list(map(list, zip(*rows))), _PACKET_COLUMNS)
+        anywhere = bucket * fan_out + int(repeats["doc_id"].sum()) % fan_out
+        packet = [anywhere], [True], [len(repeats)], [pack(homeward(repeats, 1))]
+        yield pa.record_batch(list(packet), _PACKET_COLUMNS)
 
 
 def _where_settled(packets: pa.RecordBatch, settled: bool) -> pa.RecordBatch:
@@ -120,32 +140,17 @@ def _unpacked(batches: list[pa.RecordBatch]) -> np.ndarray:
     return windows
 
 
-def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending = []
-    for batch in batches:
-        yield _by_document(_unpacked([_where_settled(batch, True)]))
-        pending.append(_where_settled(batch, False))
-    yield _by_document(split_repeats(_unpacked(pending))[1])
-
-
-def _by_document(windows: np.ndarray) -> pa.RecordBatch:
-    windows = windows.take(np.argsort(windows["doc_id"], kind="stable"))
-    ids, firsts = np.unique(windows["doc_id"], return_index=True)
-    starts = pa.ListArray.from_arrays(np.append(firsts, len(windows)), windows["start"].copy())
-    return pa.record_batch({"doc_id": ids, "starts": starts})
-
-
-def _merged(starts: Column, window: int) -> Column:
-    """Sorted window starts as intervals, with windows that overlap or touch in the same one."""
-
-    def has_gap(before: Column, after: Column) -> Column:
-        return F.coalesce(after - before > window, F.lit(True))
-
-    firsts = F.filter(starts, lambda start, at: has_gap(F.get(starts, at - 1), start))
-    lasts = F.filter(starts, lambda start, at: has_gap(start, F.get(starts, at + 1)))
-    return F.zip_with(
-        firsts, lasts, lambda a, b: F.struct(a.alias("start"), (b + window).alias("end"))
-    )
+def _merged(repeats: np.ndarray, window: int) -> pa.RecordBatch:
+    """Each document's intervals, with windows that overlap or touch in the same one."""
+    order = np.lexsort([repeats["start"], repeats["doc_id"]])
+    ids, starts = repeats["doc_id"][order], repeats["start"][order]
+    is_gap = (ids[1:] != ids[:-1]) | (np.diff(starts) > window)
+    opens, closes = np.append(True, is_gap), np.append(is_gap, True)
+    sides = starts[opens], starts[closes] + window
+    intervals = pa.StructArray.from_arrays(sides, ["start", "end"])
+    ids, firsts = np.unique(ids[opens], return_index=True)
+    removed = pa.ListArray.from_arrays(np.append(firsts, len(intervals)), intervals)
+    return pa.record_batch({"doc_id": ids, "removed": removed})
 
 
 def remove_repeats(documents: DataFrame, window: int = 20, **sizing: int) -> DataFrame:
@@ -178,7 +183,7 @@ def _cut_texts(texts: pa.Array, removed: pa.Array) -> pa.Array:
 
 
 def _cut(text: bytes, edges: np.ndarray, intervals: list[dict[str, int]]) -> bytes:
-    """Drop each interval and the white space after it; ``edges`` alternates word starts and ends."""
+    """Drop each interval and the white space after it. ``edges`` has the words' starts and ends."""
     starts = np.append(edges[::2], len(text))
     cuts = [0, *(starts[it[side]] for it in intervals for side in ("start", "end")), len(text)]
     return b"".join(text[first:stop] for first, stop in zip(cuts[::2], cuts[1::2]))

@@ -65,6 +65,14 @@ def _changes(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def homeward(repeats: np.ndarray, buckets: int) -> np.ndarray:
+    """The repeats without their hashes, in order, and routed to one of ``buckets`` by document."""
+    repeats = repeats.take(np.lexsort([repeats["start"], repeats["doc_id"]]))
+    repeats["hash"] = 0
+    repeats["route"] = (repeats["doc_id"].astype(np.uint64) * _ROUTE_BASE >> 24) % buckets
+    return repeats
+
+
 def deal(windows: np.ndarray, fan_out: int) -> Iterator[tuple[int, np.ndarray]]:
     """Group the windows by the next digit of their route, which is then used up."""
     digits = (windows["route"] % fan_out).astype(np.uint16)
