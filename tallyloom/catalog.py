@@ -16,7 +16,7 @@ from tallyloom.streaming import queries as streaming
 from tallyloom.subscriptions import queries as subscriptions
 
 
-def _queries_in(*modules: ModuleType) -> dict[str, Query]:
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
     """The modules' own public functions that start with the parameters of a ``Query``."""
     return {
         name: function
@@ -29,7 +29,7 @@ def _queries_in(*modules: ModuleType) -> dict[str, Query]:
     }
 
 
-ANALYSES = _queries_in(retail, subscriptions, bank, quality)
-DRILLDOWNS = _queries_in(retail_drilldowns, subscription_drilldowns, bank_drilldowns)
-JOBS = _queries_in(reports, revenue, payments, ledger, streaming)
+ANALYSES = queries_in(retail, subscriptions, bank, quality)
+DRILLDOWNS = queries_in(retail_drilldowns, subscription_drilldowns, bank_drilldowns)
+JOBS = queries_in(reports, revenue, payments, ledger, streaming)
 QUERIES = JOBS | ANALYSES | DRILLDOWNS

@@ -5,13 +5,13 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame
 
-from tallyloom.catalog import JOBS, QUERIES
+from tallyloom.catalog import QUERIES
 from tallyloom.session import build_session
 from tallyloom.sources.folders import Folder, OutputConflictError
 from tallyloom.sources.schemas import SchemaError
@@ -19,6 +19,7 @@ from tallyloom.sources.tables import Query
 
 _PARSERS = {
     int: int,
+    float: float,
     str: str,
     date: date.fromisoformat,
     Decimal: Decimal,
@@ -26,31 +27,33 @@ _PARSERS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, queries: Mapping[str, Query] = QUERIES) -> None:
+    """Run one of the ``queries`` as the arguments say."""
+    parser = _parser(queries)
     arguments = parser.parse_args(argv)
+    query = queries[arguments.name]
     try:
-        options = _options(QUERIES[arguments.name], arguments.set)
+        options = _options(query, arguments.set)
     except (ValueError, InvalidOperation) as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyloom").setLevel(logging.INFO)
     try:
-        result = _run(arguments.name, arguments.input, arguments.output, options)
+        result = _run(query, arguments.input, arguments.output, options)
     except (FileNotFoundError, OutputConflictError, SchemaError) as error:
         raise SystemExit(f"tallyloom: {error}") from error
     result.show(arguments.show, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    names = [f"  {name:34}{query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()]
+def _parser(queries: Mapping[str, Query]) -> argparse.ArgumentParser:
+    names = [f"  {name:34}{query.__doc__.splitlines()[0]}" for name, query in queries.items()]
     parser = argparse.ArgumentParser(
         prog="tallyloom",
         description="Run an analysis or a job over a folder of input tables.",
         epilog="\n".join(["names:", *names]).replace("``", ""),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the names below")
+    parser.add_argument("name", choices=queries, metavar="NAME", help="one of the names below")
     parser.add_argument("--input", required=True, help="the folder of the input tables")
     parser.add_argument("--output", help="where to store the results")
     parser.add_argument(
@@ -80,9 +83,9 @@ def _options(query: Query, settings: Sequence[str]) -> dict[str, object]:
     return options
 
 
-def _run(name: str, data_dir: str, output_dir: str | None, options: dict[str, object]) -> DataFrame:
-    spark, query = build_session(), QUERIES[name]
-    if name in JOBS:
+def _run(query: Query, data_dir: str, output_dir: str | None, options: Mapping) -> DataFrame:
+    spark = build_session()
+    if "output_dir" in inspect.signature(query).parameters:
         return query(spark, data_dir, output_dir, **options)
     if output_dir is None:
         return query(spark, data_dir, **options)
