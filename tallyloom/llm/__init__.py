@@ -1,5 +1,9 @@
 """Preparing text corpora for the training of language models.
 
 Every operator takes a DataFrame of documents, with a long ``doc_id`` and a string ``text``. A null
-text counts as an empty one throughout. Nothing else in the library depends on this package.
+text counts as an empty one throughout, and texts of any length are read whole. An empty table gives
+an empty result. Further columns never disturb an operator, whatever their names: it either passes
+them on or leaves them out, and replaces only those that its docstring names as its results.
+
+Nothing else in the library depends on this package.
 """

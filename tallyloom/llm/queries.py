@@ -161,11 +161,13 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return imatch.fingerprints(documents, imatch.build_lexicon(documents))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, capacity: int = 1024) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, capacity: int = 1024, tokenizer_file: str = ""
+) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with its checksum."""
-    return piece_manifest(
-        packing.pack(read_documents(spark, data_dir), standard_tokenizer(), capacity)
-    ).drop("ids")
+    documents = read_documents(spark, data_dir)
+    pieces = packing.pack(documents, tokenizer_file or standard_tokenizer(), capacity)
+    return piece_manifest(pieces).drop("ids")
 
 
 def piece_manifest(pieces: DataFrame) -> DataFrame:
