@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return documents again.
+input tables. All but the last return documents again, with any further columns as they were,
+whatever their names. Texts of any length are read whole, a null text counts as an empty one, and an
+empty table gives an empty result.
+
+    python corpus_pipeline.py run --input DIR --output DIR
 """
 
 from __future__ import annotations
@@ -9,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom import cli
 from tallyloom.llm import markov, mixing, packing, quality, queries, secret_scan, simhash
 from tallyloom.llm.corpus import read_documents, read_labels
 from tallyloom.sources.folders import Folder
@@ -17,29 +22,45 @@ from tallyloom.sources.tables import Tables
 
 
 def drop_low_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that a classifier, fitted on the labelled ones among them, accepts."""
+    """Keep the documents that a classifier, fitted on the labelled ones among them, accepts.
+
+    Only the text decides, so copies of a row share its fate. Without labels, all documents stay.
+    """
     model = queries.quality_model(documents, read_labels(spark, data_dir))
     return quality.keep_good(documents, model)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that SimHash links."""
+    """Keep the document with the smallest id of each group that SimHash links.
+
+    Repeated rows leave one row, and so do all texts without words. A null id counts as the largest.
+    """
     return simhash.deduplicate(documents)
 
 
 def mask_secrets(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Mask the secrets in the texts, and count their characters anew."""
+    """Mask the secrets in the texts, and count their characters anew.
+
+    Every row stays. A null text stays null, and its ``n_chars`` is null.
+    """
     masked = secret_scan.redact(documents, markov.fit(markov.labelled_samples(documents)))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_languages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Thin the languages that exceed their target weights. No document is repeated."""
+    """Thin the languages that exceed their target weights. No document is repeated.
+
+    Languages are learnt from the rows that have an id and a ``lang``, and then told from the text
+    alone. Without such rows, all documents stay. Copies of a row share its fate.
+    """
     return mixing.resample(documents, queries.language_mixture(documents, max_rate=1.0))
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the documents, and return their pieces with ids and places in the sequences."""
+    """Tokenise the documents, and return their pieces with ids and places in the sequences.
+
+    Every row is packed, a null or empty text as the end mark alone.
+    """
     return queries.piece_manifest(packing.pack(documents, queries.standard_tokenizer()))
 
 
@@ -53,7 +74,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``, storing each one's result as Parquet.
+    """Apply the stages to the folder's documents, storing each one's result as Parquet.
 
     Started again with the same ``output_dir``, it continues after the last stage that was stored.
     """
@@ -66,3 +87,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             result.publish(stage(spark, rows, sf_dir))
         rows = spark.read.parquet(result.path)
     return rows
+
+
+if __name__ == "__main__":
+    cli.main(queries={"run": run})
