@@ -3,28 +3,40 @@
 Each task indexes the documents that it reads, so no text or posting is shuffled. Spark adds up the
 shards' statistics and weighs the queries' terms by them. Every shard then finds its own best ``k``
 by block-max WAND, and since all score alike, the best ``k`` of those are the best of the corpus.
+
+The shards are searched in waves of growing size. The k-th best score of the waves so far is where
+the pruning of the next one starts, so a wave reports a few times ``k`` hits per query however many
+shards it has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import count, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyloom.functions.numbers import total
 from tallyloom.llm.corpus import doc_id, text_batches, utf8_text
-from tallyloom.llm.wand import MAX_DOCUMENTS, Searcher, Shard, bag_of, invert
-from tallyloom.sources.scratch import checkpointed, temporary_table
+from tallyloom.llm.wand import MAX_DOCUMENTS, Queries, Searcher, Shard, bag_of, invert
+from tallyloom.llm.words import owners_of
+from tallyloom.operators.joins import join_null_safe
+from tallyloom.sources.scratch import checkpointed, read_blocks, temporary_table
 
 _LISTS = ("doc_ids", "lengths", "terms", "list_sizes")
 _PACKED = {"postings": np.dtype("<u2"), "counts": np.dtype("<i4")}
-_INDEX = pa.schema(dict.fromkeys(_LISTS, pa.list_(pa.int64())) | dict.fromkeys(_PACKED, pa.binary()))
+_INDEX = pa.schema(
+    dict.fromkeys(_LISTS, pa.list_(pa.int64())) | dict.fromkeys(_PACKED, pa.binary())
+)
+_HITS = "query_id long, doc_id long, score double"
 _QUERIES_PER_BLOCK = 512
+_FIRST_WAVE, _WAVE_GROWTH = 2, 4
 
 
 def build_index(documents: DataFrame, shard_size: int = 3_000_000) -> DataFrame:
@@ -85,19 +97,34 @@ def search(
     """
     if k < 1 or k1 < 0 or not 0 <= b <= 1:
         raise ValueError("k must be positive, k1 not negative and b between 0 and 1")
-    lengths = index.select(F.explode("lengths").alias("length"))
-    documents, mean_length = lengths.agg(F.count("*"), F.avg("length")).first()
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    with temporary_table(_weighted(queries, index, documents, k1), "queries") as files:
-
-        def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in _shards(batches):
-                searcher = Searcher(shard, mean_length or 1, k1, b)
-                yield from (_hits(searcher, block, k) for block in _query_blocks(files))
-
-        hits = index.mapInArrow(search_shards, "query_id long, doc_id long, score double")
-        ranked = hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-        return checkpointed(ranked.select("query_id", "rank", "doc_id", "score"))
+    length = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("words")
+    sizes = checkpointed(index.select(F.size("lengths").alias("documents"), length, _turn()))
+    shards, documents, words = sizes.agg(F.count("*"), total("documents"), total("words")).first()
+    weighted = checkpointed(_weighted(queries, index, documents, k1))
+    prepare = partial(Searcher, mean_length=words / documents if words else 1, k1=k1, b=b)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
+    best = index.sparkSession.createDataFrame([], f"{_HITS}, rank int").limit(0)
+    for first, last in pairwise([-math.inf, *_wave_ends(sizes, shards), math.inf]):
+        kth = best.where(F.col("rank") == k).drop("rank").toDF("query_id", "floor_id", "floor")
+        asked = join_null_safe(weighted, kth, ["query_id"], "left").fillna(0, ["floor_id", "floor"])
+        with temporary_table(asked, "queries") as files:
+            wave = index.where((_turn() > first) & (_turn() <= last))
+            hits = wave.mapInArrow(partial(_search_shards, prepare, files, k), _HITS)
+            ranked = hits.union(best.drop("rank")).withColumn("rank", rank)
+            best = checkpointed(ranked.where(F.col("rank") <= k))
+    return best.select("query_id", "rank", "doc_id", "score")
+
+
+def _turn() -> Column:
+    """The order in which shards are searched: the largest first, and like ones by a hash."""
+    return (F.xxhash64("doc_ids") / 2.0**64 - F.size("doc_ids")).alias("turn")
+
+
+def _wave_ends(sizes: DataFrame, shards: int) -> list[float]:
+    """The last ``turn`` of every wave but the final one."""
+    searched = takewhile(shards.__gt__, (_FIRST_WAVE * _WAVE_GROWTH**wave for wave in count()))
+    fractions = [(number - 0.5) / shards for number in searched]
+    return sorted(set(sizes.approxQuantile("turn", fractions, 1e-6))) if fractions else []
 
 
 def _weighted(queries: DataFrame, index: DataFrame, documents: int, k1: float) -> DataFrame:
@@ -114,7 +141,8 @@ def _weighted(queries: DataFrame, index: DataFrame, documents: int, k1: float) -
     lists = index.select(F.inline(F.arrays_zip("terms", "list_sizes")))
     usage = lists.groupBy(F.col("terms").alias("term")).agg(F.sum("list_sizes").alias("users"))
     idf = F.log1p((documents - F.col("users") + 0.5) / (F.col("users") + 0.5))
-    entry = F.struct(F.col("term").alias("terms"), (idf * F.col("count") * (k1 + 1)).alias("weights"))
+    weight = idf * F.col("count") * (k1 + 1)
+    entry = F.struct(F.col("term").alias("terms"), weight.alias("weights"))
     return (
         asked.select("query_id", F.inline(F.arrays_zip("term", "count")))
         .join(usage, "term")
@@ -124,17 +152,24 @@ def _weighted(queries: DataFrame, index: DataFrame, documents: int, k1: float) -
     )
 
 
-def _query_blocks(files: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    for uri in files:
-        # PyArrow knows Hadoop's S3 connector under the plain name.
-        with pq.ParquetFile(uri.replace("s3a://", "s3://", 1)) as file:
-            yield from file.iter_batches(_QUERIES_PER_BLOCK, use_threads=False)
-
-
-def _hits(searcher: Searcher, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    lists = searcher.lists_of(queries["terms"].values.to_numpy())
-    weights, bounds = queries["weights"].values.to_numpy(), queries["terms"].offsets.to_pylist()
-    ids, scores = zip(*(searcher.top(lists[a:b], weights[a:b], k) for a, b in pairwise(bounds)))
-    asker = queries["query_id"].take(np.repeat(np.arange(len(ids)), list(map(len, ids))))
-    found = {"doc_id": np.concatenate(ids), "score": np.concatenate(scores, dtype=np.float64)}
-    return pa.record_batch({"query_id": asker, **found})
+def _search_shards(
+    prepare: Callable[[Shard], Searcher],
+    files: Sequence[str],
+    k: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    for searcher in map(prepare, _shards(batches)):
+        for block in read_blocks(files, _QUERIES_PER_BLOCK):
+            yield _hits(searcher, block, k)
+
+
+def _hits(searcher: Searcher, block: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """The shard's hits that displace the k-th best which earlier waves found for their query."""
+    floors, floor_ids = block["floor"].to_numpy(), block["floor_id"].to_numpy()
+    terms, weights = (block[name].flatten().to_numpy() for name in ("terms", "weights"))
+    queries = Queries(block["terms"].value_lengths().to_numpy(), terms, weights, floors)
+    ids, scores = zip(*searcher.search(queries, k))
+    asker = owners_of(np.fromiter(map(len, ids), np.int64))
+    ids, scores = np.concatenate(ids), np.concatenate(scores)
+    hits = {"query_id": block["query_id"].take(asker), "doc_id": ids, "score": scores}
+    return pa.record_batch(hits).filter((scores > floors[asker]) | (ids < floor_ids[asker]))

@@ -12,21 +12,28 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallyloom.llm.words import hash_words, offsets_of, owners_of, ranges, terms
 
 MAX_DOCUMENTS = 1 << 16
-BLOCK = 8
-# A list is long if at least one in so many of the shard's documents is on it.
+BLOCK = 4
+# A list is long if it holds this many documents, and one in so many of the shard's.
 _LONG_LIST = 12
 # Impacts and weights are rounded to whole multiples of powers of two, small enough for every sum to
 # be exact. Copies of a text then tie exactly, in whichever shards and order they are added up.
 _IMPACT_UNIT = 2.0**-24
 _WEIGHT_BITS = 28
+# Bounds are summed in single precision, and raised by more than that can lose.
+_BOUND_MARGIN = 1.001
+_SCORED_AT_ONCE = 256
+_RECORD = np.dtype([("document", np.int32), ("impact", np.float32)])
 
 
 class Bag(NamedTuple):
@@ -69,61 +76,93 @@ def invert(documents: Sequence[tuple[int, Bag]]) -> Shard:
     return Shard(np.array(ids), lengths[by_length], vocabulary, sizes, numbers[order], counts)
 
 
+class Queries(NamedTuple):
+    """A block of queries: the ``sizes`` of each one's share of ``terms`` and their ``weights``.
+
+    ``floors`` are scores that k documents elsewhere are already known to reach, or 0.
+    """
+
+    sizes: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+    floors: np.ndarray
+
+
 class Searcher:
     """A shard made ready for BM25 with the mean document length of the whole corpus."""
 
     def __init__(self, shard: Shard, mean_length: float, k1: float, b: float) -> None:
         self.scored = 0
-        self._shard, self._starts = shard, offsets_of(shard.list_sizes)
+        self._doc_ids, self._terms = shard.doc_ids, shard.terms
+        starts, postings = offsets_of(shard.list_sizes), shard.postings
         damping = k1 * (1 - b + b * shard.lengths / mean_length)
-        saturation = shard.counts / (damping[shard.postings] + shard.counts)
-        self._impacts = _multiples(saturation, _IMPACT_UNIT).astype(np.float32)
-        is_long = shard.list_sizes * _LONG_LIST >= len(shard.doc_ids)
-        self._long_rows = np.where(is_long, np.cumsum(is_long) - 1, -1)
+        impacts = _multiples(shard.counts / (damping[postings] + shard.counts), _IMPACT_UNIT)
+        records = np.rec.fromarrays([postings, impacts], _RECORD).view(np.uint8)
+        buffers = [None, pa.py_buffer(starts * _RECORD.itemsize), pa.py_buffer(records)]
+        # As binary values, chosen lists are copied out whole rather than posting by posting.
+        self._lists = pa.Array.from_buffers(pa.large_binary(), len(shard.terms), buffers)
+        is_long = shard.list_sizes >= max(len(shard.doc_ids) / _LONG_LIST, _LONG_LIST)
+        self._columns = np.where(is_long, np.cumsum(is_long) - 1, -1)
         sizes, blocks = shard.list_sizes[is_long], math.ceil(len(shard.doc_ids) / BLOCK)
-        entries = ranges(self._starts[:-1][is_long], sizes)
-        self._long_lists = np.zeros((len(sizes), blocks * BLOCK), np.float32)
-        self._long_lists[owners_of(sizes), shard.postings[entries]] = self._impacts[entries]
-        self._block_maxima = self._long_lists.reshape(len(sizes), blocks, BLOCK).max(axis=2)
-
-    def lists_of(self, hashes: np.ndarray) -> np.ndarray:
+        entries = ranges(starts[:-1][is_long], sizes)
+        self._long_lists = np.zeros((blocks * BLOCK, len(sizes)), np.float32)
+        self._long_lists[postings[entries], owners_of(sizes)] = impacts[entries]
+        self._block_maxima = self._long_lists.reshape(blocks, BLOCK, len(sizes)).max(axis=1)
+
+    def search(self, queries: Queries, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query the ids and scores of its best ``k`` hits, lower ids first on ties."""
+        asker = owners_of(queries.sizes)
+        units = 2.0 ** (np.frexp(np.bincount(asker, queries.weights))[1] - _WEIGHT_BITS)
+        weights, lists = _multiples(queries.weights, units[asker]), self._lists_of(queries.terms)
+        asker, weights, lists = (values[lists >= 0] for values in (asker, weights, lists))
+        columns = self._columns[lists]
+        is_long, is_short = columns >= 0, columns < 0
+        long_weights = np.zeros((len(queries.sizes), self._long_lists.shape[1]))
+        long_weights[asker[is_long], columns[is_long]] = weights[is_long]
+        block_bounds = (long_weights * _BOUND_MARGIN).astype(np.float32) @ self._block_maxima.T
+        lists, weights = pa.array(lists[is_short]), weights[is_short]
+        spans = pairwise(offsets_of(np.bincount(asker[is_short], minlength=len(long_weights))))
+        for query, (first, stop) in enumerate(spans):
+            walked = self._walk(lists[first:stop], weights[first:stop])
+            bounds = walked + np.repeat(block_bounds[query], BLOCK)[: len(walked)]
+            yield self._top(walked, bounds, long_weights[query], queries.floors[query], k)
+
+    def _lists_of(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each term's list, or -1 where the shard has none."""
         distinct, positions = np.unique(hashes, return_inverse=True)
-        first, stop = (self._shard.terms.searchsorted(distinct, side) for side in ("left", "right"))
+        first, stop = (self._terms.searchsorted(distinct, side) for side in ("left", "right"))
         return np.where(first < stop, first, -1)[positions]
 
-    def top(self, lists: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` documents on any of the lists, lower ids on ties."""
-        weights = _multiples(weights, 2.0 ** (math.frexp(weights.sum())[1] - _WEIGHT_BITS))
-        lists, weights = lists[lists >= 0], weights[lists >= 0]
-        rows = self._long_rows[lists]
-        walked = self._walk(lists[rows < 0], weights[rows < 0])
-        rows, weights = rows[rows >= 0], weights[rows >= 0]
-        bounds = walked + np.repeat(weights @ self._block_maxima[rows], BLOCK)[: len(walked)]
-        row_starts = rows[:, None] * self._long_lists.shape[1]
-        ids, scores = self._shard.doc_ids[:0], walked[:0]
-        pivots, step = np.flatnonzero(bounds > 0), 4 * k
+    def _walk(self, lists: pa.Array, weights: np.ndarray) -> np.ndarray:
+        """Every document's score from these lists alone."""
+        _, starts, content = pc.call_function("array_take", [self._lists, lists]).buffers()
+        starts = np.frombuffer(starts, np.int64, len(lists) + 1) // _RECORD.itemsize
+        records = np.frombuffer(content, _RECORD, starts[-1])
+        gains = np.repeat(weights, starts[1:] - starts[:-1])
+        gains *= records["impact"]
+        return np.bincount(records["document"], gains, len(self._doc_ids))
+
+    def _top(
+        self, walked: np.ndarray, bounds: np.ndarray, weights: np.ndarray, floor: float, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        threshold = max(floor, math.ulp(0))
+        ids, scores = self._doc_ids[:0], weights[:0]
+        pivots, step = np.flatnonzero(bounds >= threshold), 4 * k
         while len(pivots):
             if len(pivots) > step:
                 pivots = pivots[np.argpartition(bounds[pivots], -step)]
             chosen, pivots = pivots[-step:], pivots[:-step]
-            exact = walked[chosen] + weights @ self._long_lists.take(row_starts + chosen)
-            ids = np.concatenate([ids, self._shard.doc_ids[chosen]])
-            scores = np.concatenate([scores, exact])
-            best = np.lexsort([ids, -scores])[:k]
+            ids = np.concatenate([ids, self._doc_ids[chosen]])
+            scores = np.concatenate([scores, walked[chosen] + self._long_lists[chosen] @ weights])
+            passed = np.flatnonzero(scores >= threshold)
+            best = passed[np.lexsort([ids[passed], -scores[passed]])[:k]]
             ids, scores = ids[best], scores[best]
-            pivots = pivots[bounds[pivots] >= scores[-1]]
+            if len(best) == k:
+                threshold = scores[-1]
+                pivots = pivots[bounds[pivots] >= threshold]
             self.scored += len(chosen)
-            step *= 8
-        return ids[scores > 0], scores[scores > 0]
-
-    def _walk(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Every document's score from these lists alone."""
-        sizes = self._shard.list_sizes[lists]
-        entries = ranges(self._starts[lists], sizes)
-        gains = np.repeat(weights, sizes)
-        gains *= self._impacts.take(entries)
-        return np.bincount(self._shard.postings.take(entries), gains, len(self._shard.doc_ids))
+            step = max(step, _SCORED_AT_ONCE)
+        return ids, scores
 
 
 def _multiples(values: np.ndarray, unit: float) -> np.ndarray:
