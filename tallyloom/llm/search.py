@@ -12,6 +12,7 @@ shards it has.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import count, pairwise, takewhile
@@ -34,6 +35,7 @@ _PACKED = {"postings": np.dtype("<u2"), "counts": np.dtype("<i4")}
 _INDEX = pa.schema(
     dict.fromkeys(_LISTS, pa.list_(pa.int64())) | dict.fromkeys(_PACKED, pa.binary())
 )
+_QUERY_LISTS = ("terms", "counts", "idfs")
 _HITS = "query_id long, doc_id long, score double"
 _QUERIES_PER_BLOCK = 512
 _FIRST_WAVE, _WAVE_GROWTH = 2, 4
@@ -48,14 +50,16 @@ def build_index(documents: DataFrame, shard_size: int = 3_000_000) -> DataFrame:
     """
 
     def index_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, postings = [], 0
+        pending, filled = [], [0]
         for batch, texts in text_batches(batches):
             for document, bag in zip(batch["doc_id"].to_pylist(), map(bag_of, texts)):
                 pending.append((document, bag))
-                postings += len(bag.terms)
-                if postings >= shard_size or len(pending) == MAX_DOCUMENTS:
-                    yield _as_row(invert(pending))
-                    pending, postings = [], 0
+                filled.append(filled[-1] + len(bag.terms))
+                # A shard is closed only once half of the next is there, so the last is never tiny.
+                if filled[-1] - filled[0] >= 1.5 * shard_size or len(pending) == MAX_DOCUMENTS:
+                    taken = min(bisect_left(filled, filled[0] + shard_size), len(pending))
+                    yield _as_row(invert(pending[:taken]))
+                    del pending[:taken], filled[:taken]
         if pending:
             yield _as_row(invert(pending))
 
@@ -82,7 +86,12 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    k1: float = 1.2,
+    b: float = 0.75,
+    block: int = 2,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``doc_id`` and ``score`` of each query's best ``k`` documents.
 
@@ -92,16 +101,20 @@ def search(
     one does ``f`` times. Ties go to the lower id. A document that shares no term is no hit, so an
     empty query has none. Of queries that share an id, the first in order of text is answered.
 
+    A ``block`` of documents shares one maximum per list. Whole documents as queries have so many
+    terms that only very small blocks give useful bounds; queries of a few words do well with 16.
+
     The weighted queries are written to the shared folder once, and each shard streams them from
     there in blocks, through PyArrow. So they are neither collected nor copied for every shard.
     """
-    if k < 1 or k1 < 0 or not 0 <= b <= 1:
-        raise ValueError("k must be positive, k1 not negative and b between 0 and 1")
+    if min(k, block) < 1 or k1 < 0 or not 0 <= b <= 1:
+        raise ValueError("k and block must be positive, k1 not negative and b between 0 and 1")
     length = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("words")
     sizes = checkpointed(index.select(F.size("lengths").alias("documents"), length, _turn()))
     shards, documents, words = sizes.agg(F.count("*"), total("documents"), total("words")).first()
-    weighted = checkpointed(_weighted(queries, index, documents, k1))
-    prepare = partial(Searcher, mean_length=words / documents if words else 1, k1=k1, b=b)
+    weighted = checkpointed(_weighted(queries, index, documents))
+    mean_length = words / documents if words else 1
+    prepare = partial(Searcher, mean_length=mean_length, k1=k1, b=b, block=block)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     best = index.sparkSession.createDataFrame([], f"{_HITS}, rank int").limit(0)
     for first, last in pairwise([-math.inf, *_wave_ends(sizes, shards), math.inf]):
@@ -127,8 +140,8 @@ def _wave_ends(sizes: DataFrame, shards: int) -> list[float]:
     return sorted(set(sizes.approxQuantile("turn", fractions, 1e-6))) if fractions else []
 
 
-def _weighted(queries: DataFrame, index: DataFrame, documents: int, k1: float) -> DataFrame:
-    """``query_id``, the ``terms`` that the corpus knows, and their ``weights``."""
+def _weighted(queries: DataFrame, index: DataFrame, documents: int) -> DataFrame:
+    """``query_id``, the ``terms`` that the corpus knows, and their ``counts`` and ``idfs``."""
 
     def term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches):
@@ -141,14 +154,14 @@ def _weighted(queries: DataFrame, index: DataFrame, documents: int, k1: float) -
     lists = index.select(F.inline(F.arrays_zip("terms", "list_sizes")))
     usage = lists.groupBy(F.col("terms").alias("term")).agg(F.sum("list_sizes").alias("users"))
     idf = F.log1p((documents - F.col("users") + 0.5) / (F.col("users") + 0.5))
-    weight = idf * F.col("count") * (k1 + 1)
-    entry = F.struct(F.col("term").alias("terms"), weight.alias("weights"))
+    entries = F.sort_array(F.collect_list(F.struct("count", "term", idf.alias("idf"))), asc=False)
     return (
         asked.select("query_id", F.inline(F.arrays_zip("term", "count")))
         .join(usage, "term")
         .groupBy("query_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select("query_id", "entries.terms", "entries.weights")
+        .agg(entries.alias("entries"))
+        .select("query_id", "entries.term", "entries.count", "entries.idf")
+        .toDF("query_id", *_QUERY_LISTS)
     )
 
 
@@ -166,8 +179,8 @@ def _search_shards(
 def _hits(searcher: Searcher, block: pa.RecordBatch, k: int) -> pa.RecordBatch:
     """The shard's hits that displace the k-th best which earlier waves found for their query."""
     floors, floor_ids = block["floor"].to_numpy(), block["floor_id"].to_numpy()
-    terms, weights = (block[name].flatten().to_numpy() for name in ("terms", "weights"))
-    queries = Queries(block["terms"].value_lengths().to_numpy(), terms, weights, floors)
+    lists = (block[name].flatten().to_numpy() for name in _QUERY_LISTS)
+    queries = Queries(block["terms"].value_lengths().to_numpy(), *lists, floors)
     ids, scores = zip(*searcher.search(queries, k))
     asker = owners_of(np.fromiter(map(len, ids), np.int64))
     ids, scores = np.concatenate(ids), np.concatenate(scores)

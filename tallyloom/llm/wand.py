@@ -23,17 +23,15 @@ import pyarrow.compute as pc
 from tallyloom.llm.words import hash_words, offsets_of, owners_of, ranges, terms
 
 MAX_DOCUMENTS = 1 << 16
-BLOCK = 4
 # A list is long if it holds this many documents, and one in so many of the shard's.
-_LONG_LIST = 12
-# Impacts and weights are rounded to whole multiples of powers of two, small enough for every sum to
-# be exact. Copies of a text then tie exactly, in whichever shards and order they are added up.
-_IMPACT_UNIT = 2.0**-24
-_WEIGHT_BITS = 28
+_LONG_LIST = 16
+# What a posting adds is rounded to a multiple of this, so that scores below two million are exact
+# sums. Copies of a text then tie exactly, in whichever shards and order they are added up.
+_GAIN_UNIT = 2.0**-32
 # Bounds are summed in single precision, and raised by more than that can lose.
 _BOUND_MARGIN = 1.001
 _SCORED_AT_ONCE = 256
-_RECORD = np.dtype([("document", np.int32), ("impact", np.float32)])
+_RECORD = np.dtype([("place", np.int32), ("gain", np.float32)])
 
 
 class Bag(NamedTuple):
@@ -77,83 +75,111 @@ def invert(documents: Sequence[tuple[int, Bag]]) -> Shard:
 
 
 class Queries(NamedTuple):
-    """A block of queries: the ``sizes`` of each one's share of ``terms`` and their ``weights``.
+    """A block of queries, whose ``sizes`` divide the ``terms`` with their ``counts`` and ``idfs``.
 
     ``floors`` are scores that k documents elsewhere are already known to reach, or 0.
     """
 
     sizes: np.ndarray
     terms: np.ndarray
-    weights: np.ndarray
+    counts: np.ndarray
+    idfs: np.ndarray
     floors: np.ndarray
 
 
 class Searcher:
-    """A shard made ready for BM25 with the mean document length of the whole corpus."""
+    """A shard under BM25, with the mean document length of the whole corpus.
+
+    What each posting adds to a score is worked out when a query first asks for its list. The n-th
+    documents of all blocks are kept side by side, so that one row of block bounds serves them all.
+    """
 
-    def __init__(self, shard: Shard, mean_length: float, k1: float, b: float) -> None:
+    def __init__(self, shard: Shard, mean_length: float, k1: float, b: float, block: int) -> None:
         self.scored = 0
-        self._doc_ids, self._terms = shard.doc_ids, shard.terms
-        starts, postings = offsets_of(shard.list_sizes), shard.postings
-        damping = k1 * (1 - b + b * shard.lengths / mean_length)
-        impacts = _multiples(shard.counts / (damping[postings] + shard.counts), _IMPACT_UNIT)
-        records = np.rec.fromarrays([postings, impacts], _RECORD).view(np.uint8)
-        buffers = [None, pa.py_buffer(starts * _RECORD.itemsize), pa.py_buffer(records)]
+        self._shard, self._k1, self._block = shard, k1, block
+        self._starts = offsets_of(shard.list_sizes)
+        self._damping = k1 * (1 - b + b * shard.lengths / mean_length)
+        documents, blocks = np.arange(len(shard.doc_ids)), math.ceil(len(shard.doc_ids) / block)
+        self._places = documents % block * blocks + documents // block
+        self._doc_ids = np.zeros(block * blocks, np.int64)
+        self._doc_ids[self._places] = shard.doc_ids
+        self._is_ready = np.zeros(len(shard.terms), bool)
+        self._records = np.zeros(len(shard.postings), _RECORD)
+        content = (self._starts * _RECORD.itemsize, self._records.view(np.uint8))
         # As binary values, chosen lists are copied out whole rather than posting by posting.
+        buffers = [None, *map(pa.py_buffer, content)]
         self._lists = pa.Array.from_buffers(pa.large_binary(), len(shard.terms), buffers)
-        is_long = shard.list_sizes >= max(len(shard.doc_ids) / _LONG_LIST, _LONG_LIST)
+        is_long = shard.list_sizes >= max(len(documents) / _LONG_LIST, _LONG_LIST)
         self._columns = np.where(is_long, np.cumsum(is_long) - 1, -1)
-        sizes, blocks = shard.list_sizes[is_long], math.ceil(len(shard.doc_ids) / BLOCK)
-        entries = ranges(starts[:-1][is_long], sizes)
-        self._long_lists = np.zeros((blocks * BLOCK, len(sizes)), np.float32)
-        self._long_lists[postings[entries], owners_of(sizes)] = impacts[entries]
-        self._block_maxima = self._long_lists.reshape(blocks, BLOCK, len(sizes)).max(axis=1)
+        self._long_lists = np.zeros((block * blocks, is_long.sum()), np.float32)
+        self._block_maxima = np.zeros((blocks, is_long.sum()), np.float32)
 
     def search(self, queries: Queries, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query the ids and scores of its best ``k`` hits, lower ids first on ties."""
-        asker = owners_of(queries.sizes)
-        units = 2.0 ** (np.frexp(np.bincount(asker, queries.weights))[1] - _WEIGHT_BITS)
-        weights, lists = _multiples(queries.weights, units[asker]), self._lists_of(queries.terms)
-        asker, weights, lists = (values[lists >= 0] for values in (asker, weights, lists))
+        lists = self._lists_of(queries.terms, queries.idfs)
+        entries = (owners_of(queries.sizes), queries.counts, lists)
+        asker, counts, lists = (values[lists >= 0] for values in entries)
         columns = self._columns[lists]
         is_long, is_short = columns >= 0, columns < 0
-        long_weights = np.zeros((len(queries.sizes), self._long_lists.shape[1]))
-        long_weights[asker[is_long], columns[is_long]] = weights[is_long]
-        block_bounds = (long_weights * _BOUND_MARGIN).astype(np.float32) @ self._block_maxima.T
-        lists, weights = pa.array(lists[is_short]), weights[is_short]
-        spans = pairwise(offsets_of(np.bincount(asker[is_short], minlength=len(long_weights))))
-        for query, (first, stop) in enumerate(spans):
-            walked = self._walk(lists[first:stop], weights[first:stop])
-            bounds = walked + np.repeat(block_bounds[query], BLOCK)[: len(walked)]
-            yield self._top(walked, bounds, long_weights[query], queries.floors[query], k)
-
-    def _lists_of(self, hashes: np.ndarray) -> np.ndarray:
-        """The number of each term's list, or -1 where the shard has none."""
-        distinct, positions = np.unique(hashes, return_inverse=True)
-        first, stop = (self._terms.searchsorted(distinct, side) for side in ("left", "right"))
-        return np.where(first < stop, first, -1)[positions]
-
-    def _walk(self, lists: pa.Array, weights: np.ndarray) -> np.ndarray:
-        """Every document's score from these lists alone."""
+        long_counts = np.zeros((len(queries.sizes), self._long_lists.shape[1]))
+        long_counts[asker[is_long], columns[is_long]] = counts[is_long]
+        block_bounds = (long_counts * _BOUND_MARGIN).astype(np.float32) @ self._block_maxima.T
+        lists, counts = pa.array(lists[is_short]), counts[is_short]
+        spans = offsets_of(np.bincount(asker[is_short], minlength=len(long_counts))).tolist()
+        for query, (first, stop) in enumerate(pairwise(spans)):
+            walked = self._walk(lists.slice(first, stop - first), counts[first:stop])
+            bounds = (walked.reshape(self._block, -1) + block_bounds[query]).ravel()
+            yield self._top(walked, bounds, long_counts[query], queries.floors[query], k)
+
+    def _lists_of(self, terms: np.ndarray, idfs: np.ndarray) -> np.ndarray:
+        """The number of each term's list, ready for use, or -1 where the shard has none."""
+        order, lists = np.argsort(terms), np.full(len(terms), -1)
+        if len(self._shard.terms):
+            nearest = self._shard.terms.searchsorted(terms[order])
+            is_found = self._shard.terms.take(nearest, mode="clip") == terms[order]
+            order, nearest = order[is_found], nearest[is_found]
+            lists[order] = nearest
+            is_new = ~self._is_ready[nearest] & (np.diff(nearest, prepend=-1) > 0)
+            self._prepare(nearest[is_new], idfs[order[is_new]])
+        return lists
+
+    def _prepare(self, lists: np.ndarray, idfs: np.ndarray) -> None:
+        sizes = self._shard.list_sizes[lists]
+        entries = ranges(self._starts[lists], sizes)
+        documents, counts = self._shard.postings[entries], self._shard.counts[entries]
+        saturation = counts * (self._k1 + 1) / (counts + self._damping[documents])
+        gains = np.repeat(idfs, sizes) * saturation
+        gains = (np.ceil(gains / _GAIN_UNIT) * _GAIN_UNIT).astype(np.float32)
+        places, columns = self._places[documents], np.repeat(self._columns[lists], sizes)
+        self._records["place"][entries], self._records["gain"][entries] = places, gains
+        places, columns, gains = (values[columns >= 0] for values in (places, columns, gains))
+        self._long_lists[places, columns] = gains
+        np.maximum.at(self._block_maxima, (places % len(self._block_maxima), columns), gains)
+        self._is_ready[lists] = True
+
+    def _walk(self, lists: pa.Array, counts: np.ndarray) -> np.ndarray:
+        """Every document's score from these lists alone; fastest if repeated terms come first."""
         _, starts, content = pc.call_function("array_take", [self._lists, lists]).buffers()
         starts = np.frombuffer(starts, np.int64, len(lists) + 1) // _RECORD.itemsize
         records = np.frombuffer(content, _RECORD, starts[-1])
-        gains = np.repeat(weights, starts[1:] - starts[:-1])
-        gains *= records["impact"]
-        return np.bincount(records["document"], gains, len(self._doc_ids))
+        gains = records["gain"].astype(np.float64)
+        if len(repeated := np.flatnonzero(counts > 1)):
+            stop = repeated[-1] + 1
+            gains[: starts[stop]] *= counts[:stop].repeat(starts[1 : stop + 1] - starts[:stop])
+        return np.bincount(records["place"], gains, len(self._doc_ids))
 
     def _top(
-        self, walked: np.ndarray, bounds: np.ndarray, weights: np.ndarray, floor: float, k: int
+        self, walked: np.ndarray, bounds: np.ndarray, counts: np.ndarray, floor: float, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         threshold = max(floor, math.ulp(0))
-        ids, scores = self._doc_ids[:0], weights[:0]
+        ids, scores = self._doc_ids[:0], counts[:0]
         pivots, step = np.flatnonzero(bounds >= threshold), 4 * k
         while len(pivots):
             if len(pivots) > step:
                 pivots = pivots[np.argpartition(bounds[pivots], -step)]
             chosen, pivots = pivots[-step:], pivots[:-step]
             ids = np.concatenate([ids, self._doc_ids[chosen]])
-            scores = np.concatenate([scores, walked[chosen] + self._long_lists[chosen] @ weights])
+            scores = np.concatenate([scores, walked[chosen] + self._long_lists[chosen] @ counts])
             passed = np.flatnonzero(scores >= threshold)
             best = passed[np.lexsort([ids[passed], -scores[passed]])[:k]]
             ids, scores = ids[best], scores[best]
@@ -163,7 +189,3 @@ class Searcher:
             self.scored += len(chosen)
             step = max(step, _SCORED_AT_ONCE)
         return ids, scores
-
-
-def _multiples(values: np.ndarray, unit: float) -> np.ndarray:
-    return np.maximum(np.rint(values / unit), 1) * unit

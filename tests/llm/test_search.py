@@ -68,13 +68,13 @@ def test_any_sharding_gives_the_exact_top_k(spark, shard_size, k):
 def test_block_maxima_and_known_floors_spare_most_documents_and_change_nothing():
     bags = [wand.bag_of(text.encode()) for _, text in mixed_corpus(3000)]
     shard = wand.invert(list(enumerate(bags)))
-    terms = np.concatenate([bag.terms for bag in bags[:60]])
-    weights = np.log(3000 / shard.list_sizes[shard.terms.searchsorted(terms)])
+    terms, counts = map(np.concatenate, zip(*bags[:60]))
+    idfs = np.log(3000 / shard.list_sizes[shard.terms.searchsorted(terms)])
     sizes = np.array([len(bag.terms) for bag in bags[:60]])
 
     def best_five(k, floors):
-        searcher = wand.Searcher(shard, shard.lengths.mean(), 1.2, 0.75)
-        found = list(searcher.search(wand.Queries(sizes, terms, weights, np.array(floors)), k))
+        searcher = wand.Searcher(shard, shard.lengths.mean(), 1.2, 0.75, block=4)
+        found = list(searcher.search(wand.Queries(sizes, terms, counts, idfs, floors), k))
         return [list(zip(ids, scores))[:5] for ids, scores in found], searcher.scored
 
     everything, all_scored = best_five(3000, [0] * 60)
@@ -89,7 +89,7 @@ def test_stored_indexes_of_two_corpora_are_searched_as_one(spark, tmp_path):
     for part in (rows[:15], rows[15:]):
         search.build_index(documents(spark, part)).write.mode("append").parquet(str(tmp_path))
     index = spark.read.parquet(str(tmp_path))
-    result = search.search(index, as_queries(spark, rows[:5]), 4, 2.0, 0.3)
+    result = search.search(index, as_queries(spark, rows[:5]), 4, 2.0, 0.3, block=16)
     assert hits_of(result) == dict(best_hits(rows, rows[:5], 4, 2.0, 0.3))
 
 
