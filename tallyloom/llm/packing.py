@@ -25,6 +25,7 @@ from tallyloom.llm.tokens import ID, Encoder
 
 _NUMBERS = ("sequence_id", "offset", "doc_id", "start", "length", "doc_tokens")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
+_BATCH_BYTES = 6 << 20
 _PIECES_PER_BATCH = 1024
 _FILLERS_PER_SEQUENCE = 32
 _SEQUENCES_PER_PARTITION = 1 << 33
@@ -90,7 +91,7 @@ def _pieces(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, capacity: int, end_id: int
 ) -> Iterator[_Piece]:
     ending = np.array([end_id], ID).tobytes()
-    for batch, texts in text_batches(batches, 1 << 20):
+    for batch, texts in text_batches(batches, _BATCH_BYTES):
         encoded = encoder.encode([text.decode(errors="replace") for text in texts])
         for document, ids in zip(batch["doc_id"].to_pylist(), encoded):
             tokens = len(ids) // ID.itemsize + 1

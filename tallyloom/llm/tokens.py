@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,26 +17,50 @@ from tokenizers import Tokenizer
 from tallyloom.llm.words import offsets_of
 
 ID = np.dtype("<u4")
-# The bytes with which a white-space character can begin in UTF-8.
-_MAY_BE_BLANK = np.isin(np.arange(256), list(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"))
-_LONGEST_KEPT_WORD = 32
 _WORDS_AT_ONCE = 128
 
 
+def _byte_set(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+_IS_LETTER = _byte_set(string.ascii_letters.encode())
+_IS_VISIBLE = _byte_set(bytes(range(ord("!"), ord("~") + 1)))
+_IS_SEPARATOR = _byte_set(f" \n{string.punctuation}".encode())
+# The bytes with which a white-space character can begin in UTF-8.
+_MAY_BE_BLANK = _byte_set(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3")
+
+
+def _word_starts(content: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Places where a byte-level tokenizer starts afresh, whatever else surrounds them.
+
+    These are the last space before a word, a separator after a letter, and what follows a lone line
+    break. They need not be all such places.
+    """
+    opens = np.zeros(len(content) + 1, bool)
+    opens[text_starts] = True
+    at = np.flatnonzero(_IS_SEPARATOR[content] & ~opens[1:])
+    before, separator, ends_blank = content[at - 1], content[at], ~_MAY_BE_BLANK[content[at + 1]]
+    opens[at[((separator == ord(" ")) & ends_blank) | _IS_LETTER[before]]] = True
+    opens[at[(separator == ord("\n")) & ends_blank & _IS_VISIBLE[before]] + 1] = True
+    return np.flatnonzero(opens)
+
+
 class Encoder:
     """Gives the ids that the tokenizer in ``definition`` gives, as little-endian 32-bit integers.
 
     Most of a corpus consists of the same words over and over, and a plain byte-level tokenizer
-    starts afresh at the space before each. For such a tokenizer the ids of up to ``max_words``
-    words are kept and only new words are encoded, which is several times faster.
+    starts afresh at each. For such a tokenizer about ``max_bytes`` of words and their ids are kept
+    and only other words are encoded, which is several times faster.
     """
 
-    def __init__(self, definition: str, max_words: int = 600_000) -> None:
+    def __init__(self, definition: str, max_bytes: int = 24 << 20) -> None:
         settings = json.loads(definition)
         splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
         self._definition = definition
-        self._max_words = max_words
-        self._known: dict[bytes, bytes] = {}
+        self._max_bytes = max_bytes
+        self._known_words = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.binary())
         self._markers = [token["content"] for token in settings["added_tokens"]]
         self._splits_at_words = (
             settings["normalizer"] is None
@@ -81,35 +106,26 @@ class Encoder:
     def _by_word(self, texts: list[bytes]) -> list[bytes]:
         content = np.frombuffer(b"".join(texts), np.uint8)
         text_starts = offsets_of(np.fromiter(map(len, texts), np.int64))
-        opens_text = np.zeros(len(content) + 1, bool)
-        opens_text[text_starts] = True
-        spaces = np.flatnonzero((content == ord(" ")) & ~opens_text[1:])
-        opens_word = opens_text.copy()
-        opens_word[spaces[~_MAY_BE_BLANK[content[spaces + 1]]]] = True
-        word_starts = np.flatnonzero(opens_word)
+        word_starts = _word_starts(content, text_starts)
         buffers = [None, pa.py_buffer(word_starts), pa.py_buffer(content)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(word_starts) - 1, buffers)
-        words = words.dictionary_encode()
-        ids = pa.array(self._recall(words.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
-        first_words = np.searchsorted(word_starts, text_starts)
-        per_text = pa.ListArray.from_arrays(first_words, ids.take(words.indices))
+        ids = self._recall(pa.Array.from_buffers(pa.large_binary(), len(word_starts) - 1, buffers))
+        per_text = pa.ListArray.from_arrays(np.searchsorted(word_starts, text_starts), ids)
         return pc.binary_join(per_text, b"").to_pylist()
 
-    def _recall(self, words: Sequence[bytes]) -> list[bytes]:
-        if len(self._known) > self._max_words:
-            # The commonest words are among those that were met first.
-            self._known = dict(islice(self._known.items(), self._max_words * 2 // 3))
-        ids = list(map(self._known.get, words))
-        missing = [number for number, found in enumerate(ids) if found is None]
-        for first in range(0, len(missing), _WORDS_AT_ONCE):
-            numbers = missing[first : first + _WORDS_AT_ONCE]
-            for number, found in zip(numbers, self._new_words([words[n] for n in numbers])):
-                ids[number] = found
-                if len(words[number]) <= _LONGEST_KEPT_WORD:
-                    self._known[words[number]] = found
-        return ids
-
-    def _new_words(self, words: list[bytes]) -> list[bytes]:
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Numbered together with the known words, new ones come last."""
+        known = len(self._known_words)
+        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        new = numbered.dictionary[known:].to_numpy(zero_copy_only=False)
+        groups = (new[at : at + _WORDS_AT_ONCE] for at in range(0, len(new), _WORDS_AT_ONCE))
+        new_ids = pa.array([ids for group in groups for ids in self._new_words(group)], pa.binary())
+        all_words, all_ids = numbered.dictionary, pa.concat_arrays([self._known_ids, new_ids])
+        # The commonest words are among those that were met first.
+        room = len(all_words) * self._max_bytes // max(all_words.nbytes + all_ids.nbytes, 1)
+        self._known_words, self._known_ids = all_words[:room], all_ids[:room]
+        return all_ids.take(numbered.indices[known:])
+
+    def _new_words(self, words: Sequence[bytes]) -> list[bytes]:
         """Encode the words in one call, and cut the ids where each word's bytes end."""
         ids = self._ids(list(map(bytes.decode, words)))
         word_ends = offsets_of(np.fromiter(map(len, words), np.int64))

@@ -67,8 +67,8 @@ def test_remembered_words_give_the_ids_of_the_plain_tokenizer(name):
     parts = [*"   \n\t\x1c\x85\xa0 \u3000", "'s", "'", "word"]
     parts += ["é", "日本", "🙂", "12", "…", "!", "\x00", "a" * 40]
     random, plain = Random(1), Tokenizer.from_str(definition)
-    encoder = Encoder(definition, max_words=50)
-    for _ in range(30):
+    encoder = Encoder(definition, max_bytes=2000)
+    for _ in range(100):
         texts = ["".join(random.choices(parts, k=random.randrange(25))) for _ in range(40)]
         texts += ["", " ", "a \n <|endoftext|>  b"]
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
