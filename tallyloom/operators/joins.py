@@ -47,13 +47,15 @@ def broadcast_if_small(rows: DataFrame, width: int = 1) -> DataFrame:
 def join_group_values(rows: DataFrame, values: DataFrame, group: Sequence[str]) -> DataFrame:
     """Left join ``rows`` to ``values``, which has one row per ``group`` and its size in GROUP_ROWS.
 
-    If the values are too many to broadcast, those of the largest groups still are. The rows of
-    these stay where they lie, so a group that is shuffled is too small a share to swamp a task.
+    If the values are too many to broadcast, those of the groups with over one in ``LARGEST_GROUPS``
+    of the rows still are, as there cannot be more of them than that. Their rows stay where they
+    lie, so a group that is shuffled is too small a share to swamp a task.
     """
     values = checkpointed(values)
-    if values.count() <= MAX_BROADCAST_ROWS:
+    groups, all_rows = values.agg(F.count("*"), F.sum(GROUP_ROWS)).first()
+    if groups <= MAX_BROADCAST_ROWS:
         return join_null_safe(rows, F.broadcast(values), group, "left").drop(GROUP_ROWS)
-    largest = F.broadcast(checkpointed(values.orderBy(F.desc(GROUP_ROWS)).limit(LARGEST_GROUPS)))
+    largest = F.broadcast(values.where(F.col(GROUP_ROWS) > all_rows / LARGEST_GROUPS))
     others = join_null_safe(rows, largest.select(*group), group, "anti")
     shuffled = join_null_safe(others, values, group, "left")
     return join_null_safe(rows, largest, group).unionByName(shuffled).drop(GROUP_ROWS)

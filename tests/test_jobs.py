@@ -157,7 +157,7 @@ def test_statements_are_sorted_across_the_exported_files(
     spark, odd_dir, tmp_path, monkeypatch, broadcast_rows
 ):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
-    monkeypatch.setattr(joins, "LARGEST_GROUPS", 3)
+    monkeypatch.setattr(joins, "LARGEST_GROUPS", 20)
     with configured(spark, {ROWS_PER_KEY_SETTING: 25}):
         ledger.account_statements(spark, odd_dir, str(tmp_path), rows_per_file=100)
     files = sorted(stored_files(tmp_path))

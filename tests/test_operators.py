@@ -143,7 +143,7 @@ def test_a_key_that_holds_all_rows_is_spread_over_the_tasks(spark, small_tasks):
 
 def test_copies_of_a_row_stay_spread_among_many_heavy_keys(spark, small_tasks, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "LARGEST_GROUPS", 1)
+    monkeypatch.setattr(joins, "LARGEST_GROUPS", 4)
     key, day = "if(id % 3 = 0, NULL, id % 1201) AS k", "if(id % 3 = 0, 0, id % 7) AS day"
     rows = spark.range(0, 210_000, 1, 8).selectExpr(key, day, "1 AS v")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):

@@ -1,4 +1,4 @@
-"""No analysis or job shuffles the raw rows of a busy customer, which would end up in one task."""
+"""No query shuffles the raw rows of a busy customer, which would end up in a single task."""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -11,11 +11,13 @@ from tallyloom.operators.skew import ROWS_PER_KEY_SETTING
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.schemas import FACT_TABLES
 from tallyloom.sources.tables import Tables
+from tallyloom.streaming.live_table import LiveTable
 from tests.support import configured, physical_plan
 
 FACT_SCAN = re.compile(rf"FileScan .*/({'|'.join(FACT_TABLES)})\.parquet")
 BOUNDS_A_KEY = re.compile(
-    r"Aggregate\(|Filter .*NOT \(?customer_id|rangepartitioning\(.*(_origin|part#)"
+    r"Aggregate\(|MapInArrow combine|Filter .*NOT \(?customer_id"
+    r"|rangepartitioning\(.*(_origin|part#)"
 )
 SETTINGS = {
     ROWS_PER_KEY_SETTING: 25,
@@ -64,3 +66,12 @@ def test_facts_are_aggregated_or_split_before_any_shuffle(spark, odd_dir, monkey
         results = list(pool.map(lambda query: query(spark, odd_dir), queries.values()))
         assert [name for name, rows in zip(queries, results) if shuffles_raw_facts(rows)] == []
         assert [rows.columns for rows in intermediate if shuffles_raw_facts(rows)] == []
+
+
+def test_streams_reduce_their_rows_before_any_shuffle(spark, odd_dir, monkeypatch):
+    # A stream has no physical plan until it runs, so the same steps are planned over a table.
+    monkeypatch.setattr(Tables, "stream", Tables.read)
+    monkeypatch.setattr(LiveTable, "catch_up", lambda table: table.changes)
+    names = [name for name in QUERIES if name.startswith("stream_")]
+    with configured(spark, SETTINGS):
+        assert [name for name in names if shuffles_raw_facts(QUERIES[name](spark, odd_dir))] == []
