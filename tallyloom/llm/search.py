@@ -27,7 +27,6 @@ from tallyloom.functions.numbers import total
 from tallyloom.llm.corpus import doc_id, text_batches, utf8_text
 from tallyloom.llm.wand import MAX_DOCUMENTS, Queries, Searcher, Shard, bag_of, invert
 from tallyloom.llm.words import owners_of
-from tallyloom.operators.joins import join_null_safe
 from tallyloom.sources.scratch import checkpointed, read_blocks, temporary_table
 
 _LISTS = ("doc_ids", "lengths", "terms", "list_sizes")
@@ -36,7 +35,7 @@ _INDEX = pa.schema(
     dict.fromkeys(_LISTS, pa.list_(pa.int64())) | dict.fromkeys(_PACKED, pa.binary())
 )
 _QUERY_LISTS = ("terms", "counts", "idfs")
-_HITS = "query_id long, doc_id long, score double"
+_HITS = "query long, doc_id long, score double"
 _QUERIES_PER_BLOCK = 512
 _FIRST_WAVE, _WAVE_GROWTH = 2, 4
 
@@ -100,6 +99,7 @@ def search(
     to the score, to about seven digits, where ``n`` of all ``N`` documents use the term and this
     one does ``f`` times. Ties go to the lower id. A document that shares no term is no hit, so an
     empty query has none. Of queries that share an id, the first in order of text is answered.
+    Copies of a text are searched for once.
 
     A ``block`` of documents shares one maximum per list. Whole documents as queries have so many
     terms that only very small blocks give useful bounds; queries of a few words do well with 16.
@@ -107,25 +107,44 @@ def search(
     The weighted queries are written to the shared folder once, and each shard streams them from
     there in blocks, through PyArrow. So they are neither collected nor copied for every shard.
     """
-    if min(k, block) < 1 or k1 < 0 or not 0 <= b <= 1:
-        raise ValueError("k and block must be positive, k1 not negative and b between 0 and 1")
-    length = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("words")
-    sizes = checkpointed(index.select(F.size("lengths").alias("documents"), length, _turn()))
-    shards, documents, words = sizes.agg(F.count("*"), total("documents"), total("words")).first()
-    weighted = checkpointed(_weighted(queries, index, documents))
+    if k < 1 or k1 < 0 or not 0 <= b <= 1 or not 1 <= block <= MAX_DOCUMENTS:
+        raise ValueError("k, k1, b or block is out of range")
+    length = F.aggregate("lengths", F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+    sizes = index.select(F.size("lengths").alias("rows"), length.alias("words"), _turn())
+    sizes = checkpointed(sizes)
+    shards, documents, words = sizes.agg(F.count("*"), total("rows"), total("words")).first()
     mean_length = words / documents if words else 1
-    prepare = partial(Searcher, mean_length=mean_length, k1=k1, b=b, block=block)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
+    askers = queries.select(F.col("query_id").cast("long"), utf8_text()).groupBy("query_id")
+    askers = checkpointed(askers.agg(F.min("text").alias("text")))
+    askers = askers.withColumn("query", F.xxhash64("text"))
+    best = _search_in_waves(
+        index,
+        _wave_ends(sizes, shards),
+        checkpointed(_weighted(askers.dropDuplicates(["query"]), index, documents)),
+        partial(Searcher, mean_length=mean_length, k1=k1, b=b, block=block),
+        k,
+    )
+    return askers.join(best, "query").select("query_id", "rank", "doc_id", "score")
+
+
+def _search_in_waves(
+    index: DataFrame,
+    wave_ends: Sequence[float],
+    weighted: DataFrame,
+    prepare: Callable[[Shard], Searcher],
+    k: int,
+) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
     best = index.sparkSession.createDataFrame([], f"{_HITS}, rank int").limit(0)
-    for first, last in pairwise([-math.inf, *_wave_ends(sizes, shards), math.inf]):
-        kth = best.where(F.col("rank") == k).drop("rank").toDF("query_id", "floor_id", "floor")
-        asked = join_null_safe(weighted, kth, ["query_id"], "left").fillna(0, ["floor_id", "floor"])
+    for first, last in pairwise([-math.inf, *wave_ends, math.inf]):
+        kth = best.where(F.col("rank") == k).drop("rank").toDF("query", "floor_id", "floor")
+        asked = weighted.join(kth, "query", "left").fillna(0, ["floor_id", "floor"])
         with temporary_table(asked, "queries") as files:
             wave = index.where((_turn() > first) & (_turn() <= last))
             hits = wave.mapInArrow(partial(_search_shards, prepare, files, k), _HITS)
             ranked = hits.union(best.drop("rank")).withColumn("rank", rank)
             best = checkpointed(ranked.where(F.col("rank") <= k))
-    return best.select("query_id", "rank", "doc_id", "score")
+    return best
 
 
 def _turn() -> Column:
@@ -141,27 +160,26 @@ def _wave_ends(sizes: DataFrame, shards: int) -> list[float]:
 
 
 def _weighted(queries: DataFrame, index: DataFrame, documents: int) -> DataFrame:
-    """``query_id``, the ``terms`` that the corpus knows, and their ``counts`` and ``idfs``."""
+    """``query``, the ``terms`` that the corpus knows, and their ``counts`` and ``idfs``."""
 
     def term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches):
             terms, counts = zip(*map(bag_of, texts))
-            yield pa.record_batch({"query_id": batch["query_id"], "term": terms, "count": counts})
+            yield pa.record_batch({"query": batch["query"], "term": terms, "count": counts})
 
-    texts = queries.select(F.col("query_id").cast("long"), utf8_text())
-    texts = texts.groupBy("query_id").agg(F.min("text").alias("text"))
-    asked = texts.mapInArrow(term_counts, "query_id long, term array<long>, count array<int>")
+    texts = queries.select("query", "text")
+    asked = texts.mapInArrow(term_counts, "query long, term array<long>, count array<int>")
     lists = index.select(F.inline(F.arrays_zip("terms", "list_sizes")))
     usage = lists.groupBy(F.col("terms").alias("term")).agg(F.sum("list_sizes").alias("users"))
     idf = F.log1p((documents - F.col("users") + 0.5) / (F.col("users") + 0.5))
     entries = F.sort_array(F.collect_list(F.struct("count", "term", idf.alias("idf"))), asc=False)
     return (
-        asked.select("query_id", F.inline(F.arrays_zip("term", "count")))
+        asked.select("query", F.inline(F.arrays_zip("term", "count")))
         .join(usage, "term")
-        .groupBy("query_id")
+        .groupBy("query")
         .agg(entries.alias("entries"))
-        .select("query_id", "entries.term", "entries.count", "entries.idf")
-        .toDF("query_id", *_QUERY_LISTS)
+        .select("query", "entries.term", "entries.count", "entries.idf")
+        .toDF("query", *_QUERY_LISTS)
     )
 
 
@@ -184,5 +202,5 @@ def _hits(searcher: Searcher, block: pa.RecordBatch, k: int) -> pa.RecordBatch:
     ids, scores = zip(*searcher.search(queries, k))
     asker = owners_of(np.fromiter(map(len, ids), np.int64))
     ids, scores = np.concatenate(ids), np.concatenate(scores)
-    hits = {"query_id": block["query_id"].take(asker), "doc_id": ids, "score": scores}
+    hits = {"query": block["query"].take(asker), "doc_id": ids, "score": scores}
     return pa.record_batch(hits).filter((scores > floors[asker]) | (ids < floor_ids[asker]))

@@ -13,25 +13,23 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from tallyloom.llm.words import hash_words, offsets_of, owners_of, ranges, terms
 
-MAX_DOCUMENTS = 1 << 16
+# Few enough for 16 bits to number them, with room to fill up the last block.
+MAX_DOCUMENTS = 1 << 15
 # A list is long if it holds this many documents, and one in so many of the shard's.
-_LONG_LIST = 16
+_LONG_LIST = 20
 # What a posting adds is rounded to a multiple of this, so that scores below two million are exact
 # sums. Copies of a text then tie exactly, in whichever shards and order they are added up.
 _GAIN_UNIT = 2.0**-32
-# Bounds are summed in single precision, and raised by more than that can lose.
-_BOUND_MARGIN = 1.001
+_SINGLE_PRECISION = 2.0**-23
 _SCORED_AT_ONCE = 256
-_RECORD = np.dtype([("place", np.int32), ("gain", np.float32)])
+_RECORD = np.dtype([("place", np.uint16), ("gain", np.float32)])
 
 
 class Bag(NamedTuple):
@@ -104,11 +102,8 @@ class Searcher:
         self._doc_ids = np.zeros(block * blocks, np.int64)
         self._doc_ids[self._places] = shard.doc_ids
         self._is_ready = np.zeros(len(shard.terms), bool)
-        self._records = np.zeros(len(shard.postings), _RECORD)
-        content = (self._starts * _RECORD.itemsize, self._records.view(np.uint8))
-        # As binary values, chosen lists are copied out whole rather than posting by posting.
-        buffers = [None, *map(pa.py_buffer, content)]
-        self._lists = pa.Array.from_buffers(pa.large_binary(), len(shard.terms), buffers)
+        # As byte strings, chosen lists are copied out whole rather than posting by posting.
+        self._records = np.empty(len(shard.terms), object)
         is_long = shard.list_sizes >= max(len(documents) / _LONG_LIST, _LONG_LIST)
         self._columns = np.where(is_long, np.cumsum(is_long) - 1, -1)
         self._long_lists = np.zeros((block * blocks, is_long.sum()), np.float32)
@@ -123,11 +118,12 @@ class Searcher:
         is_long, is_short = columns >= 0, columns < 0
         long_counts = np.zeros((len(queries.sizes), self._long_lists.shape[1]))
         long_counts[asker[is_long], columns[is_long]] = counts[is_long]
-        block_bounds = (long_counts * _BOUND_MARGIN).astype(np.float32) @ self._block_maxima.T
-        lists, counts = pa.array(lists[is_short]), counts[is_short]
+        block_bounds = _ample(long_counts) @ self._block_maxima.T
+        lists, counts = lists[is_short], counts[is_short].astype(np.float64)
+        records, sizes = self._records[lists].tolist(), self._shard.list_sizes[lists]
         spans = offsets_of(np.bincount(asker[is_short], minlength=len(long_counts))).tolist()
-        for query, (first, stop) in enumerate(pairwise(spans)):
-            walked = self._walk(lists.slice(first, stop - first), counts[first:stop])
+        for query, span in enumerate(starmap(slice, pairwise(spans))):
+            walked = self._walk(records[span], sizes[span], counts[span])
             bounds = (walked.reshape(self._block, -1) + block_bounds[query]).ravel()
             yield self._top(walked, bounds, long_counts[query], queries.floors[query], k)
 
@@ -151,41 +147,48 @@ class Searcher:
         gains = np.repeat(idfs, sizes) * saturation
         gains = (np.ceil(gains / _GAIN_UNIT) * _GAIN_UNIT).astype(np.float32)
         places, columns = self._places[documents], np.repeat(self._columns[lists], sizes)
-        self._records["place"][entries], self._records["gain"][entries] = places, gains
+        content = np.rec.fromarrays([places, gains], _RECORD).tobytes()
+        cuts = pairwise((offsets_of(sizes) * _RECORD.itemsize).tolist())
+        self._records[lists] = np.fromiter((content[a:b] for a, b in cuts), object, len(lists))
         places, columns, gains = (values[columns >= 0] for values in (places, columns, gains))
         self._long_lists[places, columns] = gains
         np.maximum.at(self._block_maxima, (places % len(self._block_maxima), columns), gains)
         self._is_ready[lists] = True
 
-    def _walk(self, lists: pa.Array, counts: np.ndarray) -> np.ndarray:
+    def _walk(self, lists: list[bytes], sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Every document's score from these lists alone; fastest if repeated terms come first."""
-        _, starts, content = pc.call_function("array_take", [self._lists, lists]).buffers()
-        starts = np.frombuffer(starts, np.int64, len(lists) + 1) // _RECORD.itemsize
-        records = np.frombuffer(content, _RECORD, starts[-1])
+        records = np.frombuffer(b"".join(lists), _RECORD)
         gains = records["gain"].astype(np.float64)
-        if len(repeated := np.flatnonzero(counts > 1)):
-            stop = repeated[-1] + 1
-            gains[: starts[stop]] *= counts[:stop].repeat(starts[1 : stop + 1] - starts[:stop])
+        if len(repeated := (counts > 1).nonzero()[0]):
+            factors = counts[: repeated[-1] + 1].repeat(sizes[: repeated[-1] + 1])
+            gains[: len(factors)] *= factors
         return np.bincount(records["place"], gains, len(self._doc_ids))
 
     def _top(
         self, walked: np.ndarray, bounds: np.ndarray, counts: np.ndarray, floor: float, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        threshold = max(floor, math.ulp(0))
+        threshold, ample_counts = max(floor, math.ulp(0)), _ample(counts)
         ids, scores = self._doc_ids[:0], counts[:0]
-        pivots, step = np.flatnonzero(bounds >= threshold), 4 * k
+        pivots, step = (bounds >= threshold).nonzero()[0], 4 * k
         while len(pivots):
             if len(pivots) > step:
-                pivots = pivots[np.argpartition(bounds[pivots], -step)]
-            chosen, pivots = pivots[-step:], pivots[:-step]
-            ids = np.concatenate([ids, self._doc_ids[chosen]])
-            scores = np.concatenate([scores, walked[chosen] + self._long_lists[chosen] @ counts])
-            passed = np.flatnonzero(scores >= threshold)
-            best = passed[np.lexsort([ids[passed], -scores[passed]])[:k]]
+                pivots = pivots[bounds[pivots].argpartition(-step)]
+            chosen, pivots, step = pivots[-step:], pivots[:-step], max(step, _SCORED_AT_ONCE)
+            self.scored += len(chosen)
+            gains = self._long_lists.take(chosen, axis=0)
+            close = (walked[chosen] + gains @ ample_counts >= threshold).nonzero()[0]
+            if not len(close):
+                continue
+            ids = np.concatenate([ids, self._doc_ids[chosen[close]]])
+            scores = np.concatenate([scores, walked[chosen[close]] + gains[close] @ counts])
+            best = np.lexsort([ids, -scores])[: min(k, np.count_nonzero(scores >= threshold))]
             ids, scores = ids[best], scores[best]
             if len(best) == k:
                 threshold = scores[-1]
                 pivots = pivots[bounds[pivots] >= threshold]
-            self.scored += len(chosen)
-            step = max(step, _SCORED_AT_ONCE)
         return ids, scores
+
+
+def _ample(counts: np.ndarray) -> np.ndarray:
+    """For bounds in single precision: raised by more than their sums can lose by rounding."""
+    return (counts * (1 + (counts.shape[-1] + 2) * _SINGLE_PRECISION)).astype(np.float32)
