@@ -15,7 +15,7 @@ stays near 1e-13.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import count
 
 import numpy as np
@@ -75,17 +75,17 @@ def _intervals(texts: DataFrame, window: int, buckets: int, max_fan_out: int) ->
             yield from _sifted(windows, 0, fan_out)
 
     def count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            settled = _unpacked([_where_settled(batch, True)])
-            yield from _dealt(homeward(settled, buckets), 0, fan_out)
-            pending.append(_where_settled(batch, False))
-        yield from _dealt(homeward(split_repeats(_unpacked(pending))[1], buckets), 0, fan_out)
+        packets = list(batches)
+        later = split_repeats(_unpacked(packets))[1]
+        repeats = np.concatenate([later, _unpacked(packets, settled=True)])
+        yield from _dealt(homeward(repeats, buckets), 0, fan_out)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _merged(_unpacked(list(batches)), window)
+        yield _merged(_unpacked(batches), window)
 
-    by_hash = _gathered(texts.mapInArrow(send, _PACKETS), _sifted, fan_out, shuffles)
+    # In a fixed order, a task that is run again after a loss sends the same packets the same ways.
+    packets = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, _PACKETS)
+    by_hash = _gathered(packets, _sifted, fan_out, shuffles)
     by_document = _gathered(by_hash.applyInArrow(count_bucket, _PACKETS), _dealt, fan_out, shuffles)
     return by_document.applyInArrow(merge, f"doc_id long, removed {_INTERVALS}")
 
@@ -96,11 +96,9 @@ def _gathered(packets: DataFrame, forward: Callable, fan_out: int, shuffles: int
     def relay(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            yield _where_settled(batch, True)
-            pending.append(_where_settled(batch, False))
-        yield from forward(_unpacked(pending), key[0].as_py(), fan_out)
+        packets = list(batches)
+        yield from (batch.select(_PACKET_COLUMNS).filter(batch["settled"]) for batch in packets)
+        yield from forward(_unpacked(packets), key[0].as_py(), fan_out)
 
     for remaining in range(shuffles - 1, 0, -1):
         # A coarse bucket is worked on in as many lanes as it has final buckets.
@@ -126,16 +124,13 @@ def _sifted(windows: np.ndarray, bucket: int, fan_out: int) -> Iterator[pa.Recor
         yield pa.record_batch(list(packet), _PACKET_COLUMNS)
 
 
-def _where_settled(packets: pa.RecordBatch, settled: bool) -> pa.RecordBatch:
-    is_settled = packets["settled"].to_numpy(zero_copy_only=False)
-    return packets.select(_PACKET_COLUMNS).filter(pa.array(is_settled == settled))
-
-
-def _unpacked(batches: list[pa.RecordBatch]) -> np.ndarray:
-    sizes = [size for batch in batches for size in batch["size"].to_pylist()]
-    windows, filled = np.empty(sum(sizes), WINDOW), 0
-    for size, packed in zip(sizes, (packed for batch in batches for packed in batch["windows"])):
-        windows[filled : filled + size] = unpack(packed.as_py(), size)
+def _unpacked(batches: Iterable[pa.RecordBatch], settled: bool = False) -> np.ndarray:
+    """The windows of the open or of the settled packets, in an order that arrival cannot change."""
+    rows = (row for batch in batches for row in batch.to_pylist() if row["settled"] == settled)
+    packets = sorted((row["windows"], row["size"]) for row in rows)
+    windows, filled = np.empty(sum(size for _, size in packets), WINDOW), 0
+    for packed, size in packets:
+        windows[filled : filled + size] = unpack(packed, size)
         filled += size
     return windows
 
