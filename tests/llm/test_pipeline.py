@@ -1,4 +1,7 @@
-"""The corpus pipeline: what each stage decides, restarts, and odd input."""
+"""The corpus pipeline: what each stage decides, restarts, odd input and the command line."""
+
+import runpy
+import sys
 
 import numpy as np
 import pytest
@@ -62,3 +65,11 @@ def test_unlabelled_odd_and_empty_corpora_pass_through(spark, tmp_path, is_empty
     expected = set() if is_empty else {1, 4, 5, 7, 9, None, -8, 2**63 - 1}
     assert {piece.doc_id for piece in pieces.collect()} == expected
     assert all(table.dtypes == rows.dtypes for table in stored_stages(spark, tmp_path / "out")[:-1])
+
+
+def test_the_command_line_stores_a_corpus_query(spark, tmp_path, monkeypatch):
+    folders = ["--input", sample_dir("sf0.001"), "--output", str(tmp_path / "out")]
+    monkeypatch.setattr(sys, "argv", ["llm", "document_fingerprints", *folders])
+    runpy.run_module("tallyloom.llm", run_name="__main__")
+    stored = spark.read.parquet(str(tmp_path / "out"))
+    assert stored.count() == read_documents(spark, sample_dir("sf0.001")).count()
