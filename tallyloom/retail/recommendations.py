@@ -65,8 +65,13 @@ def _purchases(histories: DataFrame) -> DataFrame:
     return histories.withColumn("product_id", F.explode("products")).drop("products")
 
 
-def _vector_sum(width: int, factor: Column | float = 1.0) -> Column:
-    return F.array(*(F.sum(F.col("vector")[n] * factor) for n in range(width))).alias("vector")
+def _vector_of(entry: str, width: int) -> Column:
+    """An array of the SQL ``entry`` for each ``{n}``. As text it is built in one call."""
+    return F.expr(f"array({', '.join(entry.format(n=n) for n in range(width))})").alias("vector")
+
+
+def _vector_sum(width: int) -> Column:
+    return _vector_of("sum(get(vector, {n}))", width)
 
 
 def _times(factor: Column) -> Column:
@@ -87,8 +92,7 @@ def _with_summed_vectors(histories: DataFrame, products: DataFrame, width: int)
 def _learn_tastes(histories: DataFrame, sold: DataFrame, tastes: int) -> DataFrame:
     """Add to the ``sold`` products their weight in each taste, as ``vector``."""
     width = tastes * _OVERSAMPLING
-    noise = F.array(*(F.xxhash64("product_id", F.lit(n)) / 2.0**63 for n in range(width)))
-    basis = sold.withColumn("vector", noise)
+    basis = sold.select("*", _vector_of("xxhash64(product_id, {n}) / pow(2, 63)", width))
     for _ in range(_PASSES):
         bought = _purchases(_with_summed_vectors(histories, basis, width))
         image = bought.groupBy("product_id").agg(_vector_sum(width)).join(sold, "product_id")
@@ -100,7 +104,8 @@ def _orthonormal(products: DataFrame, width: int) -> DataFrame:
     """Replace the vectors by the left singular vectors of their matrix, strongest first."""
     products, gram = checkpointed(products), np.zeros((width, width))
     entries = products.select("vector", F.posexplode("vector").alias("column", "entry"))
-    for column, sums in entries.groupBy("column").agg(_vector_sum(width, F.col("entry"))).collect():
+    inner_products = _vector_of("sum(get(vector, {n}) * entry)", width)
+    for column, sums in entries.groupBy("column").agg(inner_products).collect():
         gram[column] = sums
     axes, squares, _ = np.linalg.svd(gram, hermitian=True)
     rotation = axes / np.sqrt(np.where(squares > 1e-12 * squares[0], squares, np.inf))
