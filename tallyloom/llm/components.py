@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.hot_keys import find_hot_keys, join_skewed
 from tallyloom.sources.scratch import checkpointed
 
 
@@ -19,14 +20,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, passes = _canonical(links), []
     while not links.isEmpty():
         leaders = checkpointed(_leaders(links, len(passes)))
+        hubs, leaders = find_hot_keys(leaders, "node"), leaders.drop("count")
         passes.append(leaders)
         for end in ("a", "b"):
-            links = links.join(leaders.withColumnRenamed("node", end), end)
+            links = join_skewed(links, leaders.withColumnRenamed("node", end), end, hot_keys=hubs)
             links = links.withColumn(end, F.col("root")).drop("root")
         links = _canonical(links)
     roots = passes.pop() if passes else links.toDF("node", "root")
     for leaders in reversed(passes):
-        merged = leaders.join(roots.toDF("root", "later_root"), "root", "left")
+        merged = join_skewed(leaders, roots.toDF("root", "later_root"), "root", "left")
         roots = merged.select("node", F.coalesce("later_root", "root").alias("root"))
     return roots
 
@@ -37,10 +39,13 @@ def _canonical(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, number: int) -> DataFrame:
+    """Each ``node``, the ``root`` that it merges into in this pass, and its ``count`` of links."""
+
     def rank(node: Column) -> Column:
         return F.xxhash64(F.lit(number), node) if number % 2 else node
 
     a, b = F.col("a"), F.col("b")
     first = F.when(rank(a) < rank(b), a).otherwise(b).alias("first")
     ends = links.select(F.explode(F.array(a, b)).alias("node"), first)
-    return ends.groupBy("node").agg(F.min_by("first", rank(F.col("first"))).alias("root"))
+    root = F.min_by("first", rank(F.col("first"))).alias("root")
+    return ends.groupBy("node").agg(root, F.count("*").alias("count"))

@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyloom.functions.numbers import total
 from tallyloom.llm.corpus import doc_id, text_batches, utf8_text
+from tallyloom.llm.hot_keys import join_skewed
 from tallyloom.llm.wand import MAX_DOCUMENTS, Queries, Searcher, Shard, bag_of, invert
 from tallyloom.llm.words import owners_of
 from tallyloom.sources.scratch import checkpointed, read_blocks, temporary_table
@@ -124,7 +125,8 @@ def search(
         partial(Searcher, mean_length=mean_length, k1=k1, b=b, block=block),
         k,
     )
-    return askers.join(best, "query").select("query_id", "rank", "doc_id", "score")
+    answered = join_skewed(askers.drop("text"), best, "query")
+    return answered.select("query_id", "rank", "doc_id", "score")
 
 
 def _search_in_waves(
@@ -169,13 +171,13 @@ def _weighted(queries: DataFrame, index: DataFrame, documents: int) -> DataFrame
 
     texts = queries.select("query", "text")
     asked = texts.mapInArrow(term_counts, "query long, term array<long>, count array<int>")
+    asked = checkpointed(asked).select("query", F.inline(F.arrays_zip("term", "count")))
     lists = index.select(F.inline(F.arrays_zip("terms", "list_sizes")))
     usage = lists.groupBy(F.col("terms").alias("term")).agg(F.sum("list_sizes").alias("users"))
     idf = F.log1p((documents - F.col("users") + 0.5) / (F.col("users") + 0.5))
     entries = F.sort_array(F.collect_list(F.struct("count", "term", idf.alias("idf"))), asc=False)
     return (
-        asked.select("query", F.inline(F.arrays_zip("term", "count")))
-        .join(usage, "term")
+        join_skewed(asked, usage, "term")
         .groupBy("query")
         .agg(entries.alias("entries"))
         .select("query", "entries.term", "entries.count", "entries.idf")

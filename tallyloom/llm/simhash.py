@@ -25,6 +25,7 @@ from xxhash import xxh64_intdigest
 
 from tallyloom.llm.components import connected_components
 from tallyloom.llm.corpus import doc_id, utf8_text
+from tallyloom.llm.hot_keys import join_skewed
 from tallyloom.sources.scratch import checkpointed
 
 BITS = 64
@@ -72,7 +73,7 @@ def near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> Data
     """
     members, groups = _grouped(documents, settings)
     component_id = F.col("first.doc_id").alias("component_id")
-    placed = members.join(groups.drop("member"), "fingerprint")
+    placed = join_skewed(members, groups.drop("member"), "fingerprint")
     return placed.select("member.doc_id", "fingerprint", component_id)
 
 
@@ -106,7 +107,7 @@ def _grouped(documents: DataFrame, settings: SimHash) -> tuple[DataFrame, DataFr
     linked = rooted.where(F.col("root").isNotNull())
     firsts = linked.groupBy("root").agg(F.min("member").alias("first"))
     alone = rooted.where(F.col("root").isNull()).withColumn("first", F.col("member"))
-    return members, linked.join(firsts, "root").unionByName(alone).drop("root")
+    return members, join_skewed(linked, firsts, "root").unionByName(alone).drop("root")
 
 
 def links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyloom.llm.corpus import doc_id, shuffle_partitions, text_batches, text_slices, utf8_text
+from tallyloom.llm.hot_keys import join_skewed
 from tallyloom.llm.windows import WINDOW, deal, homeward, pack, split_repeats, unpack, windows_of
 from tallyloom.sources.scratch import checkpointed
 
@@ -158,7 +159,7 @@ def remove_repeats(documents: DataFrame, window: int = 20, **sizing: int) -> Dat
     larger ids, but are themselves left whole.
     """
     intervals = repeated_intervals(documents, window, **sizing).hint("shuffle_hash")
-    rows = documents.drop("removed").join(intervals, "doc_id", "left")
+    rows = join_skewed(documents.drop("removed"), intervals, "doc_id", "left")
     rows = rows.withColumn("removed", F.coalesce("removed", F.array().cast(_INTERVALS)))
     cut = F.arrow_udf(_cut_texts, "text binary, n_words long")(utf8_text(), "removed")
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, it: n + it.end - it.start)
