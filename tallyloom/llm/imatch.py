@@ -2,9 +2,12 @@
 
 Very common terms say nothing about a document, and very rare ones are mostly typos, names and
 numbers. The terms in between form the lexicon, and the hash of those that a document uses survives
-any edit that touches no others. One hash is brittle, so further ones are taken over random subsets
-of the lexicon: a changed term spoils only the subsets that hold it. The subsets shrink from the
-first to the last, which makes the share of equal hashes a graded measure of likeness.
+any edit that touches no others. One hash is brittle, so several are taken over random subsets of
+the lexicon: a changed term spoils only the subsets that hold it.
+
+The subsets come in tiers. The first tier divides the whole lexicon into parts, and each further one
+divides a smaller share of it afresh. Large subsets tell close copies apart, and small ones still
+agree where two long texts share only half, so the share of equal hashes grades their likeness.
 """
 
 from __future__ import annotations
@@ -16,11 +19,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import text
+from tallyloom.llm.arrays import bind
+from tallyloom.llm.corpus import constant, text
 from tallyloom.operators.joins import broadcast_if_small
 
 # The signature of a subset of the lexicon from which a document uses no term.
 BLANK = 0
+_PART_BITS = 4
+PARTS = 1 << _PART_BITS
+MAX_TIERS = 32 // _PART_BITS
 
 
 @dataclass(frozen=True)
@@ -28,16 +35,21 @@ class IMatch:
     """The band of inverse document frequencies, and the subsets of the lexicon.
 
     A term's inverse document frequency is the natural log of all rows over the rows that use it.
-    Subset ``n``, counted from 0, holds each term with the chance ``shrink ** n``. A document with
-    fewer than ``min_terms`` lexicon terms would match too many others, so all its terms are hashed.
+    Tier ``n``, counted from 0, holds each term with the chance ``shrink ** n``, in one of its
+    ``PARTS`` subsets. A document with fewer than ``min_terms`` lexicon terms would match too many
+    others, so all its terms are hashed.
     """
 
     min_idf: float = math.log(5)
     max_idf: float = math.log(2000)
-    subsets: int = 24
-    shrink: float = 0.8
+    tiers: int = 4
+    shrink: float = 0.25
     min_terms: int = 5
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.tiers <= MAX_TIERS or not 0 < self.shrink <= 1:
+            raise ValueError(f"tiers must lie between 1 and {MAX_TIERS}, and shrink in (0, 1]")
+
 
 def _term_hashes() -> Column:
     """The distinct runs of letters and digits in lower case, as hashes in ascending order."""
@@ -80,19 +92,38 @@ def fingerprints(
         .groupBy("whole", *aliases)
         .agg(F.sort_array(F.collect_set("known")).alias("terms"))
     )
-    signatures = F.array(*(_signature(n, settings.shrink**n) for n in range(settings.subsets)))
-    is_thin = F.size("terms") < settings.min_terms
-    chosen = F.when(is_thin, F.array_repeat("whole", settings.subsets)).otherwise(signatures)
+    signatures = F.concat(*(_signatures(tier, settings) for tier in range(settings.tiers)))
+    subsets = _below(settings.tiers * PARTS)
+    of_all_terms = F.transform(subsets, lambda subset: _shortened(F.xxhash64("whole", subset)))
+    chosen = F.when(F.size("terms") < settings.min_terms, of_all_terms).otherwise(signatures)
     return used.select(*aliases, chosen).toDF(*keys, "fingerprint")
 
 
-def _signature(subset: int, share: float) -> Column:
-    def is_member(term: Column) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(F.lit(subset), term), 32) < int(share * 2**32)
+def _signatures(tier: int, settings: IMatch) -> Column:
+    """The signatures of a tier. A term's high bits decide its tiers, and its low bits its parts."""
+    terms = F.col("terms")
+    if tier:
+        limit = int(settings.shrink**tier * 2**32)
+        terms = F.filter(terms, lambda term: F.shiftrightunsigned(term, 32) < limit)
+
+    def part_of(term: Column) -> Column:
+        return F.shiftright(term, tier * _PART_BITS).bitwiseAND(PARTS - 1)
+
+    def signature(members: Column, part: Column) -> Column:
+        # Less the hash of no terms, which thereby becomes BLANK.
+        nothing = F.xxhash64(F.array().cast("array<long>"))
+        subset = F.filter(members, lambda term: part_of(term) == part)
+        return _shortened(F.xxhash64(subset).bitwiseXOR(nothing))
+
+    return bind(terms, lambda members: F.transform(_below(PARTS), lambda n: signature(members, n)))
+
+
+def _below(stop: int) -> Column:
+    return constant(list(range(stop)), "array<long>")
+
 
-    # Less the hash of no terms, which thereby becomes BLANK.
-    nothing = F.xxhash64(F.array().cast("array<long>"))
-    return F.xxhash64(F.filter("terms", is_member)).bitwiseXOR(nothing)
+def _shortened(digest: Column) -> Column:
+    return F.shiftright(digest, 32).cast("int")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -103,5 +134,5 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def as_text(fingerprint: Column) -> Column:
-    """The signatures as groups of 16 hexadecimal digits."""
-    return F.array_join(F.transform(fingerprint, lambda it: F.format_string("%016x", it)), "-")
+    """The signatures as groups of 8 hexadecimal digits."""
+    return F.array_join(F.transform(fingerprint, lambda it: F.format_string("%08x", it)), "-")

@@ -5,6 +5,7 @@ import re
 import struct
 from collections import Counter
 from functools import reduce
+from itertools import product
 from random import Random
 
 import pytest
@@ -38,11 +39,10 @@ def terms_of(text):
 
 
 def plain_fingerprint(terms):
-    packed = [struct.pack("<q", term) for term in sorted(terms)]
-    for subset in range(SETTINGS.subsets):
-        limit = int(SETTINGS.shrink**subset * 2**32)
-        members = [term for term in packed if hashed(struct.pack("<i", subset), term) >> 32 < limit]
-        yield signed(hashed(*members) ^ hashed())
+    for tier, part in product(range(SETTINGS.tiers), range(16)):
+        held = [term for term in sorted(terms) if term % 2**64 < SETTINGS.shrink**tier * 2**64]
+        members = [struct.pack("<q", term) for term in held if term // 16**tier % 16 == part]
+        yield signed(hashed(*members) ^ hashed()) >> 32
 
 
 def likeness_to_first(spark, lexicon, texts):
@@ -70,6 +70,19 @@ def test_likeness_falls_with_the_lexicon_terms_that_change(spark, lexicon):
     assert 1 == same >= close > partly > unrelated and close > 0.5 and unrelated < 0.1
 
 
+def test_a_text_with_its_second_half_replaced_is_still_nearer_than_a_stranger(spark, lexicon):
+    def prints(name, texts):
+        rows = imatch.fingerprints(documents(spark, enumerate(texts)), lexicon, SETTINGS)
+        return rows.withColumnRenamed("fingerprint", name)
+
+    texts = [text for _, text in ROWS]
+    spliced = [" ".join(a.split()[:150] + b.split()[:150]) for a, b in zip(texts, texts[1:])]
+    rows = prints("own", texts).join(prints("spliced", spliced), "doc_id")
+    rows = rows.join(prints("stranger", texts[1:]), "doc_id")
+    near, far = (imatch.likeness(rows.own, rows[name]) for name in ("spliced", "stranger"))
+    assert rows.where(near > far).count() > 0.9 * len(spliced)
+
+
 def test_texts_outside_the_lexicon_match_only_if_their_terms_do(spark, lexicon):
     texts = ["alpha beta", "Beta, alpha!", "gamma", ""]
     assert likeness_to_first(spark, lexicon, texts) == [1, 0, 0]
