@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import bind
 from tallyloom.llm.corpus import constant, text
-from tallyloom.operators.joins import broadcast_if_small
+from tallyloom.operators.joins import GROUP_ROWS, broadcast_if_small, join_group_values
+from tallyloom.sources.scratch import checkpointed
 
 # The signature of a subset of the lexicon from which a document uses no term.
 BLANK = 0
@@ -34,10 +35,10 @@ MAX_TIERS = 32 // _PART_BITS
 class IMatch:
     """The band of inverse document frequencies, and the subsets of the lexicon.
 
-    A term's inverse document frequency is the natural log of all rows over the rows that use it.
-    Tier ``n``, counted from 0, holds each term with the chance ``shrink ** n``, in one of its
-    ``PARTS`` subsets. A document with fewer than ``min_terms`` lexicon terms would match too many
-    others, so all its terms are hashed.
+    A term's inverse document frequency is the natural log of all distinct term sets over those that
+    hold it. Tier ``n``, counted from 0, holds each term with the chance ``shrink ** n``, in one of
+    its ``PARTS`` subsets. A document with fewer than ``min_terms`` lexicon terms would match too
+    many others, so all its terms are dealt into the subsets, by the same rule.
     """
 
     min_idf: float = math.log(5)
@@ -60,11 +61,24 @@ def _term_hashes() -> Column:
 def build_lexicon(documents: DataFrame, settings: IMatch = IMatch()) -> DataFrame:
     """``term``: the hashes of the terms in the band, counted over all rows and whole texts.
 
-    There are at most ``exp(max_idf)`` times as many as the average document has distinct terms, so
-    the lexicon does not grow with the corpus.
+    Documents with the same terms count once, so copies cannot push their own text out of the band.
+    The band holds at most ``exp(max_idf)`` times as many terms as the average term set, so the
+    lexicon does not grow with the corpus.
     """
-    idf = F.log(F.lit(documents.count()) / F.col("count"))
-    usage = documents.select(F.explode(_term_hashes()).alias("term")).groupBy("term").count()
+    termed = documents.select(_term_hashes().alias("terms"))
+    termed = termed.withColumn("whole", F.xxhash64("terms"))
+    term_sets = checkpointed(termed.groupBy("whole").agg(F.count("*").alias("copies")))
+    repeated = term_sets.where(F.col("copies") > 1).withColumn(GROUP_ROWS, F.col("copies"))
+    # Dividing by the copies is exact, and spares the shuffle of all terms that dropping them takes.
+    usage = (
+        join_group_values(termed, repeated, ["whole"])
+        .select(F.explode("terms").alias("term"), F.coalesce("copies", F.lit(1)).alias("copies"))
+        .groupBy("term", "copies")
+        .count()
+        .groupBy("term")
+        .agg(F.sum(F.expr("count div copies")).alias("sets"))
+    )
+    idf = F.log(F.lit(term_sets.count()) / F.col("sets"))
     return usage.where(idf.between(settings.min_idf, settings.max_idf)).select("term")
 
 
@@ -84,19 +98,22 @@ def fingerprints(
     termed = documents.select(*map(F.col, keys), _term_hashes()).toDF(*aliases, "terms")
     termed = termed.withColumn("whole", F.xxhash64("terms"))
     known = broadcast_if_small(lexicon.select(F.col("term").alias("known")))
+    is_first = F.coalesce("at", F.lit(0)) == 0
     used = (
-        termed.select(*aliases, "whole", F.posexplode_outer("terms").alias("at", "term"))
+        termed.select("*", F.posexplode_outer("terms").alias("at", "term"))
+        # A document's first row stays in any case, and it alone carries all the terms.
+        .withColumn("terms", F.when(is_first, F.col("terms")))
         .join(known, F.col("term") == F.col("known"), "left")
-        # The first term stays in any case, so that no document goes missing.
-        .where(F.col("known").isNotNull() | (F.coalesce("at", F.lit(0)) == 0))
+        .where(F.col("known").isNotNull() | is_first)
         .groupBy("whole", *aliases)
-        .agg(F.sort_array(F.collect_set("known")).alias("terms"))
+        .agg(
+            F.sort_array(F.collect_set("known")).alias("known"),
+            F.first("terms", ignorenulls=True).alias("terms"),
+        )
     )
+    chosen = F.when(F.size("known") < settings.min_terms, F.col("terms")).otherwise(F.col("known"))
     signatures = F.concat(*(_signatures(tier, settings) for tier in range(settings.tiers)))
-    subsets = _below(settings.tiers * PARTS)
-    of_all_terms = F.transform(subsets, lambda subset: _shortened(F.xxhash64("whole", subset)))
-    chosen = F.when(F.size("terms") < settings.min_terms, of_all_terms).otherwise(signatures)
-    return used.select(*aliases, chosen).toDF(*keys, "fingerprint")
+    return used.withColumn("terms", chosen).select(*aliases, signatures).toDF(*keys, "fingerprint")
 
 
 def _signatures(tier: int, settings: IMatch) -> Column:

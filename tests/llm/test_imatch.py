@@ -88,6 +88,40 @@ def test_texts_outside_the_lexicon_match_only_if_their_terms_do(spark, lexicon):
     assert likeness_to_first(spark, lexicon, texts) == [1, 0, 0]
 
 
+@pytest.mark.parametrize("lexicon_terms", [0, 4, 5])
+def test_a_text_with_too_few_lexicon_terms_has_subsets_of_all_its_terms(spark, lexicon_terms):
+    words = [f"word{n}" for n in range(80)]
+    band, text = terms_of(" ".join(words[:lexicon_terms])), " ".join(words)
+    lexicon = spark.createDataFrame([(term,) for term in band], "term long")
+    prints = imatch.fingerprints(documents(spark, [(0, text)]), lexicon, SETTINGS)
+    expected = plain_fingerprint(terms_of(text) if lexicon_terms < 5 else band)
+    assert prints.collect() == [(0, list(expected))]
+
+
+def test_texts_with_the_same_terms_count_once_in_the_lexicon(spark, lexicon):
+    copies = [(200 + n, ROWS[0][1].upper() + "!" * n) for n in range(100)]
+    with_copies = imatch.build_lexicon(documents(spark, ROWS + copies, 3), SETTINGS)
+    assert_rows(with_copies, lexicon.collect())
+
+
+def test_edits_of_a_text_in_a_third_of_the_rows_are_nearer_than_a_stranger(spark):
+    copies = [(200 + n, ROWS[0][1]) for n in range(100)]
+    lexicon = imatch.build_lexicon(documents(spark, ROWS + copies, 3), SETTINGS)
+    words, others = ROWS[0][1].split(), ROWS[1][1].split()
+    # The edits are made up for the test.
+    versions = [words, words[:-4] + ["neverseen"], words[:150] + others[:150], others]
+    close, half, unrelated = likeness_to_first(spark, lexicon, map(" ".join, versions))
+    assert close > 0.5 and close > half > unrelated
+
+
+def test_near_copies_that_push_their_terms_out_of_the_band_still_match(spark):
+    # The near copies are made up for the test: each has one term of its own.
+    copies = [(200 + n, f"{ROWS[0][1]} edit{n}") for n in range(100)]
+    lexicon = imatch.build_lexicon(documents(spark, ROWS + copies, 3), SETTINGS)
+    close, unrelated = likeness_to_first(spark, lexicon, [copies[0][1], copies[1][1], ROWS[1][1]])
+    assert close > 0.5 and unrelated < 0.1
+
+
 def test_odd_rows_get_their_defined_results(spark):
     rows = odd_documents(spark)
     lexicon = imatch.build_lexicon(rows)
