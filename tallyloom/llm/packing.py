@@ -1,7 +1,8 @@
 """Packing tokenised documents into training sequences with little padding.
 
-A document is cut only if it is longer than a sequence. Its full stretches are sequences of their
-own. What remains joins a pool, which Karmarkar-Karp differencing divides into near-equal sequences.
+The full stretches of a document that is longer than a sequence are sequences of their own. What
+remains joins a pool, which Karmarkar-Karp differencing divides into near-equal sequences. Shorter
+documents are cut only where that leaves a percent of padding or more.
 Each task packs the documents that it reads, so a text is tokenised once and nothing is shuffled.
 """
 
@@ -28,6 +29,7 @@ _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.bina
 _BATCH_BYTES = 6 << 20
 _PIECES_PER_BATCH = 1024
 _FILLERS_PER_SEQUENCE = 32
+_MAX_PADDING = 0.01
 _SEQUENCES_PER_PARTITION = 1 << 33
 
 
@@ -43,6 +45,13 @@ class _Piece(NamedTuple):
             ids = self.ids[first * ID.itemsize : (first + length) * ID.itemsize]
             yield self._replace(start=self.start + first, length=len(ids) // ID.itemsize, ids=ids)
 
+    def split(self, length: int) -> tuple[_Piece, _Piece]:
+        head, rest = self.ids[: length * ID.itemsize], self.ids[length * ID.itemsize :]
+        return (
+            self._replace(length=length, ids=head),
+            self._replace(start=self.start + length, length=self.length - length, ids=rest),
+        )
+
 
 def pack(
     documents: DataFrame,
@@ -60,8 +69,11 @@ def pack(
     which has no gaps. Sequence ids are unique but not consecutive.
 
     Differencing evens sequences out to about the length of the shortest pieces. So the ends of some
-    long documents, up to ``filler_share`` of a pool's tokens, are cut into short fillers. With 0
-    there are no such cuts, and a few percent of padding instead of less than one.
+    long documents, up to ``filler_share`` of a pool's tokens, are cut into short fillers. If a
+    percent of padding or more remains, as among copies of one text, some sequences are cut up to
+    fill the others, whole documents too if need be. Padding is thus under one percent, apart from
+    a task's last sequence, if ``pool_size`` is at least ``capacity``. With a ``filler_share`` of 0
+    there are no cuts of either kind, and padding ranges from a few percent to nearly half.
 
     Every row is packed, also one without an id, and a repeated row as often as it occurs. Other
     columns are ignored. A task holds ``pool_size`` pieces at most; larger pools pad a little less.
@@ -108,13 +120,21 @@ def _sequences(
             continue
         pool.append(piece)
         if len(pool) == pool_size:
-            yield from _divided(pool, capacity, filler_share)
-            pool = []
-    yield from _divided(pool, capacity, filler_share)
+            sequences, pool = _divided(pool, capacity, filler_share), []
+            if filler_share and _is_underfilled(sequences, capacity):
+                sequences, pool = _topped_up(sequences, capacity)
+            if len(pool) >= pool_size:
+                sequences, pool = [*sequences, pool], []
+            yield from sequences
+    sequences, rest = _divided(pool, capacity, filler_share), []
+    # No pool follows that could take the rest, so cuts pay only if they save a sequence.
+    if filler_share and _is_underfilled(sequences, capacity, min_padding=capacity):
+        sequences, rest = _topped_up(sequences, capacity)
+    yield from filter(None, [*sequences, rest])
 
 
 def _divided(pool: list[_Piece], capacity: int, filler_share: float) -> list[list[_Piece]]:
-    pieces, to_cut = [], filler_share * sum(piece.length for piece in pool)
+    pieces, to_cut = [], filler_share * _tokens(pool)
     for piece in sorted(pool, key=lambda piece: piece.length):
         if piece.start and piece.length <= to_cut:
             pieces += piece.cut(max(capacity // _FILLERS_PER_SEQUENCE, 1))
@@ -125,6 +145,43 @@ def _divided(pool: list[_Piece], capacity: int, filler_share: float) -> list[lis
     return [[pieces[item] for item in items] for items in windows]
 
 
+def _tokens(pieces: Iterable[_Piece]) -> int:
+    return sum(piece.length for piece in pieces)
+
+
+def _is_underfilled(sequences: list[list[_Piece]], capacity: int, min_padding: int = 1) -> bool:
+    room = capacity * len(sequences)
+    return room - sum(map(_tokens, sequences)) >= max(_MAX_PADDING * room, min_padding)
+
+
+def _topped_up(
+    sequences: list[list[_Piece]], capacity: int
+) -> tuple[list[list[_Piece]], list[_Piece]]:
+    """As many full sequences as the tokens make, and the pieces that are left over.
+
+    The sequences with the fewest tokens of whole documents give their pieces to the others. Fillers
+    are cut to the size of the gaps, so a sequence takes one cut at most and needs no evening out.
+    """
+
+    def worth_keeping(pieces: list[_Piece]) -> tuple[int, int]:
+        whole = (piece for piece in pieces if piece.length == piece.doc_tokens)
+        return _tokens(whole), _tokens(pieces)
+
+    count = sum(map(_tokens, sequences)) // capacity
+    ordered = sorted(map(list, sequences), key=worth_keeping, reverse=True)
+    full, spare = ordered[:count], [piece for pieces in ordered[count:] for piece in pieces]
+    for pieces in full:
+        gap = capacity - _tokens(pieces)
+        while gap:
+            filler = spare.pop()
+            if filler.length > gap:
+                filler, rest = filler.split(gap)
+                spare.append(rest)
+            pieces.append(filler)
+            gap -= filler.length
+    return full, spare
+
+
 def _placed(sequences: Iterable[list[_Piece]], first_id: int) -> Iterator[tuple]:
     for sequence_id, pieces in enumerate(sequences, first_id):
         offset = 0

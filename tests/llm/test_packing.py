@@ -90,6 +90,29 @@ def test_every_id_of_odd_rows_comes_back_exactly_once(spark, ids_of):
     assert sorted(packed, key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("tokens, copies", [(531, 1100), (350, 300), (1000, 300), (3, 9000)])
+def test_copies_of_one_text_leave_under_one_percent_of_padding(spark, ids_of, tokens, copies):
+    text = " ".join(["a"] * (tokens - 1))
+    rows, ids = documents(spark, [(n, text) for n in range(copies)]), ids_of(text)
+    assert len(ids) == tokens
+    pieces = packing.pack(rows, queries.standard_tokenizer(), pool_size=1050).collect()
+    lengths = sequence_lengths(pieces, 1024)
+    assert sum(lengths) > 0.99 * 1024 * (len(lengths) - 1)
+    assert len(pieces) <= copies + 2 * len(lengths)
+    joined = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert (piece.start, piece.doc_tokens) == (len(joined[piece.doc_id]), tokens)
+        assert len(piece.ids) == piece.length * ID.itemsize
+        joined[piece.doc_id] += np.frombuffer(piece.ids, ID).tolist()
+    assert joined == dict.fromkeys(range(copies), ids)
+
+
+def test_short_documents_stay_whole_without_fillers(spark):
+    rows = documents(spark, [(n, " ".join(["a"] * 530)) for n in range(20)])
+    pieces = packing.pack(rows, queries.standard_tokenizer(), pool_size=8, filler_share=0).collect()
+    assert [piece.length for piece in pieces] == [531] * 20
+
+
 def test_the_order_of_a_partition_does_not_change_its_sequences(spark):
     rows = [(n, prose(Random(n), n)) for n in range(80)]
     first, second = (
