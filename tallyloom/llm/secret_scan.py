@@ -29,16 +29,21 @@ _RANKED_SPANS = "array<struct<start: int, rank: int, end: int>>"
 
 
 def find_secrets(
-    documents: DataFrame, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO
+    documents: DataFrame,
+    model: RandomnessModel,
+    min_log_ratio: float = MIN_LOG_RATIO,
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, an array of ``kind``, ``start`` and ``end``, in place of any such column.
 
     Positions count code points from 0, the end being excluded. Spans are in order of start and then
-    of ``KINDS``; those of different kinds may overlap. An ``assign`` span is the assigned value. A
-    ``random`` span is a token that scores at least ``min_log_ratio`` and is not already a span.
+    of ``KINDS``; those of different kinds may overlap. An ``assign`` span is the assigned value, or
+    with ``whole_assignments`` the whole match, from the name to the end of the value. A ``random``
+    span is a token that scores at least ``min_log_ratio`` and is not already a span.
     Every row is scanned by itself, and a null or empty text has no spans.
     """
-    return documents.withColumn("secrets", _secrets(text(), model, min_log_ratio))
+    secrets = _secrets(text(), model, min_log_ratio, whole_assignments)
+    return documents.withColumn("secrets", secrets)
 
 
 def redact(
@@ -58,9 +63,11 @@ def redact(
     return documents.withColumn("text", bind(_secrets(text(), model, min_log_ratio), masked))
 
 
-def _secrets(content: Column, model: RandomnessModel, min_log_ratio: float) -> Column:
+def _secrets(
+    content: Column, model: RandomnessModel, min_log_ratio: float, whole_assignments: bool = False
+) -> Column:
     found = F.concat(
-        _spans(content, "assign", ASSIGNMENT, lambda it: F.length(it) >= MIN_ASSIGNED_LENGTH),
+        _assignments(content, whole_assignments),
         _spans(content, "access", ACCESS_KEY),
         _spans(content, "hex", HEX_DIGEST),
         _spans(content, "random", LONG_TOKEN, lambda it: model.score(it) >= min_log_ratio),
@@ -81,6 +88,16 @@ def _secrets(content: Column, model: RandomnessModel, min_log_ratio: float) -> C
     return bind(F.sort_array(found), reported)
 
 
+def _assignments(content: Column, whole: bool) -> Column:
+    """The places of the assigned values that are long enough, or of their ``whole`` matches."""
+
+    def is_long_enough(found: Column) -> Column:
+        value = F.regexp_extract(found, ASSIGNMENT, 1) if whole else found
+        return F.length(value) >= MIN_ASSIGNED_LENGTH
+
+    return _spans(content, "assign", f"({ASSIGNMENT})" if whole else ASSIGNMENT, is_long_enough)
+
+
 def _spans(
     content: Column,
     kind: str,

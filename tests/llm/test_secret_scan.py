@@ -33,9 +33,9 @@ def model(spark):
     return markov.fit(markov.labelled_samples(corpus, per_style=3000))
 
 
-def pattern_spans(text):
+def pattern_spans(text, whole=False):
     spans = [
-        (kind, *match.span(match.lastindex))
+        (kind, *match.span(0 if whole else match.lastindex))
         for kind, (pattern, least) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex]) >= least
@@ -124,10 +124,29 @@ def test_an_empty_corpus_still_gives_a_model(spark):
     assert masked.first().text == "[REDACTED]"
 
 
+def test_the_report_gives_an_assignment_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        (None, 0, 0, 0, ""),
+        ("password = 1234567", 0, 0, 0, ""),
+        ("🙂 PassWord = '12345678'", 1, 0, 0, "assign:2:22"),
+        (f'token = "{"0a" * 16}"', 1, 0, 1, "assign:0:41,hex:9:41"),
+        (f"token=x my_api_key:AKIA{'A' * 12}", 1, 1, 0, "assign:11:35,access:19:35"),
+        (f"secret={MADE_UP_KEY}", 1, 0, 0, "assign:0:31"),
+    ]
+    rows = documents(spark, enumerate(case[0] for case in cases))
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0)
+        for doc_id, (_, *counts, listed) in enumerate(cases)
+    ]
+    assert_rows(queries.secret_report(spark, str(tmp_path)), expected)
+
+
 def test_the_report_on_the_sample_equals_brute_force_and_flags_no_word(spark):
     expected = []
     for row in read_documents(spark, sample_dir("sf0.01")).collect():
-        spans = pattern_spans(row.text)
+        spans = pattern_spans(row.text, whole=True)
         counts = [sum(span[0] == kind for span in spans) for kind in PATTERNS]
         listed = ",".join(":".join(map(str, span)) for span in spans)
         digest = hashlib.sha256(listed.encode()).hexdigest()
