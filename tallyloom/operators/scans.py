@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.skew import find_heavy_keys
+from tallyloom.operators.skew import find_heavy_keys, spread_by
 
 _BEFORE_THIS_ROW = (Window.unboundedPreceding, -1)
 
@@ -77,10 +77,13 @@ def scan_distinct(
     order: Sequence[str],
     analysis: Callable[[DataFrame, Scan], DataFrame],
 ) -> DataFrame:
-    """Run a per-key ``analysis`` over the distinct rows, scanning only heavy keys in blocks."""
+    """Run a per-key ``analysis`` over the distinct rows, scanning only heavy keys in blocks.
+
+    Ordinary keys get more tasks as the table grows, so the memory of one of them stays level.
+    """
     heavy = find_heavy_keys(rows, key)
     ordinary = rows if heavy is None else rows.where(~heavy)
-    whole = analysis(ordinary.repartition(key).distinct(), Scan(key, order, in_blocks=False))
+    whole = analysis(spread_by(ordinary, key).distinct(), Scan(key, order, in_blocks=False))
     if heavy is None:
         return whole
     split = analysis(rows.where(heavy).distinct(), Scan(key, order, in_blocks=True))

@@ -6,6 +6,7 @@ which the calendar bounds every window. These operators serve the ones that must
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from tallyloom.operators.joins import GROUP_ROWS, join_group_values
 
 ROWS_PER_KEY_SETTING = "spark.tallyloom.maxRowsPerKey"
 DEFAULT_ROWS_PER_KEY = 100_000
+ROWS_PER_TASK_SETTING = "spark.tallyloom.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 250_000
 MAX_LISTED_KEYS = 1_000
 
 
@@ -23,6 +26,18 @@ def max_rows_per_key(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition the rows by ``keys``, over more tasks the more rows there are.
+
+    Spark sizes a shuffle's tasks by compressed bytes, up to a fixed number of them, whereas sorts
+    and hash tables take memory by the row. This runs one counting job.
+    """
+    session = rows.sparkSession
+    per_task = int(session.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    tasks = max(math.ceil(rows.count() / per_task), session.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
+
+
 def find_heavy_keys(rows: DataFrame, key: str, size: Column | None = None) -> Column | None:
     """A never-null condition for the keys larger than ``max_rows_per_key``; None without any.
 

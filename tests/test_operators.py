@@ -141,6 +141,15 @@ def test_a_key_that_holds_all_rows_is_spread_over_the_tasks(spark, small_tasks):
     assert largest_task_share(skew.annotate_by_key(rows, "k", ["day"], running_total, ["v"])) < 0.3
 
 
+def test_the_tasks_of_a_scan_do_not_grow_with_the_table(spark):
+    cores = spark.sparkContext.defaultParallelism
+    with configured(spark, {"spark.tallyloom.rowsPerTask": 400}):
+        for size in (400 * cores, 2000 * cores):
+            rows = spark.range(size).selectExpr("id div 2 AS k", "id AS day", "id AS v")
+            scanned = scan_distinct(rows, "k", ["day", "v"], look_back)
+            assert largest_task_share(scanned) * size < 600
+
+
 def test_copies_of_a_row_stay_spread_among_many_heavy_keys(spark, small_tasks, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "LARGEST_GROUPS", 4)
