@@ -1,9 +1,11 @@
 """The bank analyses on a few rows whose results were worked out by hand."""
 
+import re
+
 import pytest
 
 from tallyloom.bank import allocation, balances, holdings, interest, routing, stays, transactions
-from tests.support import assert_rows
+from tests.support import assert_rows, configured, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -152,6 +154,18 @@ def test_the_region_summary_measures_merged_stays(nodes, regions):
     assert_rows(stays.region_allocation_summary(nodes, regions), [north, south])
 
 
+def test_the_region_summary_merges_more_stays_in_more_tasks(spark, table, regions):
+    cores = spark.sparkContext.defaultParallelism
+    history = [(1, 7, "2020-01-01", "2020-01-03"), (1, 7, "2020-01-03", "2020-01-06")]
+    with configured(spark, {"spark.tallyloom.rowsPerTask": 10}):
+        for tasks in (2 * cores, 3 * cores):
+            customers = 5 * tasks
+            rows = [(customer, *stay) for customer in range(customers) for stay in history]
+            summary = stays.region_allocation_summary(table("customer_nodes", rows), regions)
+            assert re.search(rf"partitioning\(customer_id#\w+, {tasks}\)", physical_plan(summary))
+            assert_rows(summary, [(1, "north", 1, customers, customers, 5, 5, 5, 5)])
+
+
 def test_turnover_goes_to_the_node_of_the_day_even_after_the_stay_has_ended(table, txns, nodes):
     more = [(1, "2020-01-20", "deposit", 8), (9, "2020-01-01", "withdrawal", -3)]
     result = routing.node_turnover(txns.union(table("customer_transactions", more)), nodes)
