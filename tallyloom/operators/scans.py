@@ -71,6 +71,17 @@ def _add_present(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
 
 
+def _distinct_in_order(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Drop repeated rows within the sort that a scan needs anyway.
+
+    ``distinct`` would hold all of a task's rows twice more, in a partial and a final hash table.
+    """
+    others = [column for column in rows.columns if column != key and column not in order]
+    history = Window.partitionBy(key).orderBy(*order, *others)
+    is_first = F.row_number().over(history) == F.rank().over(history)
+    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
+
 def scan_distinct(
     rows: DataFrame,
     key: str,
@@ -82,8 +93,8 @@ def scan_distinct(
     Ordinary keys get more tasks as the table grows, so the memory of one of them stays level.
     """
     heavy = find_heavy_keys(rows, key)
-    ordinary = rows if heavy is None else rows.where(~heavy)
-    whole = analysis(spread_by(ordinary, key).distinct(), Scan(key, order, in_blocks=False))
+    ordinary = spread_by(rows if heavy is None else rows.where(~heavy), key)
+    whole = analysis(_distinct_in_order(ordinary, key, order), Scan(key, order, in_blocks=False))
     if heavy is None:
         return whole
     split = analysis(rows.where(heavy).distinct(), Scan(key, order, in_blocks=True))

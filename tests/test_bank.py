@@ -166,6 +166,13 @@ def test_the_region_summary_merges_more_stays_in_more_tasks(spark, table, region
             assert_rows(summary, [(1, "north", 1, customers, customers, 5, 5, 5, 5)])
 
 
+def test_the_region_summary_drops_repeated_stays_within_its_one_sort(nodes, regions):
+    summary = stays.region_allocation_summary(nodes.union(nodes), regions)
+    plan = physical_plan(summary)
+    assert re.findall(r"Sort |Aggregate\(", plan[plan.index("Window ") :]) == ["Sort "]
+    assert_rows(summary, stays.region_allocation_summary(nodes, regions).collect())
+
+
 def test_turnover_goes_to_the_node_of_the_day_even_after_the_stay_has_ended(table, txns, nodes):
     more = [(1, "2020-01-20", "deposit", 8), (9, "2020-01-01", "withdrawal", -3)]
     result = routing.node_turnover(txns.union(table("customer_transactions", more)), nodes)

@@ -135,6 +135,12 @@ def test_scans_are_the_same_in_blocks(frame, either_plan):
     assert_rows(scan_distinct(frame("k day v", rows), "k", ["day", "v"], look_back), expected)
 
 
+def test_a_scan_drops_only_rows_that_repeat_in_every_column(frame, either_plan):
+    distinct = [(key, day, v) for key in "ab" for day in DAYS[:2] for v in (None, 1, 2)]
+    scanned = scan_distinct(frame("k day v", distinct * 3), "k", ["day"], lambda rows, _: rows)
+    assert_rows(scanned, distinct)
+
+
 def test_a_key_that_holds_all_rows_is_spread_over_the_tasks(spark, small_tasks):
     rows = spark.range(0, 8000, 1, 8).selectExpr("1 AS k", "id div 40 AS day", "id AS v")
     assert largest_task_share(scan_distinct(rows, "k", ["day", "v"], look_back)) < 0.3
