op9_fingerprints: look terms up within their row

Symptom: Fingerprinting 0.51 GB of documents spilled 1,672 MB to disk, all of it in the last stage.
Evidence: That stage split each text into a row per term, joined the lexicon and regrouped with collect_set, which sorts all those rows; it took 462 JVM CPU seconds.
Fix: Filter each document's terms against the lexicon within the row and drop repeats on the finished fingerprints, in the order that the query's window needs. A lexicon of over 250,000 terms is still joined.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1199 -> 1047 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 9368 -> 7588 s, shuffle 8.03 -> 8.03 GB, spill 23.00 -> 0.00 GB, read 18.14 -> 18.14 GB, longest task 69 -> 70 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 0.6 GB of input CPU 639 -> 636 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -29,6 +29,8 @@ BLANK = 0
 _PART_BITS = 4
 PARTS = 1 << _PART_BITS
 MAX_TIERS = 32 // _PART_BITS
+# The most lexicon terms to list in a query plan, where each takes about a kilobyte of memory.
+MAX_LISTED_TERMS = 250_000
 
 
 @dataclass(frozen=True)
@@ -91,29 +93,53 @@ def fingerprints(
     """The ``keys`` and ``fingerprint``, an array with one signature per subset of the lexicon.
 
     Equal texts get equal fingerprints, and a null text gets that of the empty one. Rows that agree
-    in their keys, null or not, and in their terms are returned once. The lexicon is broadcast if it
-    is small enough; an input that is partitioned by one of the keys is then not shuffled again.
+    in their keys, null or not, and in their terms are returned once. Terms are looked up within
+    their row, or by a join if the lexicon has over ``MAX_LISTED_TERMS``. Unless it is too large to
+    broadcast, an input that is partitioned by one of the keys is not shuffled again.
     """
     aliases = [f"key_{number}" for number in range(len(keys))]
     termed = documents.select(*map(F.col, keys), _term_hashes()).toDF(*aliases, "terms")
     termed = termed.withColumn("whole", F.xxhash64("terms"))
     known = broadcast_if_small(lexicon.select(F.col("term").alias("known")))
+    if known.count() <= MAX_LISTED_TERMS:
+        used = _known_in_row(termed, known)
+    else:
+        used = _known_by_join(termed, known, aliases)
+    chosen = F.when(F.size("known") < settings.min_terms, F.col("terms")).otherwise(F.col("known"))
+    signatures = F.concat(*(_signatures(tier, settings) for tier in range(settings.tiers)))
+    return (
+        used.withColumn("terms", chosen)
+        .select(*aliases, "whole", signatures.alias("fingerprint"))
+        .groupBy(*aliases, "whole")
+        .agg(F.first("fingerprint"))
+        .drop("whole")
+        .toDF(*keys, "fingerprint")
+    )
+
+
+def _known_in_row(termed: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``known``, the row's ``terms`` that are in the lexicon, holding one row at a time."""
+    # The list stays in the JVM, as ``isin`` would hand the terms over one call at a time.
+    listed = known.agg(F.collect_list("known"))._jdf.first().getList(0)
+    in_lexicon = F.filter("terms", lambda term: Column(term._jc.isInCollection(listed)))
+    return termed.withColumn("known", in_lexicon)
+
+
+def _known_by_join(termed: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``_known_in_row`` for a lexicon of any size. A task sorts one row per term that it finds."""
     is_first = F.coalesce("at", F.lit(0)) == 0
-    used = (
+    return (
         termed.select("*", F.posexplode_outer("terms").alias("at", "term"))
         # A document's first row stays in any case, and it alone carries all the terms.
         .withColumn("terms", F.when(is_first, F.col("terms")))
         .join(known, F.col("term") == F.col("known"), "left")
         .where(F.col("known").isNotNull() | is_first)
-        .groupBy("whole", *aliases)
+        .groupBy("whole", *keys)
         .agg(
             F.sort_array(F.collect_set("known")).alias("known"),
             F.first("terms", ignorenulls=True).alias("terms"),
         )
     )
-    chosen = F.when(F.size("known") < settings.min_terms, F.col("terms")).otherwise(F.col("known"))
-    signatures = F.concat(*(_signatures(tier, settings) for tier in range(settings.tiers)))
-    return used.withColumn("terms", chosen).select(*aliases, signatures).toDF(*keys, "fingerprint")
 
 
 def _signatures(tier: int, settings: IMatch) -> Column:

@@ -131,6 +131,29 @@ def test_odd_rows_get_their_defined_results(spark):
     assert by_id[1] == by_id[2] == by_id[3] != by_id[4] and by_id[5] == by_id[6]
 
 
+def test_documents_are_not_split_into_a_row_per_term(spark, lexicon):
+    prints = imatch.fingerprints(documents(spark, ROWS[:30], 2), lexicon, SETTINGS)
+    assert not re.search("Generate|Join|ObjectHashAggregate", physical_plan(prints))
+
+
+@pytest.mark.parametrize("listed_terms", [0, imatch.MAX_LISTED_TERMS])
+def test_odd_rows_and_lexicons_give_the_same_listed_or_joined(spark, monkeypatch, listed_terms):
+    monkeypatch.setattr(imatch, "MAX_LISTED_TERMS", listed_terms)
+    a, b = ROWS[0][1], ROWS[1][1]
+    rows = [(1, a), (1, a), (1, b), (None, a), (None, a), (2, None), (2, ""), (3, "few words")]
+    band = set(sorted(terms_of(a))[::2])
+    lexicon = spark.createDataFrame([(term,) for term in [*band, *band, None]], "term long")
+    prints = imatch.fingerprints(documents(spark, rows, 3), lexicon, SETTINGS)
+    assert ("Join" in physical_plan(prints)) == (listed_terms == 0)
+
+    def expected(text):
+        terms = terms_of(text)
+        return list(plain_fingerprint(terms & band if len(terms & band) >= 5 else terms))
+
+    distinct = {(doc_id, text or "") for doc_id, text in rows}
+    assert_rows(prints, [(doc_id, expected(text)) for doc_id, text in distinct])
+
+
 def test_an_empty_table_has_no_fingerprints(spark):
     nothing = documents(spark, [])
     assert imatch.fingerprints(nothing, imatch.build_lexicon(nothing)).collect() == []
