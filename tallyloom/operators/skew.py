retail_report_job: summarise sales in tasks of level size

Symptom: The report's tasks hold more as the sales grow, until they spill; 9.9M sales do not spill yet, ten times as many begin to.
Evidence: Grouping 9.9M sales by customer and name, or by day, still left 7.0M and 3.8M rows with wide decimal sums, each shuffled twice into the session's fixed number of partitions.
Fix: Shuffle the narrow sales of ordinary customers once per summary, into one task per 250,000 rows, and run every step there. Heavy customers are still aggregated before any shuffle, and results get no more files than shuffle partitions.
Effect: at 1 GB of input CPU 1468 -> 1310 s, shuffle 7.09 -> 1.98 GB, spill 1.88 -> 0.00 GB, read 1.31 -> 2.43 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 940 -> 403 MB; at 6 GB of input CPU 6035 -> 4689 s, shuffle 42.89 -> 12.83 GB, spill 13.49 -> 0.00 GB, read 7.85 -> 14.54 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 973 -> 403 MB; with hot keys, at 1 GB of input CPU 1178 -> 1046 s, shuffle 6.00 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 2.41 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 705 -> 369 MB.

@@ -1,15 +1,17 @@
 """Keeping keys that hold a large share of a table out of single tasks.
 
 Most analyses need nothing from here: they first aggregate to one row per customer and day, after
-which the calendar bounds every window. These operators serve the ones that must keep every row.
+which the calendar bounds every window. These operators serve the ones that must keep every row, or
+whose first aggregate leaves nearly as many.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import GROUP_ROWS, join_group_values
@@ -19,6 +21,7 @@ DEFAULT_ROWS_PER_KEY = 100_000
 ROWS_PER_TASK_SETTING = "spark.tallyloom.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 MAX_LISTED_KEYS = 1_000
+HEAVY_SHARE = 0.01
 
 
 def max_rows_per_key(rows: DataFrame) -> int:
@@ -32,10 +35,12 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     Spark sizes a shuffle's tasks by compressed bytes, up to a fixed number of them, whereas sorts
     and hash tables take memory by the row. This runs one counting job.
     """
-    session = rows.sparkSession
+    return rows.repartition(_tasks_for(rows.sparkSession, rows.count()), *keys)
+
+
+def _tasks_for(session: SparkSession, rows: int) -> int:
     per_task = int(session.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    tasks = max(math.ceil(rows.count() / per_task), session.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys)
+    return max(math.ceil(rows / per_task), session.sparkContext.defaultParallelism)
 
 
 def find_heavy_keys(rows: DataFrame, key: str, size: Column | None = None) -> Column | None:
@@ -49,9 +54,10 @@ def find_heavy_keys(rows: DataFrame, key: str, size: Column | None = None) -> Co
     return heavy_among(sizes, key)
 
 
-def heavy_among(sizes: DataFrame, key: str) -> Column | None:
-    """``find_heavy_keys`` for keys whose ``size`` is already known."""
-    too_large = sizes.where(F.col("size") > max_rows_per_key(sizes)).orderBy(F.desc("size"))
+def heavy_among(sizes: DataFrame, key: str, limit: int | None = None) -> Column | None:
+    """``find_heavy_keys`` for keys whose ``size`` is already known, or with another ``limit``."""
+    limit = max_rows_per_key(sizes) if limit is None else limit
+    too_large = sizes.where(F.col("size") > limit).orderBy(F.desc("size"))
     heavy = [row[key] for row in too_large.take(MAX_LISTED_KEYS + 1)]
     if not heavy:
         return None
@@ -61,6 +67,41 @@ def heavy_among(sizes: DataFrame, key: str) -> Column | None:
     return (F.col(key).isNull() | listed) if None in heavy else (F.col(key).isNotNull() & listed)
 
 
+@dataclass(frozen=True)
+class KeyedRows:
+    """A table that is ready to be summarised per key, any number of times. See ``key_by``."""
+
+    rows: DataFrame
+    spread: DataFrame
+    heavy: Column | None
+
+    def summarise(self, summary: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+        """``summary(rows, *tables)``, which groups, windows and joins them only within a key.
+
+        Ordinary keys are shuffled once, as they are, and all the steps then run within tasks of
+        level size. Heavy keys pass through ``summary`` apart, so that its first aggregate reduces
+        them before any shuffle.
+        """
+        if self.heavy is None:
+            return summary(self.spread, *tables)
+        # Spark pushes this filter below the shuffle.
+        ordinary = summary(*(table.where(~self.heavy) for table in (self.spread, *tables)))
+        heavy = summary(*(table.where(self.heavy) for table in (self.rows, *tables)))
+        return ordinary.unionByName(heavy)
+
+
+def key_by(rows: DataFrame, key: str) -> KeyedRows:
+    """Size the tasks and find the heavy keys for summaries per ``key``, in two counting jobs.
+
+    A key with over ``HEAVY_SHARE`` of the rows is heavy even below ``max_rows_per_key``, as its
+    task would hold up the others.
+    """
+    total = rows.count()
+    limit = min(max_rows_per_key(rows), math.ceil(total * HEAVY_SHARE))
+    heavy = heavy_among(rows.groupBy(key).agg(F.count("*").alias("size")), key, limit)
+    return KeyedRows(rows, rows.repartition(_tasks_for(rows.sparkSession, total), key), heavy)
+
+
 def annotate_by_key(
     rows: DataFrame,
     key: str,

@@ -1,7 +1,8 @@
-"""The ten results of the standard restaurant report, from three passes over the sales.
+"""The ten results of the standard restaurant report, from three summaries of the sales.
 
 Run one by one, each analysis would read and shuffle the sales again. Here five of them are read off
-one row per customer, and four off one row per member.
+one row per customer, and four off one row per member. Both are made in tasks that hold a level
+number of sales, however many there are in all.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import money_sum
 from tallyloom.operators.joins import lookup
+from tallyloom.operators.skew import KeyedRows, key_by
 from tallyloom.retail import purchases
 from tallyloom.retail.loyalty import PROMO_CUTOFF, STANDARD_SCHEME, Scheme
 from tallyloom.retail.products import with_name_id, with_product_name
@@ -44,17 +46,39 @@ def sections(
     cutoff: date = PROMO_CUTOFF,
 ) -> dict[tuple[str, ...], Callable[[], list[DataFrame]]]:
     """For each group of results that shares a pass, the function that makes that pass."""
+    by_customer = key_by(sales, "customer_id")
     return {
-        CUSTOMER_RESULTS: partial(_customer_results, sales, menu, scheme),
-        MEMBER_RESULTS: partial(_member_results, sales, menu, members, scheme, cutoff),
+        CUSTOMER_RESULTS: partial(_customer_results, by_customer, menu, scheme),
+        MEMBER_RESULTS: partial(_member_results, by_customer, menu, members, scheme, cutoff),
         ("top_products",): lambda: [purchases.top_products(sales, menu)],
     }
 
 
-def _customer_results(sales: DataFrame, menu: DataFrame, scheme: Scheme) -> list[DataFrame]:
+def _computed_once(summaries: DataFrame) -> DataFrame:
+    """Checkpoint the summaries, and read them in fewer tasks so that results get no tiny files."""
+    partitions = int(summaries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpointed(summaries).coalesce(partitions)
+
+
+def _customer_results(sales: KeyedRows, menu: DataFrame, scheme: Scheme) -> list[DataFrame]:
+    customers = _computed_once(sales.summarise(partial(_per_customer, menu=menu, scheme=scheme)))
+
+    def named(names: str) -> DataFrame:
+        return with_product_name(customers.select("customer_id", F.inline(names)), menu, "name_id")
+
+    return [
+        customers.select("customer_id", "total_spent"),
+        customers.select("customer_id", "visit_count"),
+        customers.select("customer_id", "points"),
+        named("first").select("customer_id", "product_name"),
+        named("favorite").select("customer_id", "product_name", "item_freq"),
+    ]
+
+
+def _per_customer(sales: DataFrame, menu: DataFrame, scheme: Scheme) -> DataFrame:
     worth = menu.select("product_id", "price", scheme.standard_points().alias("points"))
     name = F.struct("name_id", "item_freq")
-    customers = checkpointed(
+    return (
         with_name_id(sales, menu)
         .join(lookup(worth), "product_id", "left")
         .groupBy("customer_id", "name_id")
@@ -74,21 +98,24 @@ def _customer_results(sales: DataFrame, menu: DataFrame, scheme: Scheme) -> list
         )
     )
 
-    def named(names: str) -> DataFrame:
-        return with_product_name(customers.select("customer_id", F.inline(names)), menu, "name_id")
 
+def _member_results(
+    sales: KeyedRows, menu: DataFrame, members: DataFrame, scheme: Scheme, cutoff: date
+) -> list[DataFrame]:
+    per_member = partial(_per_member, menu=menu, scheme=scheme, cutoff=cutoff)
+    summaries = _computed_once(sales.summarise(per_member, members))
+    early_buyers = summaries.where(F.col("total_items").isNotNull())
     return [
-        customers.select("customer_id", "total_spent"),
-        customers.select("customer_id", "visit_count"),
-        customers.select("customer_id", "points"),
-        named("first").select("customer_id", "product_name"),
-        named("favorite").select("customer_id", "product_name", "item_freq"),
+        with_product_name(summaries, menu, "after").select("customer_id", "product_name"),
+        with_product_name(summaries, menu, "before").select("customer_id", "product_name"),
+        early_buyers.select("customer_id", "total_items", "total_amount"),
+        summaries.where("earns").select("customer_id", "points"),
     ]
 
 
-def _member_results(
-    sales: DataFrame, menu: DataFrame, members: DataFrame, scheme: Scheme, cutoff: date
-) -> list[DataFrame]:
+def _per_member(
+    sales: DataFrame, members: DataFrame, menu: DataFrame, scheme: Scheme, cutoff: date
+) -> DataFrame:
     on_menu = F.lit(True).alias("on_menu")
     worth = menu.select("product_id", "price", on_menu, *scheme.member_points())
     days = (
@@ -108,7 +135,7 @@ def _member_results(
     def nearest_product(distance: Column) -> Column:
         return F.min_by("product_id", F.when(distance > 0, distance))
 
-    summaries = checkpointed(
+    return (
         members.join(days, "customer_id", "left")
         .groupBy("customer_id")
         .agg(
@@ -120,10 +147,3 @@ def _member_results(
             money_sum(F.when(earns, scheme.earned())).alias("points"),
         )
     )
-    early_buyers = summaries.where(F.col("total_items").isNotNull())
-    return [
-        with_product_name(summaries, menu, "after").select("customer_id", "product_name"),
-        with_product_name(summaries, menu, "before").select("customer_id", "product_name"),
-        early_buyers.select("customer_id", "total_items", "total_amount"),
-        summaries.where("earns").select("customer_id", "points"),
-    ]

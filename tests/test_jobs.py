@@ -11,7 +11,7 @@ from tallyloom import cli
 from tallyloom.catalog import JOBS, QUERIES
 from tallyloom.definitions import definition
 from tallyloom.operators import joins
-from tallyloom.operators.skew import ROWS_PER_KEY_SETTING
+from tallyloom.operators.skew import ROWS_PER_KEY_SETTING, ROWS_PER_TASK_SETTING
 from tallyloom.plans import ledger, payments, reports
 from tallyloom.retail import report as retail_report
 from tallyloom.sources.folders import Folder, OutputConflictError
@@ -72,6 +72,25 @@ def test_a_report_stopped_within_a_shared_pass_stores_every_result_right(
         assert_matches_definition(spark.read.parquet(str(tmp_path / name)), name, odd_dir)
 
 
+def test_the_restaurant_report_takes_more_tasks_for_more_sales_but_no_more_files(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    checkpointed, tasks = retail_report.checkpointed, []
+
+    def recording(rows):
+        rows = checkpointed(rows)
+        tasks.append(rows.rdd.getNumPartitions())
+        return rows
+
+    monkeypatch.setattr(retail_report, "checkpointed", recording)
+    with configured(spark, {ROWS_PER_TASK_SETTING: Tables(spark, odd_dir).sales.count() // 20}):
+        reports.retail_report_job(spark, odd_dir, str(tmp_path))
+    assert len(tasks) == 2 and min(tasks) >= 20
+    for name in retail_report.RESULTS:
+        assert len(stored_files(tmp_path / name)) <= 8
+        assert_matches_definition(spark.read.parquet(str(tmp_path / name)), name, odd_dir)
+
+
 def test_the_payments_table_is_never_appended_to(spark, odd_dir, tmp_path):
     for _ in range(2):
         payments.payment_schedule(spark, odd_dir, str(tmp_path))

@@ -156,6 +156,28 @@ def test_the_tasks_of_a_scan_do_not_grow_with_the_table(spark):
             assert largest_task_share(scanned) * size < 600
 
 
+def labelled_totals(rows, labels):
+    days = rows.groupBy("k", "day").agg(F.sum("v").alias("v"))
+    return joins.join_null_safe(days, labels, ["k"], "left").groupBy("k", "label").agg(F.sum("v"))
+
+
+@pytest.mark.parametrize("listed_keys", [0, 10])
+@pytest.mark.parametrize("busy", ["id % 300", "7", "NULL"])
+def test_summaries_are_the_same_for_split_keys(spark, frame, monkeypatch, busy, listed_keys):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", listed_keys)
+    key = f"if(id % 3 = 0, {busy}, nullif(id % 300, 1)) AS k"
+    rows = spark.range(900).selectExpr(key, "nullif(id % 4, 0) AS day", "id % 2 AS v")
+    labels = frame("k label", [(7, "a"), (7, "a"), (8, "b"), (8, "b"), (None, "c"), (-1, "d")])
+    summaries = skew.key_by(rows, "k").summarise(labelled_totals, labels)
+    assert_rows(summaries, labelled_totals(rows, labels).collect())
+
+
+def test_a_key_with_a_large_share_is_summarised_where_it_lies(spark):
+    rows = spark.range(0, 8000, 1, 8).selectExpr("if(id % 5 = 0, 0, id) AS k")
+    with configured(spark, {skew.ROWS_PER_TASK_SETTING: 500}):
+        assert largest_task_share(skew.key_by(rows, "k").summarise(lambda part: part)) < 0.1
+
+
 def test_copies_of_a_row_stay_spread_among_many_heavy_keys(spark, small_tasks, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "LARGEST_GROUPS", 4)
