retail_customer_profile: shuffle the sales once

Symptom: Profiling 9.9M sales (0.04 GB) wrote and read 213 MB of shuffle.
Evidence: Visits and purchases were each grouped in two levels, four shuffles of 24, 16, 83 and 88 MB; the purchases grew on the way because their partial sums are wide decimals.
Fix: Shuffle the narrow sales of ordinary customers once by customer, into one task per 250,000 rows, and take visits and purchases from one aggregate there. Heavy customers are aggregated before any shuffle, and members are still not broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 738 -> 632 s, shuffle 2.33 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 1.04 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 772 -> 403 MB; at 6 GB of input CPU 2976 -> 2474 s, shuffle 17.13 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 6.27 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 530 -> 632 s, shuffle 1.99 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 1.04 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 705 -> 369 MB.

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.day_masks import day_mask, day_span
 from tallyloom.functions.numbers import money_sum
 from tallyloom.operators.joins import lookup
+from tallyloom.operators.skew import key_by
 from tallyloom.retail.loyalty import STANDARD_SCHEME, Scheme
 
 
@@ -18,11 +21,18 @@ def customer_profiles(
 
     Members who never bought anything are included; sales without a customer id are not.
     """
-    sales = sales.where(F.col("customer_id").isNotNull())
+    profiles = partial(_profiles, menu=menu, scheme=scheme)
+    return key_by(sales, "customer_id").summarise(profiles, members)
+
+
+def _profiles(sales: DataFrame, members: DataFrame, menu: DataFrame, scheme: Scheme) -> DataFrame:
+    worth = menu.select("product_id", "price", scheme.standard_points().alias("points"))
     enrolled = members.select("customer_id", F.lit(True).alias("is_member"))
     return (
-        _visit_history(sales)
-        .join(_purchase_totals(sales, menu, scheme), "customer_id")
+        _tallies(sales.where(F.col("customer_id").isNotNull()))
+        .join(lookup(worth), "product_id", "left")
+        .groupBy("customer_id")
+        .agg(*_visit_history(), *_purchase_totals())
         .join(enrolled, "customer_id", "full")
         .fillna(0, ["visit_days", "total_items", "total_spent", "points"])
         .select(
@@ -39,37 +49,45 @@ def customer_profiles(
     )
 
 
-def _visit_history(sales: DataFrame) -> DataFrame:
+def _tallies(sales: DataFrame) -> DataFrame:
+    """Per customer, a row for each product with its ``items`` and for each span with its ``days``.
+
+    Every sale counts once without its date and once without its product. Grouping sets would give
+    the same, but Spark shuffles for them even if the sales are partitioned by customer.
+    """
+    by_product = F.col("by_product")
     return (
-        sales.groupBy("customer_id", day_span("order_date"))
+        sales.withColumn("by_product", F.explode(F.lit([True, False])))
+        .select(
+            "customer_id",
+            F.when(by_product, F.col("product_id")).alias("product_id"),
+            F.when(~by_product, F.col("order_date")).alias("order_date"),
+        )
+        .groupBy("customer_id", "product_id", day_span("order_date"))
         .agg(
+            F.count("product_id").alias("items"),
             day_mask("order_date").alias("days"),
             F.min("order_date").alias("first_date"),
             F.max("order_date").alias("last_date"),
         )
-        .groupBy("customer_id")
-        .agg(
-            F.sum(F.bit_count("days")).alias("visit_days"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-        )
     )
 
 
-def _purchase_totals(sales: DataFrame, menu: DataFrame, scheme: Scheme) -> DataFrame:
-    worth = menu.select("product_id", "price", scheme.standard_points().alias("points"))
+def _visit_history() -> list[Column]:
+    return [
+        F.sum(F.bit_count("days")).alias("visit_days"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    ]
+
+
+def _purchase_totals() -> list[Column]:
     items = F.col("items")
     # The null product counts no items, so it is the favourite only where there is no other.
     favorite = F.min(F.struct(-items, "product_id"))["product_id"]
-    return (
-        sales.groupBy("customer_id", "product_id")
-        .agg(F.count("product_id").alias("items"))
-        .join(lookup(worth), "product_id", "left")
-        .groupBy("customer_id")
-        .agg(
-            F.sum(items).alias("total_items"),
-            money_sum(items * F.col("price")).alias("total_spent"),
-            money_sum(items * F.col("points")).alias("points"),
-            favorite.alias("favorite_product_id"),
-        )
-    )
+    return [
+        F.sum(items).alias("total_items"),
+        money_sum(items * F.col("price")).alias("total_spent"),
+        money_sum(items * F.col("points")).alias("points"),
+        favorite.alias("favorite_product_id"),
+    ]

@@ -1,13 +1,15 @@
 """The restaurant analyses on a few rows whose results were worked out by hand."""
 
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.operators import skew
 from tallyloom.retail import baskets, loyalty, membership, profiles, purchases
 from tallyloom.sources.tables import Tables
-from tests.support import assert_matches_definition, assert_rows, configured, day
+from tests.support import assert_matches_definition, assert_rows, configured, day, physical_plan
 
 TEA_SCHEME = loyalty.Scheme(bonus_names=("tea",))
 
@@ -121,6 +123,36 @@ def test_profiles_cover_buyers_and_members(sales, menu, members):
     assert_rows(profiles.customer_profiles(sales, menu, members), expected)
 
 
+def test_profiles_shuffle_the_sales_and_the_members_once_each(spark, odd_dir, table, members):
+    sales = table("menu_sales", [(n // 2, "2021-01-03", n % 3) for n in range(400)])
+    plan = physical_plan(profiles.customer_profiles(sales, Tables(spark, odd_dir).menu, members))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, \d+\)", plan) == ["customer_id"] * 2
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("heavy_share", [0, 0.2, 1])
+def test_profiles_of_odd_rows_are_the_same_for_heavy_customers(
+    table, menu, monkeypatch, heavy_share
+):
+    monkeypatch.setattr(skew, "HEAVY_SHARE", heavy_share)
+    rows = [
+        *[(1, "2021-01-03", 3), (1, None, 2)] * 2,
+        *[(1, "1969-12-31", None)] * 3,
+        *[(None, "2021-01-03", 1)] * 4,
+        (2, None, None),
+        (3, "2021-01-03", None),
+        (3, None, 99),
+    ]
+    members = table("members", [(1, None), (4, "2021-01-05"), (4, "2021-01-05"), (None, None)])
+    expected = [
+        (1, True, 2, "1969-12-31", "2021-01-03", 4, 32, 320, 2),
+        (2, False, 0, None, None, 0, 0, 0, None),
+        (3, False, 1, "2021-01-03", "2021-01-03", 1, 0, 0, 99),
+        *[(member, True, 0, None, None, 0, 0, 0, None) for member in (4, 4, None)],
+    ]
+    assert_rows(profiles.customer_profiles(table("menu_sales", rows), menu, members), expected)
+
+
 def test_lift_counts_single_product_baskets(sales):
     assert_rows(baskets.products_bought_together(sales), [(1, 2, 1, 1 * 7 / (2 * 4))])
 
